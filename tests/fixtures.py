@@ -1,0 +1,72 @@
+"""Fixtures for a Spark session and for shops to run the jobs on."""
+
+import os
+from collections.abc import Iterator
+
+import pytest
+from pyspark.sql import SparkSession
+
+from tallygrid import create_session
+from tests.awkward import awkward_tables
+from tests.rows import write_shop
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    folder = tmp_path_factory.mktemp("spark")
+    session = create_session(
+        local_cores=4,
+        settings={
+            "spark.checkpoint.dir": str(folder / "shared"),
+            "spark.sql.warehouse.dir": str(folder / "warehouse"),
+            "spark.sql.shuffle.partitions": "3",
+            "spark.log.level": "OFF",
+            "spark.driver.memory": "4g",
+            # Far from UTC, so that any reliance on the session's zone shows.
+            "spark.sql.session.timeZone": "America/Los_Angeles",
+        },
+    )
+    session._jvm.java.lang.System.setProperty("derby.stream.error.file", str(folder / "derby.log"))
+    yield session
+    session.stop()
+
+
+@pytest.fixture
+def configure(spark: SparkSession) -> Iterator:
+    """Change session settings until the test ends."""
+    before: dict[str, str | None] = {}
+
+    def apply(settings: dict[str, object]) -> None:
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield apply
+    for name, value in before.items():
+        spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+@pytest.fixture
+def many_partitions(configure) -> None:
+    """Keep tiny inputs spread over several partitions, as large ones would be."""
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.shuffle.partitions": 5})
+
+
+@pytest.fixture(scope="session")
+def small_shop() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_shop() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_shop(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_shop(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_shop(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_shop(tmp_path_factory.mktemp("empty"))
