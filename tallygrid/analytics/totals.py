@@ -1,11 +1,13 @@
-"""Revenue laid out for drill-down and for a spreadsheet."""
+"""Revenue laid out for drill-down, for a spreadsheet and by sales channel."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.functions.clock import monday_of
+from tallygrid.functions.numeric import total
 from tallygrid.period import JANUARY_2025, Period
-from tallygrid.plans.catalog import product_days, product_series, units_on
+from tallygrid.plans.catalog import priced_sales, product_days, product_series, units_on
+from tallygrid.plans.sales import channel
 from tallygrid.sources.shop import Shop
 
 
@@ -44,6 +46,22 @@ def day_matrix(products: DataFrame, ingestions: DataFrame, period: Period) -> Da
     return series.select("sku_id", *days, (price * all_units).alias("month_revenue"))
 
 
+def total_by_channel(products: DataFrame, ingestions: DataFrame, period: Period) -> DataFrame:
+    """Per day and sales channel, gross revenue, what returns took back of it, and the cancelled sales."""
+    quantity, value = F.col("sales"), F.col("price") * F.col("sales")
+    return (
+        priced_sales(products, ingestions, period)
+        .groupBy(F.col("orderdate_utc").alias("date_id"), channel().alias("channel"))
+        .agg(
+            F.count("*").alias("sale_count"),
+            F.count_if(quantity == 0).alias("cancelled_sales"),
+            total(F.when(quantity > 0, value)).alias("gross_revenue"),
+            total(F.when(quantity < 0, -value)).alias("returned_revenue"),
+        )
+        .withColumn("net_revenue", F.col("gross_revenue") - F.col("returned_revenue"))
+    )
+
+
 def revenue_rollup(spark: SparkSession, data_dir: str, period: Period = JANUARY_2025) -> DataFrame:
     """The shop's totals by product and week, product, day, week and overall."""
     shop = Shop(spark, data_dir)
@@ -54,3 +72,9 @@ def revenue_day_matrix(spark: SparkSession, data_dir: str, period: Period = JANU
     """The shop's revenue with a row per product and a column per day."""
     shop = Shop(spark, data_dir)
     return day_matrix(shop.products, shop.ingestions, period)
+
+
+def channel_daily_revenue(spark: SparkSession, data_dir: str, period: Period = JANUARY_2025) -> DataFrame:
+    """The shop's daily gross and net revenue per sales channel."""
+    shop = Shop(spark, data_dir)
+    return total_by_channel(shop.products, shop.ingestions, period)

@@ -84,6 +84,26 @@ def find_redated_lines(ingestions: DataFrame) -> DataFrame:
     )
 
 
+def find_irregular_order_ids(ingestions: DataFrame, period: Period) -> DataFrame:
+    """Per day and ``flaw``, the sales whose order id may defeat deduplication.
+
+    Sales without an id collapse into one per SKU and day, so true sales are lost. A padded,
+    lower-case or non-ASCII id is a key of its own, so a resend in another spelling counts twice.
+    """
+    order_id = F.col("order_id")
+    flaw = (
+        F.when(order_id.isNull() | (F.trim(order_id) == ""), "missing")
+        .when(order_id != F.trim(order_id), "padded")
+        .when(F.octet_length(order_id) != F.length(order_id), "non_ascii")
+        .when(order_id != F.upper(order_id), "lower_case")
+    )
+    return (
+        current_sales(ordered_in(ingestions, period).where(flaw.isNotNull()), copies=F.count("*"))
+        .groupBy(F.col("orderdate_utc").alias("date_id"), flaw.alias("flaw"))
+        .agg(F.sum("copies").alias("ingestions"), F.count("*").alias("sale_count"), total("sales").alias("units"))
+    )
+
+
 def ingestion_disposition(spark: SparkSession, data_dir: str, period: Period = JANUARY_2025) -> DataFrame:
     """What became of each of the shop's ingestions."""
     shop = Shop(spark, data_dir)
@@ -103,3 +123,8 @@ def timestamp_tie_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def redated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shop's order lines that count on more than one day."""
     return find_redated_lines(Shop(spark, data_dir).ingestions)
+
+
+def irregular_order_ids(spark: SparkSession, data_dir: str, period: Period = JANUARY_2025) -> DataFrame:
+    """How many of the shop's sales rest on a missing or oddly spelt order id."""
+    return find_irregular_order_ids(Shop(spark, data_dir).ingestions, period)

@@ -1,41 +1,83 @@
 """Read the catalog's repeated rows as price changes over time."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallygrid.functions.clock import utc_day
 from tallygrid.functions.numeric import finite_or_null
 from tallygrid.operators.dense import as_series
 from tallygrid.operators.latest import latest_per_key
+from tallygrid.operators.skew import lookup
 from tallygrid.period import JANUARY_2025, Period
-from tallygrid.plans.catalog import listed_rows, sales_series, with_daily_units
+from tallygrid.plans.catalog import listed_rows, sales_series, units_on, with_daily_units
 from tallygrid.schemas import STAMP
+from tallygrid.scratch import materialize
 from tallygrid.sources.shop import Shop
 
 
-def value_at_historic_prices(products: DataFrame, ingestions: DataFrame, period: Period) -> DataFrame:
-    """Every listed SKU on every day, valued at the price known when that day ended in UTC.
+def _price_series(products: DataFrame, period: Period) -> DataFrame:
+    """Per listed SKU, ``changes``: the catalog row that came into force on each day, as a struct with its ``price``.
 
-    The price is null before the SKU's first catalog row, and whenever the row then in force has
-    no finite price; an older price does not fill in.
+    Earlier and later rows are counted on the days just outside the period, so a SKU has a
+    bounded series however long its history is.
     """
-    # Clamping to the period leaves a SKU at most one change per day, however long its history is.
-    first_day, day_after = F.lit(period.start), F.date_add(F.lit(period.end), 1)
-    rows = listed_rows(products).withColumn("from_day", F.least(F.greatest(utc_day(STAMP), first_day), day_after))
-    changes = (
+    day_before, day_after = F.date_sub(F.lit(period.start), 1), F.date_add(F.lit(period.end), 1)
+    rows = listed_rows(products).withColumn("from_day", F.least(F.greatest(utc_day(STAMP), day_before), day_after))
+    return (
         latest_per_key(rows, ["sku_id", "from_day"], ["price"])
         .groupBy("sku_id")
         .agg(as_series("from_day", F.struct(finite_or_null("price").alias("price"))).alias("changes"))
     )
-    days = with_daily_units(changes.join(sales_series(ingestions, period), "sku_id", "left"), period)
 
+
+def value_at_historic_prices(products: DataFrame, ingestions: DataFrame, period: Period) -> DataFrame:
+    """Every listed SKU on every day, valued at the price known when that day ended in UTC.
+
+    The price is null before the SKU's first catalog row, and whenever the row then in force has
+    no finite price; an older price does not fill in.
+    """
+    series = _price_series(products, period).join(sales_series(ingestions, period), "sku_id", "left")
     so_far = Window.partitionBy("sku_id").orderBy("date_id").rowsBetween(Window.unboundedPreceding, 0)
     in_force = F.last(F.try_element_at("changes", F.col("date_id")), ignorenulls=True).over(so_far)
-    priced = days.select("sku_id", "date_id", in_force["price"].alias("price"), "units")
-    return priced.withColumn("revenue", F.col("price") * F.col("units"))
+    return (
+        with_daily_units(series, period.with_lead_in(1))
+        .select("sku_id", "date_id", in_force["price"].alias("price"), "units")
+        .where(period.contains("date_id"))
+        .withColumn("revenue", F.col("price") * F.col("units"))
+    )
+
+
+def measure_price_changes(products: DataFrame, ingestions: DataFrame, period: Period, days: int = 7) -> DataFrame:
+    """Every change of price in the period, with the units sold in the ``days`` before and after its day."""
+    old_price = F.lag("new_price").over(Window.partitionBy("sku_id").orderBy("changed_on"))
+    changes = (
+        _price_series(products, period)
+        .select("sku_id", F.explode("changes").alias("changed_on", "row"))
+        .withColumn("new_price", F.col("row.price"))
+        .select("sku_id", "changed_on", old_price.alias("old_price"), "new_price")
+        .where(period.contains("changed_on") & (F.col("old_price") != F.col("new_price")))
+    )
+    changes = materialize(changes, "price-changes")
+    affected = lookup(ingestions, changes.select("sku_id").distinct(), ["sku_id"], "left_semi")
+    around = Period(period.start - timedelta(days=days), period.end + timedelta(days=days))
+
+    def units(direction: int) -> Column:
+        return sum(units_on(F.date_add("changed_on", direction * offset)) for offset in range(1, days + 1))
+
+    return changes.join(sales_series(affected, around), "sku_id", "left").select(
+        *changes.columns, units(-1).alias("units_before"), units(1).alias("units_after")
+    )
 
 
 def revenue_at_historic_price(spark: SparkSession, data_dir: str, period: Period = JANUARY_2025) -> DataFrame:
     """The shop's daily revenue per product at the prices of the day."""
     shop = Shop(spark, data_dir)
     return value_at_historic_prices(shop.products, shop.ingestions, period)
+
+
+def price_change_response(spark: SparkSession, data_dir: str, period: Period = JANUARY_2025) -> DataFrame:
+    """How the shop's repriced products sold in the week before and after the change."""
+    shop = Shop(spark, data_dir)
+    return measure_price_changes(shop.products, shop.ingestions, period)

@@ -1,14 +1,19 @@
 """The quantities that each sale has had, and when."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallygrid.functions.clock import known_by_end_of
 from tallygrid.functions.numeric import zero_if_null
 from tallygrid.operators.latest import ingestion_recency
 from tallygrid.operators.running import accumulate_preceding, over_key_sequences
 from tallygrid.operators.skew import HOT_KEY_ROWS
+from tallygrid.period import JANUARY_2025, Period
+from tallygrid.plans.report import value_days
+from tallygrid.plans.sales import ordered_in, total_by_day
 from tallygrid.schemas import ARRIVAL, SALE_KEY, STAMP
 from tallygrid.scratch import checkpoint
 from tallygrid.sources.shop import Shop
@@ -50,6 +55,19 @@ def _versions(ingestions: DataFrame, slice_by: Column | None) -> DataFrame:
     )
 
 
+def report_as_of(products: DataFrame, history: DataFrame, period: Period, day: date) -> DataFrame:
+    """The report on the period with the quantities that held at the end of ``day``, from a version history."""
+    in_force = known_by_end_of("valid_from", day) & (F.col("is_current") | ~known_by_end_of("valid_to", day))
+    daily = total_by_day(ordered_in(history, period).where(in_force))
+    return value_days(products.select("sku_id", "price"), daily, period.days())
+
+
 def sale_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The version history of all the shop's sales."""
     return version_history(Shop(spark, data_dir).ingestions)
+
+
+def revenue_at_close(spark: SparkSession, data_dir: str, period: Period = JANUARY_2025) -> DataFrame:
+    """The shop's report as it stood when the period ended, reproduced from the versions of its sales."""
+    shop = Shop(spark, data_dir)
+    return report_as_of(shop.products, version_history(ordered_in(shop.ingestions, period)), period, period.end)

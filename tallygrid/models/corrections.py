@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.functions.clock import utc_day
 from tallygrid.period import Period
-from tallygrid.plans.sales import current_sales, ordered_in
+from tallygrid.plans.sales import channel, current_sales, ordered_in
 from tallygrid.schemas import ARRIVAL, SALE_KEY, STAMP
 from tallygrid.scratch import checkpoint, materialize, scratch_path
 from tallygrid.sources.shop import Shop
@@ -27,7 +27,7 @@ def _traits() -> dict[str, Column]:
     power_of_ten = F.signum(quantity) * 10 ** F.ceil(F.log10(F.abs(quantity)))
     magnitude = F.when(F.abs(quantity) <= 12, quantity).otherwise(power_of_ten)
     days_late = F.datediff(utc_day("first_stamp"), "orderdate_utc")
-    traits = {"channel": F.upper(F.substring(F.trim("order_id"), 1, 1)), "quantity": magnitude, "late": days_late > 0}
+    traits = {"channel": channel(), "quantity": magnitude, "late": days_late > 0}
     return {name: F.coalesce(trait.cast("string"), F.lit("unknown")) for name, trait in traits.items()}
 
 

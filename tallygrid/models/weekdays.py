@@ -34,7 +34,9 @@ def cluster_by_weekday(
     """Each SKU's k-means ``cluster_id`` and the ``distance`` of its profile from that cluster's mean."""
     assembler = VectorAssembler(inputCols=list(WEEKDAYS), outputCol="features")
     profiles = checkpoint(assembler.transform(weekday_profiles(ingestions, period, min_units)))
-    if profiles.isEmpty():
+    # Spark's k-means fails if there are fewer different points than clusters.
+    clusters = profiles.select(*WEEKDAYS).distinct().limit(clusters).count()
+    if clusters < 2:
         assigned = profiles.withColumn("cluster_id", F.lit(0))
     else:
         assigned = KMeans(k=clusters, seed=seed, tol=1e-3, predictionCol="cluster_id").fit(profiles).transform(profiles)

@@ -5,6 +5,7 @@ the greatest timestamp replaces all others, however late it came and whatever it
 """
 
 from collections.abc import Sequence
+from string import ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,12 @@ def has_order_id() -> Column:
     return F.col("order_id") != ""
 
 
+def channel() -> Column:
+    """The sales channel, which is the letter that an order id starts with; ``unknown`` without one."""
+    letter = F.upper(F.substring(F.trim("order_id"), 1, 1))
+    return F.when(letter.isin(*ascii_uppercase), letter).otherwise("unknown")
+
+
 def current_sales(ingestions: DataFrame, /, values: Sequence[str] = ("sales",), **measures: Column) -> DataFrame:
     """One row per sale, with ``values`` from its latest ingestion and ``measures`` over all of them."""
     return latest_per_key(ingestions, SALE_KEY, values, **measures)

@@ -15,7 +15,7 @@ from tallygrid.schemas import ARRIVAL, DATE, STRING, TIMESTAMP
 
 # Spark's error conditions for a source that is absent, and for one that cannot be read.
 _ABSENT = ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND")
-_UNREADABLE = ("FAILED_READ_FILE", "UNABLE_TO_INFER_SCHEMA")
+_UNREADABLE = ("FAILED_READ_FILE", "UNABLE_TO_INFER_SCHEMA", "USER_RAISED_EXCEPTION")
 
 
 @contextmanager

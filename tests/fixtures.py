@@ -1,12 +1,14 @@
 """Fixtures for a Spark session and for shops to run the jobs on."""
 
 import os
+import uuid
 from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tallygrid import create_session
+from tallygrid.sources.database import Database
 from tests.awkward import awkward_tables
 from tests.rows import write_shop
 
@@ -52,6 +54,12 @@ def many_partitions(configure) -> None:
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.shuffle.partitions": 5})
 
 
+@pytest.fixture
+def database(spark: SparkSession) -> Database:
+    """An empty database inside Spark's own process."""
+    return Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=3)
+
+
 @pytest.fixture(scope="session")
 def small_shop() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
