@@ -1,11 +1,12 @@
 """Explain what deduplication does to the raw ingestions, and where its outcome is fragile."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.functions.numeric import total, zero_if_null
-from tallygrid.operators.latest import latest_per_key
-from tallygrid.operators.skew import lookup
+from tallygrid.operators.latest import ingestion_recency, latest_per_key
+from tallygrid.operators.running import accumulate_preceding, over_key_sequences
+from tallygrid.operators.skew import HOT_KEY_ROWS
 from tallygrid.period import JANUARY_2025, Period
 from tallygrid.plans.catalog import with_listed_flag
 from tallygrid.plans.sales import SALE_VERSION, current_sales, has_order_id, ordered_in
@@ -13,21 +14,31 @@ from tallygrid.schemas import ARRIVAL, SALE_KEY, STAMP
 from tallygrid.sources.shop import Shop
 
 
-def explain_ingestions(products: DataFrame, ingestions: DataFrame, period: Period) -> DataFrame:
+def explain_ingestions(
+    products: DataFrame, ingestions: DataFrame, period: Period, hot_key_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
     """For every ingestion, the one that wins its sale and whether or why not it reaches the report."""
-    fate = (
-        F.when(F.col("orderdate_utc").isNull(), "no_date")
+    latest_first = [F.desc_nulls_last(STAMP), F.asc(ARRIVAL)]
+
+    def with_winner(rows: DataFrame, slice_by: Column | None) -> DataFrame:
+        version = F.struct(*ingestion_recency(), ARRIVAL)
+        ranked = accumulate_preceding(rows, SALE_KEY, latest_first, slice_by, winner=(F.max, version))
+        return ranked.select(*ingestions.columns, F.col("winner")[ARRIVAL].alias("beaten_by"))
+
+    rows = over_key_sequences(ingestions, SALE_KEY, latest_first, with_winner, hot_key_rows)
+    # Only winners need the catalog. The others look up a number of their own, which spreads them evenly.
+    superseded = F.col("beaten_by").isNotNull()
+    rows = rows.withColumn("sku_id", F.when(superseded, F.col(ARRIVAL)).otherwise(F.col("sku_id")))
+    disposition = (
+        F.when(superseded, "superseded")
+        .when(F.col("orderdate_utc").isNull(), "no_date")
         .when(~period.contains("orderdate_utc"), "out_of_period")
         .when(~F.col("listed"), "unknown_sku")
         .when(F.col("sales").isNull(), "no_quantity")
         .otherwise("counted")
     )
-    winners = with_listed_flag(current_sales(ingestions, ["sales", ARRIVAL]), products).select(
-        *SALE_KEY, F.col(ARRIVAL).alias("winner_seq"), fate.alias("fate")
-    )
-    disposition = F.when(F.col(ARRIVAL) == F.col("winner_seq"), F.col("fate")).otherwise("superseded")
-    return lookup(ingestions, winners, SALE_KEY, nulls_match=True).select(
-        ARRIVAL, "winner_seq", disposition.alias("disposition")
+    return with_listed_flag(rows, products).select(
+        ARRIVAL, F.coalesce("beaten_by", ARRIVAL).alias("winner_seq"), disposition.alias("disposition")
     )
 
 

@@ -19,7 +19,8 @@ def calendar(spark: SparkSession, period: Period) -> DataFrame:
 
 def as_series(day: Column | str, value: Column | str) -> Column:
     """An aggregate that maps days to values. Days must not repeat, so the calendar bounds its size."""
-    return F.map_from_entries(F.collect_list(F.struct(day, value)))
+    # Sorting makes a retried task produce the very same rows, which an even repartitioning relies on.
+    return F.map_from_entries(F.sort_array(F.collect_list(F.struct(day, value))))
 
 
 def fill_days(entities: DataFrame, daily: DataFrame, keys: Sequence[str], days: Column) -> DataFrame:
@@ -34,10 +35,10 @@ def fill_days(entities: DataFrame, daily: DataFrame, keys: Sequence[str], days:
     """
     measures = [column for column in daily.columns if column not in (*keys, "date_id")]
     series = daily.groupBy(*keys).agg(as_series("date_id", F.struct(*measures)).alias("_series"))
-    # A small input fans out into a large result, so its own few partitions would be too coarse.
-    spread = entities.repartition(shuffle_partitions(entities.sparkSession))
     return (
-        lookup(spread, series, keys)
+        lookup(entities, series, keys)
+        # Spark sizes tasks by their input, which here is small for what it fans out into.
+        .repartition(shuffle_partitions(entities.sparkSession))
         .withColumn("date_id", F.explode(days))
         .withColumn("_day", F.try_element_at("_series", F.col("date_id")))
         .select(*entities.columns, "date_id", "_day.*")

@@ -9,6 +9,13 @@ from tallygrid.scratch import materialize
 
 # A key with more rows than this is not given to a single task.
 HOT_KEY_ROWS = 50_000
+# The most rows, of a few hundred bytes each, that are broadcast on the strength of a count.
+MAX_BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_few(table: DataFrame, row_count: int) -> DataFrame:
+    """Mark a table of narrow rows for broadcast if its counted size allows, and for a shuffle if not."""
+    return F.broadcast(table) if row_count <= MAX_BROADCAST_ROWS else table.hint("merge")
 
 
 def lookup(
@@ -41,8 +48,10 @@ def split_hot_keys(
     hashed = rows.withColumn("_key_hash", F.xxhash64(*keys))
     oversized = hashed.groupBy("_key_hash").count().where(F.col("count") > max_rows)
     hot = materialize(oversized.select("_key_hash"), "hot-keys")
-    if hot.isEmpty():
+    hot_count = hot.count()
+    if not hot_count:
         return rows, None
+    hot = broadcast_if_few(hot, hot_count)
     ordinary_rows = lookup(hashed, hot, ["_key_hash"], "left_anti").drop("_key_hash")
     hot_rows = lookup(hashed, hot, ["_key_hash"], "left_semi").drop("_key_hash")
     return ordinary_rows, hot_rows

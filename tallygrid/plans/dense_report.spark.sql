@@ -18,16 +18,20 @@ sku_day AS (
     GROUP BY sku_id, orderdate_utc
 ),
 series AS (
-    SELECT sku_id, map_from_entries(collect_list(struct(orderdate_utc, quantity))) AS quantity_by_day
+    SELECT sku_id, map_from_entries(sort_array(collect_list(struct(orderdate_utc, quantity)))) AS quantity_by_day
     FROM sku_day
     GROUP BY sku_id
 ),
-cell AS (
-    -- Days are generated after the join, so the dense rows are never shuffled.
+item AS (
     -- The null-safe comparison lets Spark split a SKU that floods the catalog.
-    SELECT item.sku_id, item.price, date_id, coalesce(try_element_at(quantity_by_day, date_id), 0) AS sales
-    FROM (SELECT /*+ REPARTITION */ sku_id, price FROM IDENTIFIER(:products)) AS item
-    LEFT JOIN series ON item.sku_id <=> series.sku_id
+    SELECT /*+ REPARTITION(:tasks) */ listed.sku_id, listed.price, series.quantity_by_day
+    FROM IDENTIFIER(:products) AS listed
+    LEFT JOIN series ON listed.sku_id <=> series.sku_id
+),
+cell AS (
+    -- Days are generated last, so the dense rows are never shuffled.
+    SELECT sku_id, price, date_id, coalesce(try_element_at(quantity_by_day, date_id), 0) AS sales
+    FROM item
     LATERAL VIEW explode(
         CASE WHEN :period_start <= :period_end THEN sequence(:period_start, :period_end) END
     ) days AS date_id

@@ -12,6 +12,7 @@ from tallygrid.operators.dense import fill_days
 from tallygrid.period import JANUARY_2025, Period
 from tallygrid.plans.sales import daily_sales
 from tallygrid.schemas import REPORT, STAMP, require_schema
+from tallygrid.session import shuffle_partitions
 from tallygrid.sources.shop import Shop
 
 
@@ -50,7 +51,7 @@ def scripted_report(
     """Build the report with a Spark SQL query, which must return the report's five columns.
 
     The query reads ``IDENTIFIER(:products)`` and ``IDENTIFIER(:ingestions)``, and gets the dates
-    ``:period_start`` and ``:period_end`` as bound parameters.
+    ``:period_start`` and ``:period_end`` and the session's parallelism ``:tasks`` as bound parameters.
     """
     spark = products.sparkSession
     sources = {"products": products, "ingestions": ingestions}
@@ -59,8 +60,8 @@ def scripted_report(
         for parameter, rows in sources.items():
             # Dropping a view uncaches its plan, so the view gets a plan that is not the caller's.
             rows.where(F.lit(True)).createTempView(views[parameter])
-        parameters = {**views, "period_start": period.start, "period_end": period.end}
-        report = spark.sql(default_script() if script is None else script, args=parameters)
+        values = {"period_start": period.start, "period_end": period.end, "tasks": shuffle_partitions(spark)}
+        report = spark.sql(default_script() if script is None else script, args=views | values)
     finally:
         for view in views.values():
             spark.catalog.dropTempView(view)

@@ -11,16 +11,20 @@ from tallygrid.session import shuffle_partitions
 # One row per record, without its line end. A file's lowest record_no is its header.
 ARCHIVE = schema_of(file_id=BIGINT, record_no=BIGINT, csv_text=STRING)
 
-RECORDS_PER_PIECE = 500_000
+# A piece holds one task's share of the archive, kept between these numbers of records.
+MIN_PIECE_RECORDS = 25_000
+MAX_PIECE_RECORDS = 2_000_000
 
 
-def restore_files(archive: DataFrame, folder: str, records_per_piece: int = RECORDS_PER_PIECE) -> None:
+def restore_files(archive: DataFrame, folder: str, records_per_piece: int | None = None) -> None:
     """Write each archived file as CSV text under ``folder/file_id=<id>/piece=<n>/``.
 
     A file of ordinary length is one piece, byte for byte as delivered. A longer one is cut into
     pieces that each start with its header, so that no task has to write or read it whole; the
     CSV reader takes them as one file again. ``folder`` must not exist yet.
     """
+    tasks = shuffle_partitions(archive.sparkSession)
+    records_per_piece = records_per_piece or min(max(archive.count() // tasks, MIN_PIECE_RECORDS), MAX_PIECE_RECORDS)
     extents = archive.groupBy("file_id").agg(F.min("record_no").alias("header_no"), F.count("*").alias("length"))
     piece = F.when(
         F.col("length") > records_per_piece, F.floor((F.col("record_no") - F.col("header_no")) / records_per_piece)
@@ -31,7 +35,7 @@ def restore_files(archive: DataFrame, folder: str, records_per_piece: int = RECO
     later_pieces = records.where(F.col("piece") > 0).select("file_id", "piece").distinct()
     (
         records.unionByName(later_pieces.join(headers, "file_id"))
-        .repartition(shuffle_partitions(archive.sparkSession), "file_id", "piece")
+        .repartition(tasks, "file_id", "piece")
         .sortWithinPartitions("file_id", "piece", "record_no")
         .select("file_id", "piece", "csv_text")
         .write.partitionBy("file_id", "piece")

@@ -19,6 +19,7 @@ from pyspark.sql.types import NumericType, StructField, StructType
 from tallygrid.errors import SourceError
 from tallygrid.functions.numeric import zero_if_null
 from tallygrid.functions.parsing import parse_as
+from tallygrid.operators.skew import broadcast_if_few
 from tallygrid.schemas import ARRIVAL, PRODUCT_FIELDS, SALE_FIELDS, STRING
 from tallygrid.scratch import checkpoint, materialize
 from tallygrid.sources.csv_scan import CsvScan, ends_inside_quotes, header_names
@@ -28,8 +29,6 @@ log = logging.getLogger(__name__)
 
 # The largest file that one task reads whole.
 MAX_TASK_BYTES = 256 * 1024 * 1024
-# Facts about files are broadcast up to this many of them, a few hundred bytes each; more are shuffled.
-MAX_BROADCAST_FILES = 500_000
 
 
 @dataclass(frozen=True)
@@ -146,7 +145,7 @@ def read_delivery(
         headers, overview = _read_headers(scan)
         parts = _bind_columns(headers, layout)
         positional = scan.records(overview.width, overview.line_end, overview.largest > max_task_bytes)
-        named = _name_fields(positional.join(_per_file(parts, overview.files), "path"), layout)
+        named = _name_fields(positional.join(broadcast_if_few(parts, overview.files), "path"), layout)
         staged = materialize(named, f"{layout.source}-records")
 
     blocks = checkpoint(_place_blocks(staged, parts))
@@ -159,7 +158,7 @@ def read_delivery(
     block_count = blocks.count() if overview.largest > max_task_bytes else overview.files
     place = F.col("position") - F.col("data_start") + 1
     records = (
-        staged.join(_per_file(blocks, block_count), ["part", "block"])
+        staged.join(broadcast_if_few(blocks, block_count), ["part", "block"])
         .where(place > 0)
         .select(
             *about_file,
@@ -173,10 +172,6 @@ def read_delivery(
     return CsvDelivery(layout, files, records)
 
 
-def _per_file(facts: DataFrame, row_count: int) -> DataFrame:
-    return F.broadcast(facts) if row_count <= MAX_BROADCAST_FILES else facts.hint("shuffle_hash")
-
-
 def _natural_order(path: str) -> Column:
     """A sort key in which every run of digits is padded to the same width."""
     padded = F.regexp_replace(path, "([0-9]+)", "0" * 20 + "$1")

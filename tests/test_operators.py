@@ -9,12 +9,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallygrid import Shop
+from tallygrid.audits.ingestions import explain_ingestions
 from tallygrid.definitions import definition
 from tallygrid.history.versions import version_history
 from tallygrid.operators.graph import connected_components, page_rank
 from tallygrid.operators.itemsets import frequent_pairs, frequent_sets
 from tallygrid.operators.running import accumulate_preceding, exact_percentiles, with_range_slices
 from tallygrid.operators.skew import lookup, split_hot_keys
+from tallygrid.period import JANUARY_2025
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.plans import physical_plan
 from tests.rows import frame, tuples
@@ -74,9 +76,12 @@ def test_exact_percentiles_neither_interpolate_nor_overshoot(spark):
     ]
 
 
-def test_version_history_is_the_same_when_sales_count_as_hot(spark, awkward_shop, many_partitions):
-    history = version_history(Shop(spark, awkward_shop).ingestions, hot_key_rows=3)
+def test_results_are_the_same_when_sales_count_as_hot(spark, awkward_shop, many_partitions):
+    shop = Shop(spark, awkward_shop)
+    history = version_history(shop.ingestions, hot_key_rows=3)
     assert_matches_sql(history, definition("history/sale_version_history"), awkward_shop)
+    dispositions = explain_ingestions(shop.products, shop.ingestions, JANUARY_2025, hot_key_rows=3)
+    assert_matches_sql(dispositions, definition("audits/ingestion_disposition"), awkward_shop)
 
 
 @pytest.mark.parametrize(("min_baskets", "block_size"), [(1, 4), (3, 4), (3, 100)])
