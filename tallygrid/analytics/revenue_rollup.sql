@@ -3,7 +3,10 @@ WITH placed AS (
 ),
 per_product AS (
     SELECT level, sku_id AS sku,
-           CASE WHEN level = 'day' THEN date_id WHEN level LIKE '%week' THEN date_trunc('week', date_id)::DATE END AS period_start,
+           CASE
+               WHEN level = 'day' THEN date_id
+               WHEN level LIKE '%week' THEN date_trunc('week', date_id)::DATE
+           END AS period_start,
            sum(units) AS sold, count(*) FILTER (units = 0) AS idle, price * sum(units) AS earned
     FROM placed GROUP BY level, sku_id, price, period_start
 )

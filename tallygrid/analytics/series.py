@@ -6,13 +6,15 @@ the period has days.
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallygrid.functions.numeric import total, wide
+from tallygrid.functions.clock import monday_of
+from tallygrid.functions.numeric import total, wide, zero_if_null
+from tallygrid.operators.dense import as_series
 from tallygrid.period import JANUARY_2025, Period
-from tallygrid.plans.catalog import listed_skus, product_days, product_series, units_on
-from tallygrid.plans.sales import daily_sales
+from tallygrid.plans.catalog import current_prices, listed_skus, product_days, product_series, units_on
+from tallygrid.plans.sales import current_sales, daily_sales, ordered_in
 from tallygrid.sources.shop import Shop
 
 WEEK = 7
@@ -42,15 +44,19 @@ def weekly_growth(products: DataFrame, ingestions: DataFrame, period: Period) ->
         period.start - timedelta(days=period.start.weekday()),
         period.end + timedelta(days=WEEK - 1 - period.end.weekday()),
     )
-
-    def units_in_week(first_offset: int) -> Column:
-        return sum(units_on(F.date_add("week_start", first_offset + offset)) for offset in range(WEEK))
-
+    weekly = (
+        current_sales(ordered_in(ingestions, whole_weeks.with_lead_in(WEEK)))
+        .groupBy("sku_id", monday_of("orderdate_utc").alias("monday"))
+        .agg(F.sum("sales").alias("units"))
+        .groupBy("sku_id")
+        .agg(as_series("monday", "units").alias("units_by_day"))
+    )
     change = F.col("units") - F.col("prior_units")
     return (
-        product_series(products, ingestions, whole_weeks.with_lead_in(WEEK))
+        current_prices(products)
+        .join(weekly, "sku_id", "left")
         .withColumn("week_start", F.explode(F.lit(mondays).cast("array<date>")))
-        .withColumns({"units": units_in_week(0), "prior_units": units_in_week(-WEEK)})
+        .withColumns({"units": units_on(F.col("week_start")), "prior_units": units_on(F.date_sub("week_start", WEEK))})
         .select(
             "sku_id",
             "week_start",
@@ -68,8 +74,8 @@ def find_zero_streaks(products: DataFrame, ingestions: DataFrame, period: Period
     A run is the gap between two neighbouring days with units, so the empty days are never listed.
     """
     sold_days = F.map_keys(F.map_filter("units_by_day", lambda _, units: units != 0))
-    first_days = F.concat(F.array(F.lit(period.start)), F.transform("sold_days", lambda day: F.date_add(day, 1)))
-    last_days = F.concat(F.transform("sold_days", lambda day: F.date_sub(day, 1)), F.array(F.lit(period.end)))
+    first_days = F.concat(F.array(period.first_day), F.transform("sold_days", lambda day: F.date_add(day, 1)))
+    last_days = F.concat(F.transform("sold_days", lambda day: F.date_sub(day, 1)), F.array(period.last_day))
     return (
         product_series(products, ingestions, period)
         .withColumn("sold_days", F.sort_array(sold_days))
@@ -87,15 +93,17 @@ def find_spikes(
 
     The test is squared and multiplied out, so it is decided in integers without rounding.
     """
-    week_before = [wide(units_on(F.date_sub("date_id", offset))) for offset in range(1, WEEK + 1)]
-    prior_sum, spread = F.col("prior_sum"), F.col("spread")
-    excess = WEEK * wide(F.col("units")) - prior_sum
+    week_before = Window.partitionBy("sku_id").orderBy("day_no").rangeBetween(-WEEK, -1)
+    units, prior_sum = wide(F.col("units")), zero_if_null("prior_sum")
+    spread = WEEK * zero_if_null("prior_squares") - prior_sum * prior_sum
+    excess = WEEK * units - prior_sum
     return (
-        product_series(products, ingestions, period.with_lead_in(WEEK))
-        .select("sku_id", "units_by_day", F.explode("units_by_day").alias("date_id", "units"))
+        daily_sales(ingestions, period.with_lead_in(WEEK))
+        .join(listed_skus(products), "sku_id")
+        .select("sku_id", "date_id", F.unix_date("date_id").alias("day_no"), F.col("sales").alias("units"))
+        .withColumn("prior_sum", F.sum(units).over(week_before))
+        .withColumn("prior_squares", F.sum(units * units).over(week_before))
         .where(period.contains("date_id") & (F.col("units") >= min_units))
-        .withColumn("prior_sum", sum(week_before))
-        .withColumn("spread", WEEK * sum(units * units for units in week_before) - prior_sum * prior_sum)
         .where((excess > 0) & (excess * excess > deviations**2 * spread))
         .select(
             "sku_id",
@@ -114,7 +122,7 @@ def fit_trends(products: DataFrame, ingestions: DataFrame, period: Period) -> Da
     from the period's middle, which keeps every sum an exact integer.
     """
     days = period.day_count
-    half_days = 2 * F.datediff("date_id", F.lit(period.start)) - (days - 1)
+    half_days = 2 * F.datediff("date_id", period.first_day) - (days - 1)
     time_squares = float(days * (days**2 - 1) // 3)
     units = wide(F.col("sales"))
     sums = (
@@ -133,9 +141,8 @@ def fit_trends(products: DataFrame, ingestions: DataFrame, period: Period) -> Da
         "mean_units": F.try_divide("units", F.lit(days)),
         "r_squared": F.try_divide(days * moment * moment, time_squares * F.col("spread")),
     }
-    return sums.select(
-        "sku_id", *(F.when(F.abs(value) < NEGLIGIBLE, 0.0).otherwise(value).alias(name) for name, value in fitted.items())
-    )
+    cleaned = (F.when(F.abs(value) < NEGLIGIBLE, 0.0).otherwise(value).alias(name) for name, value in fitted.items())
+    return sums.select("sku_id", *cleaned)
 
 
 def product_running_revenue(spark: SparkSession, data_dir: str, period: Period = JANUARY_2025) -> DataFrame:

@@ -21,8 +21,12 @@ def roll_up(products: DataFrame, ingestions: DataFrame, period: Period) -> DataF
     levels = [("sku_id", "week"), ("sku_id",), ("date_id",), ("week",), ()]
     by_sku, by_week, by_day = (F.grouping(column) == 0 for column in ("sku_id", "week", "date_id"))
     level = (
-        F.when(by_sku & by_week, "sku_week").when(by_sku, "sku").when(by_day, "day").when(by_week, "week")
-    ).otherwise("total")
+        F.when(by_sku & by_week, "sku_week")
+        .when(by_sku, "sku")
+        .when(by_day, "day")
+        .when(by_week, "week")
+        .otherwise("total")
+    )
     # For one product, multiplying once makes sales and returns cancel to exactly 0.
     revenue = F.when(by_sku, F.max("price") * F.sum("units")).otherwise(F.sum(F.col("price") * F.col("units")))
     return (
@@ -33,7 +37,8 @@ def roll_up(products: DataFrame, ingestions: DataFrame, period: Period) -> DataF
             F.count_if(F.col("units") == 0).alias("zero_cells"),
             revenue.alias("revenue"),
         )
-        .select("level", "sku_id", F.coalesce("week", "date_id").alias("period_start"), "units", "zero_cells", "revenue")
+        .withColumn("period_start", F.coalesce("week", "date_id"))
+        .select("level", "sku_id", "period_start", "units", "zero_cells", "revenue")
     )
 
 

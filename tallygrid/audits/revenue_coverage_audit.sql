@@ -1,5 +1,6 @@
 WITH wanted AS (
-    SELECT sku_id::VARCHAR AS sku_id, DATE '2024-11-18' + unnest(range(7))::INT AS date_id, true AS expected FROM product
+    SELECT sku_id::VARCHAR AS sku_id, DATE '2024-11-18' + unnest(range(7))::INT AS date_id, true AS expected
+    FROM product
 ),
 present AS (
     SELECT sku_id, date_id, count(*) AS copies FROM old_revenue_sql GROUP BY ALL

@@ -20,7 +20,8 @@ judged AS (
                    THEN abs(revenue - price * sales) <= 1e-9 * greatest(1, abs(revenue), abs(price * sales))
                ELSE isinf(revenue) AND revenue = price * sales
            END AS formula,
-           coalesce(insert_timestamp_utc <> mode(insert_timestamp_utc) OVER (PARTITION BY table_name), true) AS build_time
+           coalesce(insert_timestamp_utc <> mode(insert_timestamp_utc) OVER (PARTITION BY table_name), true)
+               AS build_time
     FROM audited
 ),
 checked AS (

@@ -76,8 +76,9 @@ def find_hot_skus(ingestions: DataFrame, one_in: int = 1000) -> DataFrame:
     candidates = rows.freqItems(["sku_id"], support=1 / one_in).first()[0]
     is_candidate = F.expr(f"sku_id IN ({', '.join(map(str, candidates)) or 'NULL'})")
     counts = rows.groupBy(F.when(is_candidate, F.col("sku_id")).alias("sku_id")).agg(F.count("*").alias("est_rows"))
+    per_candidate = F.collect_list(F.struct("sku_id", "est_rows"))
     return (
-        counts.agg(F.collect_list(F.struct("sku_id", "est_rows")).alias("counts"), F.sum("est_rows").alias("total_rows"))
+        counts.agg(per_candidate.alias("counts"), F.sum("est_rows").alias("total_rows"))
         .select(F.inline("counts"), "total_rows")
         .where(F.col("sku_id").isNotNull() & (F.col("est_rows") * one_in >= F.col("total_rows")))
     )

@@ -11,6 +11,11 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 
+def day_literal(day: date) -> Column:
+    """A constant day. ``lit`` would convert it through Java's legacy calendar, which garbles early years."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def time_slot(stamp: Column | str, seconds: int) -> Column:
     """The number of the slot that holds a timestamp, counting slots of ``seconds`` from 1970."""
     return F.floor(F.unix_seconds(stamp) / seconds)
@@ -35,4 +40,4 @@ def monday_of(day: Column | str) -> Column:
 
 def known_by_end_of(stamp: str, day: date) -> Column:
     """Whether a row existed when ``day`` ended in UTC. Unstamped rows have always existed."""
-    return F.col(stamp).isNull() | (utc_day(stamp) <= day)
+    return F.col(stamp).isNull() | (utc_day(stamp) <= day_literal(day))

@@ -8,16 +8,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DoubleType, LongType, StringType, TimestampType
 
-from tallygrid.functions.clock import MICROS_PER_SECOND
-
 # The accepted spellings of each type.
 INTEGER_PATTERN = r" *[+-]?[0-9]+ *"
 DOUBLE_PATTERN = r" *[+-]?(?:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:nan|inf|infinity)) *"
 DAY_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _HOUR_MINUTE = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]"
-TIMESTAMP_PATTERN = (
-    rf"{DAY_PATTERN}[T ]{_HOUR_MINUTE}:[0-5][0-9](?:\.[0-9]{{1,6}})?(?:Z|[+-]{_HOUR_MINUTE})?"
-)
+TIMESTAMP_PATTERN = rf"{DAY_PATTERN}[T ]{_HOUR_MINUTE}:[0-5][0-9](?:\.[0-9]{{1,6}})?(?:Z|[+-]{_HOUR_MINUTE})?"
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -43,14 +39,20 @@ def parse_day(text: Column) -> Column:
 
 def parse_timestamp(text: Column) -> Column:
     """An ISO day and time to the second or finer, in UTC unless it names an offset."""
+
+    def in_utc(wall_clock: Column) -> Column:
+        return F.concat(wall_clock, F.lit("Z")).try_cast("timestamp")
+
+    # Offsets are applied here because the cast knows none beyond 18 hours.
     sign = F.substring(text, -6, 1)
-    has_offset = sign.isin("+", "-")
-    offset_minutes = F.substring(text, -5, 2).try_cast("bigint") * 60 + F.substring(text, -2, 2).try_cast("bigint")
-    minutes_east = F.when(sign == "+", offset_minutes).when(sign == "-", -offset_minutes).otherwise(0)
-    wall_clock = F.when(has_offset, F.left(text, F.length(text) - 6)).otherwise(F.rtrim(text, F.lit("Z")))
-    as_if_utc = F.concat(wall_clock, F.lit("Z")).try_cast("timestamp")
-    instant = F.timestamp_micros(F.unix_micros(as_if_utc) - minutes_east * 60 * MICROS_PER_SECOND)
-    return F.when(matches(text, TIMESTAMP_PATTERN), instant)
+    hours, minutes = (F.concat(sign, F.substring(text, start, 2)).try_cast("int") for start in (-5, -2))
+    shifted = in_utc(F.left(text, F.length(text) - 6)) - F.make_interval(hours=hours, mins=minutes)
+    return (
+        F.when(~matches(text, TIMESTAMP_PATTERN), None)
+        .when(text.endswith("Z"), text.try_cast("timestamp"))
+        .when(sign.isin("+", "-"), shifted)
+        .otherwise(in_utc(text))
+    )
 
 
 _PARSERS = {

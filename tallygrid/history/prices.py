@@ -23,7 +23,7 @@ def _price_series(products: DataFrame, period: Period) -> DataFrame:
     Earlier and later rows are counted on the days just outside the period, so a SKU has a
     bounded series however long its history is.
     """
-    day_before, day_after = F.date_sub(F.lit(period.start), 1), F.date_add(F.lit(period.end), 1)
+    day_before, day_after = F.date_sub(period.first_day, 1), F.date_add(period.last_day, 1)
     rows = listed_rows(products).withColumn("from_day", F.least(F.greatest(utc_day(STAMP), day_before), day_after))
     return (
         latest_per_key(rows, ["sku_id", "from_day"], ["price"])

@@ -1,6 +1,8 @@
 WITH kept AS (
     SELECT * FROM sales_ingestions
-    QUALIFY row_number() OVER (PARTITION BY sku_id, order_id, orderdate_utc, insert_timestamp_utc ORDER BY ingest_seq) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY sku_id, order_id, orderdate_utc, insert_timestamp_utc ORDER BY ingest_seq
+    ) = 1
 ),
 change AS (
     SELECT * FROM kept

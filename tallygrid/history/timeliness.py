@@ -48,9 +48,8 @@ def find_outages(ingestions: DataFrame, min_seconds: int = HOUR) -> DataFrame:
     """
     stamps = ingestions.where(F.col(STAMP).isNotNull()).select(STAMP, time_slot(STAMP, min_seconds).alias("slot"))
     slots = stamps.groupBy("slot").agg(F.min(STAMP).alias("gap_end"), F.max(STAMP).alias("last_stamp"))
-    neighbours = accumulate_preceding(
-        checkpoint(slots), [], ["slot"], F.floor(F.col("slot") / _SLOTS_PER_SLICE), gap_start=(F.max, F.col("last_stamp"))
-    )
+    slice_by = F.floor(F.col("slot") / _SLOTS_PER_SLICE)
+    neighbours = accumulate_preceding(checkpoint(slots), [], ["slot"], slice_by, gap_start=(F.max, F.col("last_stamp")))
     pause, min_micros = micros_between("gap_start", "gap_end"), min_seconds * MICROS_PER_SECOND
     gaps = neighbours.where(pause >= min_micros).select(
         "gap_start",

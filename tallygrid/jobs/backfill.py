@@ -49,8 +49,8 @@ def _reports(products: DataFrame, ingestions: DataFrame, periods: dict[int, Peri
     bounds = (
         F.struct(
             F.lit(period_id).cast("bigint").alias("period_id"),
-            F.lit(period.start).alias("first_day"),
-            F.lit(period.end).alias("last_day"),
+            period.first_day.alias("first_day"),
+            period.last_day.alias("last_day"),
         )
         for period_id, period in periods.items()
     )

@@ -1,4 +1,4 @@
-"""Keep a published revenue table current by recomputing only the days that new ingestions touch."""
+"""Keep a published revenue table current by recomputing only what new ingestions touch."""
 
 from datetime import timedelta
 
@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tallygrid.functions.clock import known_by_end_of
 from tallygrid.functions.numeric import zero_if_null
+from tallygrid.operators.latest import newest
+from tallygrid.operators.skew import lookup
 from tallygrid.period import JANUARY_2025, Period
 from tallygrid.plans.report import value_days, with_build_time
 from tallygrid.plans.sales import SALE_VERSION, current_sales, ordered_in, total_by_day
@@ -15,19 +17,22 @@ from tallygrid.scratch import scratch_path
 from tallygrid.sinks.published import PublishedTable, partition_values
 from tallygrid.sources.shop import Shop
 
+BATCHES_PER_COMPACTION = 50
+
 
 class IncrementalReport:
-    """A revenue table below ``folder``, with the current sales from which its days are recomputed.
+    """A revenue table below ``folder``, with a ``log`` of each sale's latest ingestion per batch.
 
-    Both tables are partitioned by day. Besides the six revenue columns the report has
-    ``last_batch``, the newest batch that held an ingestion for that SKU and day. The catalog is
-    taken as fixed; after a price change, build the table anew.
+    A batch looks up only its own sales in the log, works out how far each has moved, and adds
+    that to the report. Both tables are partitioned by day, and other days are neither read nor
+    written. Besides the six revenue columns the report has ``last_batch``, the newest batch that
+    held an ingestion for that SKU and day. Only the first batch and :meth:`rebuild` read the catalog.
     """
 
     def __init__(self, products: DataFrame, period: Period, folder: str) -> None:
         self.products = products.select("sku_id", "price")
         self.period = period
-        self.sales = PublishedTable(products.sparkSession, f"{folder}/sales", partition_by="orderdate_utc")
+        self.log = PublishedTable(products.sparkSession, f"{folder}/log", partition_by="orderdate_utc")
         self.report = PublishedTable(products.sparkSession, f"{folder}/report", partition_by="date_id")
 
     def apply(self, ingestions: DataFrame, batch: int) -> int:
@@ -39,23 +44,60 @@ class IncrementalReport:
         published = self.report.snapshot()
         if published.has_batch(batch):
             return 0
-        if published.last_batch is not None and batch != published.last_batch + 1:
-            raise ValueError(f"Batch {published.last_batch + 1} must be applied before batch {batch}")
-
-        arrivals = ordered_in(ingestions, self.period).select(
-            *SALE_KEY, *SALE_VERSION, F.lit(batch).alias("last_batch")
-        )
-        if published.version:
-            days = partition_values(arrivals, "orderdate_utc")
-        else:
-            days = [day.isoformat() for day in self.period.dates()]
-        last_batch = F.max("last_batch")
-        self.sales.merge(arrivals, lambda rows: current_sales(rows, SALE_VERSION, last_batch=last_batch), batch, days)
-
-        daily = total_by_day(self.sales.read(partitions=days), last_batch=last_batch)
-        cells = value_days(self.products, daily, F.lit(days).cast("array<date>"))
-        rows = with_build_time(cells.withColumn("last_batch", zero_if_null("last_batch")))
-        return self.report.update(published, rows, replacing=days, batch=batch)
+        due = published.last_batch + 1 if published.version else self.log.snapshot().last_batch
+        if due not in (None, batch):
+            raise ValueError(f"Batch {due} must be applied before batch {batch}")
+
+        arrivals = ordered_in(ingestions, self.period)
+        self.log.append(current_sales(arrivals, SALE_VERSION).withColumn("batch", F.lit(batch)), batch)
+        if not published.version:
+            return self.report.update(published, self._whole_report(self.log.read()), None, batch)
+
+        days = partition_values(arrivals, "orderdate_utc")
+        refreshed = _add_movements(self.report.read(published, days), _movements(self.log.read(partitions=days), batch))
+        rows_written = self.report.update(published, with_build_time(refreshed), days, batch)
+        if batch % BATCHES_PER_COMPACTION == 0:
+            self._compact_log()
+        return rows_written
+
+    def rebuild(self) -> int:
+        """Publish the report anew from the log, to take in a changed catalog without the raw ingestions."""
+        published = self.report.snapshot()
+        applied = self.log.read().where(F.col("batch") <= published.last_batch)
+        return self.report.update(published, self._whole_report(_compacted(applied)), replacing=None)
+
+    def _whole_report(self, sales: DataFrame) -> DataFrame:
+        daily = total_by_day(sales, last_batch=F.max("batch"))
+        return with_build_time(value_days(self.products, daily, self.period.days()).fillna({"last_batch": 0}))
+
+    def _compact_log(self) -> None:
+        """Keep one row per sale. Older ones are needed only until the report has caught up."""
+        base = self.log.snapshot()
+        self.log.update(base, _compacted(self.log.read(base)), replacing=None)
+
+
+def _compacted(log: DataFrame) -> DataFrame:
+    return current_sales(log, SALE_VERSION, batch=F.max("batch"))
+
+
+def _movements(log: DataFrame, batch: int) -> DataFrame:
+    """Per SKU and day that the batch touched, the quantity that it ``added``, which may be 0 or negative."""
+    touched = log.where(F.col("batch") == batch).select(*SALE_KEY)
+    versions = lookup(log, touched, SALE_KEY, "left_semi", nulls_match=True)
+    sales = current_sales(versions, before=newest(["sales"], among=F.col("batch") < batch)["sales"])
+    return total_by_day(sales.withColumn("sales", zero_if_null("sales") - zero_if_null("before"))).select(
+        F.col("sku_id").cast("string"), "date_id", F.col("sales").alias("added"), F.lit(batch).alias("batch")
+    )
+
+
+def _add_movements(report: DataFrame, movements: DataFrame) -> DataFrame:
+    sales = F.col("sales") + zero_if_null("added")
+    return (
+        lookup(report.drop(STAMP), movements, ["sku_id", "date_id"])
+        .withColumns({"sales": sales, "revenue": F.col("price") * sales})
+        .withColumn("last_batch", F.coalesce("batch", "last_batch"))
+        .drop("added", "batch")
+    )
 
 
 def revenue_incremental_refresh(spark: SparkSession, data_dir: str, period: Period = JANUARY_2025) -> DataFrame:

@@ -1,7 +1,11 @@
 WITH request AS (
     SELECT period_id,
-           CASE WHEN regexp_full_match(period_start, '\d{4}-\d\d-\d\d') THEN try_cast(period_start AS DATE) END AS first_day,
-           CASE WHEN regexp_full_match(period_end, '\d{4}-\d\d-\d\d') THEN try_cast(period_end AS DATE) END AS last_day,
+           CASE WHEN regexp_full_match(period_start, '\d{4}-\d\d-\d\d')
+               THEN try_cast(period_start AS DATE)
+           END AS first_day,
+           CASE WHEN regexp_full_match(period_end, '\d{4}-\d\d-\d\d')
+               THEN try_cast(period_end AS DATE)
+           END AS last_day,
            first_day IS NOT NULL AND last_day IS NOT NULL AS valid
     FROM report_periods
 ),

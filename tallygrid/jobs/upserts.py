@@ -10,7 +10,7 @@ from tallygrid.plans.catalog import current_products
 from tallygrid.plans.sales import current_sales
 from tallygrid.schemas import ARRIVAL, SALE_KEY, STAMP
 from tallygrid.scratch import scratch_path
-from tallygrid.sinks.published import PublishedTable
+from tallygrid.sinks.published import PublishedTable, partition_values
 from tallygrid.sources.csv_delivery import PRODUCT_FILES, SALES_FILES, CsvDelivery, complaint
 from tallygrid.sources.shop import Shop
 
@@ -38,10 +38,16 @@ def merge_newer(
     return merged.select(*keys, *values, *old, action.alias("action"))
 
 
+def store_sales(ingestions: DataFrame, table: PublishedTable) -> int:
+    """Start a table for :func:`upsert_sales` with the latest ingestion of each sale."""
+    return table.replace(current_sales(ingestions, SALE_VALUES).withColumn("action", F.lit("kept")))
+
+
 def upsert_sales(delivery: CsvDelivery, table: PublishedTable, set_aside: PublishedTable) -> int:
     """Apply sales files to ``table`` all or nothing. Applying them again changes only the ``action``.
 
-    The records of unsound files and those without a valid day go to ``set_aside`` instead.
+    The table is partitioned by order day, and days for which nothing is delivered stay as they
+    are. The records of unsound files and those without a valid day go to ``set_aside`` instead.
     """
     delivery.log_refusals()
     reason = F.when(F.col("sound"), complaint(delivery.layout.fields["orderdate_utc"])).otherwise(
@@ -51,7 +57,8 @@ def upsert_sales(delivery: CsvDelivery, table: PublishedTable, set_aside: Publis
 
     base = table.snapshot()
     dated = delivery.sound_rows().where(F.col("orderdate_utc").isNotNull())
-    return table.update(base, merge_newer(table.read(base), dated, SALE_KEY, SALE_VALUES), replacing=None)
+    days = partition_values(dated, "orderdate_utc")
+    return table.update(base, merge_newer(table.read(base, days), dated, SALE_KEY, SALE_VALUES), replacing=days)
 
 
 def upsert_products(delivery: CsvDelivery, table: PublishedTable) -> int:
@@ -65,8 +72,8 @@ def upsert_products(delivery: CsvDelivery, table: PublishedTable) -> int:
 def sales_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the shop's current sales, merge its delivered files into them and read the table back."""
     shop, folder = Shop(spark, data_dir), scratch_path(spark, "sales-upsert")
-    table = PublishedTable(spark, f"{folder}/sales")
-    table.replace(current_sales(shop.ingestions, SALE_VALUES))
+    table = PublishedTable(spark, f"{folder}/sales", partition_by="orderdate_utc")
+    store_sales(shop.ingestions, table)
     upsert_sales(shop.delivery(SALES_FILES), table, PublishedTable(spark, f"{folder}/set-aside"))
     return table.read()
 

@@ -62,7 +62,7 @@ def _expected_demand(series: DataFrame, history: Period) -> DataFrame:
     # One mistyped quantity must not carry into the forecast, so days are clipped near the third best.
     ceiling = 10 + 2 * F.greatest(F.get(F.sort_array(F.map_values("past"), asc=False), 2), F.lit(0))
     clipped = F.transform_values("past", lambda _, units: F.least(F.greatest(units, F.lit(0)), F.col("ceiling")))
-    faded = F.transform_values("past", lambda day, units: units * F.pow(decay, F.datediff(F.lit(history.end), day)))
+    faded = F.transform_values("past", lambda day, units: units * F.pow(decay, F.datediff(history.last_day, day)))
     levels = (
         series.withColumn("past", F.map_filter("units_by_day", lambda day, _: day <= history.end))
         .withColumn("ceiling", F.explode(F.array(ceiling)))

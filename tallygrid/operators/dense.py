@@ -13,7 +13,7 @@ from tallygrid.session import shuffle_partitions
 def calendar(spark: SparkSession, period: Period) -> DataFrame:
     """One row per day of the period, as ``date_id``."""
     return spark.range(period.day_count, numPartitions=1).select(
-        F.date_add(F.lit(period.start), F.col("id").cast("int")).alias("date_id")
+        F.date_add(period.first_day, F.col("id").cast("int")).alias("date_id")
     )
 
 

@@ -9,6 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallygrid.functions.clock import day_literal
 from tallygrid.functions.parsing import DAY_PATTERN
 
 
@@ -33,6 +34,14 @@ class Period:
     def day_count(self) -> int:
         return max((self.end - self.start).days + 1, 0)
 
+    @property
+    def first_day(self) -> Column:
+        return day_literal(self.start)
+
+    @property
+    def last_day(self) -> Column:
+        return day_literal(self.end)
+
     def dates(self) -> list[date]:
         return [self.start + timedelta(days=offset) for offset in range(self.day_count)]
 
@@ -41,11 +50,11 @@ class Period:
         if not self.day_count:
             # sequence() would count backwards.
             return F.array().cast("array<date>")
-        return F.sequence(F.lit(self.start), F.lit(self.end))
+        return F.sequence(self.first_day, self.last_day)
 
     def contains(self, column: str) -> Column:
         """Whether the date column lies in the period; the test reaches the file scan."""
-        return F.col(column).between(self.start, self.end)
+        return F.col(column).between(self.first_day, self.last_day)
 
     def with_lead_in(self, days: int) -> Period:
         """The same period starting ``days`` earlier, for measures that look back."""

@@ -85,7 +85,7 @@ csv_field AS (
     SELECT source, file_id, row_no, field,
            coalesce(fields[len(names) + 1 - list_position(list_reverse(names), field)], '') AS value,
            CASE WHEN regexp_full_match(value, ' *[+-]?[0-9]+ *') THEN try_cast(value AS BIGINT) END AS as_integer,
-           CASE WHEN regexp_full_match(value, '(?i) *[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|nan|inf|infinity) *')
+           CASE WHEN regexp_full_match(value, '(?i) *[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|inf|infinity) *')
                THEN try_cast(trim(value) AS DOUBLE)
            END AS as_double,
            CASE WHEN regexp_full_match(value, '\d{4}-\d\d-\d\d') AND value >= '0001'

@@ -1,8 +1,8 @@
 """A table that SQL users query by name in the Spark catalog."""
 
 import re
-import uuid
 from dataclasses import dataclass
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,12 +26,13 @@ class CatalogTable:
             raise ValueError(f"{self.name!r} is not a plain table name")
 
     def replace(self, rows: DataFrame) -> int:
-        build_id = uuid.uuid4().hex
-        build, folder = f"{self.name}_{build_id}", f"{self.location}/{build_id}"
+        files = FileSystem(self.spark, self.location)
+        folder = files.new_path(f"{files.qualified(self.location)}/")
+        build = f"{self.name}_{basename(folder)}"
         try:
             rows.write.saveAsTable(build, format="parquet", path=folder)
         except Exception:
-            FileSystem(self.spark, folder).discard(folder)
+            files.discard(folder)
             raise
         verb = "ALTER" if self.spark.catalog.tableExists(self.name) else "CREATE"
         self.spark.sql(f"{verb} VIEW {self.name} AS SELECT * FROM {build}")

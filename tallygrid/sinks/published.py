@@ -15,9 +15,10 @@ import json
 import logging
 import random
 import time
-import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
+from posixpath import basename
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -74,13 +75,13 @@ class PublishedTable:
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The given version, by default the newest, found from storage alone."""
         if version is None:
-            version = max(map(int, self._files.names_in(f"{self.path}/versions")), default=0)
+            version = self._newest_version()
         if not version:
             return Snapshot()
         return Snapshot(**json.loads(self._files.read_text(f"{self.path}/versions/{version}/manifest.json")))
 
     def exists(self) -> bool:
-        return self.snapshot().version > 0
+        return self._newest_version() > 0
 
     def read(self, snapshot: Snapshot | None = None, partitions: Iterable | None = None) -> DataFrame:
         """The rows of one version, or of some of its partitions. Later builds do not change them."""
@@ -159,15 +160,27 @@ class PublishedTable:
 
         A build that is still being written is listed too, so remove only old ones.
         """
-        newest = self.snapshot().version
+        newest = self._newest_version()
         kept = (self.snapshot(version) for version in range(max(newest - keep_versions, 0) + 1, newest + 1))
         used = {folder.partition("/")[0] for snapshot in kept for folder in snapshot.folders}
         builds = self._files.names_in(f"{self.path}/data")
         return [f"{self.path}/data/{build}" for build in builds if build not in used]
 
+    def _newest_version(self) -> int:
+        """Versions are numbered without gaps, so a few probes find the last of however many."""
+
+        def is_free(version: int) -> bool:
+            return not self._files.exists(f"{self.path}/versions/{version}")
+
+        bound = 1
+        while not is_free(bound):
+            bound *= 2
+        return bisect_left(range(1, bound), True, lo=bound // 2, key=is_free)
+
     def _write(self, rows: DataFrame) -> tuple[str, list[str], int]:
-        build = f"build=b{uuid.uuid4().hex}"
-        folder = f"{self.path}/data/{build}"
+        # The leading letter keeps Spark from reading a build's id as a number.
+        folder = self._files.new_path(f"{self.path}/data/build=b")
+        build = basename(folder)
         partitioning = [self.partition_by] if self.partition_by else []
         if partitioning:
             # Gathers small partitions into few files and spreads a large one over many tasks.
@@ -188,7 +201,7 @@ class PublishedTable:
     ) -> bool:
         """Try to claim a version number; only one writer can."""
         snapshot = Snapshot(version, build, schema.jsonValue(), self.partition_by, folders, last_batch)
-        draft, claimed = f"{self.path}/versions/_draft-{uuid.uuid4().hex}", f"{self.path}/versions/{version}"
+        draft, claimed = self._files.new_path(f"{self.path}/versions/_draft-"), f"{self.path}/versions/{version}"
         self._files.create_text(f"{draft}/manifest.json", json.dumps(asdict(snapshot)))
         if self._files.exists(claimed) or not self._files.rename(draft, claimed):
             self._files.discard(draft)
@@ -203,6 +216,8 @@ def partition_values(rows: DataFrame, column: str) -> list[str | None]:
 
 
 def _partition_name(column: str | None, value: object) -> str:
+    if column is None:
+        raise ValueError(f"There is no partition {value} in a table that is not partitioned")
     return f"{column}={_NULL_PARTITION if value is None else value}"
 
 

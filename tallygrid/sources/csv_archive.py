@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallygrid.functions.numeric import total, zero_if_null
 from tallygrid.operators.skew import lookup
 from tallygrid.schemas import BIGINT, STRING, schema_of
 from tallygrid.scratch import materialize
@@ -23,21 +24,24 @@ def restore_files(archive: DataFrame, folder: str, records_per_piece: int | None
     pieces that each start with its header, so that no task has to write or read it whole; the
     CSV reader takes them as one file again. ``folder`` must not exist yet.
     """
-    tasks = shuffle_partitions(archive.sparkSession)
-    records_per_piece = records_per_piece or min(max(archive.count() // tasks, MIN_PIECE_RECORDS), MAX_PIECE_RECORDS)
     extents = archive.groupBy("file_id").agg(F.min("record_no").alias("header_no"), F.count("*").alias("length"))
-    piece = F.when(
-        F.col("length") > records_per_piece, F.floor((F.col("record_no") - F.col("header_no")) / records_per_piece)
-    ).otherwise(0)
-    records = lookup(archive, materialize(extents, "file-extents"), ["file_id"]).withColumn("piece", piece)
-
-    headers = records.where(F.col("record_no") == F.col("header_no")).drop("piece")
-    later_pieces = records.where(F.col("piece") > 0).select("file_id", "piece").distinct()
+    extents = materialize(extents, "file-extents")
+    all_records, longest = extents.agg(total("length"), zero_if_null(F.max("length"))).first()
+    tasks = shuffle_partitions(archive.sparkSession)
+    limit = records_per_piece or min(max(all_records // tasks, MIN_PIECE_RECORDS), MAX_PIECE_RECORDS)
+    records = _cut_into_pieces(archive, extents, limit) if longest > limit else archive.withColumn("piece", F.lit(0))
     (
-        records.unionByName(later_pieces.join(headers, "file_id"))
-        .repartition(tasks, "file_id", "piece")
+        records.repartition(tasks, "file_id", "piece")
         .sortWithinPartitions("file_id", "piece", "record_no")
         .select("file_id", "piece", "csv_text")
         .write.partitionBy("file_id", "piece")
         .text(folder, lineSep="\n")
     )
+
+
+def _cut_into_pieces(archive: DataFrame, extents: DataFrame, limit: int) -> DataFrame:
+    place = F.col("record_no") - F.col("header_no")
+    piece = F.when(F.col("length") > limit, F.floor(place / limit)).otherwise(0)
+    records = lookup(archive, extents, ["file_id"]).withColumn("piece", piece)
+    later_pieces = records.where(F.col("piece") > 0).select("file_id", "piece").distinct()
+    return records.unionByName(later_pieces.join(records.where(place == 0).drop("piece"), "file_id"))

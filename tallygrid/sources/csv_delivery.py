@@ -193,10 +193,9 @@ def _read_headers(scan: CsvScan) -> tuple[DataFrame, Row]:
         )
         return numbered, overview.first()
 
-    listing = scan.listing()
     headers, overview = settle(scan.first_lines())
-    if overview.files < len(listing):
-        listed = scan.spark.createDataFrame([(path,) for path in listing], "path STRING")
+    listed = scan.listing_if_more_than(overview.files)
+    if listed is not None:
         as_empty = {"header": "", "size": 0, "valid_utf8": True}
         headers, overview = settle(listed.join(headers, "path", "left").fillna(as_empty))
     if overview.cut_short:

@@ -16,7 +16,13 @@ from tallygrid.operators.latest import latest_per_key
 from tallygrid.operators.running import accumulate_preceding
 from tallygrid.scratch import materialize
 
-DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+DIALECT = {
+    "escape": '"',
+    # Left unset, this is the NUL character, which would then vanish from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!")[^,]*+)'
@@ -75,9 +81,13 @@ class CsvScan:
             F.col(_PATH).alias("path"), F.regexp_extract("value", _FIRST_RECORD, 0).alias("whole_header")
         )
 
-    def listing(self) -> list[str]:
-        """The paths of all files. Scans pass over empty ones, so only this shows them."""
-        return [path.replace(":///", ":/", 1) for path in self._reader().text(list(self.paths)).inputFiles()]
+    def listing_if_more_than(self, file_count: int) -> DataFrame | None:
+        """The ``path`` of every file, if there are more than a scan has seen. Scans pass over empty files."""
+        # Python's inputFiles() would fetch the names one by one even when only their number matters.
+        listed = self._reader().text(list(self.paths))._jdf.inputFiles()
+        if len(listed) <= file_count:
+            return None
+        return self.spark.createDataFrame([(path.replace(":///", ":/", 1),) for path in listed], "path STRING")
 
     def records(self, width: int, line_end: str | None, any_large: bool) -> DataFrame:
         """Every record that is not empty, headers too, with its first ``width`` ``fields``.

@@ -1,5 +1,7 @@
 """The few file operations that Spark's Python API lacks, on any Hadoop-compatible file system."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -9,6 +11,7 @@ class FileSystem:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own_paths: set[str] = set()
 
     def qualified(self, path: str) -> str:
         """The path made absolute, with its scheme."""
@@ -45,6 +48,14 @@ class FileSystem:
     def rename(self, source: str, target: str) -> bool:
         return self._fs.rename(self._path(source), self._path(target))
 
-    def discard(self, own_folder: str) -> None:
-        """Remove a uniquely named folder that the caller has just made."""
-        self._fs.delete(self._path(own_folder), True)
+    def new_path(self, prefix: str) -> str:
+        """A path that nothing has used yet, and the only kind that :meth:`discard` removes."""
+        path = f"{prefix}{uuid.uuid4().hex}"
+        self._own_paths.add(path)
+        return path
+
+    def discard(self, own_path: str) -> None:
+        """Remove what was written to a path that this object handed out."""
+        if own_path not in self._own_paths:
+            raise ValueError(f"{own_path} was not made by this run")
+        self._fs.delete(self._path(own_path), True)

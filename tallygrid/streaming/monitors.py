@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallygrid.functions.clock import DAY, MICROS_PER_SECOND, MINUTE, micros_between, time_slot, utc_day
+from tallygrid.functions.clock import (
+    DAY,
+    MICROS_PER_SECOND,
+    MINUTE,
+    micros_between,
+    seconds_since_midnight,
+    time_slot,
+    utc_day,
+)
 from tallygrid.operators.skew import lookup
 from tallygrid.plans.catalog import listed_rows
 from tallygrid.plans.sales import has_order_id
@@ -33,13 +41,10 @@ class FeedMonitor(StreamJob):
     def prepare(self, ingestions: DataFrame) -> DataFrame:
         late = F.datediff(utc_day(STAMP), "orderdate_utc") >= self.late_days
         incomplete = F.greatest(*(F.col(column).isNull() for column in (*SALE_KEY, "sales")))
-        return (
-            ingestions.groupBy(F.window(STAMP, "1 hour", "15 minutes")["start"].alias("window_start"))
-            .agg(
-                F.count("*").alias("ingestions"),
-                F.count_if(late).alias("late_rows"),
-                F.count_if(incomplete).alias("incomplete_rows"),
-            )
+        return ingestions.groupBy(F.window(STAMP, "1 hour", "15 minutes")["start"].alias("window_start")).agg(
+            F.count("*").alias("ingestions"),
+            F.count_if(late).alias("late_rows"),
+            F.count_if(incomplete).alias("incomplete_rows"),
         )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
@@ -60,7 +65,9 @@ class OrderBursts(StreamJob):
     than the pause, so even a storm leaves an order only a few dozen rows a day.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_pause_seconds: int = 30 * MINUTE, min_rows: int = 5) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, max_pause_seconds: int = 30 * MINUTE, min_rows: int = 5
+    ) -> None:
         super().__init__(spark, folder)
         self.table = PublishedTable(spark, f"{folder}/runs", partition_by="day")
         self.max_pause_seconds = max_pause_seconds
@@ -83,8 +90,11 @@ class OrderBursts(StreamJob):
         self.table.merge(rows, extend, batch)
 
     def result(self) -> DataFrame:
-        bursts = self._join_runs(self.table.read(), ["order_id"])
-        return bursts.where((F.col("ingestions") >= self.min_rows) & (F.col("first_stamp") < F.col("last_stamp")))
+        long_enough = F.col("ingestions") >= self.min_rows
+        after_midnight = seconds_since_midnight("first_stamp", "day") <= self.max_pause_seconds
+        before_midnight = seconds_since_midnight("last_stamp", "day") >= DAY - self.max_pause_seconds
+        bursts = self._join_runs(self.table.read().where(long_enough | after_midnight | before_midnight), ["order_id"])
+        return bursts.where(long_enough & (F.col("first_stamp") < F.col("last_stamp")))
 
     def _join_runs(self, runs: DataFrame, keys: list[str]) -> DataFrame:
         """Merge the runs of a key that overlap or lie within the pause of each other."""
@@ -107,7 +117,7 @@ class UnknownSkuAlerts(StreamJob):
     """Alerts on sales whose SKU is not listed within ``grace_seconds`` of their ingestion.
 
     A SKU's earliest listing can only move earlier, so a sale that is matched stays matched. Only
-    unmatched sales are kept, and a late catalog row withdraws their alerts.
+    unmatched sales are kept. Reading checks them again, so a late catalog row withdraws their alerts.
     """
 
     def __init__(self, spark: SparkSession, folder: str, grace_seconds: int = DAY) -> None:
@@ -127,18 +137,17 @@ class UnknownSkuAlerts(StreamJob):
             lambda listings: listings.groupBy("sku_id").agg(F.min("listed_at").alias("listed_at")),
             batch,
         )
-
-        def still_unmatched(sales: DataFrame) -> DataFrame:
-            deadline = F.unix_micros(STAMP) + self.grace_seconds * MICROS_PER_SECOND
-            checked = lookup(sales, self.listings.read(), ["sku_id"])
-            return checked.where(F.col("listed_at").isNull() | (F.col("listed_at") > deadline)).drop("listed_at")
-
-        self.unmatched.merge(rows.where("is_sale").drop("is_sale"), still_unmatched, batch)
+        self.unmatched.append(self._without_listing(rows.where("is_sale").drop("is_sale")), batch)
 
     def result(self) -> DataFrame:
-        per_day = self.unmatched.read().groupBy("sku_id", utc_day(STAMP).alias("alert_day"))
+        per_day = self._without_listing(self.unmatched.read()).groupBy("sku_id", utc_day(STAMP).alias("alert_day"))
         return per_day.agg(F.count("*").alias("ingestions"), F.min(STAMP).alias("first_stamp"))
 
+    def _without_listing(self, sales: DataFrame) -> DataFrame:
+        deadline = F.unix_micros(STAMP) + self.grace_seconds * MICROS_PER_SECOND
+        checked = lookup(sales, self.listings.read(), ["sku_id"])
+        return checked.where(F.col("listed_at").isNull() | (F.col("listed_at") > deadline)).drop("listed_at")
+
 
 def stream_ingestion_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the shop's ingestions into sliding-window health figures."""

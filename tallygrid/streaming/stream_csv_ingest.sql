@@ -6,6 +6,7 @@ delivered AS (
     SELECT file_id, count(*) AS records FROM csv_data WHERE source = 'sales' GROUP BY file_id
 )
 SELECT file_id, header_ok, coalesce(loaded.records, 0) AS loaded_rows,
-       coalesce(delivered.records, 0) - loaded_rows AS quarantined_rows, coalesce(units, 0) AS loaded_units, newest_stamp
+       coalesce(delivered.records, 0) - loaded_rows AS quarantined_rows,
+       coalesce(units, 0) AS loaded_units, newest_stamp
 FROM csv_header LEFT JOIN loaded USING (file_id) LEFT JOIN delivered USING (file_id)
 WHERE source = 'sales'

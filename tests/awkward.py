@@ -11,7 +11,7 @@ from tests.rows import archived, at, in_arrival_order, jan
 
 BEYOND_DOUBLE = 9_007_199_254_740_993
 SKUS = [None, -4, 0, 1, 2, 3, 10, 12, 15, 99, BEYOND_DOUBLE]
-ORDERS = [None, "", " ", "W-1", "w-1", "W-1 ", "café", "café", 'B "2",\n3', "x" * 1400]
+ORDERS = [None, "", " ", "W-1", "w-1", "W-1 ", "caf\u00e9", "cafe\u0301", 'B "2",\n3', "x" * 1400]
 DAYS = [None, date(1970, 1, 1), date(2024, 12, 26), date(2024, 12, 31), jan(1), jan(2), jan(31), date(2025, 2, 1)]
 QUANTITIES = [None, -3, -1, 0, 1, 1, 2, 3, 12, 3_000_000_000]
 PRICES = [None, nan, inf, -inf, -5.0, 0.0, -0.0, 0.004, 2.5, 2.5, 9.99, 100.25]
@@ -93,6 +93,8 @@ PERIODS = [
     (7, "2025-1-1", "2025-01-07"),
     (8, "2025-01-01\n", "2025-01-07"),
     (9, None, ""),
+    (10, "0025-01-01", "0025-01-02"),
+    (11, "1582-10-04", "1582-10-10"),
 ]
 
 
@@ -115,7 +117,7 @@ def _ingestions(draw: random.Random) -> list[tuple]:
         stamp += timedelta(minutes=30, microseconds=number == 7)
         rows.append((100, "W-storm", number // 3, jan(14), stamp))
     # A steady seller with one spike, and a day on which more than ten products earn.
-    rows += [(101, f"W-{day}", 11 if day == 20 else 10, jan(day), at(f"2025-01-{day:02} 12:00")) for day in range(1, 32)]
+    rows += [(101, f"W-{day}", 11 if day == 20 else 10, jan(day), at(f"{jan(day)} 12:00")) for day in range(1, 32)]
     rows += [(sku, f"A-{sku // 2}", 2, jan(9), at("2025-01-09 09:00")) for sku in range(102, 120)]
     draw.shuffle(rows)
     return rows

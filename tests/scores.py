@@ -79,7 +79,7 @@ FROM exact JOIN result USING (date_id)
 
 # Wrong or missing rows, and the absolute error relative to repeating last week and to forecasting 0.
 FORECAST_ERROR = """
-SELECT count(*) FILTER (actual_units <> coalesce(now.units, 0) OR NOT coalesce(forecast_units BETWEEN 0 AND 1e300, false))
+SELECT count(*) FILTER ((actual_units = coalesce(now.units, 0) AND forecast_units BETWEEN 0 AND 1e300) IS NOT TRUE)
            + abs(count(*) - 7 * (SELECT count(*) FROM product)),
        sum(abs(actual_units - forecast_units)) / sum(abs(actual_units - coalesce(before.units, 0))),
        sum(abs(actual_units - forecast_units)) / sum(abs(actual_units))
@@ -91,7 +91,8 @@ LEFT JOIN sku_day before ON before.sku_id = result.sku_id AND before.date_id = r
 # Wrong or missing rows, and the spread within the clusters relative to the overall spread.
 CLUSTER_SPREAD = """
 WITH share AS (
-    SELECT sku_id, weekday, sum(sales) AS sold, coalesce(sum(sales) FILTER (isodow(orderdate_utc) = weekday), 0) / sold AS part
+    SELECT sku_id, weekday, sum(sales) AS sold,
+           coalesce(sum(sales) FILTER (isodow(orderdate_utc) = weekday), 0) / sold AS part
     FROM (SELECT *, unnest(range(1, 8)) AS weekday FROM sale)
     WHERE sales > 0 AND sku_id IS NOT NULL AND orderdate_utc BETWEEN DATE '2024-12-25' AND DATE '2025-02-04'
     GROUP BY sku_id, weekday HAVING sold >= 20
@@ -162,9 +163,14 @@ WITH priced AS (
     SELECT sku_id, price, sku_id % 5 = 0 AS held_out FROM product WHERE price > 0
 ),
 wanted AS (
-    SELECT sku_id, price FROM priced WHERE held_out UNION ALL SELECT sku_id, price FROM latest_listing WHERE price IS NULL
+    SELECT sku_id, price FROM priced WHERE held_out
+    UNION ALL
+    SELECT sku_id, price FROM latest_listing WHERE price IS NULL
+),
+estimated AS (
+    SELECT sku_id, price FROM result WHERE est_price > 0 AND isfinite(est_price)
 )
-SELECT (SELECT count(*) FROM (FROM wanted EXCEPT SELECT sku_id, price FROM result WHERE est_price BETWEEN 1e-300 AND 1e300))
+SELECT (SELECT count(*) FROM (FROM wanted EXCEPT FROM estimated))
            + abs(count(*) - (SELECT count(*) FROM wanted)),
        avg(abs(ln(price / est_price))) / avg(abs(ln(price) - (SELECT avg(ln(price)) FROM priced WHERE NOT held_out)))
 FROM result

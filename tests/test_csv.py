@@ -20,7 +20,7 @@ HEADER = ",".join(SALE_FIELDS.names)
 def write_random_file(path: Path, line_end: str) -> list[list[str]]:
     """Write records full of quotes, commas and line breaks with Python's own CSV writer."""
     draw = random.Random(path.name)
-    pieces = ["a", " ", '"', ",", "\n", "\r\n", "\\", "#", "\t", "注"]
+    pieces = ["a", " ", '"', ",", "\n", "\r\n", "\\", "#", "\t", "\0", "注"]
     records = [["".join(draw.choices(pieces, k=draw.randint(0, 4))) for _ in SALE_FIELDS] for _ in range(200)]
     records[50][1] = "a field that is longer than a block\n" * 100
     with path.open("w", newline="", encoding="utf-8") as file:
@@ -49,7 +49,7 @@ def test_a_stray_quote_is_plain_text_but_stops_a_split_read(spark, tmp_path):
 
 
 def test_each_refused_file_is_named_with_its_fault(spark, tmp_path):
-    (tmp_path / "a good [file].csv").write_text(f"﻿{HEADER}\n1,a,1,someday,\n", encoding="utf-8")
+    (tmp_path / "a good [file].csv").write_text(f"\N{BYTE ORDER MARK}{HEADER}\n1,a,1,someday,\n", encoding="utf-8")
     (tmp_path / "b.csv").write_text(f"{HEADER}\n1,a,1,,\n\n1,a,n/a,1999-01-01,\nx,a,1,,\n")
     (tmp_path / "c.csv").write_text("order_id,Sales,orderdate_utc\n")
     (tmp_path / "d.csv").write_bytes(f"{HEADER}\n1,caf\xe9,1,,\n".encode("latin-1"))

@@ -42,4 +42,5 @@ def test_revenue_preview(spark, shop):
 def test_the_sample_keeps_orders_whole_however_the_rows_are_laid_out(spark, small_shop):
     rows = Shop(spark, small_shop).ingestions.select("ingest_seq", "order_id")
     chosen = {order for _, order in tuples(sample_orders(rows, 0.1))}
-    assert chosen and tuples(sample_orders(rows.repartition(7), 0.1)) == [row for row in tuples(rows) if row[1] in chosen]
+    assert chosen
+    assert tuples(sample_orders(rows.repartition(7), 0.1)) == [row for row in tuples(rows) if row[1] in chosen]

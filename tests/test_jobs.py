@@ -15,7 +15,7 @@ from tallygrid.jobs.backfill import backfill, backfill_summary
 from tallygrid.jobs.builds import build_both_ways, build_from_csv, build_from_tables
 from tallygrid.jobs.export import export_report
 from tallygrid.jobs.refresh import IncrementalReport
-from tallygrid.jobs.upserts import upsert_sales
+from tallygrid.jobs.upserts import store_sales, upsert_sales
 from tallygrid.period import JANUARY_2025
 from tallygrid.schemas import INGESTIONS, PERIOD_REQUESTS, PRODUCTS, REPORT, REVENUE_TABLE, STAMP
 from tallygrid.sinks.database import DatabaseTable
@@ -154,7 +154,8 @@ def test_backfill_replaces_only_the_valid_periods_requested(spark, tmp_path, mon
 
 def test_refresh_spares_untouched_days_and_resumes_between_its_tables(spark, tmp_path, monkeypatch):
     catalog = products(spark, [(1, 2.5)])
-    rows = ingestions(spark, [(1, "a", 9, jan(1), None), (1, "b", 1, jan(2), None), (1, "a", 4, jan(1), at("2025-03-01"))])
+    correction = (1, "a", 4, jan(1), at("2025-03-01"))
+    rows = ingestions(spark, [(1, "a", 9, jan(1), None), (1, "b", 1, jan(2), None), correction])
     early, late = rows.where(F.col(STAMP).isNull()), rows.where(F.col(STAMP).isNotNull())
     first = IncrementalReport(catalog, TWO_DAYS, str(tmp_path))
     assert first.apply(early, 0) == 2
@@ -173,13 +174,29 @@ def test_refresh_spares_untouched_days_and_resumes_between_its_tables(spark, tmp
     assert restarted.report.read(partitions=[jan(2)]).inputFiles() == untouched
 
 
-def test_a_delivery_applied_twice_changes_no_figure(spark, files, table, tmp_path):
+def test_refreshes_equal_a_rebuild_across_a_compaction(spark, awkward_shop, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallygrid.jobs.refresh.BATCHES_PER_COMPACTION", 2)
+    shop = Shop(spark, awkward_shop)
+    table = IncrementalReport(shop.products, TWO_DAYS, str(tmp_path))
+    for batch in (1, 2, 3):
+        table.apply(shop.ingestions.where(F.col("ingest_seq") % 3 == batch - 1), batch)
+    assert len(table.log.snapshot().folders) == 2 * TWO_DAYS.day_count
+    assert_same_rows(table.report.read().select(REPORT.names), revenue_report(shop.products, shop.ingestions, TWO_DAYS))
+
+    new_catalog = products(spark, [(2, 7.0), (99, 1.0)])
+    assert IncrementalReport(new_catalog, TWO_DAYS, str(tmp_path)).rebuild() == 4
+    assert_same_rows(table.report.read().select(REPORT.names), revenue_report(new_catalog, shop.ingestions, TWO_DAYS))
+    assert table.report.snapshot().last_batch == 3
+
+
+def test_a_delivery_applied_twice_changes_no_figure(spark, files, tmp_path):
     records = ["1,a,5,2025-01-01,2025-01-02T00:00:00Z", "1,b,1,2025-01-01,", "1,c,1,someday,"]
     Path(files[1]).write_text(SALES_HEADER + "\n".join(records))
     delivery, set_aside = read_delivery(spark, files[1], SALES_FILES), PublishedTable(spark, f"{tmp_path}/aside")
-    table.replace(ingestions(spark, [(1, "a", 4, jan(1), None)]))
-    merged = [(1, "a", jan(1), 5, at("2025-01-02")), (1, "b", jan(1), 1, None)]
-    for actions in (["updated", "inserted"], ["kept", "kept"]):
+    table = PublishedTable(spark, f"{tmp_path}/sales", partition_by="orderdate_utc")
+    store_sales(ingestions(spark, [(1, "a", 4, jan(1), None), (2, "z", 3, jan(9), None)]), table)
+    merged = [(1, "a", jan(1), 5, at("2025-01-02")), (1, "b", jan(1), 1, None), (2, "z", jan(9), 3, None)]
+    for actions in (["updated", "inserted", "kept"], ["kept"] * 3):
         assert upsert_sales(delivery, table, set_aside) == 2
         assert tuples(table.read()) == [(*row, action) for row, action in zip(merged, actions)]
     assert tuples(set_aside.read().select("row_no", "reason")) == [(3, "orderdate_utc 'someday' is not a valid date")]
@@ -191,7 +208,8 @@ def test_exported_files_hold_the_rows_in_name_order(spark, awkward_shop, tmp_pat
     parts = [pq.read_table(path).to_pylist() for path in sorted(folder.glob("part-*"))]
     keys = [(row["sku_id"] or "", row["date_id"]) for part in parts for row in part]
     assert len(parts) > 1 and keys == sorted(keys)
-    assert_matches_sql(read_ordered(spark, str(folder), REPORT), definition("jobs/ordered_revenue_export"), awkward_shop)
+    numbered = read_ordered(spark, str(folder), REPORT)
+    assert_matches_sql(numbered, definition("jobs/ordered_revenue_export"), awkward_shop)
 
 
 def test_the_output_audit_rejects_a_table_of_another_shape(spark):

@@ -3,7 +3,6 @@
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallygrid import Shop
 from tallygrid.models.corrections import LATE_JANUARY, correction_risk_model, score_correction_risk
@@ -98,7 +97,8 @@ def test_price_estimates_halve_the_error_of_the_mean(spark, medium_shop):
 
 
 def test_estimates_ignore_held_out_prices_and_letter_case(spark):
-    listed = [(1, "oak shelf", 200.0), (2, "felt hanger", 2.0), (5, "OAK Shelf", 1e9), (10, "oak shelf", 0.01), (3, None, None)]
+    held_out = [(5, "OAK Shelf", 1e9), (10, "oak shelf", 0.01)]
+    listed = [(1, "oak shelf", 200.0), (2, "felt hanger", 2.0), (3, None, None), *held_out]
     catalog = frame(spark, in_arrival_order((*row, None) for row in listed), PRODUCTS)
     undescribed, dear, cheap = (estimate for *_, estimate in tuples(estimate_prices(catalog)))
     assert 2 < undescribed < dear == cheap <= 200

@@ -61,7 +61,8 @@ def test_sliced_running_aggregates_equal_a_plain_window(spark, many_partitions,
     sliced = with_range_slices(rows, [*keys, "place"])
     assert len(set(tuples(sliced.select("range_slice")))) == 5
 
-    value, earlier = F.col("value"), Window.partitionBy(keys).orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    value = F.col("value")
+    earlier = Window.partitionBy(keys).orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     actual = accumulate_preceding(sliced, keys, ["place"], F.col("range_slice"), sum=(F.sum, value), max=(F.max, value))
     expected = rows.withColumns({"sum": F.sum(value).over(earlier), "max": F.max(value).over(earlier)})
     assert_same_rows(actual.drop("range_slice"), expected)

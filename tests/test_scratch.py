@@ -2,10 +2,12 @@
 
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
 from tallygrid.scratch import checkpoint, materialize, shared_folder
+from tallygrid.storage import FileSystem
 
 
 def session_without_folder(master: str) -> Mock:
@@ -18,9 +20,10 @@ def session_without_folder(master: str) -> Mock:
 def test_scratch_data_lies_in_the_shared_folder(spark):
     folder = spark.conf.get("spark.checkpoint.dir")
     assert all(folder in file for file in materialize(spark.range(3), "numbers").inputFiles())
-    before = set(Path(folder).glob("*/rdd-*"))
+    checkpoints = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    before = set(checkpoints.iterdir())
     assert checkpoint(spark.range(3)).count() == 3
-    assert set(Path(folder).glob("*/rdd-*")) > before
+    assert set(checkpoints.iterdir()) > before
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
@@ -34,3 +37,14 @@ def test_a_local_session_gets_a_temporary_folder():
     folder = shared_folder(session)
     assert Path(folder).is_dir()
     session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
+
+
+def test_only_paths_handed_out_by_the_same_object_can_be_discarded(spark, tmp_path):
+    files = FileSystem(spark, str(tmp_path))
+    own = files.new_path(f"{tmp_path}/draft-")
+    files.make_folder(own)
+    for path, owner in ((str(tmp_path), files), (own, FileSystem(spark, str(tmp_path)))):
+        with pytest.raises(ValueError, match="not made by this run"):
+            owner.discard(path)
+    files.discard(own)
+    assert list(tmp_path.iterdir()) == []
