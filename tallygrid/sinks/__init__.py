@@ -4,9 +4,6 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
-# How long a writer waits for other writers before it gives up.
-WRITER_WAIT_SECONDS = 5
-
 
 class Target(Protocol):
     """A table in files, in the Spark catalog or in a database."""

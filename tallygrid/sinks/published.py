@@ -26,8 +26,7 @@ from pyspark.sql.types import StructType
 
 from tallygrid.errors import ConcurrentUpdateError, TableBusyError
 from tallygrid.schemas import require_schema
-from tallygrid.sinks import WRITER_WAIT_SECONDS
-from tallygrid.storage import FileSystem
+from tallygrid.storage import WRITER_WAIT_SECONDS, FileSystem
 
 log = logging.getLogger(__name__)
 

@@ -1,0 +1,88 @@
+"""A table in a SQLite file, replaced in one transaction."""
+
+import sqlite3
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, suppress
+from dataclasses import dataclass
+
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from tallygrid.errors import TableBusyError
+from tallygrid.functions.clock import utc_text
+from tallygrid.functions.numeric import total
+from tallygrid.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, require_schema
+from tallygrid.scratch import materialize
+from tallygrid.sources.sqlite import TASK_WAIT_SECONDS, SqliteFile, quoted, storage_type
+
+_COLUMN_TYPES = {BIGINT: "INTEGER", DOUBLE: "REAL", STRING: "TEXT"}
+
+
+@dataclass(frozen=True)
+class SqliteTable:
+    """The table ``name``. Spark's tasks fill a staging table, which then takes its place."""
+
+    database: SqliteFile
+    name: str
+    schema: StructType
+
+    def read(self) -> DataFrame:
+        return self.database.read(self.name, self.schema)
+
+    def replace(self, rows: DataFrame) -> int:
+        require_schema(rows, self.schema, f"The rows for {self.name}")
+        # Read from a stored table, a retried task gets the very same batches as before.
+        rows = materialize(rows.select(*map(_as_stored, self.schema)), "sqlite-load")
+        staging, progress = (quoted(f"{self.name}_{part}_{uuid.uuid4().hex}") for part in ("staging", "progress"))
+        columns = (f"{quoted(field.name)} {_COLUMN_TYPES[field.dataType]}" for field in rows.schema)
+        try:
+            with self.database.transaction() as connection:
+                connection.execute(f"CREATE TABLE {staging} ({', '.join(columns)})")
+                connection.execute(f"CREATE TABLE {progress} (task, batch, PRIMARY KEY (task, batch))")
+            return self._fill_and_swap(rows, staging, progress)
+        except sqlite3.OperationalError as error:
+            if error.sqlite_errorcode != sqlite3.SQLITE_BUSY:
+                raise
+            raise TableBusyError(f"Others kept {self.database.path} locked for too long") from error
+
+    def _fill_and_swap(self, rows: DataFrame, staging: str, progress: str) -> int:
+        try:
+            rows_written = self._fill(rows, staging, progress)
+            with self.database.transaction() as connection:
+                connection.execute(f"DROP TABLE IF EXISTS {quoted(self.name)}")
+                # Without this, a view on the dropped table would make the rename fail.
+                connection.execute("PRAGMA legacy_alter_table = ON")
+                connection.execute(f"ALTER TABLE {staging} RENAME TO {quoted(self.name)}")
+            return rows_written
+        finally:
+            with suppress(sqlite3.OperationalError), self.database.transaction() as connection:
+                connection.execute(f"DROP TABLE IF EXISTS {staging}")
+                connection.execute(f"DROP TABLE {progress}")
+
+    def _fill(self, rows: DataFrame, staging: str, progress: str) -> int:
+        """Insert each batch together with a note that it is done, so that a retried task skips it."""
+        path = self.database.path.resolve()
+        insert = f"INSERT INTO {staging} VALUES ({', '.join('?' * len(rows.columns))})"
+        claim = f"INSERT OR IGNORE INTO {progress} VALUES (?, ?)"
+
+        def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            with closing(sqlite3.connect(path, timeout=TASK_WAIT_SECONDS)) as connection:
+                for number, batch in enumerate(batches):
+                    # NaN, the one value that differs from itself, would be stored as NULL.
+                    columns = [[value if value == value else "NaN" for value in column.to_pylist()] for column in batch]
+                    with connection:
+                        connection.execute("BEGIN IMMEDIATE")
+                        if connection.execute(claim, (TaskContext.get().partitionId(), number)).rowcount:
+                            connection.executemany(insert, zip(*columns))
+                    yield pa.record_batch({"rows": [batch.num_rows]})
+
+        return rows.mapInArrow(load, "rows BIGINT").agg(total("rows")).first()[0]
+
+
+def _as_stored(field: StructField) -> Column:
+    value = utc_text(field.name) if field.dataType == TIMESTAMP else F.col(field.name)
+    return value.cast(storage_type(field.dataType)).alias(field.name)

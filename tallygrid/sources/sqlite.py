@@ -1,0 +1,91 @@
+"""Tables in a SQLite file, for which Spark ships no connector."""
+
+import sqlite3
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from dataclasses import dataclass
+from pathlib import Path
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType, StructType
+
+from tallygrid.errors import SourceError
+from tallygrid.schemas import ARRIVAL, BIGINT, DOUBLE, STRING, schema_of
+from tallygrid.session import shuffle_partitions
+from tallygrid.sources.tables import conform
+from tallygrid.storage import WRITER_WAIT_SECONDS
+
+# SQLite admits one writer at a time, so tasks queue for the file for up to this long.
+TASK_WAIT_SECONDS = 3600
+_ROWS_PER_FETCH = 20_000
+_ARROW_TYPES = {BIGINT: pa.int64(), DOUBLE: pa.float64(), STRING: pa.string()}
+
+
+def storage_type(declared: DataType) -> DataType:
+    """SQLite knows integers, doubles and text. Days and timestamps are ISO text."""
+    return declared if declared in (BIGINT, DOUBLE) else STRING
+
+
+def quoted(name: str) -> str:
+    return '"{}"'.format(name.replace('"', '""'))
+
+
+@dataclass(frozen=True)
+class SqliteFile:
+    """The database at ``path``, which every executor must be able to open, for instance on a shared mount."""
+
+    spark: SparkSession
+    path: Path
+
+    def read(self, table: str, schema: StructType) -> DataFrame:
+        """The table with its declared schema, read in parallel ranges of row ids.
+
+        A table without an arrival order gets its row ids as one.
+        """
+        present, ranges = self._describe(table)
+        sources = {ARRIVAL: "rowid"} | {name.lower(): quoted(name) for name in present}
+        types = {field.name: storage_type(field.dataType) for field in schema if field.name in sources}
+        selected = (f"CAST({sources[name]} AS TEXT)" if types[name] == STRING else sources[name] for name in types)
+        query = f"SELECT {', '.join(selected)} FROM {quoted(table)} WHERE rowid BETWEEN ? AND ?"
+        arrow_schema = pa.schema([(name, _ARROW_TYPES[stored]) for name, stored in types.items()])
+        path = self.path.resolve()
+
+        def scan(tasks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            with closing(sqlite3.connect(path, timeout=TASK_WAIT_SECONDS)) as connection:
+                for task in (task for batch in tasks for task in batch["id"].to_pylist()):
+                    cursor = connection.execute(query, ranges[task])
+                    while rows := cursor.fetchmany(_ROWS_PER_FETCH):
+                        # A REAL column holds NaN as text.
+                        columns = [
+                            [value and float(value) for value in values] if field.type == pa.float64() else values
+                            for field, values in zip(arrow_schema, zip(*rows))
+                        ]
+                        yield pa.record_batch(columns, schema=arrow_schema)
+
+        stored = self.spark.range(len(ranges), numPartitions=len(ranges)).mapInArrow(scan, schema_of(**types))
+        return conform(stored, schema, f"table {table} in {self.path}")
+
+    @contextmanager
+    def transaction(self) -> Iterator[sqlite3.Connection]:
+        """A connection that holds the write lock, commits when the block ends and rolls back if it raises."""
+        with closing(sqlite3.connect(self.path, timeout=WRITER_WAIT_SECONDS)) as connection, connection:
+            connection.execute("BEGIN IMMEDIATE")
+            yield connection
+
+    def _describe(self, table: str) -> tuple[list[str], list[tuple[int, int]]]:
+        """The table's column names, and one range of row ids per task."""
+        if not self.path.exists():
+            raise FileNotFoundError(f"Database {self.path} was not found")
+        try:
+            with closing(sqlite3.connect(self.path, timeout=WRITER_WAIT_SECONDS)) as connection:
+                columns = connection.execute(f"SELECT * FROM {quoted(table)} WHERE false").description
+                lowest, highest = (
+                    connection.execute(f"SELECT coalesce({bound}(rowid), 0) FROM {quoted(table)}").fetchone()[0]
+                    for bound in ("min", "max")
+                )
+        except sqlite3.DatabaseError as error:
+            raise SourceError(f"Table {table} in {self.path} could not be read: {error}") from error
+        step = (highest - lowest) // shuffle_partitions(self.spark) + 1
+        ranges = [(first, min(first + step - 1, highest)) for first in range(lowest, highest + 1, step)]
+        return [name for name, *_ in columns], ranges

@@ -4,6 +4,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# How long a build waits for other writers of its table before it gives up.
+WRITER_WAIT_SECONDS = 5
+
 
 class FileSystem:
     """The file system that holds ``location``."""

@@ -1,0 +1,92 @@
+"""Building inside a SQLite file that other programs made and read."""
+
+import sqlite3
+from contextlib import closing
+
+import pytest
+
+from tallygrid import Shop
+from tallygrid.cli import main
+from tallygrid.errors import SourceError, TableBusyError
+from tallygrid.jobs.builds import build_in_database
+from tallygrid.period import JANUARY_2025
+from tallygrid.schemas import BIGINT, INGESTIONS, PRODUCTS, schema_of
+from tallygrid.sinks.sqlite import SqliteTable
+from tallygrid.sources.sqlite import SqliteFile
+from tests.compare import assert_same_rows
+
+SHOP = """
+CREATE TABLE items (SKU_ID INTEGER, sku_description TEXT, price REAL, insert_timestamp_utc TEXT);
+CREATE TABLE sales (sku_id INTEGER, order_id TEXT, sales INTEGER, orderdate_utc TEXT, insert_timestamp_utc TEXT);
+CREATE TABLE revenue (revenue REAL);
+CREATE VIEW turnover AS SELECT sum(revenue) FROM revenue;
+INSERT INTO items VALUES (9007199254740993, 'rake', 2.5, NULL);
+INSERT INTO sales VALUES
+    (9007199254740993, 'a', 1, '2025-01-01', '2025-01-01T09:00:00Z'),
+    (9007199254740993, 'a', 4, '2025-01-01', '2025-01-01T10:00:00Z'),
+    (9007199254740993, 'a', 9, '2025-01-01', '2025-01-01T10:00:00Z'),
+    (9007199254740993, 'b', 7, '2025-01-02 08:00:00', NULL);
+"""
+
+
+@pytest.fixture
+def file(spark, tmp_path) -> SqliteFile:
+    with closing(sqlite3.connect(tmp_path / "shop.db")) as connection:
+        connection.executescript(SHOP)
+    return SqliteFile(spark, tmp_path / "shop.db")
+
+
+@pytest.fixture
+def numbers(file) -> SqliteTable:
+    return SqliteTable(file, "numbers", schema_of(id=BIGINT))
+
+
+def query(file: SqliteFile, sql: str) -> list[tuple]:
+    with file.transaction() as connection:
+        return connection.execute(sql).fetchall()
+
+
+def test_the_report_replaces_its_table_beside_the_sources(spark, file):
+    command = f"build-database --sqlite {file.path} --products items --period 2025-01-01 2025-01-02"
+    assert main(command.split(), spark) == 0
+    assert query(file, "SELECT sku_id, date_id, price, sales, revenue FROM revenue ORDER BY date_id") == [
+        ("9007199254740993", "2025-01-01", 2.5, 4, 10.0),
+        ("9007199254740993", "2025-01-02", 2.5, 0, 0.0),
+    ]
+    assert query(file, "SELECT * FROM turnover") == [(10.0,)]
+    assert query(file, "SELECT count(*) FROM sqlite_schema") == [(4,)]
+
+
+def test_awkward_values_come_back_unchanged(spark, awkward_shop, file):
+    shop = Shop(spark, awkward_shop)
+    for rows, schema in ((shop.products, PRODUCTS), (shop.ingestions, INGESTIONS), (shop.products.limit(0), PRODUCTS)):
+        table = SqliteTable(file, "copy", schema)
+        assert table.replace(rows) == rows.count()
+        assert_same_rows(table.read(), rows)
+
+
+def test_faulty_sources_are_named(spark, file, tmp_path):
+    with pytest.raises(FileNotFoundError, match=r"absent\.db"):
+        SqliteFile(spark, tmp_path / "absent.db").read("items", PRODUCTS)
+    with pytest.raises(SourceError, match="no such table: articles"):
+        file.read("articles", PRODUCTS)
+    with pytest.raises(SourceError, match="sku_description, price"):
+        file.read("sales", PRODUCTS)
+    with pytest.raises(ValueError, match="its own source"):
+        build_in_database(file, "items", "sales", "SALES", JANUARY_2025)
+
+
+def test_retried_tasks_insert_nothing_twice_and_a_failed_load_changes_nothing(spark, file, numbers, monkeypatch):
+    fill = SqliteTable._fill
+    monkeypatch.setattr(SqliteTable, "_fill", lambda *args: fill(*args) and fill(*args))
+    assert numbers.replace(spark.range(3)) == 3
+    monkeypatch.setattr(SqliteTable, "_fill", lambda *args: fill(*args) / 0)
+    with pytest.raises(ZeroDivisionError):
+        numbers.replace(spark.range(10, 20))
+    assert query(file, "SELECT id FROM numbers ORDER BY id") == [(0,), (1,), (2,)]
+
+
+def test_a_blocked_writer_gives_up(spark, file, numbers, monkeypatch):
+    monkeypatch.setattr("tallygrid.sources.sqlite.WRITER_WAIT_SECONDS", 0.1)
+    with file.transaction(), pytest.raises(TableBusyError):
+        numbers.replace(spark.range(1))
