@@ -10,11 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallygrid.functions.numeric import zero_if_null
 from tallygrid.functions.parsing import matches
 from tallygrid.operators.latest import latest_per_key
 from tallygrid.operators.running import accumulate_preceding
-from tallygrid.scratch import materialize
+from tallygrid.operators.skew import broadcast_if_few
+from tallygrid.scratch import checkpoint, materialize
 
 DIALECT = {
     "escape": '"',
@@ -31,6 +31,7 @@ _FIRST_RECORD = r'\A(?:"[^"]*+"|[^"\n]++)*+'
 
 _PATH = "_metadata.file_path"
 _SIZE = "_metadata.file_size"
+_BLOCK = ["path", "block"]
 
 
 def ends_inside_quotes(line: Column) -> Column:
@@ -107,8 +108,10 @@ class CsvScan:
         )
         if not any_large:
             return records
-        parsed = self._large_records().withColumn("parsed", F.from_csv("text", schema, DIALECT))
-        fields = F.array(*(F.col("parsed")[name] for name in names))
+        # Most records have no quotes, and cutting those at their commas is several times faster.
+        has_quotes = F.col("text").contains('"')
+        parsed = self._large_records().withColumn("parsed", F.when(has_quotes, F.from_csv("text", schema, DIALECT)))
+        fields = F.when(has_quotes, F.array(*(F.col("parsed")[name] for name in names))).otherwise(F.split("text", ","))
         return records.unionByName(parsed.select("path", "block", "position", fields.alias("fields")))
 
     def _reader(self) -> DataFrameReader:
@@ -131,41 +134,44 @@ class CsvScan:
         reader can. A line continues a record exactly if an odd number of quotes precedes it, and
         that is a running count: first over the blocks of a file, then over the lines of a block.
         """
-        flips = F.length(F.regexp_replace("text", '[^"]+', "")) % 2
+        flips = (F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))) % 2
         lines = materialize(self._lines(F.col(_SIZE) > self.max_task_bytes).withColumn("flips", flips), "lines")
-        blocks = lines.groupBy("path", "block").agg(F.sum("flips").alias("flips"))
-        blocks = accumulate_preceding(blocks, ["path"], ["block"], None, carried=(F.sum, F.col("flips")))
-
-        so_far = Window.partitionBy("path", "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-        flips_before = zero_if_null("carried") + F.sum("flips").over(so_far) - F.col("flips")
-        continues = F.col("flips_before") % 2 == 1
-        starts = ~continues & ~F.col("text").isin("", "\r")
-        opens = starts & (F.col("flips") == 1)
-        # A stray quote would swallow the records after it, so it stops the job instead.
-        stray_quote = F.concat(F.lit("Broken quoting in "), "path", F.lit(": "), "text")
-        placed = (
-            lines.join(blocks.drop("flips"), ["path", "block"])
-            .withColumn("flips_before", flips_before)
-            .withColumn("position", F.count_if(starts).over(so_far))
-            .withColumn(
-                "text",
-                F.when(opens & ~ends_inside_quotes(F.col("text")), F.raise_error(stray_quote)).otherwise(
-                    F.col("text")
-                ),
-            )
-        )
+        blocks = lines.groupBy(*_BLOCK).agg(F.sum("flips").alias("flips"), F.count_if(_is_blank()).alias("blanks"))
+        blocks = accumulate_preceding(blocks, ["path"], ["block"], None, carried=(F.sum, F.col("flips"))).fillna(0)
+        # Where every line is a record, nothing has to be shuffled.
+        plain = (F.col("flips") == 0) & (F.col("blanks") == 0) & (F.col("carried") % 2 == 0)
+        blocks = checkpoint(blocks.select(*_BLOCK, "carried", plain.alias("plain")))
+        lines = lines.join(broadcast_if_few(blocks, blocks.count()), _BLOCK)
+        as_they_are = lines.where("plain").select(*_BLOCK, F.col("line_no").alias("position"), "text")
+        records = as_they_are.unionByName(_stitch_lines(lines.where(~F.col("plain"))))
+        return records.withColumn("text", _without_carriage_return(F.col("text")))
 
-        fragment = F.struct("block", "line_no", "position", "text")
-        joined = (
-            placed.where(opens | continues)
-            .groupBy("path", F.floor(F.col("flips_before") / 2))
-            .agg(F.sort_array(F.collect_list(fragment)).alias("lines"))
-            .select(
-                "path",
-                F.col("lines")[0]["block"].alias("block"),
-                F.col("lines")[0]["position"].alias("position"),
-                F.array_join("lines.text", "\n").alias("text"),
-            )
+
+def _is_blank() -> Column:
+    return F.col("text").isin("", "\r")
+
+
+def _stitch_lines(lines: DataFrame) -> DataFrame:
+    """Number the records that start in each block, and join those that span several lines."""
+    so_far = Window.partitionBy(*_BLOCK).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    continues = F.col("flips_before") % 2 == 1
+    starts = ~continues & ~_is_blank()
+    opens = starts & (F.col("flips") == 1)
+    placed = lines.withColumn("flips_before", F.col("carried") + F.sum("flips").over(so_far) - F.col("flips"))
+    placed = placed.withColumn("position", F.count_if(starts).over(so_far))
+
+    # A stray quote would swallow the records after it, so it stops the job instead.
+    stray_quote = F.raise_error(F.format_string("Broken quoting in %s: %s", "path", "text"))
+    text = F.when(opens & ~ends_inside_quotes(F.col("text")), stray_quote).otherwise(F.col("text"))
+    joined = (
+        placed.where(opens | continues)
+        .groupBy("path", F.floor(F.col("flips_before") / 2))
+        .agg(F.sort_array(F.collect_list(F.struct("block", "line_no", "position", text.alias("text")))).alias("lines"))
+        .select(
+            "path",
+            F.col("lines")[0]["block"].alias("block"),
+            F.col("lines")[0]["position"].alias("position"),
+            F.array_join("lines.text", "\n").alias("text"),
         )
-        records = placed.where(starts & ~opens).select(*joined.columns).unionByName(joined)
-        return records.withColumn("text", _without_carriage_return(F.col("text")))
+    )
+    return placed.where(starts & ~opens).select(*joined.columns).unionByName(joined)

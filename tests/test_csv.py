@@ -23,6 +23,7 @@ def write_random_file(path: Path, line_end: str) -> list[list[str]]:
     pieces = ["a", " ", '"', ",", "\n", "\r\n", "\\", "#", "\t", "\0", "注"]
     records = [["".join(draw.choices(pieces, k=draw.randint(0, 4))) for _ in SALE_FIELDS] for _ in range(200)]
     records[50][1] = "a field that is longer than a block\n" * 100
+    records[120:120] = [[str(number), "no quoting needed for a whole block", "1", "", ""] for number in range(100)]
     with path.open("w", newline="", encoding="utf-8") as file:
         csv.writer(file, lineterminator=line_end).writerows([SALE_FIELDS.names, *records[:99], [], *records[99:]])
     return records
