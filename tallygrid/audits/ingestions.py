@@ -106,7 +106,7 @@ def find_irregular_order_ids(ingestions: DataFrame, period: Period) -> DataFrame
         F.when(order_id.isNull() | (F.trim(order_id) == ""), "missing")
         .when(order_id != F.trim(order_id), "padded")
         .when(F.octet_length(order_id) != F.length(order_id), "non_ascii")
-        .when(order_id != F.upper(order_id), "lower_case")
+        .when(order_id.rlike("[a-z]"), "lower_case")
     )
     return (
         current_sales(ordered_in(ingestions, period).where(flaw.isNotNull()), copies=F.count("*"))

@@ -1,14 +1,17 @@
 """Publish the revenue table for many requested periods in one pass over the sales."""
 
 import logging
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.functions.numeric import zero_if_null
-from tallygrid.period import Period
+from tallygrid.operators.skew import broadcast_if_few
+from tallygrid.period import Period, disjoint_spans
 from tallygrid.plans.report import value_days, with_build_time
-from tallygrid.plans.requests import parse_requests, requested_days
+from tallygrid.plans.requests import expand_requests, parse_requests
 from tallygrid.plans.sales import current_sales, total_by_day
 from tallygrid.scratch import scratch_path
 from tallygrid.sinks.published import PublishedTable
@@ -16,56 +19,40 @@ from tallygrid.sources.shop import Shop
 
 log = logging.getLogger(__name__)
 
-# Requests become part of the plan, so a longer list is worked off in several passes.
-PERIODS_PER_PASS = 100
-
 
 def backfill(products: DataFrame, ingestions: DataFrame, requests: DataFrame, table: PublishedTable) -> int:
-    """Replace each valid request's rows in ``table``, which is partitioned by ``period_id``.
+    """Replace each valid request's rows in ``table``, which is partitioned by ``period_id``, all or nothing.
 
     A malformed request is logged and left as it was. A reversed one is valid and empty, so it
-    removes that period's earlier rows. Periods that are not requested stay untouched.
+    removes that period's earlier rows. Periods that are not requested stay untouched. Each day is
+    computed once and then copied into every period that holds it.
     """
-    periods: list[tuple[int, Period]] = []
+    periods = _valid_periods(requests)
+    spans = disjoint_spans(periods.values())
+    wanted = reduce(or_, (span.contains("orderdate_utc") for span in spans), F.lit(False))
+    days = F.concat(F.array().cast("array<date>"), *(span.days() for span in spans))
+    report = value_days(products.select("sku_id", "price"), total_by_day(current_sales(ingestions.where(wanted))), days)
+
+    period_days = expand_requests(requests).select("period_id", "date_id")
+    period_days = broadcast_if_few(period_days, sum(period.day_count for period in periods.values()))
+    return table.update(table.snapshot(), with_build_time(report.join(period_days, "date_id")), replacing=periods)
+
+
+def _valid_periods(requests: DataFrame) -> dict[int, Period]:
+    """The valid requests by id. Each becomes a folder of the table, so they are few."""
+    periods = {}
     for request in parse_requests(requests).toLocalIterator():
         if request.valid:
-            periods.append((request.period_id, Period(request.first_day, request.last_day)))
+            periods[request.period_id] = Period(request.first_day, request.last_day)
         else:
             log.warning("Rejected period %d: both bounds must be real days as YYYY-MM-DD", request.period_id)
-
-    rows_written = 0
-    for start in range(0, len(periods), PERIODS_PER_PASS):
-        batch = dict(periods[start : start + PERIODS_PER_PASS])
-        rows_written += table.update(table.snapshot(), _reports(products, ingestions, batch), replacing=batch)
-    return rows_written
-
-
-def _reports(products: DataFrame, ingestions: DataFrame, periods: dict[int, Period]) -> DataFrame:
-    in_any_period = F.lit(False)
-    for period in set(periods.values()):
-        in_any_period |= period.contains("orderdate_utc")
-    daily = total_by_day(current_sales(ingestions.where(in_any_period)))
-
-    bounds = (
-        F.struct(
-            F.lit(period_id).cast("bigint").alias("period_id"),
-            period.first_day.alias("first_day"),
-            period.last_day.alias("last_day"),
-        )
-        for period_id, period in periods.items()
-    )
-    per_period = products.select("sku_id", "price", F.inline(F.array(*bounds)))
-    return with_build_time(value_days(per_period, daily, requested_days()).drop("first_day", "last_day"))
+    return periods
 
 
 def backfill_summary(requests: DataFrame, table: PublishedTable) -> DataFrame:
     """Each request's ``status`` and, if it was built, the row count and totals that ``table`` holds for it."""
     figures = {"rows_written": F.count("*"), "sales": F.sum("sales"), "revenue": F.sum("revenue")}
-    if table.exists():
-        published = table.read()
-    else:
-        published = table.spark.createDataFrame([], "period_id BIGINT, sales BIGINT, revenue DOUBLE")
-    totals = published.groupBy("period_id").agg(*(figure.alias(name) for name, figure in figures.items()))
+    totals = table.read().groupBy("period_id").agg(*(figure.alias(name) for name, figure in figures.items()))
     return (
         parse_requests(requests)
         .join(totals, "period_id", "left")

@@ -46,7 +46,9 @@ def score_correction_risk(ingestions: DataFrame, period: Period) -> DataFrame:
     sales = materialize(sales.select(*SALE_KEY, "corrected", *traits), "sale-traits")
 
     earlier = sales.where(F.col("orderdate_utc") < period.start)
-    training = checkpoint(earlier.groupBy(*traits, F.col("corrected").cast("double").alias("label")).count())
+    combinations = earlier.groupBy(*traits, F.col("corrected").cast("double").alias("label")).count()
+    # A fixed order makes reruns add up in the same way and so reach the same coefficients.
+    training = checkpoint(combinations.sortWithinPartitions(*traits, "label"))
     if training.isEmpty():
         return ordered_in(sales, period).select(*SALE_KEY, "corrected", F.lit(UNINFORMED_RISK).alias("risk"))
 

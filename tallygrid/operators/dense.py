@@ -28,7 +28,7 @@ def fill_days(entities: DataFrame, daily: DataFrame, keys: Sequence[str], days:
 
     ``daily`` holds at most one row per key and ``date_id``; its other columns are the measures,
     which are null on days that it lacks. ``entities`` may repeat a key, and a null key matches
-    nothing. ``days`` is an array and may depend on the entity.
+    nothing. ``days`` is an array of dates.
 
     The join happens while each entity is still one row and the days are generated afterwards,
     so the dense result is never shuffled.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -61,6 +62,17 @@ class Period:
         return Period(self.start - timedelta(days=days), self.end)
 
 
+def disjoint_spans(periods: Iterable[Period]) -> list[Period]:
+    """The fewest periods, in order, that hold exactly the days of the given ones."""
+    spans: list[Period] = []
+    for period in sorted((period for period in periods if period.day_count), key=lambda period: period.start):
+        if spans and (period.start - spans[-1].end).days <= 1:
+            spans[-1] = Period(spans[-1].start, max(spans[-1].end, period.end))
+        else:
+            spans.append(period)
+    return spans
+
+
 def _parse_bound(text: str) -> date:
     if not isinstance(text, str) or not re.fullmatch(DAY_PATTERN, text):
         raise ValueError(f"Period bound {text!r} is not written as YYYY-MM-DD")

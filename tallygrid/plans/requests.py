@@ -1,6 +1,6 @@
 """Reporting periods as people ask for them: text bounds that may be malformed or reversed."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.functions.parsing import parse_day
@@ -18,15 +18,14 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def requested_days() -> Column:
-    """The days of a parsed request as an array; null if it is malformed or reversed."""
-    return F.when(F.col("first_day") <= F.col("last_day"), F.sequence("first_day", "last_day"))
-
-
 def expand_requests(requests: DataFrame) -> DataFrame:
-    """One row per request and day (``date_id``), numbered from 1 (``day_no``)."""
-    days = parse_requests(requests).select("period_id", F.posexplode(requested_days()).alias("offset", "date_id"))
-    return days.select("period_id", "date_id", (F.col("offset") + 1).alias("day_no"))
+    """One row per request and day (``date_id``), numbered from 1 (``day_no``); none if it is malformed or reversed."""
+    return (
+        parse_requests(requests)
+        .where(F.col("first_day") <= F.col("last_day"))
+        .select("period_id", F.posexplode(F.sequence("first_day", "last_day")).alias("offset", "date_id"))
+        .select("period_id", "date_id", (F.col("offset") + 1).alias("day_no"))
+    )
 
 
 def period_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ the greatest timestamp replaces all others, however late it came and whatever it
 """
 
 from collections.abc import Sequence
-from string import ascii_uppercase
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,8 +31,8 @@ def has_order_id() -> Column:
 
 def channel() -> Column:
     """The sales channel, which is the letter that an order id starts with; ``unknown`` without one."""
-    letter = F.upper(F.substring(F.trim("order_id"), 1, 1))
-    return F.when(letter.isin(*ascii_uppercase), letter).otherwise("unknown")
+    letter = F.translate(F.substring(F.trim("order_id"), 1, 1), ascii_lowercase, ascii_uppercase)
+    return F.when(letter.between("A", "Z"), letter).otherwise("unknown")
 
 
 def current_sales(ingestions: DataFrame, /, values: Sequence[str] = ("sales",), **measures: Column) -> DataFrame:

@@ -13,6 +13,8 @@ SQL_FILES = [path for path in Path(tallygrid.__file__).parent.glob("*/*.sql") if
 DEFINITIONS = {path.stem: f"{path.parent.name}/{path.stem}" for path in sorted(SQL_FILES)} | dict.fromkeys(
     ["sql_revenue_build", "catalog_revenue_build", "stream_daily_revenue"], "plans/daily_revenue"
 )
+# These carry totals from one partition to the next, which only shows when there are several.
+SLICED = ["revenue_reconcile", "product_abc_ranking", "price_band_revenue", "ingestion_lag_profile"]
 
 
 def in_packages(*packages: str) -> list[str]:
@@ -30,6 +32,6 @@ def test_query_on_awkward_rows(spark, awkward_shop, name):
     assert_matches_sql(all_queries()[name](spark, awkward_shop), sql, awkward_shop)
 
 
-@pytest.mark.parametrize("name", [*in_packages("plans", "history", "analytics", "baskets"), "csv_revenue_build"])
+@pytest.mark.parametrize("name", [*in_packages("plans"), *SLICED])
 def test_query_on_a_generated_shop(spark, small_shop, many_partitions, name):
     assert_matches_sql(all_queries()[name](spark, small_shop), definition(DEFINITIONS[name]), small_shop)

@@ -140,8 +140,7 @@ def test_database_build_equals_the_report_and_leaves_the_sources(spark, awkward_
     assert_same_rows(sales.read(), shop.ingestions)
 
 
-def test_backfill_replaces_only_the_valid_periods_requested(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("tallygrid.jobs.backfill.PERIODS_PER_PASS", 2)
+def test_backfill_replaces_only_the_valid_periods_requested(spark, tmp_path):
     sources = products(spark, [(1, 2.5)]), ingestions(spark, [(1, "a", 4, jan(1), None)])
     table = PublishedTable(spark, str(tmp_path), partition_by="period_id")
     backfill(*sources, frame(spark, [(n, "2025-01-01", "2025-01-02") for n in (1, 2, 3)], PERIOD_REQUESTS), table)

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tallygrid import Period, Shop, revenue_report
 from tallygrid.operators.dense import calendar
-from tallygrid.period import JANUARY_2025
+from tallygrid.period import JANUARY_2025, disjoint_spans
 from tallygrid.plans.report import scripted_report, with_build_time
 from tallygrid.schemas import INGESTIONS, REVENUE_TABLE, STAMP
 from tallygrid.sources.tables import conform
@@ -134,3 +134,10 @@ def test_a_period_takes_only_dates():
 @pytest.mark.parametrize("period", [Period(date(2019, 12, 30), jan(2)), Period(jan(2), jan(2)), Period(jan(9), jan(2))])
 def test_calendar_has_every_day_once(spark, period):
     assert [day for (day,) in tuples(calendar(spark, period))] == period.dates()
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.builds(Period, st.dates(jan(1), jan(20)), st.dates(jan(1), jan(20)))))
+def test_disjoint_spans_hold_each_requested_day_once(periods):
+    covered = [day for span in disjoint_spans(periods) for day in span.dates()]
+    assert covered == sorted({day for period in periods for day in period.dates()})
