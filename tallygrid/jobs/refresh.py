@@ -14,7 +14,7 @@ from tallygrid.plans.report import value_days, with_build_time
 from tallygrid.plans.sales import SALE_VERSION, current_sales, ordered_in, total_by_day
 from tallygrid.schemas import SALE_KEY, STAMP
 from tallygrid.scratch import scratch_path
-from tallygrid.sinks.published import PublishedTable, partition_values
+from tallygrid.sinks.published import PublishedTable
 from tallygrid.sources.shop import Shop
 
 BATCHES_PER_COMPACTION = 50
@@ -48,12 +48,12 @@ class IncrementalReport:
         if due not in (None, batch):
             raise ValueError(f"Batch {due} must be applied before batch {batch}")
 
-        arrivals = ordered_in(ingestions, self.period)
-        self.log.append(current_sales(arrivals, SALE_VERSION).withColumn("batch", F.lit(batch)), batch)
+        arrivals = current_sales(ordered_in(ingestions, self.period), SALE_VERSION)
+        self.log.append(arrivals.withColumn("batch", F.lit(batch)), batch)
         if not published.version:
             return self.report.update(published, self._whole_report(self.log.read()), None, batch)
 
-        days = partition_values(arrivals, "orderdate_utc")
+        days = self.log.snapshot().written_partitions()
         refreshed = _add_movements(self.report.read(published, days), _movements(self.log.read(partitions=days), batch))
         rows_written = self.report.update(published, with_build_time(refreshed), days, batch)
         if batch % BATCHES_PER_COMPACTION == 0:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallygrid.baskets.contents import basket_counts, basket_members
 from tallygrid.operators.graph import both_directions
 from tallygrid.operators.itemsets import frequent_pairs
+from tallygrid.scratch import checkpoint
 from tallygrid.sources.shop import Shop
 
 TRAINED_BEFORE = date(2025, 2, 1)
@@ -24,18 +25,17 @@ def recommend_related(ingestions: DataFrame, suggestions: int = 5) -> DataFrame:
     members = basket_members(ingestions)
     partners = both_directions(frequent_pairs(members, MIN_SHARED_BASKETS).toDF("source", "target", "score"))
 
-    popularity = basket_counts(members)
-    fraction = F.col("baskets") / (F.col("baskets") + 1)
-    best_sellers = (
-        popularity.orderBy(F.desc("baskets"), "item")
-        .limit(suggestions + 1)
-        .agg(F.collect_list(F.struct(F.col("item").alias("target"), fraction.alias("score"))))
-    )
-    fallbacks = popularity.select(F.col("item").alias("source"), best_sellers.scalar().alias("best_sellers"))
+    popularity = checkpoint(basket_counts(members))
+    best_sellers = [
+        F.struct(F.lit(item).cast("bigint"), F.lit(baskets / (baskets + 1)))
+        for item, baskets in popularity.orderBy(F.desc("baskets"), "item").take(suggestions + 1)
+    ]
+    for_everyone = F.array(*best_sellers).cast("array<struct<target:bigint,score:double>>")
+    fallbacks = popularity.select(F.col("item").alias("source"), F.inline(for_everyone))
 
     rank = F.row_number().over(Window.partitionBy("source").orderBy(F.desc("score"), "target"))
     return (
-        partners.unionByName(fallbacks.select("source", F.inline("best_sellers")))
+        partners.unionByName(fallbacks)
         .where(F.col("source") != F.col("target"))
         .groupBy("source", "target")
         .agg(F.sum("score").alias("score"))

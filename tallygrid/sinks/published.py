@@ -48,6 +48,10 @@ class Snapshot:
     def has_batch(self, batch: int | None) -> bool:
         return batch is not None and self.last_batch is not None and batch <= self.last_batch
 
+    def written_partitions(self) -> list[str]:
+        """The partition values for which this version added rows."""
+        return [folder.rpartition("=")[2] for folder in self.folders if folder.startswith(f"{self.build}/")]
+
 
 class PublishedTable:
     """The table at ``path``, optionally partitioned by a date or integer column.
