@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygrid.functions.clock import utc_day
+from tallygrid.functions.clock import MICROS_PER_SECOND, utc_day
 from tallygrid.period import Period
 from tallygrid.plans.sales import channel, current_sales, ordered_in
 from tallygrid.schemas import ARRIVAL, SALE_KEY, STAMP
@@ -27,7 +27,9 @@ def _traits() -> dict[str, Column]:
     power_of_ten = F.signum(quantity) * 10 ** F.ceil(F.log10(F.abs(quantity)))
     magnitude = F.when(F.abs(quantity) <= 12, quantity).otherwise(power_of_ten)
     days_late = F.datediff(utc_day("first_stamp"), "orderdate_utc")
-    traits = {"channel": channel(), "quantity": magnitude, "late": days_late > 0}
+    # Sending systems differ in how finely they stamp, which tells them apart where the order id does not.
+    whole_second = F.unix_micros("first_stamp") % MICROS_PER_SECOND == 0
+    traits = {"channel": channel(), "quantity": magnitude, "late": days_late > 0, "whole_second": whole_second}
     return {name: F.coalesce(trait.cast("string"), F.lit("unknown")) for name, trait in traits.items()}
 
 
