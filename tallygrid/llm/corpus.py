@@ -29,8 +29,8 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def whole_text() -> Column:
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+def whole_text(column: str = "text") -> Column:
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
 def text_key() -> Column:

@@ -68,9 +68,8 @@ class Encoder:
     def encode(self, texts: pa.Array, end_id: int | None = None) -> Ragged:
         """The ids of each text, followed by ``end_id`` if one is given."""
         pieces = self._look_up(texts)
-        sizes = self._ids.sizes[pieces.values]
-        ids = self._ids.values[ranges(self._ids.bounds[pieces.values], sizes)]
-        bounds = bounds_of(sizes)[pieces.bounds]
+        by_piece = self._ids.take(pieces.values)
+        ids, bounds = by_piece.values, by_piece.bounds[pieces.bounds]
         if end_id is None:
             return Ragged(ids, bounds)
         return Ragged(np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds)))

@@ -68,9 +68,24 @@ class Ragged:
         sums[filled] = np.add.reduceat(self.values, self.bounds[:-1][filled], dtype=np.int64)
         return sums
 
+    def view(self, dtype: type) -> "Ragged":
+        return Ragged(self.values.view(dtype), self.bounds)
+
+    def take(self, rows: np.ndarray) -> "Ragged":
+        sizes = self.bounds[rows + 1] - self.bounds[rows]
+        return Ragged(self.values[ranges(self.bounds[rows], sizes)], bounds_of(sizes))
+
     def where(self, keep: np.ndarray) -> "Ragged":
         return Ragged(self.values[keep], bounds_of(Ragged(keep, self.bounds).sums()))
 
+    def runs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where in ``values`` each run of true values starts and ends. No run spans two texts."""
+        padded = np.concatenate([[False], self.values, [False]])
+        before, after = padded[:-1], padded[1:]
+        is_edge = before != after
+        is_edge[self.bounds] = True
+        return np.flatnonzero(is_edge & after), np.flatnonzero(is_edge & before)
+
     def distinct(self) -> "Ragged":
         """Each text's different values in ascending order."""
         ordered = Ragged(self.values.copy(), self.bounds)
@@ -84,6 +99,11 @@ class Ragged:
     def to_arrow(self) -> pa.Array:
         return pa.LargeListArray.from_arrays(self.bounds, self.values)
 
+    @classmethod
+    def grouping(cls, numbers: np.ndarray) -> "Ragged":
+        """For 0, 1, 2 and so on, the positions at which ``numbers`` has that value."""
+        return cls(np.argsort(numbers, kind="stable"), bounds_of(np.bincount(numbers)))
+
     @classmethod
     def from_arrow(cls, lists: pa.Array) -> "Ragged":
         return cls(lists.flatten().to_numpy(), bounds_of(lists.value_lengths().fill_null(0).to_numpy()))
@@ -118,12 +138,8 @@ class Words:
 
     @classmethod
     def _runs(cls, data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> "Words":
-        padded = np.concatenate([[False], inside, [False]])
-        before, after = padded[:-1], padded[1:]
-        is_edge = before != after
-        is_edge[offsets] = True
-        starts = np.flatnonzero(is_edge & after)
-        return cls(data, starts, np.flatnonzero(is_edge & before), np.searchsorted(starts, offsets))
+        starts, ends = Ragged(inside, offsets).runs()
+        return cls(data, starts, ends, np.searchsorted(starts, offsets))
 
     @property
     def counts(self) -> np.ndarray:
