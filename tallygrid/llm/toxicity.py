@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.llm.corpus import read_corpus_table, text_column, whole_text
 from tallygrid.llm.training import in_fold, labelled_sample, score_report, sigmoid
-from tallygrid.llm.words import Ragged, Words, bounds_of, ranges, shingles
+from tallygrid.llm.words import Ragged, Words, bounds_of, shingles
 
 REJECT_AT = 0.7
 WINDOW_WORDS = 32
@@ -35,7 +35,7 @@ _CLASS_WORDS = 8192
 _MIN_RATE_RATIO, _MIN_EVIDENCE = 8, 7
 _CALIBRATION_FOLDS = 4
 _SAVINGS_TRIED = (3, 4, 2, 6, 8)
-_BURST_WINDOWS = 6
+_STRETCH_WINDOWS = 24
 # zstandard stores a window as it is unless that saves a few bytes; this run makes sure that it does.
 _LEAD_IN = b"\x01" * 24
 
@@ -157,13 +157,16 @@ def _without_near_copies(codes: Ragged) -> np.ndarray:
 
 
 def _evidence(savings: Ragged, min_saving: int) -> np.ndarray:
-    """Per text: a constant, how dense its suspect windows are, and the most of them close together."""
-    suspect = Ragged(savings.values >= min_saving, savings.bounds)
-    before, rows = bounds_of(suspect.values), suspect.rows
-    burst_ends = np.minimum(np.arange(len(rows)) + _BURST_WINDOWS, suspect.bounds[rows + 1])
-    bursts = np.zeros(len(suspect.sizes), np.int64)
-    np.maximum.at(bursts, rows, before[burst_ends] - before[:-1])
-    return np.column_stack([np.ones(len(bursts)), 4 * np.sqrt(suspect.sums() / (suspect.sizes + 1)), np.log1p(bursts)])
+    """Per text a constant, and the share and number of suspect windows in its worst stretch.
+
+    Judging by a stretch keeps a long harmless text from diluting a toxic part.
+    """
+    before, rows = bounds_of(savings.values >= min_saving), savings.rows
+    stretch_ends = np.minimum(np.arange(len(rows)) + _STRETCH_WINDOWS, savings.bounds[rows + 1])
+    worst = np.zeros(len(savings.sizes), np.int64)
+    np.maximum.at(worst, rows, before[stretch_ends] - before[:-1])
+    share = worst / (np.minimum(savings.sizes, _STRETCH_WINDOWS) + 1)
+    return np.column_stack([np.ones(len(worst)), 4 * np.sqrt(share), np.log1p(worst)])
 
 
 def _logistic_regression(rows: np.ndarray, labels: np.ndarray, penalty: float = 0.3) -> tuple[float, np.ndarray]:
