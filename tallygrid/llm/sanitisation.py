@@ -102,8 +102,12 @@ def with_sanitised_text(docs: DataFrame, policy: Policy = Policy()) -> DataFrame
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """All rows and columns, with ``text`` sanitised."""
-    return with_sanitised_text(docs, policy).select(F.inline(F.array(F.col("row").withField("text", F.col("text")))))
+    """All rows and columns, with ``text`` sanitised. A column ``n_chars`` follows a text that changes."""
+    edited = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        edited = edited.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    row = F.when(F.size("spans") > 0, edited).otherwise(F.col("row"))
+    return with_sanitised_text(docs, policy).select(row.alias("row")).select("row.*")
 
 
 def _terms(texts: pa.Array) -> Ragged:

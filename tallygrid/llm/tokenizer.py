@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tallygrid.llm.words import Ragged, bounds_of, ranges, utf8_bytes
+from tallygrid.llm.words import Ragged, bounds_of, utf8_bytes
 
 _MEMORY_BYTES = 64 << 20
 _PIECES_PER_CALL = 512
