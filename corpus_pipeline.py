@@ -6,13 +6,12 @@ given. Rows with a null id or a null or empty text pass through, and an empty ta
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallygrid.llm.contamination import drop_contaminated
 from tallygrid.llm.corpus import read_corpus_table, stage
 from tallygrid.llm.jaccard import JaccardJoin
 from tallygrid.llm.packing import pack_documents
-from tallygrid.llm.sanitisation import with_sanitised_text
+from tallygrid.llm.sanitisation import sanitise
 from tallygrid.llm.tokenizer import tokenizer_file
 from tallygrid.llm.toxicity import drop_toxic, train_toxicity_model
 from tallygrid.llm.training import in_fold
@@ -35,12 +34,8 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask identifiers and the terms that reveal them. ``n_chars`` follows a text that changes."""
-    edited = F.col("row").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
-        edited = edited.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    row = F.when(F.size("spans") > 0, edited).otherwise(F.col("row"))
-    return with_sanitised_text(docs).select(row.alias("row")).select("row.*")
+    """Mask identifiers and the terms that reveal them. Every row stays."""
+    return sanitise(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
