@@ -22,7 +22,6 @@ from tallygrid.sinks import Target
 from tallygrid.sinks.catalog import CatalogTable
 from tallygrid.sinks.published import PublishedTable
 from tallygrid.sources.database import Database
-from tallygrid.sources.sqlite import SqliteFile
 from tallygrid.sources.tables import read_table
 from tallygrid.streaming.files import SalesFileLoader, watch_files
 from tallygrid.streaming.runner import watch_folder
@@ -63,12 +62,9 @@ def _build_both(spark: SparkSession, args: Namespace) -> None:
 
 def _build_database(spark: SparkSession, args: Namespace) -> None:
     """Build the revenue table inside the database that holds the sources."""
-    if args.sqlite:
-        database = SqliteFile(spark, args.sqlite)
-    else:
-        lines = args.properties.read_text(encoding="utf-8").splitlines() if args.properties else []
-        properties = dict(line.split("=", 1) for line in lines if "=" in line)
-        database = Database(spark, args.url, properties, args.connections)
+    lines = args.properties.read_text(encoding="utf-8").splitlines() if args.properties else []
+    properties = dict(line.split("=", 1) for line in lines if "=" in line)
+    database = Database(spark, args.url, properties, args.connections, args.doubles_as_text)
     print(builds.build_in_database(database, args.products, args.sales, args.revenue, _period(args)))
 
 
@@ -142,9 +138,8 @@ def _parser() -> ArgumentParser:
     command("build-both", _build_both, tables, files, target, view, period)
 
     options = command("build-database", _build_database, period)
-    database = options.add_mutually_exclusive_group(required=True)
-    database.add_argument("--sqlite", type=Path, help="a SQLite file")
-    database.add_argument("--url", help="a JDBC URL")
+    options.add_argument("--url", required=True, help="a JDBC URL")
+    options.add_argument("--doubles-as-text", action="store_true", help="for a database without NaN and infinity")
     options.add_argument("--properties", type=Path, help="a file of name=value lines, such as user and password")
     options.add_argument("--connections", type=int, default=Database.connections)
     for name in ("products", "sales", "revenue"):

@@ -3,6 +3,7 @@
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from math import inf, isnan
 
 import pytest
@@ -147,8 +148,19 @@ def test_a_database_swap_that_fails_after_the_drop_is_rolled_back(spark, databas
     assert tuples(table.read()) == [(0,), (1,)]
 
 
+@pytest.mark.parametrize(("doubles_as_text", "stored_as"), [(False, "double"), (True, "string")])
+def test_column_types_are_declared_and_do_not_follow_the_data(spark, database, doubles_as_text, stored_as):
+    table = DatabaseTable(replace(database, doubles_as_text=doubles_as_text), "prices", schema_of(price=DOUBLE))
+    table.replace(frame(spark, [(0.1,)], table.schema))
+    if not doubles_as_text:
+        with pytest.raises(Exception, match="outside the range"):
+            table.replace(frame(spark, [(inf,)], table.schema))
+    assert spark.read.jdbc(database.url, "prices").dtypes == [("price", stored_as)]
+    assert tuples(table.read()) == [(0.1,)]
+
+
 def test_non_finite_numbers_survive_the_database(spark, database):
-    table = DatabaseTable(database, "prices", schema_of(id=BIGINT, price=DOUBLE))
+    table = DatabaseTable(replace(database, doubles_as_text=True), "prices", schema_of(id=BIGINT, price=DOUBLE))
     table.replace(frame(spark, [(None, 0.1), (1, None), (2, -inf), (3, float("nan"))], table.schema))
     *others, (_, last) = tuples(table.read())
     assert others == [(None, 0.1), (1, None), (2, -inf)] and isnan(last)
