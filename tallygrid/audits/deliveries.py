@@ -10,7 +10,7 @@ from tallygrid.functions.parsing import parse_timestamp
 from tallygrid.operators.latest import ingestion_recency, newest
 from tallygrid.plans.sales import SALE_VERSION, current_sales
 from tallygrid.schemas import ARRIVAL, SALE_KEY, STAMP
-from tallygrid.sources.csv_delivery import PRODUCT_FILES, SALES_FILES, CsvDelivery
+from tallygrid.sources.csv_delivery import PRODUCT_FILES, SALES_FILES, CsvDelivery, CsvLayout, survey_files
 from tallygrid.sources.shop import Shop
 
 
@@ -32,23 +32,23 @@ def find_text_order_conflicts(sales_files: CsvDelivery) -> DataFrame:
     )
 
 
-def _of_both_sources(shop: Shop, check: Callable[[CsvDelivery], DataFrame]) -> DataFrame:
+def _of_both_sources(check: Callable[[CsvLayout], DataFrame]) -> DataFrame:
     results = (
-        check(shop.delivery(layout)).select(F.lit(layout.source).alias("source"), "*")
-        for layout in (PRODUCT_FILES, SALES_FILES)
+        check(layout).select(F.lit(layout.source).alias("source"), "*") for layout in (PRODUCT_FILES, SALES_FILES)
     )
     return reduce(DataFrame.unionByName, results)
 
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file delivered to the shop, with the required columns that it lacks and its number of records."""
-    columns = ["file_id", "missing_columns", "extra_columns", "header_ok", "data_rows"]
-    return _of_both_sources(Shop(spark, data_dir), lambda delivery: delivery.files.select(*columns))
+    shop, columns = Shop(spark, data_dir), ["file_id", "missing_columns", "extra_columns", "header_ok", "data_rows"]
+    return _of_both_sources(lambda layout: survey_files(spark, shop.restored_files(layout), layout).select(*columns))
 
 
 def csv_field_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field in the shop's files that would stop a build, or silently drop or misorder a sale."""
-    return _of_both_sources(Shop(spark, data_dir), lambda delivery: delivery.violations().drop("file"))
+    shop = Shop(spark, data_dir)
+    return _of_both_sources(lambda layout: shop.delivery(layout).violations().drop("file"))
 
 
 def timestamp_text_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:

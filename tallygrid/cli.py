@@ -23,7 +23,7 @@ from tallygrid.sinks.catalog import CatalogTable
 from tallygrid.sinks.published import PublishedTable
 from tallygrid.sources.database import Database
 from tallygrid.sources.tables import read_table
-from tallygrid.streaming.files import SalesFileLoader, watch_files
+from tallygrid.streaming.files import SalesFileLoader
 from tallygrid.streaming.runner import watch_folder
 from tallygrid.streaming.sales import LiveReport
 
@@ -96,7 +96,8 @@ def _stream_report(spark: SparkSession, args: Namespace) -> None:
 
 def _stream_files(spark: SparkSession, args: Namespace) -> None:
     """Load sales CSV files as they land, with a quarantine and a ledger."""
-    SalesFileLoader(spark, args.target).start(watch_files(spark, args.inbox), every=args.every).awaitTermination()
+    loader = SalesFileLoader(spark, args.target, args.inbox)
+    loader.start(loader.watch(), every=args.every).awaitTermination()
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:

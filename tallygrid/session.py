@@ -4,7 +4,9 @@ Results do not depend on these settings, so any existing session works as well.
 keys does rely on adaptive execution, which Spark turns on by default.
 """
 
+import os
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -44,3 +46,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def let_workers_import(spark: SparkSession) -> None:
+    """Put the package's folder on the path of Python tasks, so that a checkout runs without being installed."""
+    environment = spark.sparkContext.environment
+    folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[1])]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))

@@ -12,10 +12,16 @@ from tallygrid.schemas import ARRIVAL
 from tallygrid.scratch import materialize
 from tallygrid.session import shuffle_partitions
 from tallygrid.sources.csv_delivery import CsvLayout
-from tallygrid.sources.csv_scan import DIALECT
 
 # Spark numbers its files with five digits; beyond that their names would no longer sort.
 _MAX_FILES = 100_000
+_CSV_DIALECT = {
+    "escape": '"',
+    # Left unset, this is the NUL character, which would then vanish from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def _in_order(rows: DataFrame, order: Sequence[str], columns: Sequence[str]) -> DataFrameWriter:
@@ -45,7 +51,7 @@ def export_source_csv(rows: DataFrame, layout: CsvLayout, folder: str) -> None:
 
     Timestamps have a fixed width and zone, so their text sorts as their instants do.
     """
-    _in_order(rows, [ARRIVAL], layout.fields.names).options(timeZone="UTC", **DIALECT).csv(
+    _in_order(rows, [ARRIVAL], layout.fields.names).options(timeZone="UTC", **_CSV_DIALECT).csv(
         folder,
         header=True,
         emptyValue="",

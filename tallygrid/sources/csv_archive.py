@@ -1,47 +1,55 @@
 """Turn an archive table of delivered records back into CSV files."""
 
+import shutil
+import uuid
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallygrid.functions.numeric import total, zero_if_null
-from tallygrid.operators.skew import lookup
 from tallygrid.schemas import BIGINT, STRING, schema_of
-from tallygrid.scratch import materialize
-from tallygrid.session import shuffle_partitions
+from tallygrid.scratch import scratch_path
+from tallygrid.session import let_workers_import, shuffle_partitions
+from tallygrid.sources.csv_files import natural_order
+from tallygrid.storage import FileSystem, locate
 
 # One row per record, without its line end. A file's lowest record_no is its header.
 ARCHIVE = schema_of(file_id=BIGINT, record_no=BIGINT, csv_text=STRING)
 
-# A piece holds one task's share of the archive, kept between these numbers of records.
-MIN_PIECE_RECORDS = 25_000
-MAX_PIECE_RECORDS = 2_000_000
-
 
-def restore_files(archive: DataFrame, folder: str, records_per_piece: int | None = None) -> None:
-    """Write each archived file as CSV text under ``folder/file_id=<id>/piece=<n>/``.
+def restore_files(archive: DataFrame, folder: str) -> None:
+    """Write each archived file whole, byte for byte as delivered, as ``<file_id>.csv`` in a new folder.
 
-    A file of ordinary length is one piece, byte for byte as delivered. A longer one is cut into
-    pieces that each start with its header, so that no task has to write or read it whole; the
-    CSV reader takes them as one file again. ``folder`` must not exist yet.
+    The records are sorted and written in ranges of equal size, whatever file they belong to. All that
+    is left to do per file is to copy its ranges one after the other.
     """
-    extents = archive.groupBy("file_id").agg(F.min("record_no").alias("header_no"), F.count("*").alias("length"))
-    extents = materialize(extents, "file-extents")
-    all_records, longest = extents.agg(total("length"), zero_if_null(F.max("length"))).first()
-    tasks = shuffle_partitions(archive.sparkSession)
-    limit = records_per_piece or min(max(all_records // tasks, MIN_PIECE_RECORDS), MAX_PIECE_RECORDS)
-    records = _cut_into_pieces(archive, extents, limit) if longest > limit else archive.withColumn("piece", F.lit(0))
-    (
-        records.repartition(tasks, "file_id", "piece")
-        .sortWithinPartitions("file_id", "piece", "record_no")
-        .select("file_id", "piece", "csv_text")
-        .write.partitionBy("file_id", "piece")
-        .text(folder, lineSep="\n")
-    )
-
-
-def _cut_into_pieces(archive: DataFrame, extents: DataFrame, limit: int) -> DataFrame:
-    place = F.col("record_no") - F.col("header_no")
-    piece = F.when(F.col("length") > limit, F.floor(place / limit)).otherwise(0)
-    records = lookup(archive, extents, ["file_id"]).withColumn("piece", piece)
-    later_pieces = records.where(F.col("piece") > 0).select("file_id", "piece").distinct()
-    return records.unionByName(later_pieces.join(records.where(place == 0).drop("piece"), "file_id"))
+    spark, files = archive.sparkSession, FileSystem(archive.sparkSession, folder)
+    if files.exists(folder):
+        raise FileExistsError(f"{folder} exists already")
+    files.make_folder(folder)
+    parts = scratch_path(spark, "file-parts")
+    in_order = archive.orderBy("file_id", "record_no").select("file_id", "csv_text")
+    in_order.write.partitionBy("file_id").text(parts, compression="none", lineSep="\n")
+
+    let_workers_import(spark)
+    join = partial(_join_parts, FileSystem(spark, parts).qualified(parts), files.qualified(folder))
+    file_ids = archive.select("file_id").distinct().repartition(shuffle_partitions(spark))
+    file_ids.mapInArrow(join, file_ids.schema).write.format("noop").mode("append").save()
+
+
+def _join_parts(parts_uri: str, folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    (source, parts), (target, folder) = locate(parts_uri), locate(folder_uri)
+    for batch in batches:
+        for file_id in batch["file_id"].to_pylist():
+            listed = source.get_file_info(fs.FileSelector(f"{parts}/file_id={file_id}"))
+            paths = [entry.path for entry in listed if entry.base_name.startswith("part-")]
+            # The file gets its name once it is complete, so a lost task leaves nothing that a reader takes.
+            draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+            with target.open_output_stream(draft) as whole:
+                for path in sorted(paths, key=natural_order):
+                    with source.open_input_stream(path) as stream:
+                        shutil.copyfileobj(stream, whole, 1 << 22)
+            target.move(draft, f"{folder}/{file_id}.csv")
+        yield batch

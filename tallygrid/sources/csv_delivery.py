@@ -4,16 +4,20 @@ Spark's reader binds a schema by position and takes one header for all files, so
 would be swapped silently. Here each file's own header says where its fields are. The files are
 parsed once, into a scratch table that validation and loading both read.
 
-A file is *sound* if it is UTF-8, has every required column and holds only valid numbers. Files are
-ordered by their id, then by path with numbers compared by value, so ``9.csv`` precedes ``10.csv``.
+A file is *sound* if it is readable UTF-8, has every required column and holds only valid numbers.
 """
 
+import csv
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import NumericType, StructField, StructType
 
 from tallygrid.errors import SourceError
@@ -21,14 +25,23 @@ from tallygrid.functions.numeric import zero_if_null
 from tallygrid.functions.parsing import parse_as
 from tallygrid.operators.skew import broadcast_if_few
 from tallygrid.schemas import ARRIVAL, PRODUCT_FIELDS, SALE_FIELDS, STRING
-from tallygrid.scratch import checkpoint, materialize
-from tallygrid.sources.csv_scan import CsvScan, ends_inside_quotes, header_names
+from tallygrid.scratch import materialize
+from tallygrid.session import is_local, let_workers_import
+from tallygrid.sources.csv_files import list_files, split_files
+from tallygrid.sources.csv_scan import read_records
 from tallygrid.sources.tables import reading
 
 log = logging.getLogger(__name__)
 
-# The largest file that one task reads whole.
-MAX_TASK_BYTES = 256 * 1024 * 1024
+_RECORDS_PER_BATCH = 4096
+# What a task reports about a split, in one row after the split's records.
+_SUMMARY = {
+    "file": pa.string(),
+    "data_rows": pa.int64(),
+    "missing_columns": pa.string(),
+    "extra_columns": pa.int32(),
+    "read_fault": pa.string(),
+}
 
 
 @dataclass(frozen=True)
@@ -62,12 +75,13 @@ class CsvDelivery:
     """What :func:`read_delivery` found.
 
     ``files`` has one row per file: ``file``, ``file_id``, ``missing_columns``, ``extra_columns``,
-    ``header_ok``, ``data_rows``, ``sound``, and ``file_fault``, which says why none of its records
-    can be trusted. ``file_id`` is the number that a file is named by, if any.
+    ``header_ok``, ``data_rows``, ``sound``, ``file_fault``, which says why none of its records can be
+    trusted, and the first ``refusal`` of any kind. ``file_id`` is the number that a file is named by, if any.
 
     ``records`` has one row per data record: its file's columns, ``row_no`` within the file,
     ``ingest_seq`` within the delivery, each required field as text, ``number_fault``, and
-    ``unbound_fields``, which keeps everything of a record whose file lacks a column.
+    ``unbound_fields``, which keeps everything of a record whose file lacks a column. A file that
+    cannot be read to its end has no records.
     """
 
     layout: CsvLayout
@@ -118,18 +132,13 @@ class CsvDelivery:
 
     def refusals(self) -> DataFrame:
         """Each unsound ``file`` with the first ``reason`` for refusing it."""
-        of_files = self.files.select("file", F.lit(0).alias("row_no"), F.col("file_fault").alias("reason"))
-        of_rows = self.records.where(F.col("number_fault").isNotNull()).select(
-            "file", "row_no", F.format_string("row %d: %s", "row_no", "number_fault").alias("reason")
-        )
-        faults = of_files.unionByName(of_rows).where(F.col("reason").isNotNull())
-        return faults.groupBy("file").agg(F.min_by("reason", "row_no").alias("reason"))
+        return self.files.where(~F.col("sound")).select("file", F.col("refusal").alias("reason"))
 
     def require_sound(self) -> None:
         """Raise a ``SourceError`` that names the first unsound file and its fault."""
-        refusal = self.refusals().orderBy(_natural_order("file")).first()
-        if refusal:
-            raise SourceError(f"Unsound {self.layout.source} file {refusal.file}: {refusal.reason}")
+        first = self.files.where(~F.col("sound")).orderBy("split").first()
+        if first:
+            raise SourceError(f"Unsound {self.layout.source} file {first.file}: {first.refusal}")
 
     def log_refusals(self) -> None:
         for refusal in self.refusals().toLocalIterator():
@@ -137,133 +146,147 @@ class CsvDelivery:
 
 
 def read_delivery(
-    spark: SparkSession, paths: str | Sequence[str], layout: CsvLayout, max_task_bytes: int = MAX_TASK_BYTES
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    layout: CsvLayout,
+    split_bytes: int | None = None,
+    refuse_unreadable: bool = False,
 ) -> CsvDelivery:
-    """Parse the files at or below ``paths``. A missing or unreadable path is an error that names it."""
-    scan = CsvScan(spark, [paths] if isinstance(paths, str) else list(paths), max_task_bytes)
-    with reading(", ".join(scan.paths)):
-        headers, overview = _read_headers(scan)
-        parts = _bind_columns(headers, layout)
-        positional = scan.records(overview.width, overview.line_end, overview.largest > max_task_bytes)
-        named = _name_fields(positional.join(broadcast_if_few(parts, overview.files), "path"), layout)
-        staged = materialize(named, f"{layout.source}-records")
-
-    blocks = checkpoint(_place_blocks(staged, parts))
-    about_file = ["file", "file_id", "header_ok", "sound", "file_fault"]
-    files = blocks.groupBy(*about_file).agg(
-        F.max("missing_columns").alias("missing_columns"),
-        F.max("extra_columns").alias("extra_columns"),
-        F.sum("data_rows").alias("data_rows"),
-    )
-    block_count = blocks.count() if overview.largest > max_task_bytes else overview.files
-    place = F.col("position") - F.col("data_start") + 1
-    records = (
-        staged.join(broadcast_if_few(blocks, block_count), ["part", "block"])
-        .where(place > 0)
-        .select(
-            *about_file,
-            (F.col("rows_before_in_file") + place).alias("row_no"),
-            (F.col("rows_before") + place).alias(ARRIVAL),
-            *layout.fields.names,
-            "number_fault",
-            "unbound_fields",
-        )
-    )
-    return CsvDelivery(layout, files, records)
-
-
-def _natural_order(path: str) -> Column:
-    """A sort key in which every run of digits is padded to the same width."""
-    padded = F.regexp_replace(path, "([0-9]+)", "0" * 20 + "$1")
-    return F.regexp_replace(padded, "0*([0-9]{20,})", "$1")
+    """Parse exactly the files at or below ``paths``, in byte ranges of about ``split_bytes``.
 
+    A path that is missing or cannot be opened is an error that names it. With ``refuse_unreadable``
+    it is one more unsound file instead.
+    """
+    scanned, n_splits = _Scan(layout.fields.names, True, refuse_unreadable, is_local(spark)).over(spark, paths, split_bytes)
+    is_record = F.col("position").isNotNull()
+    number_fault = F.when(is_record, F.coalesce(*map(complaint, filter(_is_number, layout.fields))))
+    with reading(f"{layout.source} delivery"):
+        staged = materialize(scanned.withColumn("number_fault", number_fault), f"{layout.source}-records")
 
-def _read_headers(scan: CsvScan) -> tuple[DataFrame, Row]:
-    """The header of every physical file, numbered as ``part``, and one row of figures about them all."""
+    noted = staged.where(~is_record | F.col("number_fault").isNotNull()).groupBy("split")
+    first_fault = F.min(F.when(is_record, F.struct("position", "number_fault"))).alias("first_fault")
+    splits = _judge_files(noted.agg(*(F.max(name).alias(name) for name in _SUMMARY), first_fault))
+    splits = materialize(_number_rows(splits), f"{layout.source}-splits")
 
-    def settle(found: DataFrame) -> tuple[DataFrame, Row]:
-        numbered = checkpoint(found.withColumn("part", F.monotonically_increasing_id()))
-        windows_style = F.col("header").endswith("\r")
-        overview = numbered.agg(
-            F.count("*").alias("files"),
-            zero_if_null(F.max("size")).alias("largest"),
-            F.coalesce(F.max(F.size(header_names(F.col("header")))), F.lit(1)).alias("width"),
-            F.when(F.bool_and(windows_style), "\r\n").when(~F.bool_or(windows_style), "\n").alias("line_end"),
-            F.collect_list(F.when(ends_inside_quotes(F.col("header")), F.col("path"))).alias("cut_short"),
-        )
-        return numbered, overview.first()
-
-    headers, overview = settle(scan.first_lines())
-    listed = scan.listing_if_more_than(overview.files)
-    if listed is not None:
-        as_empty = {"header": "", "size": 0, "valid_utf8": True}
-        headers, overview = settle(listed.join(headers, "path", "left").fillna(as_empty))
-    if overview.cut_short:
-        completed = headers.join(scan.first_records(overview.cut_short), "path", "left")
-        headers, overview = settle(completed.withColumn("header", F.coalesce("whole_header", "header")))
-    return headers, overview
-
-
-def _bind_columns(headers: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Say which file each part belongs to and where its header puts the required columns."""
-    required = layout.fields.names
-    file = F.regexp_replace("path", r"(/file_id=-?[0-9]+)/piece=[0-9]+/[^/]+\z", "$1")
-    # Of a repeated name the last counts. An absent name gets an index past the header's end.
-    indexes = [F.size("names") - F.array_position(F.reverse("names"), name) for name in required]
-    missing = F.filter(F.lit(required), lambda name: ~F.array_contains("names", name))
-    return headers.withColumn("names", header_names(F.col("header"))).select(
-        "part",
-        "path",
-        "valid_utf8",
-        file.alias("file"),
-        F.regexp_extract(file, r"/(?:file_id=)?(-?[0-9]+)(?:\.[^/]*)?\z", 1).try_cast("bigint").alias("file_id"),
-        (~F.col("header").isin("", "\r")).alias("has_header"),
-        F.array(*indexes).cast("array<int>").alias("indexes"),
-        F.array_join(missing, ", ").alias("missing_columns"),
-        F.size(F.filter("names", lambda name: ~name.isin(required))).alias("extra_columns"),
+    about_file = ["file", "file_id", "header_ok", "sound", "file_fault"]
+    readable = broadcast_if_few(splits.where("readable"), n_splits)
+    records = staged.drop(*_SUMMARY).where(is_record).join(readable, "split")
+    records = records.select(
+        *about_file,
+        (F.col("rows_before_in_file") + F.col("position")).alias("row_no"),
+        (F.col("rows_before") + F.col("position")).alias(ARRIVAL),
+        *layout.fields.names,
+        "number_fault",
+        "unbound_fields",
     )
+    return CsvDelivery(layout, _one_row_per_file(splits, "sound", "refusal", "split"), records)
 
 
-def _name_fields(positional: DataFrame, layout: CsvLayout) -> DataFrame:
-    texts = (
-        F.coalesce(F.get("fields", F.col("indexes")[index]), F.lit("")).alias(name)
-        for index, name in enumerate(layout.fields.names)
-    )
-    unbound = F.when(F.col("missing_columns") != "", F.col("fields"))
-    named = positional.select("part", "block", "position", *texts, unbound.alias("unbound_fields"))
-    return named.withColumn("number_fault", F.coalesce(*map(complaint, filter(_is_number, layout.fields))))
+def survey_files(spark: SparkSession, paths: str | Sequence[str], layout: CsvLayout) -> DataFrame:
+    """The ``files`` of a delivery as far as headers and record counts tell. No field is checked or stored."""
+    scanned, _ = _Scan(layout.fields.names, keep_records=False).over(spark, paths)
+    with reading(f"{layout.source} delivery"):
+        return materialize(_one_row_per_file(_judge_files(scanned)), f"{layout.source}-survey")
 
 
-def _place_blocks(staged: DataFrame, parts: DataFrame) -> DataFrame:
-    """One row per block of records: how many data rows precede it, and the verdict on its file."""
-    extents = staged.groupBy("part", "block").agg(
-        F.min("position").alias("first_position"),
-        F.count("*").alias("record_count"),
-        F.max(F.when(F.col("number_fault").isNotNull(), F.col("position"))).alias("last_fault"),
-    )
-    header_rows = ((F.col("block") == 0) & F.col("has_header")).cast("int")
-    blocks = parts.join(extents, "part", "left").withColumns(
+@dataclass(frozen=True)
+class _Scan:
+    """Reads splits into their data records, with the required fields as text, and one summary row each."""
+
+    required: list[str]
+    keep_records: bool
+    refuse_unreadable: bool = False
+    # Otherwise a failed read is tried once more before it is held against the file.
+    single_attempt: bool = False
+
+    def over(self, spark: SparkSession, paths: str | Sequence[str], split_bytes: int | None = None) -> tuple[DataFrame, int]:
+        files = list_files(spark, paths)
+        if not self.refuse_unreadable and (absent := [file.uri for file in files if file.size is None]):
+            raise FileNotFoundError(f"Source {', '.join(absent)} was not found")
+        let_workers_import(spark)
+        splits, n_splits = split_files(spark, files, split_bytes)
+        return splits.mapInArrow(self._read_splits, from_arrow_schema(self._schema)), n_splits
+
+    @property
+    def _schema(self) -> pa.Schema:
+        fields = dict.fromkeys(self.required, pa.string()) | {"unbound_fields": pa.list_(pa.string())}
+        return pa.schema({"split": pa.int64(), "position": pa.int64(), **fields, **_SUMMARY})
+
+    def _read_splits(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for split in (split for batch in batches for split in batch.to_pylist()):
+            try:
+                summary = yield from self._read_split(**split)
+            except UnicodeDecodeError:
+                summary = {"read_fault": "it is not UTF-8 text"}
+            except csv.Error as error:
+                summary = {"read_fault": f"it has a {error}"}
+            except OSError as error:
+                if not (self.refuse_unreadable and (self.single_attempt or TaskContext.get().attemptNumber())):
+                    raise SourceError(f"{split['file']}: {error}") from error
+                summary = {"read_fault": f"it could not be read: {error}"}
+            yield pa.RecordBatch.from_pylist([split | summary], self._schema)
+
+    def _read_split(self, split: int, file: str, start: int, end: int | None) -> Iterator[pa.RecordBatch]:
+        header = next(read_records(file), [])
+        # Of a repeated name the last counts.
+        places = {name: place for place, name in enumerate(header) if name in self.required}
+        missing = [name for name in self.required if name not in places]
+        data_records, count = filter(None, islice(read_records(file, start, end), not start, None)), 0
+        while records := list(islice(data_records, _RECORDS_PER_BATCH)):
+            if self.keep_records:
+                columns = {name: _fields_at(records, places.get(name)) for name in self.required}
+                columns |= {"split": [split] * len(records), "position": range(count + 1, count + len(records) + 1)}
+                columns |= {"unbound_fields": records} if missing else {}
+                nothing = dict.fromkeys(self._schema.names, pa.nulls(len(records)))
+                yield pa.RecordBatch.from_pydict(nothing | columns, self._schema)
+            count += len(records)
+        extra = sum(name not in self.required for name in header)
+        return {"data_rows": count, "missing_columns": ", ".join(missing), "extra_columns": extra}
+
+
+def _fields_at(records: list[list[str]], place: int | None) -> list[str]:
+    """One field of each record. Absent fields are empty."""
+    if place is None:
+        return [""] * len(records)
+    return [record[place] if place < len(record) else "" for record in records]
+
+
+def _judge_files(summaries: DataFrame) -> DataFrame:
+    """Add to each split's summary what holds for its whole file."""
+    read_fault = F.min("read_fault").over(Window.partitionBy("file"))
+    judged = summaries.withColumn("read_fault", read_fault).withColumn("readable", F.col("read_fault").isNull())
+    missing = F.when(F.col("readable"), F.col("missing_columns"))
+    lacking = F.when(missing != "", F.concat(F.lit("it lacks the required column(s) "), missing))
+    return judged.withColumns(
         {
-            "data_start": F.col("first_position") + header_rows,
-            "data_rows": zero_if_null(F.col("record_count") - header_rows),
+            "file_id": F.regexp_extract("file", r"/(-?[0-9]+)(?:\.[^/]*)?\z", 1).try_cast("bigint"),
+            "missing_columns": missing,
+            "extra_columns": F.when(F.col("readable"), F.col("extra_columns")),
+            "data_rows": F.when(F.col("readable"), F.col("data_rows")).otherwise(0),
+            "header_ok": missing.eqNullSafe(""),
+            "file_fault": F.coalesce("read_fault", lacking),
         }
     )
 
-    # These windows see one row per input split, not the records.
-    delivery_order = ["file_id", _natural_order("path"), "path", "block"]
-    same_file = Window.partitionBy("file")
-    earlier = Window.orderBy(*delivery_order).rowsBetween(Window.unboundedPreceding, -1)
-    earlier_in_file = same_file.orderBy(*delivery_order).rowsBetween(Window.unboundedPreceding, -1)
-    missing = F.max("missing_columns").over(same_file)
-    file_fault = F.when(~F.bool_and("valid_utf8").over(same_file), "it is not UTF-8 text").when(
-        missing != "", F.concat(F.lit("it lacks the required column(s) "), missing)
+
+def _number_rows(splits: DataFrame) -> DataFrame:
+    """Add how many data rows precede each split, and why its file is refused. The windows see one row per split."""
+
+    def rows_before(*keys: str) -> Column:
+        earlier = Window.partitionBy(*keys).orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+        return zero_if_null(F.sum("data_rows").over(earlier))
+
+    row_no = F.col("rows_before_in_file") + F.col("first_fault.position")
+    bad_number = F.min_by(F.format_string("row %d: %s", row_no, "first_fault.number_fault"), row_no)
+    return (
+        splits.withColumns({"rows_before": rows_before(), "rows_before_in_file": rows_before("file")})
+        .withColumn("refusal", F.coalesce("file_fault", bad_number.over(Window.partitionBy("file"))))
+        .withColumn("sound", F.col("refusal").isNull())
     )
-    bad_numbers = F.count_if(F.col("last_fault") >= F.col("data_start")).over(same_file) > 0
-    return blocks.withColumn("rows_before", zero_if_null(F.sum("data_rows").over(earlier))).withColumns(
-        {
-            "rows_before_in_file": zero_if_null(F.sum("data_rows").over(earlier_in_file)),
-            "header_ok": missing == "",
-            "file_fault": file_fault,
-            "sound": file_fault.isNull() & ~bad_numbers,
-        }
+
+
+def _one_row_per_file(splits: DataFrame, *further: str) -> DataFrame:
+    same_in_all = ["file_id", "missing_columns", "extra_columns", "header_ok", "file_fault", *further]
+    return splits.groupBy("file").agg(
+        F.sum("data_rows").alias("data_rows"), *(F.min(name).alias(name) for name in same_in_all)
     )

@@ -1,177 +1,89 @@
-"""Scan CSV files into positional text fields, keeping each record's place in its file.
+"""The CSV grammar, and how to read any byte range of a file by it.
 
-The dialect is RFC 4180 in UTF-8: commas separate, and a quoted field may hold commas, line breaks
-and doubled quotes. A backslash is plain text and nothing is trimmed.
+The grammar is that of Python's ``csv`` module on strict UTF-8. Commas separate. A quote opens a
+field only at the field's start, and such a field may hold commas, line breaks and doubled quotes.
+LF, CRLF or CR ends a record, each record on its own. Nothing is trimmed, not even a byte order mark.
+
+Spark's reader cannot split a file whose fields may hold line breaks, and guesses one line end for
+all of it. Here each task finds the true record boundaries of its range by itself, so a file's size
+decides the number of tasks and nothing else.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
-from pyspark.sql import functions as F
-
-from tallygrid.functions.parsing import matches
-from tallygrid.operators.latest import latest_per_key
-from tallygrid.operators.running import accumulate_preceding
-from tallygrid.operators.skew import broadcast_if_few
-from tallygrid.scratch import checkpoint, materialize
-
-DIALECT = {
-    "escape": '"',
-    # Left unset, this is the NUL character, which would then vanish from quoted fields.
-    "charToEscapeQuoteEscaping": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!")[^,]*+)'
-_ENDS_INSIDE_QUOTES = rf'(?:{_FIELD},)*+"{_QUOTED_TEXT}'
-_FIRST_RECORD = r'\A(?:"[^"]*+"|[^"\n]++)*+'
-
-_PATH = "_metadata.file_path"
-_SIZE = "_metadata.file_size"
-_BLOCK = ["path", "block"]
-
-
-def ends_inside_quotes(line: Column) -> Column:
-    """Whether a line that starts a record leaves a quoted field open."""
-    return matches(line, _ENDS_INSIDE_QUOTES)
-
-
-def header_names(header: Column) -> Column:
-    """The unquoted names in a header record, empty ones included."""
-    terminated = F.concat(_without_carriage_return(header), F.lit(","))
-    fields = F.regexp_extract_all(terminated, F.lit(rf'("{_QUOTED_TEXT}"|[^,]*+),'))
-
-    def unquote(field: Column) -> Column:
-        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(matches(field, f'"{_QUOTED_TEXT}"'), inner).otherwise(field)
-
-    return F.transform(fields, unquote)
-
-
-def _without_carriage_return(line: Column) -> Column:
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-
-
-@dataclass(frozen=True)
-class CsvScan:
-    """The files at or below ``paths``. One above ``max_task_bytes`` is read by several tasks."""
-
-    spark: SparkSession
-    paths: Sequence[str]
-    max_task_bytes: int
-
-    def first_lines(self) -> DataFrame:
-        """Per file that is not empty: ``path``, ``size``, ``header`` and whether it is ``valid_utf8``."""
-        earliest = [-F.col("block"), -F.col("line_no")]
-        firsts = latest_per_key(
-            self._lines(F.lit(True)),
-            ["path", "size"],
-            ["text"],
-            earliest,
-            valid_utf8=F.bool_and(F.is_valid_utf8("text")),
-        )
-        return firsts.withColumnRenamed("text", "header")
-
-    def first_records(self, paths: Sequence[str]) -> DataFrame:
-        """The ``whole_header`` of the given files, for headers with a line break in a quoted name."""
-        texts = self._reader().text(list(self.paths), wholetext=True).where(F.col(_PATH).isin(*paths))
-        return texts.select(
-            F.col(_PATH).alias("path"), F.regexp_extract("value", _FIRST_RECORD, 0).alias("whole_header")
-        )
-
-    def listing_if_more_than(self, file_count: int) -> DataFrame | None:
-        """The ``path`` of every file, if there are more than a scan has seen. Scans pass over empty files."""
-        # Python's inputFiles() would fetch the names one by one even when only their number matters.
-        listed = self._reader().text(list(self.paths))._jdf.inputFiles()
-        if len(listed) <= file_count:
-            return None
-        return self.spark.createDataFrame([(path.replace(":///", ":/", 1),) for path in listed], "path STRING")
-
-    def records(self, width: int, line_end: str | None, any_large: bool) -> DataFrame:
-        """Every record that is not empty, headers too, with its first ``width`` ``fields``.
-
-        ``position`` rises by one from record to record within a ``block`` of a ``path``.
-        """
-        names = [f"field_{index}" for index in range(width)]
-        # One spare column makes the reader select fields by index, which pads short records cheaply.
-        schema = ", ".join(f"{name} STRING" for name in [*names, "spare"])
-        reader = self._reader().schema(schema).options(multiLine=True, **DIALECT)
-        records = reader.csv(list(self.paths), lineSep=line_end).where(F.col(_SIZE) <= self.max_task_bytes)
-        records = records.select(
-            F.col(_PATH).alias("path"),
-            F.lit(0).cast("bigint").alias("block"),
-            F.monotonically_increasing_id().alias("position"),
-            F.array(*names).alias("fields"),
-        )
-        if not any_large:
-            return records
-        # Most records have no quotes, and cutting those at their commas is several times faster.
-        has_quotes = F.col("text").contains('"')
-        parsed = self._large_records().withColumn("parsed", F.when(has_quotes, F.from_csv("text", schema, DIALECT)))
-        fields = F.when(has_quotes, F.array(*(F.col("parsed")[name] for name in names))).otherwise(F.split("text", ","))
-        return records.unionByName(parsed.select("path", "block", "position", fields.alias("fields")))
-
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.option("recursiveFileLookup", True)
-
-    def _lines(self, of_files: Column) -> DataFrame:
-        lines = self._reader().text(list(self.paths), lineSep="\n").where(of_files)
-        return lines.select(
-            F.col(_PATH).alias("path"),
-            F.col(_SIZE).alias("size"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line_no"),
-            F.col("value").alias("text"),
-        )
-
-    def _large_records(self) -> DataFrame:
-        """The ``text`` of the records of large files.
-
-        Spark's CSV reader cannot split a file whose fields may hold line breaks, but its text
-        reader can. A line continues a record exactly if an odd number of quotes precedes it, and
-        that is a running count: first over the blocks of a file, then over the lines of a block.
-        """
-        flips = (F.octet_length("text") - F.octet_length(F.replace("text", F.lit('"')))) % 2
-        lines = materialize(self._lines(F.col(_SIZE) > self.max_task_bytes).withColumn("flips", flips), "lines")
-        blocks = lines.groupBy(*_BLOCK).agg(F.sum("flips").alias("flips"), F.count_if(_is_blank()).alias("blanks"))
-        blocks = accumulate_preceding(blocks, ["path"], ["block"], None, carried=(F.sum, F.col("flips"))).fillna(0)
-        # Where every line is a record, nothing has to be shuffled.
-        plain = (F.col("flips") == 0) & (F.col("blanks") == 0) & (F.col("carried") % 2 == 0)
-        blocks = checkpoint(blocks.select(*_BLOCK, "carried", plain.alias("plain")))
-        lines = lines.join(broadcast_if_few(blocks, blocks.count()), _BLOCK)
-        as_they_are = lines.where("plain").select(*_BLOCK, F.col("line_no").alias("position"), "text")
-        records = as_they_are.unionByName(_stitch_lines(lines.where(~F.col("plain"))))
-        return records.withColumn("text", _without_carriage_return(F.col("text")))
-
-
-def _is_blank() -> Column:
-    return F.col("text").isin("", "\r")
-
-
-def _stitch_lines(lines: DataFrame) -> DataFrame:
-    """Number the records that start in each block, and join those that span several lines."""
-    so_far = Window.partitionBy(*_BLOCK).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    continues = F.col("flips_before") % 2 == 1
-    starts = ~continues & ~_is_blank()
-    opens = starts & (F.col("flips") == 1)
-    placed = lines.withColumn("flips_before", F.col("carried") + F.sum("flips").over(so_far) - F.col("flips"))
-    placed = placed.withColumn("position", F.count_if(starts).over(so_far))
-
-    # A stray quote would swallow the records after it, so it stops the job instead.
-    stray_quote = F.raise_error(F.format_string("Broken quoting in %s: %s", "path", "text"))
-    text = F.when(opens & ~ends_inside_quotes(F.col("text")), stray_quote).otherwise(F.col("text"))
-    joined = (
-        placed.where(opens | continues)
-        .groupBy("path", F.floor(F.col("flips_before") / 2))
-        .agg(F.sort_array(F.collect_list(F.struct("block", "line_no", "position", text.alias("text")))).alias("lines"))
-        .select(
-            "path",
-            F.col("lines")[0]["block"].alias("block"),
-            F.col("lines")[0]["position"].alias("position"),
-            F.array_join("lines.text", "\n").alias("text"),
-        )
-    )
-    return placed.where(starts & ~opens).select(*joined.columns).unionByName(joined)
+import csv
+import io
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+
+from tallygrid.storage import locate
+
+# A longer field or line makes its file unreadable. Otherwise an unclosed quote could fill a task's memory.
+MAX_FIELD_CHARS = 1 << 20
+MAX_LINE_CHARS = 16 * MAX_FIELD_CHARS
+COMPRESSED_SUFFIXES = (".gz", ".bz2", ".lz4", ".zst")
+
+_PROBE_BYTES = 1 << 14
+_LINE_END = re.compile(rb"[\r\n]")
+_QUOTED_TEXT = re.compile(rb'(?:[^"]++|"")*+')
+# Plain text, quotes in the middle of a field, and whole quoted fields; it stops at a field that stays open.
+_UP_TO_OPEN_FIELD = re.compile(rb'(?:[^"]++|(?<![,\r\n])"|"(?:[^"]++|"")*+")*+')
+
+
+def read_records(uri: str, start: int = 0, end: int | None = None) -> Iterator[list[str]]:
+    """The records that begin in a byte range of a file, empty ones included. Without ``end``, all of them."""
+    files, path = locate(uri)
+    if end is None:
+        with files.open_input_stream(path) as stream:
+            yield from _parse(stream)
+    else:
+        with files.open_input_file(path) as file:
+            first, last = _record_start(file, start), _record_start(file, end)
+            yield from _parse(file.get_stream(first, max(last - first, 0)))
+
+
+def _parse(stream: pa.NativeFile) -> Iterator[list[str]]:
+    def lines(text: io.TextIOBase) -> Iterator[str]:
+        while line := text.readline(MAX_LINE_CHARS):
+            if len(line) == MAX_LINE_CHARS:
+                raise csv.Error(f"line longer than {MAX_LINE_CHARS} characters")
+            yield line
+
+    csv.field_size_limit(MAX_FIELD_CHARS)
+    return csv.reader(lines(io.TextIOWrapper(io.BufferedReader(stream, 1 << 18), "utf-8", newline="")))
+
+
+def _record_start(file: pa.NativeFile, offset: int) -> int:
+    """The first offset from ``offset`` on at which a record begins, or the size of the file."""
+    line = _line_start(file, offset)
+    while 0 < line < file.size() and _is_inside_quotes(file, line):
+        rest_of_field = _QUOTED_TEXT.match(file.read_at(4 * MAX_FIELD_CHARS, line))
+        line = _line_start(file, line + rest_of_field.end() + 1)
+    return line
+
+
+def _line_start(file: pa.NativeFile, offset: int) -> int:
+    if not offset:
+        return 0
+    for probe in range(offset - 1, file.size(), _PROBE_BYTES):
+        if line_end := _LINE_END.search(file.read_at(_PROBE_BYTES, probe)):
+            return probe + line_end.end()
+    return file.size()
+
+
+def _is_inside_quotes(file: pa.NativeFile, line: int) -> bool:
+    """Whether the line at this offset continues a quoted field.
+
+    An earlier line either begins a record or continues a field. Both readings are followed up to
+    here, from ever further back, until they agree or one of them needs a field beyond the limit.
+    """
+    reach = _PROBE_BYTES
+    while True:
+        earlier = _line_start(file, max(line - reach, 0))
+        between = file.read_at(line - earlier, earlier)
+        readings = [b"\n" + between, b'\n"' + between] if earlier else [b"\n" + between]
+        left_open = (len(text) - _UP_TO_OPEN_FIELD.match(text).end() for text in readings)
+        outcomes = {n_bytes > 0 for n_bytes in left_open if n_bytes <= 4 * MAX_FIELD_CHARS + 1}
+        if len(outcomes) < 2:
+            return True in outcomes
+        reach *= 17

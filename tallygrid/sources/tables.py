@@ -13,9 +13,9 @@ from tallygrid.errors import SourceError
 from tallygrid.functions.parsing import parse_as
 from tallygrid.schemas import ARRIVAL, DATE, STRING, TIMESTAMP
 
-# Spark's error conditions for a source that is absent, and for one that cannot be read.
+# What an error says if its source is absent, and if it cannot be read.
 _ABSENT = ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND")
-_UNREADABLE = ("FAILED_READ_FILE", "UNABLE_TO_INFER_SCHEMA", "USER_RAISED_EXCEPTION")
+_UNREADABLE = ("FAILED_READ_FILE", "UNABLE_TO_INFER_SCHEMA", f"{SourceError.__name__}: ")
 
 
 @contextmanager

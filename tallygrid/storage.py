@@ -1,13 +1,24 @@
 """The few file operations that Spark's Python API lacks, on any Hadoop-compatible file system."""
 
+import os
 import uuid
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 # How long a build waits for other writers of its table before it gives up.
 WRITER_WAIT_SECONDS = 5
 
 
+def locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a qualified location. Python tasks reach files through these."""
+    scheme, _, path = uri.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), os.path.normpath(path)
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(path, safe='/:@')}")
+
+
 class FileSystem:
     """The file system that holds ``location``."""
 

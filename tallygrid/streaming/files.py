@@ -1,7 +1,5 @@
 """Load sales files as they land, quarantining what is bad instead of stopping."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,42 +9,44 @@ from tallygrid.scratch import scratch_path
 from tallygrid.sinks.published import PublishedTable
 from tallygrid.sources.csv_archive import restore_files
 from tallygrid.sources.csv_delivery import SALES_FILES, complaint, read_delivery
+from tallygrid.sources.csv_files import list_files, natural_order
 from tallygrid.sources.shop import Shop
 from tallygrid.streaming.runner import FILES_PER_BATCH, Replay, StreamJob, run_replays, watch_folder
 
 _FILE_LISTING = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 _LEDGER = (
     "file STRING, file_id BIGINT, header_ok BOOLEAN, loaded_rows BIGINT, quarantined_rows BIGINT,"
-    " loaded_units BIGINT, newest_stamp TIMESTAMP"
+    " loaded_units BIGINT, newest_stamp TIMESTAMP, file_fault STRING"
 )
 # Each batch numbers its rows within a range of its own, which keeps the order of arrival.
 _ARRIVALS_PER_BATCH = 10**12
 
 
-def watch_files(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The ``path`` of each file that lands, as a stream. Contents are left to the CSV reader."""
-    return watch_folder(spark, folder, _FILE_LISTING, "binaryFile", files_per_batch).select("path")
-
-
 class SalesFileLoader(StreamJob):
     """Appends each file's good records to ``sales``, the others to ``quarantine`` and its counts to ``ledger``.
 
     A record is refused if its file lacks a column, or if a number or its order day is invalid.
-    An invalid timestamp loads as null.
+    An invalid timestamp loads as null. A file that is empty or cannot be read has no records, and
+    its ledger row says why.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, inbox: str) -> None:
         super().__init__(spark, folder)
+        self.inbox = inbox
         self.sales = PublishedTable(spark, f"{folder}/sales")
         self.quarantine = PublishedTable(spark, f"{folder}/quarantine")
         self.ledger = PublishedTable(spark, f"{folder}/ledger")
 
+    def watch(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """The ``path`` of each file that lands in the inbox, as a stream. Contents are left to the CSV reader."""
+        return watch_folder(self.spark, self.inbox, _FILE_LISTING, "binaryFile", files_per_batch).select("path")
+
     def apply(self, rows: DataFrame, batch: int) -> None:
-        # A batch names at most files_per_batch paths. They are escaped so as not to read as patterns.
-        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in rows.collect()]
+        # A batch names at most files_per_batch paths. Sorting them makes a replay number its rows alike.
+        paths = sorted([*(row.path for row in rows.collect()), *self._new_empty_files()], key=natural_order)
         if not paths:
             return
-        delivery = read_delivery(self.spark, paths, SALES_FILES)
+        delivery = read_delivery(self.spark, paths, SALES_FILES, refuse_unreadable=True)
         reason = F.coalesce("file_fault", "number_fault", complaint(SALES_FILES.fields["orderdate_utc"]))
         loaded = delivery.typed(delivery.records.where(reason.isNull()))
 
@@ -61,24 +61,24 @@ class SalesFileLoader(StreamJob):
             (F.col("data_rows") - zero_if_null("rows")).alias("quarantined_rows"),
             zero_if_null("units").alias("loaded_units"),
             "newest_stamp",
+            "file_fault",
         )
         self.sales.append(loaded.withColumn(ARRIVAL, F.col(ARRIVAL) + batch * _ARRIVALS_PER_BATCH), batch)
         self.quarantine.append(delivery.rejected(reason), batch)
         self.ledger.append(entries, batch)
 
     def result(self) -> DataFrame:
-        """The ledger with one row per file, also if its pieces came in different batches."""
-        entries = self.ledger.read() if self.ledger.exists() else self.spark.createDataFrame([], _LEDGER)
-        return entries.groupBy("file", "file_id").agg(
-            F.bool_and("header_ok").alias("header_ok"),
-            *(F.sum(count).alias(count) for count in ("loaded_rows", "quarantined_rows", "loaded_units")),
-            F.max("newest_stamp").alias("newest_stamp"),
-        )
+        return self.ledger.read() if self.ledger.exists() else self.spark.createDataFrame([], _LEDGER)
+
+    def _new_empty_files(self) -> set[str]:
+        """A file of zero bytes starts a batch, but Spark leaves it out of the batch's rows."""
+        empty = {file.uri for file in list_files(self.spark, self.inbox) if file.size == 0}
+        return empty and empty - {row.file for row in self.result().where(F.col("file").isin(empty)).collect()}
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the shop's delivered sales files in a folder, load them as a stream and return the ledger."""
     replay = Replay(spark)
     restore_files(Shop(spark, data_dir).archive(SALES_FILES), replay.waiting)
-    loader = SalesFileLoader(spark, scratch_path(spark, "file-loader"))
-    return run_replays(loader, [replay], [watch_files(spark, replay.inbox)]).drop("file")
+    loader = SalesFileLoader(spark, scratch_path(spark, "file-loader"), replay.inbox)
+    return run_replays(loader, [replay], [loader.watch()]).drop("file", "file_fault")

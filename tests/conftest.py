@@ -24,7 +24,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "3",
             "spark.log.level": "OFF",
             "spark.driver.memory": "4g",
-            # Both trim the fixed cost of a job, which is all that tiny inputs pay.
+            # These trim the fixed cost of a job, which is all that tiny inputs pay.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseSerialGC",
             "spark.buffer.pageSize": "1m",
             "spark.sql.artifact.isolation.enabled": "false",
             # Far from UTC, so that any reliance on the session's zone shows.

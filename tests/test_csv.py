@@ -1,16 +1,21 @@
 """Reading delivered files. The random and the corrupted records are made up for the tests."""
 
 import csv
+import gzip
+import io
 import random
 from pathlib import Path
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tallygrid.errors import SourceError
 from tallygrid.schemas import INGESTIONS, SALE_FIELDS
 from tallygrid.sinks.exports import export_source_csv
+from tallygrid.sources import csv_delivery, csv_scan
 from tallygrid.sources.csv_archive import ARCHIVE, restore_files
-from tallygrid.sources.csv_delivery import MAX_TASK_BYTES, SALES_FILES, read_delivery
+from tallygrid.sources.csv_delivery import SALES_FILES, read_delivery, survey_files
 from tests import awkward
 from tests.rows import archived, frame, tuples
 
@@ -30,37 +35,97 @@ def write_random_file(path: Path, line_end: str) -> list[list[str]]:
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-@pytest.mark.parametrize("max_task_bytes", [MAX_TASK_BYTES, 100], ids=["whole", "split"])
-def test_records_come_back_exactly_and_in_order(spark, tmp_path, configure, line_end, max_task_bytes):
-    configure({"spark.sql.files.maxPartitionBytes": 1500})
+@pytest.mark.parametrize("split_bytes", [None, 100], ids=["whole", "split"])
+def test_records_come_back_exactly_and_in_order(spark, tmp_path, line_end, split_bytes):
     files = {number: write_random_file(tmp_path / f"{number}.csv", line_end) for number in (9, 10)}
-    delivery = read_delivery(spark, str(tmp_path), SALES_FILES, max_task_bytes)
+    delivery = read_delivery(spark, str(tmp_path), SALES_FILES, split_bytes)
     placed = [(number, row_no, *record) for number in files for row_no, record in enumerate(files[number], 1)]
     assert tuples(delivery.records.select("ingest_seq", "file_id", "row_no", *SALE_FIELDS.names)) == [
         (arrival, *record) for arrival, record in enumerate(placed, 1)
     ]
 
 
-def test_a_stray_quote_is_plain_text_but_stops_a_split_read(spark, tmp_path):
-    (tmp_path / "a.csv").write_text(f'{HEADER}\n1,12" wide,1,,\n2,b,1,,\n3,3" wide,1,,\n')
-    records = read_delivery(spark, str(tmp_path), SALES_FILES).records
-    assert tuples(records.select("row_no", "order_id")) == [(1, '12" wide'), (2, "b"), (3, '3" wide')]
-    with pytest.raises(SourceError, match=r"Broken quoting in .*a\.csv"):
-        read_delivery(spark, str(tmp_path), SALES_FILES, max_task_bytes=10)
+@settings(deadline=None, max_examples=600)
+@given(st.lists(st.sampled_from(['"', '"', ",", "\n", "\r", "\r\n", "a", "注"]), max_size=60), st.integers(1, 9))
+def test_any_text_cut_anywhere_reads_as_the_csv_module_reads_it(tmp_path_factory, characters, step):
+    text, path = "".join(characters), tmp_path_factory.getbasetemp() / "any.csv"
+    path.write_bytes(text.encode())
+    expected = [record for record in csv.reader(io.StringIO(text, newline="")) if record]
+    limit = csv.field_size_limit()
+    with pytest.MonkeyPatch.context() as patch:
+        # So small that looking back seldom reaches the start of the file.
+        patch.setattr(csv_scan, "_PROBE_BYTES", 1)
+        patch.setattr(csv_scan, "MAX_FIELD_CHARS", max((len(field) for row in expected for field in row), default=1))
+        splits = (csv_scan.read_records(f"file:{path}", at, at + step) for at in range(0, len(text.encode()), step))
+        try:
+            assert [record for records in splits for record in records if record] == expected
+        finally:
+            csv.field_size_limit(limit)
+
+
+@pytest.mark.parametrize("split_bytes", [None, 10], ids=["whole", "split"])
+def test_one_grammar_holds_at_every_size_and_beside_any_file(spark, tmp_path, split_bytes):
+    texts = {
+        1: f'{HEADER}\n1,12" wide,1,,\n2,b,1,,\n3,3" wide,1,,\n',
+        2: "sku_id,order_id,sales,insert_timestamp_utc,orderdate_utc\n1,a,1,,2025-01-01\r\n2,b,1,,2025-01-02\r3,c,1",
+        3: f'{HEADER}\r\n1,"x\r\ny",1,,\r\n2,"half"quoted,1,,"never closed\r\n3,c,1,,\r\n',
+        4: f'"a\nnote",{HEADER}\n"\n",1,"x\ny",1,,\n',
+    }
+    for file_id, text in texts.items():
+        (tmp_path / f"{file_id}.csv").write_bytes(text.encode())
+    records = read_delivery(spark, str(tmp_path), SALES_FILES, split_bytes).records
+    assert tuples(records.select("file_id", "row_no", "sound", *SALE_FIELDS.names)) == [
+        (file_id, row_no, True, *(record[name] for name in SALE_FIELDS.names))
+        for file_id, text in texts.items()
+        for row_no, record in enumerate(csv.DictReader(io.StringIO(text, newline=""), restval=""), 1)
+    ]
+
+
+@pytest.mark.parametrize("split_bytes", [None, 300_000], ids=["whole", "split"])
+def test_a_fault_far_into_a_file_refuses_all_of_it(spark, tmp_path, split_bytes):
+    sound = f"1,{'a' * 1000},1,,\n".encode() * 1200
+    (tmp_path / "1.csv").write_bytes(f"{HEADER}\n".encode() + sound + b"\xff")
+    (tmp_path / "2.csv").write_bytes(f"{HEADER}\n".encode() + sound + b'"' + sound)
+    delivery = read_delivery(spark, str(tmp_path), SALES_FILES, split_bytes)
+    assert delivery.records.isEmpty()
+    assert tuples(delivery.files.select("file_id", "data_rows", "refusal")) == [
+        (1, 0, "it is not UTF-8 text"),
+        (2, 0, f"it has a field larger than field limit ({csv_scan.MAX_FIELD_CHARS})"),
+    ]
+
+
+def test_exactly_the_named_files_are_read_in_the_order_named(spark, tmp_path):
+    names = ["sales[1].csv", "_late.csv", ".hidden", "50% {off}*.csv", "packed.csv.gz", "sales1.csv"]
+    for units, name in enumerate(names):
+        text = f"{HEADER}\n1,a,{units},,\n".encode()
+        (tmp_path / name).write_bytes(gzip.compress(text) if name.endswith(".gz") else text)
+    delivery = read_delivery(spark, [f"{tmp_path}/{name}" for name in [*names[:-1], names[0]]], SALES_FILES)
+    assert tuples(delivery.sound_rows().select("ingest_seq", "sales")) == [(units + 1, units) for units in range(5)]
+
+
+def test_a_survey_stores_no_record(spark, tmp_path, monkeypatch):
+    stored, materialize = [], csv_delivery.materialize
+    monkeypatch.setattr(csv_delivery, "materialize", lambda *given: stored.append(materialize(*given)) or stored[-1])
+    (tmp_path / "7.csv").write_text("sku_id,note,sales\n1,a,x\n\n2,b,y\n3,c,z\n")
+    files = survey_files(spark, str(tmp_path), SALES_FILES).select("file_id", "missing_columns", "data_rows")
+    assert tuples(files) == [(7, "order_id, orderdate_utc, insert_timestamp_utc", 3)]
+    assert [table.count() for table in stored] == [1]
 
 
 def test_each_refused_file_is_named_with_its_fault(spark, tmp_path):
-    (tmp_path / "a good [file].csv").write_text(f"\N{BYTE ORDER MARK}{HEADER}\n1,a,1,someday,\n", encoding="utf-8")
+    (tmp_path / "a good [file].csv").write_text(f"{HEADER}\n1,a,1,someday,\n")
     (tmp_path / "b.csv").write_text(f"{HEADER}\n1,a,1,,\n\n1,a,n/a,1999-01-01,\nx,a,1,,\n")
     (tmp_path / "c.csv").write_text("order_id,Sales,orderdate_utc\n")
     (tmp_path / "d.csv").write_bytes(f"{HEADER}\n1,caf\xe9,1,,\n".encode("latin-1"))
     (tmp_path / "e.csv").touch()
+    (tmp_path / "f.csv").write_text(f"\N{BYTE ORDER MARK}{HEADER}\n1,a,1,,\n", encoding="utf-8")
     delivery = read_delivery(spark, str(tmp_path), SALES_FILES)
     assert [(Path(file).name, reason) for file, reason in tuples(delivery.refusals())] == [
         ("b.csv", "row 2: sales 'n/a' is not a valid bigint"),
         ("c.csv", "it lacks the required column(s) sku_id, sales, insert_timestamp_utc"),
         ("d.csv", "it is not UTF-8 text"),
         ("e.csv", f"it lacks the required column(s) {', '.join(SALE_FIELDS.names)}"),
+        ("f.csv", "it lacks the required column(s) sku_id"),
     ]
     assert tuples(delivery.sound_rows().select(*SALE_FIELDS.names)) == [(1, "a", 1, None, None)]
     with pytest.raises(SourceError, match=r"b\.csv: row 2: sales 'n/a'"):
@@ -75,22 +140,13 @@ def test_missing_and_unreadable_paths_are_named(spark, tmp_path):
         read_delivery(spark, str(tmp_path), SALES_FILES)
 
 
-def test_archived_files_are_restored_byte_for_byte(spark, tmp_path):
-    restore_files(frame(spark, archived(awkward.SALES_FILES)[::-1], ARCHIVE), str(tmp_path / "files"))
-    for file_id, records in awkward.SALES_FILES.items():
-        (path,) = tmp_path.glob(f"files/file_id={file_id}/*/part-*")
-        assert path.read_bytes() == "".join(f"{record}\n" for record in records).encode()
-
-
-def test_a_file_cut_into_pieces_reads_as_one(spark, tmp_path):
-    records = [f"{number},a,1,," for number in range(1, 13)]
-    archive = frame(spark, archived({1: [HEADER, *records[:5], "", *records[5:]], 2: [HEADER, *records, "x"]}), ARCHIVE)
-    restore_files(archive, str(tmp_path / "files"), records_per_piece=3)
-    assert len(list(tmp_path.glob("files/file_id=1/piece=*"))) > 10
-
-    delivery = read_delivery(spark, str(tmp_path / "files"), SALES_FILES)
-    assert tuples(delivery.files.select("file_id", "data_rows", "sound")) == [(1, 12, True), (2, 13, False)]
-    assert tuples(delivery.sound_rows().select("row_no", "sku_id")) == [(number, number) for number in range(1, 13)]
+def test_archived_files_are_restored_whole_and_byte_for_byte(spark, tmp_path, many_partitions):
+    files = awkward.SALES_FILES | {7: [HEADER, *(f"{number},a,1,," for number in range(300))]}
+    with_wide_gaps = [(file_id, 1000 * record_no, text) for file_id, record_no, text in archived(files)]
+    restore_files(frame(spark, with_wide_gaps[::-1], ARCHIVE), str(tmp_path / "files"))
+    assert {path.name: path.read_bytes() for path in (tmp_path / "files").iterdir()} == {
+        f"{file_id}.csv": "".join(f"{record}\n" for record in records).encode() for file_id, records in files.items()
+    }
 
 
 def test_an_exported_table_loads_back_in_arrival_order(spark, tmp_path, many_partitions):

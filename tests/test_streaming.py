@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from tallygrid import Period, PublishedTable
 from tallygrid.schemas import INGESTIONS, PRODUCTS, SALE_FIELDS
-from tallygrid.streaming.files import SalesFileLoader, watch_files
+from tallygrid.streaming.files import SalesFileLoader
 from tallygrid.streaming.monitors import FeedMonitor, OrderBursts, UnknownSkuAlerts
 from tallygrid.streaming.runner import watch_folder
 from tallygrid.streaming.sales import ChangeFeed, CurrentSales, LiveReport
@@ -127,7 +127,8 @@ def test_a_late_catalog_row_withdraws_alerts(spark, tmp_path, inbox, crash_and_r
 def test_each_landed_file_is_loaded_exactly_once(spark, tmp_path, crash_and_resume):
     folder, header = tmp_path / "inbox", ",".join(SALE_FIELDS.names)
     folder.mkdir()
-    job, stream = SalesFileLoader(spark, f"{tmp_path}/job"), watch_files(spark, str(folder))
+    job = SalesFileLoader(spark, f"{tmp_path}/job", str(folder))
+    stream = job.watch()
     (folder / "week [2].csv").write_text(f"{header}\n1,a,2,2025-01-01,never\n1,b,two,2025-01-01,\n")
     crash_and_resume(job, stream)
     (folder / "year-old.csv").write_text("sku_id;sales\n1;2\n")
@@ -135,7 +136,21 @@ def test_each_landed_file_is_loaded_exactly_once(spark, tmp_path, crash_and_resu
     job.start(stream).awaitTermination()
 
     assert tuples(job.sales.read().select(*SALE_FIELDS.names)) == [(1, "a", 2, jan(1), None)]
-    assert [row[2:] for row in tuples(job.result())] == [(True, 1, 1, 2, None), (False, 0, 1, 0, None)]
+    assert [row[2:-1] for row in tuples(job.result())] == [(True, 1, 1, 2, None), (False, 0, 1, 0, None)]
     (_, missing, unbound), invalid = tuples(job.quarantine.read().select("row_no", "reason", "unbound_fields"))
     assert missing.startswith("it lacks the required column(s) sku_id") and unbound == ["1;2"]
     assert invalid == (2, "sales 'two' is not a valid bigint", None)
+
+
+def test_empty_and_unreadable_files_enter_the_ledger_and_stop_nothing(spark, tmp_path):
+    folder = tmp_path / "inbox"
+    folder.mkdir()
+    job = SalesFileLoader(spark, f"{tmp_path}/job", str(folder))
+    (folder / "1.csv").touch()
+    job.start(job.watch()).awaitTermination()
+    assert job.result().count() == 1
+    (folder / "2.csv.gz").write_text("not compressed")
+    (folder / "3.csv").write_text(f"{','.join(SALE_FIELDS.names)}\n1,a,2,2025-01-01,\n")
+    job.start(job.watch()).awaitTermination()
+    ledger = job.result().selectExpr("file_id", "header_ok", "loaded_rows", "left(file_fault, 20)")
+    assert tuples(ledger) == [(1, False, 0, "it lacks the require"), (2, False, 0, "it could not be read"), (3, True, 1, None)]
