@@ -3,7 +3,6 @@
 import math
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 from tallygrid.scratch import scratch_path
-from tallygrid.session import shuffle_partitions
+from tallygrid.session import let_workers_import, shuffle_partitions
 
 # The text that a task works on at once. Its working arrays take some twenty times as much memory.
 BATCH_BYTES = 4 << 20
@@ -87,7 +86,7 @@ def map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns, which are converted to ``schema``."""
-    _let_workers_import(rows.sparkSession)
+    let_workers_import(rows.sparkSession)
     fields = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(batches):
@@ -103,7 +102,7 @@ def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema
 
 def map_groups(rows: DataFrame, keys: list[str], work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """Apply ``work`` to the rows of each key. The caller chooses keys whose groups are of bounded size."""
-    _let_workers_import(rows.sparkSession)
+    let_workers_import(rows.sparkSession)
     fields = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(group):
@@ -114,7 +113,7 @@ def map_groups(rows: DataFrame, keys: list[str], work: Callable[[pa.Table], Colu
 
 def text_column(spark: SparkSession, work: Callable[..., object], returns: str, *arguments: Column) -> Column:
     """A column that ``work`` computes from Arrow arrays: a bounded batch of texts, then further arguments."""
-    _let_workers_import(spark)
+    let_workers_import(spark)
     kind = to_arrow_type(DataType.fromDDL(returns))
 
     def run(*columns: pa.Array) -> pa.Array:
@@ -141,10 +140,3 @@ def _array(values: object, kind: pa.DataType) -> pa.Array:
 
 def _record_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([_array(columns[field.name], field.type) for field in fields], schema=fields)
-
-
-def _let_workers_import(spark: SparkSession) -> None:
-    """Put the package's folder on the workers' path, so that a checkout runs without being installed."""
-    environment, root = spark.sparkContext.environment, str(Path(__file__).parents[2])
-    folders = [folder for folder in environment.get("PYTHONPATH", "").split(":") if folder]
-    environment["PYTHONPATH"] = ":".join(dict.fromkeys([*folders, root]))
