@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tallygrid.functions.clock import utc_day
 from tallygrid.functions.numeric import finite_or_null
+from tallygrid.history.versions import TIME_ORDER, value_changes
 from tallygrid.operators.dense import as_series
 from tallygrid.operators.latest import latest_per_key
+from tallygrid.operators.running import over_key_sequences
 from tallygrid.operators.skew import lookup
 from tallygrid.period import JANUARY_2025, Period
 from tallygrid.plans.catalog import listed_rows, sales_series, units_on, with_daily_units
@@ -50,15 +52,24 @@ def value_at_historic_prices(products: DataFrame, ingestions: DataFrame, period:
 
 
 def measure_price_changes(products: DataFrame, ingestions: DataFrame, period: Period, days: int = 7) -> DataFrame:
-    """Every change of price in the period, with the units sold in the ``days`` before and after its day."""
-    old_price = F.lag("new_price").over(Window.partitionBy("sku_id").orderBy("changed_on"))
-    changes = (
-        _price_series(products, period)
-        .select("sku_id", F.explode("changes").alias("changed_on", "row"))
-        .withColumn("new_price", F.col("row.price"))
-        .select("sku_id", "changed_on", old_price.alias("old_price"), "new_price")
-        .where(period.contains("changed_on") & (F.col("old_price") != F.col("new_price")))
-    )
+    """Every change of price in the period, with the units sold in the ``days`` before and after its day.
+
+    Losing a finite price and getting one back are changes, and so is each of several within a day.
+    A SKU's first listing is none. Of rows with the same timestamp, the first to arrive counts.
+    """
+
+    def repricings(rows: DataFrame, slice_by: Column | None) -> DataFrame:
+        changed = value_changes(rows, ["sku_id"], "price", TIME_ORDER, slice_by).where(F.col("replaced").isNotNull())
+        return changed.select(
+            "sku_id",
+            F.col(STAMP).alias("changed_at"),
+            utc_day(STAMP).alias("changed_on"),
+            F.col("replaced.price").alias("old_price"),
+            F.col("price").alias("new_price"),
+        )
+
+    prices = listed_rows(products).select("sku_id", *TIME_ORDER, finite_or_null("price").alias("price"))
+    changes = over_key_sequences(prices, ["sku_id"], TIME_ORDER, repricings).where(period.contains("changed_on"))
     changes = materialize(changes, "price-changes")
     affected = lookup(ingestions, changes.select("sku_id").distinct(), ["sku_id"], "left_semi")
     around = Period(period.start - timedelta(days=days), period.end + timedelta(days=days))

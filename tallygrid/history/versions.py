@@ -18,28 +18,30 @@ from tallygrid.schemas import ARRIVAL, SALE_KEY, STAMP
 from tallygrid.scratch import checkpoint
 from tallygrid.sources.shop import Shop
 
-_TIME_ORDER = (STAMP, ARRIVAL)
+TIME_ORDER = (STAMP, ARRIVAL)
 
 
-def quantity_changes(ingestions: DataFrame, order: Sequence[str], slice_by: Column | None) -> DataFrame:
-    """The ingestions that give their sale a new quantity when they are applied in ``order``.
+def value_changes(
+    rows: DataFrame, keys: Sequence[str], value: str, order: Sequence[str], slice_by: Column | None
+) -> DataFrame:
+    """The ingested rows that give their key a new ``value``, null included, when they are applied in ``order``.
 
-    ``replaced`` is the ingestion that was current before, as a struct; null for a sale's first.
+    ``replaced`` is the row that was current before, as a struct; null for a key's first.
     """
-    version = F.struct(*ingestion_recency(), "sales")
-    rows = accumulate_preceding(ingestions, SALE_KEY, order, slice_by, replaced=(F.max, version))
+    version = F.struct(*ingestion_recency(), value)
+    rows = accumulate_preceding(rows, keys, order, slice_by, replaced=(F.max, version))
     replaced = F.col("replaced")
     is_newer = F.coalesce(F.col(STAMP) > replaced[STAMP], F.col(STAMP).isNotNull())
-    return rows.where(replaced.isNull() | (is_newer & ~F.col("sales").eqNullSafe(replaced["sales"])))
+    return rows.where(replaced.isNull() | (is_newer & ~F.col(value).eqNullSafe(replaced[value])))
 
 
 def version_history(ingestions: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """One row per sale and stretch of time with one quantity, from ``valid_from`` until before ``valid_to``."""
-    return over_key_sequences(ingestions, SALE_KEY, _TIME_ORDER, _versions, hot_key_rows)
+    return over_key_sequences(ingestions, SALE_KEY, TIME_ORDER, _versions, hot_key_rows)
 
 
 def _versions(ingestions: DataFrame, slice_by: Column | None) -> DataFrame:
-    starts, backwards = quantity_changes(ingestions, _TIME_ORDER, slice_by).drop("replaced"), None
+    starts, backwards = value_changes(ingestions, SALE_KEY, "sales", TIME_ORDER, slice_by).drop("replaced"), None
     if slice_by is not None:
         # Every sliced pass reads its input twice.
         starts, backwards = checkpoint(starts), -slice_by
@@ -56,10 +58,10 @@ def _versions(ingestions: DataFrame, slice_by: Column | None) -> DataFrame:
 
 
 def report_as_of(products: DataFrame, history: DataFrame, period: Period, day: date) -> DataFrame:
-    """The report on the period with the quantities that held at the end of ``day``, from a version history."""
+    """The report on the period with the catalog rows and, from a version history, the quantities known on ``day``."""
     in_force = known_by_end_of("valid_from", day) & (F.col("is_current") | ~known_by_end_of("valid_to", day))
     daily = total_by_day(ordered_in(history, period).where(in_force))
-    return value_days(products.select("sku_id", "price"), daily, period.days())
+    return value_days(products.where(known_by_end_of(STAMP, day)).select("sku_id", "price"), daily, period.days())
 
 
 def sale_version_history(spark: SparkSession, data_dir: str) -> DataFrame:

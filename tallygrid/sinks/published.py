@@ -17,7 +17,7 @@ import random
 import time
 from bisect import bisect_left
 from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from posixpath import basename
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -44,6 +44,8 @@ class Snapshot:
     partition_by: str | None = None
     folders: list[str] = field(default_factory=list)
     last_batch: int | None = None
+    # For each build in use, the number of rows that it wrote.
+    row_counts: dict[str, int] = field(default_factory=dict)
 
     def has_batch(self, batch: int | None) -> bool:
         return batch is not None and self.last_batch is not None and batch <= self.last_batch
@@ -101,16 +103,16 @@ class PublishedTable:
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table and return their number. Of competing builds, the last one stays."""
-        build, folders, count = self._write(rows)
+        written = self._write(rows)
         started = time.monotonic()
-        while not self._publish(self.snapshot().version + 1, build, rows.schema, folders, None):
+        while not self._publish(replace(written, version=self.snapshot().version + 1)):
             pause = random.uniform(0.01, 0.1)
             if time.monotonic() - started + pause >= self.wait_seconds:
-                self._files.discard(f"{self.path}/data/{build}")
+                self._files.discard(f"{self.path}/data/{written.build}")
                 raise TableBusyError(f"Other writers kept {self.path} busy for {self.wait_seconds} seconds")
             time.sleep(pause)
         self.waited_seconds = time.monotonic() - started
-        return count
+        return written.row_counts[written.build]
 
     def update(
         self, base: Snapshot, rows: DataFrame, replacing: Iterable | None, batch: int | None = None
@@ -128,33 +130,24 @@ class PublishedTable:
                 raise ValueError(f"{self.path} is partitioned by {base.partition_by}, not {self.partition_by}")
             replaced = {_partition_name(self.partition_by, value) for value in replacing}
             kept = [folder for folder in base.folders if _partition_of(folder) not in replaced]
-        build, folders, count = self._write(rows)
-        last_batch = base.last_batch if batch is None else batch
-        if not self._publish(base.version + 1, build, rows.schema, kept + folders, last_batch):
-            self._files.discard(f"{self.path}/data/{build}")
-            raise ConcurrentUpdateError(f"{self.path} changed after version {base.version} was read")
-        return count
+        return self._succeed(base, kept, rows, base.last_batch if batch is None else batch)
+
+    def compact(self, base: Snapshot, builds: list[str], combine: Callable[[DataFrame], DataFrame]) -> int:
+        """Rewrite some builds of the version ``base`` as one that holds ``combine(their rows)``."""
+        merged = [folder for folder in base.folders if _build_of(folder) in builds]
+        kept = [folder for folder in base.folders if _build_of(folder) not in builds]
+        return self._succeed(base, kept, combine(self.read(replace(base, folders=merged))), base.last_batch)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> int:
         return self.update(self.snapshot(), rows, replacing=(), batch=batch)
 
-    def merge(
-        self,
-        arrivals: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        batch: int | None = None,
-        touched: Iterable | None = None,
-    ) -> int:
-        """Rewrite the partitions that ``arrivals`` touch as ``combine(stored and arriving rows)``.
-
-        Pass ``touched`` if those partitions are known already.
-        """
+    def merge(self, arrivals: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: int | None = None) -> int:
+        """Rewrite the partitions that ``arrivals`` touch as ``combine(stored and arriving rows)``."""
         base = self.snapshot()
         if base.has_batch(batch):
             return 0
+        touched = partition_values(arrivals, self.partition_by) if base.version and self.partition_by else None
         if base.version:
-            if self.partition_by and touched is None:
-                touched = partition_values(arrivals, self.partition_by)
             arrivals = self.read(base, touched).unionByName(arrivals)
         return self.update(base, combine(arrivals), touched, batch)
 
@@ -165,7 +158,7 @@ class PublishedTable:
         """
         newest = self._newest_version()
         kept = (self.snapshot(version) for version in range(max(newest - keep_versions, 0) + 1, newest + 1))
-        used = {folder.partition("/")[0] for snapshot in kept for folder in snapshot.folders}
+        used = {_build_of(folder) for snapshot in kept for folder in snapshot.folders}
         builds = self._files.names_in(f"{self.path}/data")
         return [f"{self.path}/data/{build}" for build in builds if build not in used]
 
@@ -180,7 +173,18 @@ class PublishedTable:
             bound *= 2
         return bisect_left(range(1, bound), True, lo=bound // 2, key=is_free)
 
-    def _write(self, rows: DataFrame) -> tuple[str, list[str], int]:
+    def _succeed(self, base: Snapshot, kept: list[str], rows: DataFrame, last_batch: int | None) -> int:
+        """Publish the version after ``base``, made of the folders ``kept`` from it and of ``rows``."""
+        written, kept_builds = self._write(rows), set(map(_build_of, kept))
+        counts = {build: count for build, count in base.row_counts.items() if build in kept_builds} | written.row_counts
+        contents = replace(written, folders=kept + written.folders, row_counts=counts)
+        if not self._publish(replace(contents, version=base.version + 1, last_batch=last_batch)):
+            self._files.discard(f"{self.path}/data/{written.build}")
+            raise ConcurrentUpdateError(f"{self.path} changed after version {base.version} was read")
+        return counts[written.build]
+
+    def _write(self, rows: DataFrame) -> Snapshot:
+        """Store a build, and describe the table that would consist of it alone."""
         # The leading letter keeps Spark from reading a build's id as a number.
         folder = self._files.new_path(f"{self.path}/data/build=b")
         build = basename(folder)
@@ -197,20 +201,18 @@ class PublishedTable:
         count = written.get["rows"]
         log.info("Wrote %d rows for %s", count, self.path)
         folders = [f"{build}/{name}" for name in self._files.names_in(folder)] if partitioning else [build]
-        return build, folders, count
-
-    def _publish(
-        self, version: int, build: str, schema: StructType, folders: list[str], last_batch: int | None
-    ) -> bool:
-        """Try to claim a version number; only one writer can."""
-        snapshot = Snapshot(version, build, schema.jsonValue(), self.partition_by, folders, last_batch)
-        draft, claimed = self._files.new_path(f"{self.path}/versions/_draft-"), f"{self.path}/versions/{version}"
+        return Snapshot(0, build, rows.schema.jsonValue(), self.partition_by, folders, row_counts={build: count})
+
+    def _publish(self, snapshot: Snapshot) -> bool:
+        """Try to claim the snapshot's version number; only one writer can."""
+        draft = self._files.new_path(f"{self.path}/versions/_draft-")
+        claimed = f"{self.path}/versions/{snapshot.version}"
         self._files.create_text(f"{draft}/manifest.json", json.dumps(asdict(snapshot)))
         if self._files.exists(claimed) or not self._files.rename(draft, claimed):
             self._files.discard(draft)
             return False
         # Renaming onto a folder that appeared just now moves the draft inside it, so look who won.
-        return self.snapshot(version).build == build
+        return self.snapshot(snapshot.version).build == snapshot.build
 
 
 def partition_values(rows: DataFrame, column: str) -> list[str | None]:
@@ -224,5 +226,9 @@ def _partition_name(column: str | None, value: object) -> str:
     return f"{column}={_NULL_PARTITION if value is None else value}"
 
 
+def _build_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
 def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]

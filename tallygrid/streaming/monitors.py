@@ -17,6 +17,7 @@ from tallygrid.plans.catalog import listed_rows
 from tallygrid.plans.sales import has_order_id
 from tallygrid.schemas import SALE_KEY, STAMP
 from tallygrid.scratch import scratch_path
+from tallygrid.sinks.log_table import LogTable
 from tallygrid.sinks.published import PublishedTable
 from tallygrid.sources.shop import Shop
 from tallygrid.streaming.runner import StreamJob, replay_tables
@@ -60,16 +61,16 @@ class FeedMonitor(StreamJob):
 class OrderBursts(StreamJob):
     """Finds bursts: runs of an order's ingestions without a pause longer than ``max_pause_seconds``.
 
-    The stream keeps every order's runs, cut at midnight, so that a late row rewrites only its own
-    day. Reading joins the runs across midnight. Rows are first folded into time slots no longer
-    than the pause, so even a storm leaves an order only a few dozen rows a day.
+    Each batch appends the runs within it, cut at midnight, and reading joins the runs across batches
+    and days. Rows are first folded into time slots no longer than the pause, so even a storm leaves
+    an order only a few dozen rows a day.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, max_pause_seconds: int = 30 * MINUTE, min_rows: int = 5
     ) -> None:
         super().__init__(spark, folder)
-        self.table = PublishedTable(spark, f"{folder}/runs", partition_by="day")
+        self.table = LogTable(spark, f"{folder}/runs", self._runs_within_days)
         self.max_pause_seconds = max_pause_seconds
         self.min_rows = min_rows
 
@@ -83,11 +84,7 @@ class OrderBursts(StreamJob):
         )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        def extend(runs: DataFrame) -> DataFrame:
-            slotted = runs.withColumn("slot", time_slot("first_stamp", self.max_pause_seconds))
-            return self._join_runs(_fold(slotted, ["order_id", "day", "slot"]), ["order_id", "day"])
-
-        self.table.merge(rows, extend, batch)
+        self.table.upsert(rows, batch)
 
     def result(self) -> DataFrame:
         long_enough = F.col("ingestions") >= self.min_rows
@@ -96,6 +93,10 @@ class OrderBursts(StreamJob):
         bursts = self._join_runs(self.table.read().where(long_enough | after_midnight | before_midnight), ["order_id"])
         return bursts.where(long_enough & (F.col("first_stamp") < F.col("last_stamp")))
 
+    def _runs_within_days(self, runs: DataFrame) -> DataFrame:
+        slotted = runs.withColumn("slot", time_slot("first_stamp", self.max_pause_seconds))
+        return self._join_runs(_fold(slotted, ["order_id", "day", "slot"]), ["order_id", "day"])
+
     def _join_runs(self, runs: DataFrame, keys: list[str]) -> DataFrame:
         """Merge the runs of a key that overlap or lie within the pause of each other."""
         in_time_order = Window.partitionBy(*keys).orderBy("first_stamp")
@@ -117,13 +118,14 @@ class UnknownSkuAlerts(StreamJob):
     """Alerts on sales whose SKU is not listed within ``grace_seconds`` of their ingestion.
 
     A SKU's earliest listing can only move earlier, so a sale that is matched stays matched. Only
-    unmatched sales are kept. Reading checks them again, so a late catalog row withdraws their alerts.
+    unmatched sales are kept. Reading checks them again, so a late catalog row withdraws their alerts,
+    and compacting drops them for good.
     """
 
     def __init__(self, spark: SparkSession, folder: str, grace_seconds: int = DAY) -> None:
         super().__init__(spark, folder)
-        self.listings = PublishedTable(spark, f"{folder}/listings")
-        self.unmatched = PublishedTable(spark, f"{folder}/unmatched")
+        self.listings = LogTable(spark, f"{folder}/listings", _earliest_listings)
+        self.unmatched = LogTable(spark, f"{folder}/unmatched", self._without_listing)
         self.grace_seconds = grace_seconds
 
     def prepare(self, products: DataFrame, ingestions: DataFrame) -> DataFrame:
@@ -132,15 +134,11 @@ class UnknownSkuAlerts(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         listed_at = F.coalesce(F.unix_micros(STAMP), F.lit(_ALWAYS)).alias("listed_at")
-        self.listings.merge(
-            rows.where(~F.col("is_sale")).select("sku_id", listed_at),
-            lambda listings: listings.groupBy("sku_id").agg(F.min("listed_at").alias("listed_at")),
-            batch,
-        )
-        self.unmatched.append(self._without_listing(rows.where("is_sale").drop("is_sale")), batch)
+        self.listings.upsert(rows.where(~F.col("is_sale")).select("sku_id", listed_at), batch)
+        self.unmatched.upsert(rows.where("is_sale").drop("is_sale"), batch)
 
     def result(self) -> DataFrame:
-        per_day = self._without_listing(self.unmatched.read()).groupBy("sku_id", utc_day(STAMP).alias("alert_day"))
+        per_day = self.unmatched.read().groupBy("sku_id", utc_day(STAMP).alias("alert_day"))
         return per_day.agg(F.count("*").alias("ingestions"), F.min(STAMP).alias("first_stamp"))
 
     def _without_listing(self, sales: DataFrame) -> DataFrame:
@@ -149,6 +147,10 @@ class UnknownSkuAlerts(StreamJob):
         return checked.where(F.col("listed_at").isNull() | (F.col("listed_at") > deadline)).drop("listed_at")
 
 
+def _earliest_listings(listings: DataFrame) -> DataFrame:
+    return listings.groupBy("sku_id").agg(F.min("listed_at").alias("listed_at"))
+
+
 def stream_ingestion_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the shop's ingestions into sliding-window health figures."""
     return replay_tables(FeedMonitor(spark, scratch_path(spark, "feed-monitor")), Shop(spark, data_dir).ingestions)

@@ -1,17 +1,21 @@
 """Current sales, the revenue table and a feed of quantity changes, each kept from the ingestion stream."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygrid.functions.numeric import zero_if_null
-from tallygrid.history.versions import quantity_changes
-from tallygrid.jobs.refresh import IncrementalReport
+from tallygrid.functions.numeric import checked_sum, zero_if_null
+from tallygrid.history.versions import value_changes
+from tallygrid.operators.latest import newest
 from tallygrid.operators.running import over_key_sequences
 from tallygrid.operators.skew import HOT_KEY_ROWS
 from tallygrid.period import JANUARY_2025, Period
-from tallygrid.plans.sales import SALE_VERSION, current_sales, ordered_in
-from tallygrid.schemas import ARRIVAL, REPORT, SALE_KEY
+from tallygrid.plans.report import value_days
+from tallygrid.plans.sales import SALE_VERSION, current_sales, ordered_in, total_by_day
+from tallygrid.schemas import ARRIVAL, SALE_KEY
 from tallygrid.scratch import scratch_path
+from tallygrid.sinks.log_table import LogTable
 from tallygrid.sinks.published import PublishedTable, partition_values
 from tallygrid.sources.shop import Shop
 from tallygrid.streaming.runner import StreamJob, replay_tables
@@ -22,31 +26,60 @@ class CurrentSales(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.table = PublishedTable(spark, f"{folder}/sales", partition_by="orderdate_utc")
+        self.table = LogTable(spark, f"{folder}/sales", partial(current_sales, values=SALE_VERSION), "orderdate_utc")
 
-    def apply(self, rows: DataFrame, batch: int, days: list[str | None] | None = None) -> None:
-        arrivals = rows.select(*SALE_KEY, *SALE_VERSION)
-        self.table.merge(arrivals, lambda versions: current_sales(versions, SALE_VERSION), batch, days)
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        self.table.upsert(rows, batch)
 
     def result(self) -> DataFrame:
         return self.table.read()
 
+    def beside_stored(self, rows: DataFrame) -> DataFrame:
+        """A batch's ingestions, marked as ``arriving``, and the stored version of each sale that they touch."""
+        arriving = rows.select(*SALE_KEY, *SALE_VERSION, F.lit(True).alias("arriving"))
+        if not self.table.log.exists():
+            return arriving
+        stored = self.table.read_keys(rows, SALE_KEY, partition_values(rows, "orderdate_utc"))
+        return stored.withColumn("arriving", F.lit(False)).unionByName(arriving)
+
 
 class LiveReport(StreamJob):
-    """Keeps the dense revenue table. Readers see a whole, zero-filled report after every batch."""
+    """Keeps the revenue table as a catalog and the movements of the cells that batches have changed.
+
+    Reading lays the movements over the catalog's days, so readers see a whole, zero-filled report
+    after every batch while no batch writes a cell that it has not touched.
+    """
 
     def __init__(self, products: DataFrame, period: Period, folder: str) -> None:
         super().__init__(products.sparkSession, folder)
-        self.table = IncrementalReport(products, period, folder)
+        self.products = products.select("sku_id", "price")
+        self.period = period
+        self.catalog = PublishedTable(self.spark, f"{folder}/catalog")
+        self.cells = LogTable(self.spark, f"{folder}/cells", _add_up_cells)
+        self.current = CurrentSales(self.spark, folder)
 
     def prepare(self, ingestions: DataFrame) -> DataFrame:
-        return ordered_in(ingestions, self.table.period)
+        return ordered_in(ingestions, self.period)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self.table.apply(rows, batch)
+        if not self.catalog.exists():
+            self.publish_catalog()
+        # The cells go first, because they are derived from the sales as they were before this batch.
+        sales = current_sales(self.current.beside_stored(rows), before=newest(["sales"], among=~F.col("arriving")))
+        moved = sales.withColumn("sales", zero_if_null("sales") - zero_if_null("before.sales")).where("sales != 0")
+        self.cells.upsert(total_by_day(moved), batch)
+        self.current.apply(rows, batch)
+
+    def publish_catalog(self) -> int:
+        """Make this job's products those of the report. The first batch does so; later, it takes in a new catalog."""
+        return self.catalog.replace(self.products)
 
     def result(self) -> DataFrame:
-        return self.table.report.read().select(*REPORT.names)
+        return value_days(self.catalog.read(), self.cells.read(), self.period.days())
+
+
+def _add_up_cells(movements: DataFrame) -> DataFrame:
+    return movements.groupBy("sku_id", "date_id").agg(checked_sum("sales").alias("sales"))
 
 
 class ChangeFeed(StreamJob):
@@ -62,15 +95,11 @@ class ChangeFeed(StreamJob):
         self.hot_key_rows = hot_key_rows
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        days = partition_values(rows, "orderdate_utc")
         # The feed goes first, because it is derived from the sales as they were before this batch.
         if not self.feed.snapshot().has_batch(batch):
-            versions = rows.select(*SALE_KEY, *SALE_VERSION, F.lit(True).alias("arriving"))
-            if self.current.table.exists():
-                stored = self.current.table.read(partitions=days)
-                versions = stored.withColumn("arriving", F.lit(False)).unionByName(versions)
+            versions = self.current.beside_stored(rows)
             self.feed.append(over_key_sequences(versions, SALE_KEY, _FEED_ORDER, _feed_rows, self.hot_key_rows), batch)
-        self.current.apply(rows, batch, days)
+        self.current.apply(rows, batch)
 
     def result(self) -> DataFrame:
         return self.feed.read()
@@ -82,7 +111,7 @@ _FEED_ORDER = ("arriving", ARRIVAL)
 def _feed_rows(versions: DataFrame, slice_by: Column | None) -> DataFrame:
     replaced = F.col("replaced")
     return (
-        quantity_changes(versions, _FEED_ORDER, slice_by)
+        value_changes(versions, SALE_KEY, "sales", _FEED_ORDER, slice_by)
         .where("arriving")
         .select(
             ARRIVAL,

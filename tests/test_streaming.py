@@ -8,13 +8,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallygrid import Period, PublishedTable
+from tallygrid import Period, PublishedTable, Shop
+from tallygrid.definitions import definition
+from tallygrid.period import JANUARY_2025
 from tallygrid.schemas import INGESTIONS, PRODUCTS, SALE_FIELDS
 from tallygrid.streaming.files import SalesFileLoader
 from tallygrid.streaming.monitors import FeedMonitor, OrderBursts, UnknownSkuAlerts
 from tallygrid.streaming.runner import watch_folder
 from tallygrid.streaming.sales import ChangeFeed, CurrentSales, LiveReport
-from tests.rows import arrow_table, at, jan, products, tuples
+from tests.compare import assert_matches_sql
+from tests.rows import arrow_table, at, frame, ingestions, jan, products, tuples
 
 NOON = at("2025-01-01 12:00")
 HOUR = timedelta(hours=1)
@@ -58,6 +61,69 @@ def crash_and_resume(monkeypatch):
     return run
 
 
+@pytest.fixture
+def rows_written(monkeypatch) -> list[int]:
+    """The number of rows in each build that any table writes during the test."""
+    counts, write = [], PublishedTable._write
+
+    def counting(table, rows):
+        written = write(table, rows)
+        counts.extend(written.row_counts.values())
+        return written
+
+    monkeypatch.setattr(PublishedTable, "_write", counting)
+    return counts
+
+
+def apply_in_batches(job, shop: str, n_batches: int) -> None:
+    rows = pq.read_table(f"{shop}/sales_ingestions.parquet").sort_by("ingest_seq")
+    size = -(-len(rows) // n_batches)
+    for batch in range(n_batches):
+        job.apply(job.prepare(job.spark.createDataFrame(rows.slice(batch * size, size), INGESTIONS)), batch)
+
+
+def test_twenty_batches_write_in_proportion_to_the_table(spark, tmp_path, small_shop, rows_written):
+    job = CurrentSales(spark, str(tmp_path))
+    apply_in_batches(job, small_shop, 20)
+    assert_matches_sql(job.result(), definition("streaming/stream_latest_sales"), small_shop)
+    assert sum(rows_written) <= 3 * job.result().count()
+    assert len(job.table.log.snapshot().row_counts) < 10
+
+
+def test_late_rows_never_rewrite_their_day(spark, tmp_path, rows_written, monkeypatch):
+    monkeypatch.setattr("tallygrid.sinks.log_table.BUILDS_PER_COMPACTION", 2)
+    job = LiveReport(products(spark, [(sku, 2.0) for sku in range(100)]), Period(jan(1), jan(1)), str(tmp_path))
+    job.apply(ingestions(spark, [(sku, "a", 1, jan(1), NOON) for sku in range(100)]), 0)
+    rows_written.clear()
+    for batch in (1, 2):
+        job.apply(ingestions(spark, [(7, "a", 10 * batch, jan(1), NOON + batch * HOUR)]), batch)
+    assert rows_written == [1] * 6
+    assert tuples(job.result().where("sales != 1")) == [("7", jan(1), 2.0, 20, 40.0)]
+
+
+@pytest.mark.parametrize(
+    ("make_job", "expected"),
+    [
+        (lambda shop, folder: LiveReport(shop.products, JANUARY_2025, folder), "plans/daily_revenue"),
+        (lambda shop, folder: ChangeFeed(shop.spark, folder), "streaming/stream_sales_change_feed"),
+        (lambda shop, folder: OrderBursts(shop.spark, folder), "streaming/stream_order_bursts"),
+    ],
+)
+def test_compacting_changes_no_result(spark, tmp_path, awkward_shop, monkeypatch, make_job, expected):
+    monkeypatch.setattr("tallygrid.sinks.log_table._worth_compacting", lambda row_counts: list(row_counts)[-2:])
+    job = make_job(Shop(spark, awkward_shop), str(tmp_path))
+    apply_in_batches(job, awkward_shop, 3)
+    assert_matches_sql(job.result(), definition(expected), awkward_shop)
+
+
+def test_compacting_drops_the_sales_that_have_been_matched(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallygrid.sinks.log_table.BUILDS_PER_COMPACTION", 2)
+    job = UnknownSkuAlerts(spark, str(tmp_path))
+    for batch, listed in enumerate([[], [(1, 0, "rake", 2.0, NOON)]]):
+        job.apply(job.prepare(frame(spark, listed, PRODUCTS), ingestions(spark, [(batch, "a", 1, jan(1), NOON)])), batch)
+    assert tuples(job.unmatched.log.read()) == [(1, NOON)]
+
+
 def test_an_older_version_that_arrives_later_changes_nothing(spark, tmp_path, inbox, crash_and_resume):
     job = CurrentSales(spark, f"{tmp_path}/job")
     inbox.land((1, "a", None, jan(1), NOON), (1, "a", 3, None, None))
