@@ -10,6 +10,8 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from tallygrid.sinks.catalog import restore_views
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -25,7 +27,10 @@ SETTINGS = {
 
 
 def create_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session on ``local_cores`` threads, or on whatever ``spark-submit`` was pointed at."""
+    """Start a session on ``local_cores`` threads, or on whatever ``spark-submit`` was pointed at.
+
+    The session knows the catalog names that earlier sessions published with the same warehouse folder.
+    """
     builder = SparkSession.builder.appName("tallygrid").config(map=SETTINGS)
     if local_cores:
         builder = builder.master(f"local[{local_cores}]").config(
@@ -35,7 +40,9 @@ def create_session(local_cores: int | None = None, settings: Mapping[str, str] |
                 "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
             }
         )
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    restore_views(spark)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

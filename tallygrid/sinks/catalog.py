@@ -1,42 +1,84 @@
 """A table that SQL users query by name in the Spark catalog."""
 
+import logging
 import re
 from dataclasses import dataclass
-from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from tallygrid.sinks.published import PublishedTable
 from tallygrid.storage import FileSystem
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class CatalogTable:
-    """A view called ``name`` that points at the latest complete build, stored below ``location``.
+    """A view called ``name`` that points at the latest complete build of the published table at ``location``.
 
     Spark's own catalog cannot replace a Parquet table atomically, but it can repoint a view. So
-    each build is created as a table of its own, and earlier ones stay for readers still running.
+    each build is registered as a table of its own, and earlier ones stay for readers still running.
+    That catalog also forgets everything when the session ends, so the name and its location are
+    noted in the warehouse folder, from which :func:`restore_views` brings them back. A table in a
+    scratch folder is not ``lasting`` and leaves no such note.
     """
 
     spark: SparkSession
     name: str
     location: str
+    lasting: bool = True
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"\w+(\.\w+)*", self.name):
             raise ValueError(f"{self.name!r} is not a plain table name")
 
     def replace(self, rows: DataFrame) -> int:
-        files = FileSystem(self.spark, self.location)
-        folder = files.new_path(f"{files.qualified(self.location)}/")
-        build = f"{self.name}_{basename(folder)}"
-        try:
-            rows.write.saveAsTable(build, format="parquet", path=folder)
-        except Exception:
-            files.discard(folder)
-            raise
-        verb = "ALTER" if self.spark.catalog.tableExists(self.name) else "CREATE"
-        self.spark.sql(f"{verb} VIEW {self.name} AS SELECT * FROM {build}")
-        return self.spark.table(build).count()
+        count = PublishedTable(self.spark, self.location).replace(rows)
+        if self.lasting:
+            self._note_location()
+        self.attach()
+        return count
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
+
+    def attach(self) -> None:
+        """Point the view at the newest build in storage, whichever session published it."""
+        snapshot = PublishedTable(self.spark, self.location).snapshot()
+        if not snapshot.version:
+            raise FileNotFoundError(f"No table has been published at {self.location}")
+        if schema := self.name.rpartition(".")[0]:
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+        build = f"{self.name}_{snapshot.build.partition('=')[2]}"
+        if not self.spark.catalog.tableExists(build):
+            folder = f"{self._qualified_location}/data/{snapshot.build}"
+            self.spark.catalog.createTable(build, folder, "parquet", StructType.fromJson(snapshot.schema))
+        verb = "ALTER" if self.spark.catalog.tableExists(self.name) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {self.name} AS SELECT * FROM {build}")
+
+    def _note_location(self) -> None:
+        note = f"{_notes_folder(self.spark)}/view-{self.name}"
+        files = FileSystem(self.spark, note)
+        if not files.exists(note) or files.read_text(note) != self._qualified_location:
+            files.create_text(note, self._qualified_location, overwrite=True)
+
+    @property
+    def _qualified_location(self) -> str:
+        return FileSystem(self.spark, self.location).qualified(self.location)
+
+
+def restore_views(spark: SparkSession) -> None:
+    """Make every name that was published with this warehouse folder known to the session."""
+    folder = _notes_folder(spark)
+    files = FileSystem(spark, folder)
+    for note in files.names_in(folder):
+        location = files.read_text(f"{folder}/{note}")
+        if location and PublishedTable(spark, location).exists():
+            CatalogTable(spark, note.removeprefix("view-"), location).attach()
+        else:
+            log.warning("The table that %s/%s points at is gone", folder, note)
+
+
+def _notes_folder(spark: SparkSession) -> str:
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_tallygrid_views"

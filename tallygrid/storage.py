@@ -51,9 +51,9 @@ class FileSystem:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> None:
-        """Write a new file; an existing one is an error."""
-        stream = self._fs.create(self._path(path), False)
+    def create_text(self, path: str, text: str, overwrite: bool = False) -> None:
+        """Write a file. Without ``overwrite``, an existing one is an error."""
+        stream = self._fs.create(self._path(path), overwrite)
         try:
             stream.write(bytearray(text.encode()))
         finally:

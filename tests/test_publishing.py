@@ -1,10 +1,13 @@
 """Every kind of target is replaced all or nothing, whatever fails and whoever competes."""
 
+import subprocess
+import sys
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from math import inf, isnan
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -41,6 +44,28 @@ def test_a_failed_write_keeps_the_old_rows_and_an_empty_one_replaces_them(spark,
     assert tuples(target.read()) == []
 
 
+RESTARTS = """
+import contextlib, sys
+from tallygrid import create_session
+from tallygrid.sinks.catalog import CatalogTable
+
+for rebuild in ("id", "if(id = 2, raise_error('disk on fire'), -id)", "10 * id", "id"):
+    spark = create_session(1, {"spark.sql.warehouse.dir": sys.argv[1] + "/warehouse", "spark.log.level": "OFF"})
+    if spark.catalog.tableExists("shop.numbers"):
+        print([row.n for row in spark.sql("SELECT n FROM shop.numbers").collect()])
+    with contextlib.suppress(Exception):
+        CatalogTable(spark, "shop.numbers", sys.argv[1] + "/numbers").replace(spark.range(3).selectExpr(rebuild + " n"))
+    spark.stop()
+"""
+
+
+def test_a_catalog_name_outlives_its_session_and_a_failed_rebuild(tmp_path):
+    # Sessions are stopped in a process of their own, since all other tests share one.
+    command = [sys.executable, "-c", RESTARTS, str(tmp_path)]
+    run = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, text=True, timeout=300)
+    assert run.stdout.splitlines() == ["[0, 1, 2]", "[0, 1, 2]", "[0, 10, 20]"], run.stderr[-2000:]
+
+
 def test_a_reader_keeps_the_build_that_it_opened(spark, tmp_path):
     table = PublishedTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
