@@ -24,23 +24,17 @@ WEEK = 7
 HALF_LIFE_DAYS = 10
 # A weekday pattern starts from this many units spread evenly, so that a few sales cannot shape it.
 PATTERN_PRIOR_UNITS = 40
-# With fewer examples than this, a size of expectation is left uncorrected.
-MIN_EXAMPLES = 50
+# A correction starts from this many examples that need none, so that it grows with the evidence for it.
+CORRECTION_PRIOR_EXAMPLES = 20
 
 
 def forecast_week(products: DataFrame, ingestions: DataFrame, history: Period) -> DataFrame:
     """``forecast_units`` and ``actual_units`` for every product on the seven days after ``history``."""
     series = checkpoint(product_series(products, ingestions, Period(history.start, _week_after(history).end)))
     rehearsal = _expected_demand(series, Period(history.start, history.end - timedelta(days=WEEK)))
-    corrections = (
-        rehearsal.where(F.col("expected") > 0)
-        .groupBy("size")
-        .agg(
-            F.percentile_approx(F.greatest("units", F.lit(0)) / F.col("expected"), 0.5).alias("ratio"),
-            F.count("*").alias("examples"),
-        )
-        .where(F.col("examples") >= MIN_EXAMPLES)
-    )
+    median = F.percentile_approx(F.greatest("units", F.lit(0)) / F.col("expected"), 0.5)
+    ratio = (median * F.count("*") + CORRECTION_PRIOR_EXAMPLES) / (F.count("*") + CORRECTION_PRIOR_EXAMPLES)
+    corrections = rehearsal.where(F.col("expected") > 0).groupBy("size").agg(ratio.alias("ratio"))
     forecast = F.col("expected") * F.coalesce("ratio", F.lit(1.0))
     return lookup(_expected_demand(series, history), corrections, ["size"]).select(
         "sku_id", "date_id", F.col("units").alias("actual_units"), forecast.alias("forecast_units")

@@ -1,48 +1,38 @@
 """Estimate missing catalog prices from product descriptions."""
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygrid.functions.numeric import is_finite
+from tallygrid.functions.numeric import is_finite, total
+from tallygrid.operators.regression import fit_word_weights
+from tallygrid.operators.skew import lookup
 from tallygrid.plans.catalog import current_products
-from tallygrid.scratch import checkpoint
+from tallygrid.scratch import materialize
 from tallygrid.sources.shop import Shop
 
-# With this many features the regression is solved exactly, in one pass over the catalog.
-VOCABULARY_SIZE = 1000
-
 
 def estimate_prices(products: DataFrame, hold_out_every: int = 5) -> DataFrame:
     """``est_price`` for the products without a price, and for a held-out share that shows the error.
 
-    Each common word of a description multiplies the price by a factor, which a ridge regression on
-    the log price learns from the other priced products. Without any such product the estimate is null.
+    Each word of a description multiplies the price by a factor, which a ridge regression on the log
+    price learns from the other priced products. Without any such product the estimate is null.
     """
     words = F.regexp_extract_all(F.lower(F.coalesce("sku_description", F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
     catalog = current_products(products, "sku_description", "price")
-    catalog = checkpoint(catalog.select("sku_id", "price", F.array_distinct(words).alias("words")))
+    catalog = materialize(catalog.select("sku_id", "price", F.array_distinct(words).alias("words")), "described")
     priced = is_finite("price") & (F.col("price") > 0)
     held_out = F.col("sku_id") % hold_out_every == 0
-    training = catalog.where(priced & ~held_out).withColumn("label", F.log("price"))
+    training = catalog.where(priced & ~held_out).select("sku_id", "words", F.log("price").alias("label"))
     wanted = catalog.where(F.col("price").isNull() | (priced & held_out))
-    return _with_log_price(training, wanted).select("sku_id", "price", F.exp("log_price").alias("est_price"))
-
-
-def _with_log_price(training: DataFrame, wanted: DataFrame) -> DataFrame:
-    examples, lowest, mean, highest = training.agg(F.count("*"), F.min("label"), F.avg("label"), F.max("label")).first()
-    frequencies = training.select(F.explode("words").alias("word")).groupBy("word").count()
-    vocabulary = [row.word for row in frequencies.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)]
-    if lowest == highest or not vocabulary:
-        return wanted.withColumn("log_price", F.lit(mean).cast("double"))
 
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-    # The penalty weighs about as much as one example, so it restrains rare words and spares common ones.
-    regression = LinearRegression(solver="normal", regParam=1 / examples, standardization=False)
-    predicted = regression.fit(vectorizer.transform(training)).transform(vectorizer.transform(wanted))
+    lowest, mean, highest = training.agg(F.min("label"), F.avg("label"), F.max("label")).first()
+    if mean is None:
+        return wanted.select("sku_id", "price", F.lit(None).cast("double").alias("est_price"))
+    weights = fit_word_weights(training.withColumn("label", F.col("label") - mean), key="sku_id")
+    weighed = lookup(wanted.withColumn("word", F.explode_outer("words")), weights, ["word"])
     # A description that strings together many costly words must not leave the known range.
-    return predicted.withColumn("log_price", F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest)))
+    log_price = F.least(F.greatest(mean + total("weight"), F.lit(lowest)), F.lit(highest))
+    return weighed.groupBy("sku_id", "price").agg(F.exp(log_price).alias("est_price"))
 
 
 def missing_price_estimate(spark: SparkSession, data_dir: str) -> DataFrame:

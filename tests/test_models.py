@@ -1,6 +1,9 @@
 """Models beat simple baselines on rows that they never saw, and those rows cannot leak into them."""
 
+import math
+import random
 from datetime import date
+from statistics import fmean
 
 import pytest
 
@@ -103,3 +106,14 @@ def test_estimates_ignore_held_out_prices_and_letter_case(spark):
     undescribed, dear, cheap = (estimate for *_, estimate in tuples(estimate_prices(catalog)))
     assert 2 < undescribed < dear == cheap <= 200
     assert tuples(estimate_prices(catalog.where("sku_id > 2")).select("est_price")) == [(None,)] * 3
+
+
+def test_every_one_of_thousands_of_brands_is_learnt(spark):
+    # A made-up catalog in which only the brand decides the price.
+    draw = random.Random(1)
+    brands = [(f"brand{number}", draw.lognormvariate(3, 1)) for number in range(4000)]
+    listed = [(sku, f"{name} rake {sku % 7}", price, None) for sku, (name, price) in enumerate(draw.choices(brands, k=40_000))]
+    estimates = tuples(estimate_prices(frame(spark, in_arrival_order(listed), PRODUCTS)))
+    mean = fmean(math.log(price) for sku, _, price, _ in listed if sku % 5)
+    error = fmean(abs(math.log(price / estimate)) for _, price, estimate in estimates)
+    assert len(estimates) == 8000 and error <= 0.25 * fmean(abs(math.log(price) - mean) for _, price, _ in estimates)
