@@ -24,10 +24,9 @@ def find_disagreements(left: DataFrame, right: DataFrame, tolerance: float = 0.0
     both = left.select(*CELL, *FIGURES, F.lit("left").alias("side")).unionByName(
         right.select(*CELL, *FIGURES, F.lit("right").alias("side"))
     )
-    runs = both.groupBy(*CELL, *FIGURES).agg(*(F.count_if(F.col("side") == side).alias(side) for side in _SIDES))
     # Nearly all product-days hold the very same rows on both sides and need no pairing.
-    unsettled = materialize(runs.where(F.col("left") != F.col("right")).select(*CELL).distinct(), "unsettled")
-    pairs = _pair_runs(lookup(runs, unsettled, CELL, "left_semi", nulls_match=True))
+    unsettled = materialize(_runs(both).where(F.col("left") != F.col("right")).select(*CELL).distinct(), "unsettled")
+    pairs = _pair_runs(_runs(lookup(both, unsettled, CELL, "left_semi", nulls_match=True)))
 
     first, second = F.col("left"), F.col("right")
     cells = pairs.groupBy(*CELL).agg(
@@ -47,6 +46,11 @@ def find_disagreements(left: DataFrame, right: DataFrame, tolerance: float = 0.0
     return cells.select(*CELL, "left_rows", "right_rows", finding.alias("finding")).dropna(subset="finding")
 
 
+def _runs(rows: DataFrame) -> DataFrame:
+    """Each different row with how often the ``left`` and the ``right`` side have it."""
+    return rows.groupBy(*CELL, *FIGURES).agg(*(F.count_if(F.col("side") == side).alias(side) for side in _SIDES))
+
+
 def _pair_runs(runs: DataFrame) -> DataFrame:
     """Pair the n-th rows of both sides without unfolding runs of equal rows.
 

@@ -12,9 +12,10 @@ from tallygrid.operators.dense import calendar
 from tallygrid.operators.skew import lookup
 from tallygrid.period import JANUARY_2025, Period
 from tallygrid.plans.catalog import listed_skus, with_listed_flag
-from tallygrid.plans.report import revenue_report
+from tallygrid.plans.report import value_days
 from tallygrid.plans.sales import daily_sales
 from tallygrid.schemas import REVENUE_TABLE, STAMP, require_schema
+from tallygrid.scratch import materialize
 from tallygrid.sources.shop import Shop
 
 # The shop's inherited reports and the week that they cover.
@@ -45,12 +46,13 @@ def audit_coverage(report: DataFrame, products: DataFrame, period: Period) -> Da
     return cells.select("sku_id", "date_id", "row_count", finding.alias("finding")).dropna(subset="finding")
 
 
-def audit_totals(report: DataFrame, products: DataFrame, ingestions: DataFrame, period: Period) -> DataFrame:
+def audit_totals(report: DataFrame, products: DataFrame, daily: DataFrame, period: Period) -> DataFrame:
     """Per day, the quantity in the source, in sales of unlisted SKUs and in the report.
 
-    ``surplus_units`` is what the report holds beyond the sales of listed SKUs; 0 means the day balances.
+    ``daily`` holds the source's quantities, as :func:`daily_sales` gives them. ``surplus_units`` is what
+    the report holds beyond the sales of listed SKUs; 0 means the day balances.
     """
-    source = with_listed_flag(daily_sales(ingestions, period), products).select(
+    source = with_listed_flag(daily.where(period.contains("date_id")), products).select(
         "date_id", F.col("sales").alias("source_units"), F.when(~F.col("listed"), F.col("sales")).alias("orphan_units")
     )
     reported = report.where(period.contains("date_id")).select("date_id", F.col("sales").alias("report_units"))
@@ -126,7 +128,9 @@ def revenue_coverage_audit(spark: SparkSession, data_dir: str, period: Period =
 def revenue_totals_audit(spark: SparkSession, data_dir: str, period: Period = JANUARY_2025) -> DataFrame:
     """Whether each day of a freshly built report balances with the shop's sales."""
     shop = Shop(spark, data_dir)
-    return audit_totals(revenue_report(shop.products, shop.ingestions, period), shop.products, shop.ingestions, period)
+    daily = materialize(daily_sales(shop.ingestions, period), "daily-sales")
+    report = value_days(shop.products.select("sku_id", "price"), daily, period.days())
+    return audit_totals(report, shop.products, daily, period)
 
 
 def revenue_output_audit(spark: SparkSession, data_dir: str, period: Period = INHERITED_WEEK) -> DataFrame:

@@ -1,20 +1,40 @@
 """Export the revenue report in the order that the dashboard expects."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallygrid.operators.skew import HOT_KEY_ROWS, split_hot_keys
 from tallygrid.period import JANUARY_2025, Period
 from tallygrid.plans.report import value_days
 from tallygrid.plans.sales import daily_sales
 from tallygrid.schemas import ARRIVAL, REPORT
 from tallygrid.scratch import scratch_path
-from tallygrid.sinks.exports import export_ordered, read_ordered
+from tallygrid.sinks.exports import deal_to_files, ordered_writer, read_ordered
 from tallygrid.sources.shop import Shop
 
 
+def report_in_ranges(
+    products: DataFrame, ingestions: DataFrame, period: Period, hot_key_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """The report with each row's catalog ``ingest_seq``, partitioned into ascending ranges of the export's order.
+
+    Catalog rows are dealt to the ranges before their days are generated. Only a SKU that the catalog
+    repeats too often for one task is dealt day by day, so that it can span several ranges.
+    """
+    ordinary, hot = split_hot_keys(products.select("sku_id", "price", ARRIVAL), ["sku_id"], hot_key_rows)
+    catalog, only_day = ordinary.withColumn("only_day", F.lit(None).cast("date")), F.col("only_day")
+    if hot is not None:
+        catalog = catalog.unionByName(hot.withColumn("only_day", F.explode(period.days())))
+    days = F.when(only_day.isNull(), period.days()).otherwise(F.array(only_day))
+    order = [F.col("sku_id").cast("string"), only_day, F.when(only_day.isNotNull(), F.col(ARRIVAL))]
+    report = value_days(catalog, daily_sales(ingestions, period), days, lambda rows: deal_to_files(rows, order))
+    return report.drop("only_day")
+
+
 def export_report(products: DataFrame, ingestions: DataFrame, period: Period, folder: str) -> None:
     """Write the report into a new folder, ordered by SKU as text ("10" before "2"), day and catalog row."""
-    report = value_days(products.select("sku_id", "price", ARRIVAL), daily_sales(ingestions, period), period.days())
-    export_ordered(report, ["sku_id", "date_id", ARRIVAL], REPORT.names, folder)
+    report = report_in_ranges(products, ingestions, period)
+    ordered_writer(report, ["sku_id", "date_id", ARRIVAL], REPORT.names).parquet(folder)
 
 
 def ordered_revenue_export(spark: SparkSession, data_dir: str, period: Period = JANUARY_2025) -> DataFrame:

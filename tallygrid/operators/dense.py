@@ -1,6 +1,6 @@
 """Calendars, and regular time series made from sparse ones."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,8 @@ from tallygrid.operators.skew import lookup
 from tallygrid.period import Period
 from tallygrid.session import shuffle_partitions
 
+Arrangement = Callable[[DataFrame], DataFrame]
+
 
 def calendar(spark: SparkSession, period: Period) -> DataFrame:
     """One row per day of the period, as ``date_id``."""
@@ -23,22 +25,27 @@ def as_series(day: Column | str, value: Column | str) -> Column:
     return F.map_from_entries(F.sort_array(F.collect_list(F.struct(day, value))))
 
 
-def fill_days(entities: DataFrame, daily: DataFrame, keys: Sequence[str], days: Column) -> DataFrame:
+def spread_evenly(rows: DataFrame) -> DataFrame:
+    """Use all tasks for rows that will fan out. Spark would size the tasks by their small input."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession))
+
+
+def fill_days(
+    entities: DataFrame, daily: DataFrame, keys: Sequence[str], days: Column, arrange: Arrangement = spread_evenly
+) -> DataFrame:
     """One row per ``entities`` row and day (``date_id``), with the measures that ``daily`` has for it.
 
     ``daily`` holds at most one row per key and ``date_id``; its other columns are the measures,
     which are null on days that it lacks. ``entities`` may repeat a key, and a null key matches
     nothing. ``days`` is an array of dates.
 
-    The join happens while each entity is still one row and the days are generated afterwards,
-    so the dense result is never shuffled.
+    Each entity is joined, and dealt to its task by ``arrange``, while it is still one row. The days
+    are generated afterwards, so the dense result is never shuffled.
     """
     measures = [column for column in daily.columns if column not in (*keys, "date_id")]
     series = daily.groupBy(*keys).agg(as_series("date_id", F.struct(*measures)).alias("_series"))
     return (
-        lookup(entities, series, keys)
-        # Spark sizes tasks by their input, which here is small for what it fans out into.
-        .repartition(shuffle_partitions(entities.sparkSession))
+        arrange(lookup(entities, series, keys))
         .withColumn("date_id", F.explode(days))
         .withColumn("_day", F.try_element_at("_series", F.col("date_id")))
         .select(*entities.columns, "date_id", "_day.*")

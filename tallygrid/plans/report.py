@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.functions.numeric import zero_if_null
-from tallygrid.operators.dense import fill_days
+from tallygrid.operators.dense import Arrangement, fill_days, spread_evenly
 from tallygrid.period import JANUARY_2025, Period
 from tallygrid.plans.sales import daily_sales
 from tallygrid.schemas import REPORT, STAMP, require_schema
@@ -26,9 +26,9 @@ def revenue_report(products: DataFrame, ingestions: DataFrame, period: Period) -
     return value_days(products.select("sku_id", "price"), daily_sales(ingestions, period), period.days())
 
 
-def value_days(products: DataFrame, daily: DataFrame, days: Column) -> DataFrame:
+def value_days(products: DataFrame, daily: DataFrame, days: Column, arrange: Arrangement = spread_evenly) -> DataFrame:
     """Make report rows from daily quantities. Further columns of either input follow the report's five."""
-    cells = fill_days(products, daily, ["sku_id"], days)
+    cells = fill_days(products, daily, ["sku_id"], days, arrange)
     sales = zero_if_null("sales")
     return cells.select(
         F.col("sku_id").cast("string"),

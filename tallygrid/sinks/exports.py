@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,17 +24,16 @@ _CSV_DIALECT = {
 }
 
 
-def _in_order(rows: DataFrame, order: Sequence[str], columns: Sequence[str]) -> DataFrameWriter:
+def deal_to_files(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Cut the rows into ascending ranges, one for each file of an export."""
     if shuffle_partitions(rows.sparkSession) > _MAX_FILES:
-        rows = rows.repartitionByRange(_MAX_FILES, *order).sortWithinPartitions(*order)
-    else:
-        rows = rows.orderBy(*order)
-    return rows.select(*columns).write.option("maxRecordsPerFile", 0)
+        return rows.repartitionByRange(_MAX_FILES, *order)
+    return rows.repartitionByRange(*order)
 
 
-def export_ordered(rows: DataFrame, order: Sequence[str], columns: Sequence[str], folder: str) -> None:
-    """Write ``columns`` as Parquet files into a new folder, ascending by ``order`` with nulls first."""
-    _in_order(rows, order, columns).parquet(folder)
+def ordered_writer(dealt: DataFrame, order: Sequence[str], columns: Sequence[str]) -> DataFrameWriter:
+    """A writer of ``columns``, ascending by ``order`` with nulls first, for rows that are in such ranges already."""
+    return dealt.sortWithinPartitions(*order).select(*columns).write.option("maxRecordsPerFile", 0)
 
 
 def read_ordered(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -51,7 +50,8 @@ def export_source_csv(rows: DataFrame, layout: CsvLayout, folder: str) -> None:
 
     Timestamps have a fixed width and zone, so their text sorts as their instants do.
     """
-    _in_order(rows, [ARRIVAL], layout.fields.names).options(timeZone="UTC", **_CSV_DIALECT).csv(
+    writer = ordered_writer(deal_to_files(rows, [ARRIVAL]), [ARRIVAL], layout.fields.names)
+    writer.options(timeZone="UTC", **_CSV_DIALECT).csv(
         folder,
         header=True,
         emptyValue="",

@@ -1,5 +1,7 @@
 """What the publishing jobs do on bad input, on reruns and after a stop. The bad files are made up for the tests."""
 
+import re
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,13 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallygrid import Period, PublishedTable, Shop, revenue_report
-from tallygrid.audits.reports import INHERITED_WEEK, audit_output
+from tallygrid.audits.reports import INHERITED_WEEK, audit_output, revenue_totals_audit
 from tallygrid.cli import main
 from tallygrid.definitions import definition
 from tallygrid.errors import BuildMismatchError, SchemaError, SourceError
 from tallygrid.jobs.backfill import backfill, backfill_summary
 from tallygrid.jobs.builds import build_both_ways, build_from_csv, build_from_tables
-from tallygrid.jobs.export import export_report
+from tallygrid.jobs.export import export_report, report_in_ranges
 from tallygrid.jobs.refresh import IncrementalReport
 from tallygrid.jobs.upserts import store_sales, upsert_sales
 from tallygrid.period import JANUARY_2025
@@ -23,6 +25,7 @@ from tallygrid.sinks.exports import read_ordered
 from tallygrid.sources.csv_delivery import SALES_FILES, read_delivery
 from tallygrid.sources.tables import conform
 from tests.compare import assert_matches_sql, assert_same_rows
+from tests.plans import physical_plan
 from tests.rows import at, frame, in_arrival_order, ingestions, jan, products, tuples, write_shop
 
 TWO_DAYS = Period(jan(1), jan(2))
@@ -129,11 +132,11 @@ def test_stored_tables_may_hold_text_dates_and_upper_case_names(spark):
 
 
 def test_database_build_equals_the_report_and_leaves_the_sources(spark, awkward_shop, database, capsys):
-    shop = Shop(spark, awkward_shop)
+    shop, database = Shop(spark, awkward_shop), replace(database, doubles_as_text=True)
     sales = DatabaseTable(database, "sales", INGESTIONS)
     DatabaseTable(database, "products", PRODUCTS).replace(shop.products)
     sales.replace(shop.ingestions)
-    assert run(spark, "build-database", url=database.url, connections=3) == 0
+    assert run(spark, "build-database --doubles-as-text", url=database.url, connections=3) == 0
     assert int(capsys.readouterr().out) == 31 * shop.products.count()
     revenue = DatabaseTable(database, "revenue", REVENUE_TABLE).read()
     assert_matches_sql(revenue.drop(STAMP), definition("plans/daily_revenue"), awkward_shop)
@@ -211,6 +214,29 @@ def test_exported_files_hold_the_rows_in_name_order(spark, awkward_shop, tmp_pat
     assert_matches_sql(numbered, definition("jobs/ordered_revenue_export"), awkward_shop)
 
 
+def test_the_export_shuffles_catalog_rows_and_not_their_days(spark, small_shop):
+    shop = Shop(spark, small_shop)
+    plan = physical_plan(report_in_ranges(shop.products, shop.ingestions, JANUARY_2025))
+    assert plan.count("Generate explode") == 1 and plan.index("Generate explode") < plan.index("Exchange")
+    assert plan.count("rangepartitioning") == 1 and "RoundRobin" not in plan
+
+
+def test_a_much_repeated_sku_spans_several_ranges_of_the_export(spark, many_partitions):
+    catalog = products(spark, [(10, 1.0), *[(2, 2.5)] * 60, (None, 1.0), (3, 1.0), (3, 2.0)])
+    sales = ingestions(spark, [(2, "a", 4, jan(2), None)])
+    report = report_in_ranges(catalog, sales, TWO_DAYS, hot_key_rows=10)
+    assert_same_rows(report.drop("ingest_seq"), revenue_report(catalog, sales, TWO_DAYS))
+    placed = tuples(report.select("sku_id", "date_id", "ingest_seq", F.spark_partition_id()))
+    assert [row[-1] for row in placed] == sorted(row[-1] for row in placed)
+    assert len({row[-1] for row in placed if row[0] == "2"}) > 2
+
+
+def test_the_totals_audit_deduplicates_the_sales_once(spark, small_shop, configure):
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    plan = physical_plan(revenue_totals_audit(spark, small_shop))
+    assert "sales_ingestions" not in plan and len(set(re.findall(r"daily-sales-\w+", plan))) == 1
+
+
 def test_the_output_audit_rejects_a_table_of_another_shape(spark):
     table = frame(spark, [], REVENUE_TABLE)
     for wrong in (table.drop(STAMP), table.select(*table.columns[::-1]), table.withColumn("sales", F.lit(1))):
