@@ -12,7 +12,6 @@ fingerprinted. This changes no result and spares clean text nearly all the work.
 
 import math
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -33,11 +32,14 @@ _FILTER_BITS = 22
 
 @dataclass(frozen=True)
 class Likeness:
-    """When a window counts as an item. Verbatim items always do; edited ones must also stay within the radius."""
+    """When a window counts as an item. Verbatim items always do; edited ones must also stay within the radius.
+
+    At a similarity of 0.8, fingerprints differ in 13 of their 64 bits on average and rarely in over 20.
+    """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 15
+    radius: int = 20
 
 
 class BenchmarkIndex:
@@ -63,29 +65,36 @@ class BenchmarkIndex:
         known = places.where(places.values >= 0)
         found = [[] for _ in range(len(texts))]
         for row in np.flatnonzero(known.sizes):
-            best = {}
             for size in np.unique(self._holder_sizes.take(np.unique(known[row])).values).tolist():
-                for item, start, similarity in self._similar_windows(hashes[row], places[row], size):
-                    if item not in best or similarity > best[item][-1]:
-                        best[item] = (self._item_ids[item], start, size + self._likeness.shingle_words - 1, similarity)
-            found[row] = list(best.values())
+                for item, (similarity, earliness) in self._best_windows(hashes[row], places[row], size).items():
+                    n_words = size + self._likeness.shingle_words - 1
+                    found[row].append((self._item_ids[item], -earliness, n_words, similarity))
         return found
 
-    def _similar_windows(self, hashes: np.ndarray, places: np.ndarray, size: int) -> Iterator[tuple[int, int, float]]:
+    def _best_windows(self, hashes: np.ndarray, places: np.ndarray, size: int) -> dict[int, tuple[float, int]]:
+        """For each item of ``size`` shingles in one text, the similarity and negated start of its best window."""
         items, index, lightest = self._by_size[size]
         weights = self._weights[places]
         whole, known = (sums[size:] - sums[:-size] for sums in map(bounds_of, (weights, weights * (places >= 0))))
-        hopeful = np.flatnonzero(2 * known / (whole + lightest) >= self._likeness.min_similarity)
+        ceilings = np.minimum(2 * known / (whole + lightest), 1)
+        hopeful = np.flatnonzero(ceilings >= self._likeness.min_similarity)
         cuts = np.flatnonzero(np.diff(hopeful // _WINDOWS_AT_ONCE, prepend=-1, append=-1))
+        best, floor = {}, (self._likeness.min_similarity, -math.inf)
         for starts in (hopeful[first:end] for first, end in pairwise(cuts)):
             span = slice(starts[0], starts[-1] + size)
-            windows, near = index.search(window_fingerprints(hashes[span], weights[span], starts - starts[0], size))
+            # With the most promising windows first, few of the others are left with a chance to verify.
+            starts = starts[np.argsort(-ceilings[starts], kind="stable")]
+            windows, near = index.search(window_fingerprints(hashes[span], weights[span], starts - span.start, size))
             for start, item in zip(starts[windows].tolist(), items[near].tolist()):
-                own = self._places(self._items[item])
-                shared = Counter(own.tolist()) & Counter(places[start : start + size].tolist())
-                similarity = 2 * self._weights[list(shared.elements())].sum() / (whole[start] + self._weights[own].sum())
-                if similarity >= self._likeness.min_similarity:
-                    yield item, start, float(similarity)
+                if (ceilings[start], -start) > best.get(item, floor):
+                    verified = self._similarity(item, places[start : start + size]), -start
+                    best[item] = max(best.get(item, floor), verified)
+        return {item: window for item, window in best.items() if window != floor}
+
+    def _similarity(self, item: int, window: np.ndarray) -> float:
+        own = self._places(self._items[item])
+        shared = list((Counter(own.tolist()) & Counter(window.tolist())).elements())
+        return float(2 * self._weights[shared].sum() / (self._weights[own].sum() + self._weights[window].sum()))
 
     def _index_items_of(self, size: int) -> tuple[np.ndarray, HammingIndex, int]:
         """The items with this many shingles, their fingerprints, and the least weight of one."""
