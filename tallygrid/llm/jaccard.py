@@ -11,6 +11,10 @@ documents have a token in common among the first few of each, so only groups tha
 *probe* are compared, and a document whose probes occur nowhere else needs no group. Stock passages
 come last in that order and bring no groups together.
 
+Tokens that occur nowhere else only count towards a text's size. Texts of one size that differ in
+nothing else, such as a template with a serial number, have the same links and are one member with
+one *signature*, however many they are.
+
 Links are counted and merged inside the task that finds them; pairs of documents are never emitted.
 """
 
@@ -20,19 +24,35 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallygrid.functions.numeric import zero_if_null
 from tallygrid.llm.census import Block, map_with_census, store_blocks
-from tallygrid.llm.corpus import Columns, each_row, id_and_text, map_partitions, read_corpus_table, stage, text_key
+from tallygrid.llm.corpus import (
+    Columns,
+    as_columns,
+    each_row,
+    id_and_text,
+    map_partitions,
+    read_corpus_table,
+    stage,
+    text_key,
+)
 from tallygrid.llm.token_groups import GROUP_FIELDS, TokenGroup, component_leaders, token_sets
 from tallygrid.llm.words import Ragged
 from tallygrid.operators.graph import connected_components
 from tallygrid.operators.skew import broadcast_if_few, lookup
 from tallygrid.session import shuffle_partitions
 
-# A row per block and distinct text. The last three are null for a text that can link with no other.
-_TEXTS = "key binary, doc_ids array<long>, n_shingles long, family long, tokens binary, probes binary"
+# A row per block and distinct text. All rows of one ``clique`` link with each other.
+# The last four columns are null for a text that can link with no different one.
+_TEXTS = (
+    "key binary, doc_ids array<long>, n_shingles long, clique binary,"
+    " signature binary, family long, tokens binary, probes binary"
+)
+_LINKS = "signature binary, partners long, leader binary"
 
 
 @dataclass(frozen=True)
@@ -85,26 +105,27 @@ class JaccardJoin:
         blocks = store_blocks(id_and_text(docs).withColumn("key", text_key()))
         texts = stage(map_with_census(blocks, self._tokens_to_count, self._describe_texts, _TEXTS), "token-sets")
         links = stage(self._links(stage(self._groups(texts), "token-groups")), "links")
-        edges = links.where("key != leader").select(F.col("key").alias("source"), F.col("leader").alias("target"))
-
-        counted = texts.select("key", F.size("doc_ids").alias("partners"), F.array_min("doc_ids").alias("first_id"))
-        distinct = (
-            counted.unionByName(links.drop("leader"), allowMissingColumns=True)
-            .groupBy("key")
-            .agg((F.sum("partners") - 1).alias("n_links"), F.min("first_id").alias("first_id"))
-            .where("n_links > 0")
+        edges = links.where("signature != leader").select("signature", "leader").toDF("source", "target")
+        partners = links.groupBy("signature").agg(F.sum("partners").alias("partners"))
+        connected = partners.join(connected_components(edges).toDF("signature", "component"), "signature")
+
+        cliques = texts.where("n_shingles > 0").groupBy("clique", F.coalesce("signature", "key").alias("signature"))
+        cliques = cliques.agg(F.sum(F.size("doc_ids")).alias("n_rows"), F.min(F.array_min("doc_ids")).alias("first_id"))
+        linked = lookup(cliques, connected, ["signature"]).select(
+            "clique",
+            "first_id",
+            (F.col("n_rows") - 1 + zero_if_null("partners")).alias("n_links"),
+            F.coalesce("component", "clique").alias("component"),
         )
-        labelled = lookup(distinct, connected_components(edges).toDF("key", "component"), ["key"])
-        labelled = stage(labelled.withColumn("component", F.coalesce("component", "key")), "components")
-        names = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
+        linked = stage(linked.where("n_links > 0"), "components")
+        names = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
 
-        rows = texts.select(F.explode("doc_ids").alias("doc_id"), "n_shingles", "key")
-        is_linked = (F.col("n_shingles") > 0) & F.col("component").isNotNull()
-        return lookup(rows, lookup(labelled, names, ["component"]), ["key"]).select(
+        rows = texts.select(F.explode("doc_ids").alias("doc_id"), "n_shingles", "key", "clique")
+        return lookup(rows, lookup(linked, names, ["component"]), ["clique"]).select(
             "doc_id",
             "n_shingles",
-            F.when(is_linked, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
-            F.when(is_linked, F.col("n_links")).otherwise(0).alias("n_links"),
+            F.coalesce("component_id", "doc_id").alias("component_id"),
+            zero_if_null("n_links").alias("n_links"),
             "key",
             "component",
         )
@@ -121,77 +142,83 @@ class JaccardJoin:
     def _describe_texts(self, block: Block) -> Iterator[Columns]:
         rows, sets = self._distinct_texts(block.docs)
         levels = Ragged(block.levels(sets.values), sets.bounds)
-        n_unique = Ragged(levels.values == 0, sets.bounds).sums()
-        n_probes = sets.sizes * (100 - self.min_percent) // 100 + (sets.sizes > 0)
-        families, tokens, probes = ([None] * len(n_unique) for _ in range(3))
-        for text in np.flatnonzero(n_unique < n_probes):
-            own, own_levels = sets[text], levels[text]
-            rare_first = np.argsort(own_levels, kind="stable")
-            tokens[text], probes[text] = own.tobytes(), own[rare_first[n_unique[text] : n_probes[text]]].tobytes()
-            # Edits are rarer than the bulk of a text and stock passages commoner, so near copies agree on this.
-            families[text] = own[own_levels == own_levels[rare_first[len(own) // 2]]].view(np.int64)[0]
+        keys = block.docs["key"].take(rows.values[rows.bounds[:-1]])
+        described = list(map(self._describe_text, keys.to_pylist(), sets, levels))
         yield {
-            "key": block.docs["key"].take(rows.values[rows.bounds[:-1]]),
+            "key": keys,
             "doc_ids": pa.LargeListArray.from_arrays(rows.bounds, block.docs["doc_id"].take(rows.values)),
             "n_shingles": sets.sizes,
-            "family": families,
-            "tokens": tokens,
-            "probes": probes,
+            **as_columns(described, "clique", "signature", "family", "tokens", "probes"),
         }
 
+    def _describe_text(self, key: bytes, tokens: np.ndarray, levels: np.ndarray) -> tuple:
+        size, n_shared = len(tokens), np.count_nonzero(levels)
+        if not size or 100 * n_shared < self.min_percent * size:
+            return key, None, None, None, None
+        shared, rare_first = tokens[levels > 0].tobytes(), np.argsort(levels, kind="stable")
+        probes = tokens[rare_first[size - n_shared : size * (100 - self.min_percent) // 100 + 1]]
+        # Edits are rarer than the bulk of a text and stock passages commoner, so near copies agree on this.
+        family = tokens[levels == max(levels[rare_first[size // 2]], levels[rare_first[-n_shared]])].view(np.int64)[0]
+        signature = xxhash.xxh3_128_digest(shared, seed=size)
+        twins_link = 100 * n_shared >= self.min_percent * (2 * size - n_shared)
+        return signature if twins_link else key, signature, family, shared, probes.tobytes()
+
     def _groups(self, texts: DataFrame) -> DataFrame:
         """Cut each family of similar texts into groups of bounded size, and build their rows of the matrix."""
         linkable = texts.where(F.col("family").isNotNull())
         load = F.greatest(F.count("*") / self.group_members, F.sum("n_shingles") / self.group_tokens)
-        families = linkable.select("family", "key", "n_shingles").distinct().groupBy("family")
+        families = linkable.select("family", "signature", "n_shingles").distinct().groupBy("family")
         crowded = stage(families.agg(F.ceil(load).alias("n_groups")).where("n_groups > 1"), "crowded-families")
-        members = linkable.groupBy("family", "key").agg(
-            F.sum(F.size("doc_ids")).alias("copies"), *(F.first(name).alias(name) for name in ("tokens", "probes"))
+        same_in_all = ["n_shingles", "tokens", "probes"]
+        members = linkable.groupBy("family", "signature").agg(
+            F.sum(F.size("doc_ids")).alias("copies"), *(F.first(name).alias(name) for name in same_in_all)
         )
-        part = F.pmod(F.xxhash64("key"), F.coalesce("n_groups", F.lit(1)))
+        part = F.pmod(F.xxhash64("signature"), F.coalesce("n_groups", F.lit(1)))
         grouped = lookup(members, broadcast_if_few(crowded, crowded.count()), ["family"]).groupBy("family", part)
-        grouped = grouped.agg(F.collect_list(F.struct("key", "copies", "tokens", "probes")).alias("members"))
+        grouped = grouped.agg(F.collect_list(F.struct("signature", "copies", *same_in_all)).alias("members"))
         built = map_partitions(grouped.select("members"), _build_groups, f"{GROUP_FIELDS}, probes array<long>")
         return built.withColumn("group_id", F.monotonically_increasing_id())
 
     def _links(self, groups: DataFrame) -> DataFrame:
-        """Per pair of groups and linked text, its ``partners`` there and a ``leader`` that it is connected to."""
+        """Per pair of groups and linked member, the rows it links with there and a ``leader`` it is connected to."""
         probes = groups.select(F.explode("probes").alias("probe"), "group_id")
         sharing = probes.toDF("probe", "left_id").join(probes.toDF("probe", "right_id"), "probe")
         pairs = sharing.where("left_id < right_id").select("left_id", "right_id").distinct()
         packed = groups.select("group_id", F.struct(*groups.drop("group_id", "probes").columns).alias("group"))
         for side in ("left", "right"):
             pairs = lookup(pairs, packed.toDF(f"{side}_id", side), [f"{side}_id"], "inner")
-        within = packed.where(F.size("group.keys") > 1).repartition(shuffle_partitions(groups.sparkSession))
+        within = packed.where(F.size("group.signatures") > 1).repartition(shuffle_partitions(groups.sparkSession))
         tasks = pairs.select("left", "right").union(within.select("group", F.lit(None)))
-        return map_partitions(tasks, partial(_link_groups, self.min_percent), "key binary, partners long, leader binary")
+        return map_partitions(tasks, partial(_link_groups, self.min_percent), _LINKS)
 
 
 def _build_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         rows = []
         for members in batch["members"]:
-            keys, copies, tokens, probes = zip(*(member.values() for member in members.as_py()))
+            *fields, probes = zip(*(member.values() for member in members.as_py()))
             distinct_probes = np.unique(np.frombuffer(b"".join(probes), np.int64))
-            rows.append({**TokenGroup.of(keys, copies, tokens).to_row(), "probes": distinct_probes})
+            rows.append({**TokenGroup.of(*fields).to_row(), "probes": distinct_probes})
         if rows:
             yield {name: [row[name] for row in rows] for name in rows[0]}
 
 
 def _link_groups(min_percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
-        found = {"key": [], "partners": [], "leader": []}
+        found = []
         for row in each_row([batch]):
             left = TokenGroup.from_row(row["left"].as_py())
             right = TokenGroup.from_row(row["right"].as_py()) if row["right"].is_valid else left
             if (linked := left.links(right, min_percent)).any():
-                keys, partners = left.keys + right.keys, linked @ right.copies
-                leaders = component_leaders(linked)
-                partners = partners - left.copies if right is left else np.append(partners, left.copies @ linked)
-                for text in np.flatnonzero(partners):
-                    for column, value in zip(found.values(), (keys[text], partners[text], keys[leaders[text]])):
-                        column.append(value)
-        yield found
+                partners = linked @ right.copies
+                if right is left:
+                    partners -= linked.diagonal() * left.copies
+                    np.fill_diagonal(linked, True)
+                else:
+                    partners = np.append(partners, left.copies @ linked)
+                names, leaders = left.signatures + right.signatures, component_leaders(linked)
+                found += [(names[at], partners[at], names[leaders[at]]) for at in np.flatnonzero(partners)]
+        yield as_columns(found, "signature", "partners", "leader")
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,10 @@ import pyarrow.compute as pc
 
 from tallygrid.llm.words import Ragged, Words, bounds_of, shingles
 
-GROUP_FIELDS = "keys array<binary>, copies array<long>, sizes array<int>, token_union binary, members binary"
+GROUP_FIELDS = (
+    "signatures array<binary>, copies array<long>, sizes array<long>,"
+    " token_union binary, places binary, bounds array<long>"
+)
 # The most cells of a dense 0/1 matrix that are multiplied at once.
 _CELLS = 1 << 22
 
@@ -22,46 +25,54 @@ def token_sets(texts: pa.Array, shingle_words: int) -> Ragged:
 
 @dataclass(frozen=True)
 class TokenGroup:
-    """Texts by their ``keys`` and numbers of ``copies``. ``members`` holds their tokens' places in ``union``."""
+    """Members by their ``signatures``, with the numbers of rows that they stand for and their set ``sizes``.
 
-    keys: list[bytes]
+    ``members`` holds the places in ``union`` of each member's tokens, but for those that no other text has.
+    """
+
+    signatures: list[bytes]
     copies: np.ndarray
+    sizes: np.ndarray
     union: np.ndarray
     members: Ragged
 
     @classmethod
-    def of(cls, keys: Sequence[bytes], copies: Sequence[int], tokens: Sequence[bytes]) -> "TokenGroup":
+    def of(
+        cls, signatures: Sequence[bytes], copies: Sequence[int], sizes: Sequence[int], tokens: Sequence[bytes]
+    ) -> "TokenGroup":
         union, places = np.unique(np.frombuffer(b"".join(tokens), np.uint64), return_inverse=True)
         members = Ragged(places.astype(np.int32), bounds_of([len(own) // 8 for own in tokens]))
-        return cls(list(keys), np.array(copies), union, members)
+        return cls(list(signatures), np.array(copies), np.array(sizes), union, members)
 
     @classmethod
     def from_row(cls, row: dict) -> "TokenGroup":
-        members = Ragged(np.frombuffer(row["members"], np.int32), bounds_of(row["sizes"]))
-        return cls(row["keys"], np.array(row["copies"]), np.frombuffer(row["token_union"], np.uint64), members)
+        copies, sizes, bounds = (np.array(row[name]) for name in ("copies", "sizes", "bounds"))
+        members = Ragged(np.frombuffer(row["places"], np.int32), bounds)
+        return cls(row["signatures"], copies, sizes, np.frombuffer(row["token_union"], np.uint64), members)
 
     def to_row(self) -> dict:
         return {
-            "keys": self.keys,
+            "signatures": self.signatures,
             "copies": self.copies,
-            "sizes": self.members.sizes.astype(np.int32),
+            "sizes": self.sizes,
             "token_union": self.union.tobytes(),
-            "members": self.members.values.tobytes(),
+            "places": self.members.values.tobytes(),
+            "bounds": self.members.bounds,
         }
 
     def qualifying(self, in_other: np.ndarray, min_percent: int) -> np.ndarray:
         """The members whose overlap with another group's union, marked in ``in_other``, allows a link."""
         overlaps = Ragged(in_other[self.members.values], self.members.bounds).sums()
-        return np.flatnonzero(100 * overlaps >= min_percent * self.members.sizes)
+        return np.flatnonzero(100 * overlaps >= min_percent * self.sizes)
 
     def links(self, other: "TokenGroup", min_percent: int) -> np.ndarray:
         """Which members link with which of the other group's. Only qualifying members are opened."""
-        linked = np.zeros((len(self.keys), len(other.keys)), bool)
+        linked = np.zeros((len(self.sizes), len(other.sizes)), bool)
         mine, theirs = _are_in(self.union, other.union), _are_in(other.union, self.union)
         rows, columns = self.qualifying(mine, min_percent), other.qualifying(theirs, min_percent)
         if len(rows) and len(columns):
             shared = _intersection_sizes(self._open(rows, mine), other._open(columns, theirs), int(mine.sum()))
-            united = self.members.sizes[rows, None] + other.members.sizes[columns] - shared
+            united = self.sizes[rows, None] + other.sizes[columns] - shared
             linked[np.ix_(rows, columns)] = 100 * shared >= min_percent * united
         return linked
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tallygrid.llm import token_groups
+from tallygrid.llm import jaccard, token_groups
 from tallygrid.llm.jaccard import JaccardJoin, near_duplicate_components
 from tallygrid.llm.token_groups import TokenGroup, token_sets
 from tests.llm.texts import Rows, documents, edited, in_any_order, odd_rows, prose, words
@@ -36,6 +36,9 @@ def corpus() -> Rows:
         *(edited(original, copy % 5, copy) for copy in range(60)),
         *(f"{stock} {prose(own, own)}" for own in range(0, 60, 2)),
         *(" ".join(chain[at : at + 100]) for at in range(120, 0, -4)),
+        # Templates with serial numbers, whose copies link with each other, only with the blank, or not at all.
+        *(f"{prose(size, -size)} no.{serial}" for size in (8, 10, 12, 16, 19, 90) for serial in (1, 2, 3, 3)),
+        *(prose(size, -size) for size in (10, 16)),
         # Exactly at the threshold of 90 percent, and just below it.
         *(" ".join(words(12, "edge")[:length]) for length in (12, 11, 10)),
         *("Two Words", "two\twords", "two words more", "ÉTÉ", "été", "", None),
@@ -54,6 +57,14 @@ def test_a_generated_corpus(spark, small_shop):
     assert in_any_order(near_duplicate_components(spark, small_shop)) == in_any_order(compare_all_pairs(rows, 3, 90))
 
 
+def test_a_flood_of_one_template_is_a_single_member(spark, monkeypatch):
+    staged, stage = {}, jaccard.stage
+    monkeypatch.setattr(jaccard, "stage", lambda rows, label: staged.setdefault(label, stage(rows, label)))
+    docs = spark.range(5000).selectExpr("id AS doc_id", f"'{prose(60, 1)} no.' || id AS text")
+    assert in_any_order(JaccardJoin().components(docs).drop("doc_id").distinct()) == [(57, 0, 4999)]
+    assert [row.copies for row in staged["token-groups"].collect()] == [[5000]]
+
+
 def test_one_row_of_each_component_stays_with_all_its_columns(spark):
     text = prose(300, "kept")
     dropped = [(5, text), (None, text), (9, edited(text, 1, 9)), (907, prose(60, "twice"))]
@@ -65,8 +76,8 @@ def test_one_row_of_each_component_stays_with_all_its_columns(spark):
 
 def test_a_group_below_the_overlap_bound_is_not_opened(monkeypatch):
     def group(*texts: str) -> TokenGroup:
-        sets = [tokens.tobytes() for tokens in token_sets(pa.array(texts), 1)]
-        return TokenGroup.of([text.encode() for text in texts], [1] * len(texts), sets)
+        sets = token_sets(pa.array(texts), 1)
+        return TokenGroup.of(list(map(str.encode, texts)), [1] * len(texts), sets.sizes, list(map(bytes, sets)))
 
     queries = group("a b c d e", "a b x y z")
     assert queries.links(group("a b c d", "q r"), 80).tolist() == [[True, False], [False, False]]
