@@ -4,7 +4,8 @@ Unless its docstring says more, an operator on documents treats awkward input li
 
 - It reads ``doc_id`` and ``text``. Other columns are ignored, or passed on untouched by filters,
   whatever their names.
-- A null text is an empty text, and a text of any length is processed whole.
+- A null text is an empty text, bytes that are not UTF-8 read as U+FFFD, and a text of any length
+  is processed whole.
 - Every row is a document, also if its id is null or the id or the whole row is repeated.
 - An empty table gives an empty result with the usual columns.
 """

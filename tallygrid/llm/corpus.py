@@ -29,7 +29,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
 
 
 def whole_text(column: str = "text") -> Column:
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
 def text_key() -> Column:
@@ -51,11 +51,12 @@ def task_count(spark: SparkSession, n_bytes: int) -> int:
     return max(1, fewest, min(most, shuffle_partitions(spark)))
 
 
-def bounded_sample(rows: DataFrame, max_rows: int, key: str) -> DataFrame:
+def bounded_sample(rows: DataFrame, max_rows: int, key: str, eligible: Column | None = None) -> DataFrame:
     """At most ``max_rows`` rows, drawn by a hash of ``key`` so that every run draws the same."""
     share = 1.25 * max_rows / max(rows.count(), 1)
     draw = F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 52)) / (1 << 52)
-    return rows.where(draw < share).orderBy(draw, F.xxhash64(*rows.columns)).limit(max_rows)
+    drawn = rows.where(draw < share if eligible is None else (draw < share) & eligible)
+    return drawn.orderBy(draw, F.xxhash64(*rows.columns)).limit(max_rows)
 
 
 def stage(rows: DataFrame, label: str, compression: str = "zstd") -> DataFrame:

@@ -98,7 +98,7 @@ class VectorIndex:
         n_first = math.ceil(n_probes / 16)
         first = self._probe(queries.withColumn("to_beat", F.lit(-math.inf)), k, 0, n_first)
         first = stage(_ranked(first, k), "first-neighbours")
-        to_beat = first.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("to_beat"))
+        to_beat = first.where(F.col("rank") == k).select("query_id", "score").toDF("vec_id", "to_beat")
         later = self._probe(queries.join(to_beat, "vec_id", "left"), k, n_first, n_probes)
         return _ranked(first.drop("rank").unionByName(later), k)
 
@@ -209,21 +209,25 @@ def _route(layout: _Layout, first_rank: int, end_rank: int, batches: Iterator[pa
 
 
 def _scan(layout: _Layout, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for row in each_row(batches):
-        ids, lists, query_ids, to_beat = (row[name].values.to_numpy() for name in ("ids", "lists", "query_ids", "to_beat"))
-        queries = layout.scan.rotate(np.frombuffer(row["queries"].as_py()).reshape(len(query_ids), -1))
-        shard = layout.scan.restore(np.frombuffer(row["vectors"].as_py()).reshape(len(ids), -1), row["blocks"].as_py())
-        is_probed = np.frombuffer(row["probed"].as_py(), bool).reshape(len(query_ids), -1)
-        best = BestSoFar(len(query_ids), k)
-        for members, askers in zip(Ragged.grouping(lists // len(layout.n_parts)), map(np.flatnonzero, is_probed.T)):
-            asking = queries[askers]
-            for first in range(0, len(members) if len(askers) else 0, _CANDIDATES_PER_STEP):
-                step = members[first : first + _CANDIDATES_PER_STEP]
-                rows, columns = layout.scan.survivors(asking, shard[step], np.maximum(to_beat, best.scores[:, -1])[askers])
-                is_other = query_ids[askers[rows]] != ids[step[columns]]
-                rows, columns = askers[rows[is_other]], step[columns[is_other]]
-                best.offer(rows, ids[columns], inner_products(queries.originals[rows], shard.originals[columns]))
-        yield best.to_columns(query_ids)
+    return (_scan_shard(layout, k, request) for request in each_row(batches))
+
+
+def _scan_shard(layout: _Layout, k: int, row: dict[str, pa.Scalar]) -> Columns:
+    """Scan each list of a shard for the queries that probe it. Every hit raises the score to beat."""
+    ids, lists, query_ids, to_beat = (row[name].values.to_numpy() for name in ("ids", "lists", "query_ids", "to_beat"))
+    queries = layout.scan.rotate(np.frombuffer(row["queries"].as_py()).reshape(len(query_ids), -1))
+    shard = layout.scan.restore(np.frombuffer(row["vectors"].as_py()).reshape(len(ids), -1), row["blocks"].as_py())
+    is_probed = np.frombuffer(row["probed"].as_py(), bool).reshape(len(query_ids), -1)
+    best = BestSoFar(len(query_ids), k)
+    for members, askers in zip(Ragged.grouping(lists // len(layout.n_parts)), map(np.flatnonzero, is_probed.T)):
+        asking = queries[askers]
+        for first in range(0, len(members) if len(askers) else 0, _CANDIDATES_PER_STEP):
+            step = members[first : first + _CANDIDATES_PER_STEP]
+            rows, columns = layout.scan.survivors(asking, shard[step], np.maximum(to_beat, best.scores[:, -1])[askers])
+            is_other = query_ids[askers[rows]] != ids[step[columns]]
+            rows, columns = askers[rows[is_other]], step[columns[is_other]]
+            best.offer(rows, ids[columns], inner_products(queries.originals[rows], shard.originals[columns]))
+    return best.to_columns(query_ids)
 
 
 def _compare_all(

@@ -151,7 +151,7 @@ class RepeatRemover:
         ends, lengths = np.append(ends, inner_ends), np.append(lengths, inner_lengths)
         is_long = lengths >= self.window_words
         rows, firsts, ends = _runs(_covered((ends - lengths)[is_long], ends[is_long], stream.bounds))
-        return {"route": pieces["route"].take(rows), "digest": pieces["digest"].take(rows), "first": firsts, "end": ends}
+        return {"first": firsts, "end": ends, **{name: pieces[name].take(rows) for name in ("route", "digest")}}
 
 
 def _symbols(texts: pa.Array) -> Ragged:
@@ -172,8 +172,8 @@ def _cut_out(block: dict[str, pa.Scalar]) -> Columns:
 
     rows, firsts, ends = _runs(is_removed)
     intervals = pa.StructArray.from_arrays([firsts, ends], ["first", "end"])
-    n_removed = is_removed.sums()
-    kept = pa.LargeListArray.from_arrays(bounds_of(words.counts - n_removed), words.to_arrow().filter(~is_removed.values))
+    n_removed, kept_words = is_removed.sums(), words.to_arrow().filter(~is_removed.values)
+    kept = pa.LargeListArray.from_arrays(bounds_of(words.counts - n_removed), kept_words)
     return {
         "doc_id": docs["doc_id"],
         "n_words": words.counts,

@@ -38,6 +38,7 @@ from tallygrid.llm.identifiers import HINT, KINDS, Span, canonical_form, find_id
 from tallygrid.llm.words import Ragged, Words
 from tallygrid.operators.skew import broadcast_if_few, lookup
 
+_CONTEXTS = "key binary, entity long, terms array<long>"
 _SANITISED = "struct<text: string, spans: array<struct<kind: string, start: long, end: long>>>"
 _WORD = re.compile(r"[^\W_]+")
 
@@ -63,7 +64,7 @@ def disclosure_risks(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     texts = docs.select(whole_text().alias("text"))
     n_docs = texts.count()
     keyed = texts.withColumn("key", text_key())
-    contexts = stage(map_texts(keyed, partial(_contexts, policy), "key binary, entity long, terms array<long>"), "contexts")
+    contexts = stage(map_texts(keyed, partial(_contexts, policy), _CONTEXTS), "contexts")
     mentions = contexts.select("key", "entity", F.explode("terms").alias("term"))
 
     together = (

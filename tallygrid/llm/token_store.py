@@ -84,7 +84,8 @@ class TokenStore:
         n_ids = max(load_encoder(tokenizer_path).tokenizer.get_vocab_size(), end_id + 1)
         serialiser = _Serialiser(tokenizer_path, end_id, id_bytes=2 if n_ids <= 1 << 16 else 4)
 
-        dictionary = _train(bounded_sample(docs, max_training_docs, "doc_id"), serialiser, dictionary_bytes)
+        sample = bounded_sample(docs, max_training_docs, "doc_id", F.octet_length("text") <= _SHORT_TEXT_BYTES)
+        dictionary = _train(sample, serialiser, dictionary_bytes)
         with _create(f"{self._uri}/dictionary.zstd") as file:
             file.write(dictionary)
 
@@ -134,8 +135,7 @@ class _Serialiser:
 
 
 def _train(sample: DataFrame, serialise: _Serialiser, dictionary_bytes: int) -> bytes:
-    short = sample.where(F.octet_length("text") <= _SHORT_TEXT_BYTES)
-    arrays = map_texts(short, lambda batch: {"ids": [ids.tobytes() for ids in serialise(batch["text"])]}, "ids binary")
+    arrays = map_texts(sample, lambda batch: {"ids": [ids.tobytes() for ids in serialise(batch["text"])]}, "ids binary")
     samples = arrays.toArrow()["ids"].to_pylist()
     try:
         return zstandard.train_dictionary(dictionary_bytes, samples, k=64, d=6, level=_COMPRESSION_LEVEL).as_bytes()

@@ -110,7 +110,8 @@ def train_toxicity_model(
     """
     sample = labelled_sample(docs, labels, label, max_training_docs).where(F.octet_length("text") <= max_example_bytes)
     codes = text_column(docs.sparkSession, _codes_as_longs, "array<long>", F.col("text"))
-    examples = sample.select(F.xxhash64("doc_id").alias("turn"), "label", codes.alias("codes")).toArrow().sort_by("turn")
+    turn = F.xxhash64("doc_id").alias("turn")
+    examples = sample.select(turn, "label", codes.alias("codes")).toArrow().sort_by("turn")
     coded = Ragged.from_arrow(examples["codes"].combine_chunks())
     return ToxicityModel.fit(coded.view(np.uint64), examples["label"].to_numpy())
 

@@ -17,8 +17,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_docs: in
 
     Null ids and labels teach nothing. An id counts once, with its greatest label and its least text.
     """
-    known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), (F.col(label) > 0).alias("label")).dropna()
-    chosen = bounded_sample(known.groupBy("doc_id").agg(F.max("label").alias("label")), max_docs, "doc_id")
+    known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(label).cast("boolean").alias("label"))
+    chosen = bounded_sample(known.dropna().groupBy("doc_id").agg(F.max("label").alias("label")), max_docs, "doc_id")
     texts = id_and_text(docs).join(F.broadcast(chosen), "doc_id")
     return texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
 

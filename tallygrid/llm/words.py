@@ -193,10 +193,8 @@ def _in_letter_or_digit(data: np.ndarray) -> np.ndarray:
     folded = data | 0x20
     inside = (folded >= ord("a")) & (folded <= ord("z")) | (data >= ord("0")) & (data <= ord("9"))
     wide = np.flatnonzero(data >= 0x80)
-    characters = data[wide].tobytes().decode(errors="surrogateescape")
-    points = np.frombuffer(characters.encode("utf-32-le", "surrogatepass"), "<u4")
-    is_stray_byte = (points >= 0xDC80) & (points <= 0xDCFF)
-    widths = np.where(is_stray_byte, 1, 2 + (points >= 0x800) + (points >= 0x10000))
+    points = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), "<u4")
+    widths = 2 + (points >= 0x800) + (points >= 0x10000)
     inside[wide] = np.repeat(_alphanumerics(int(points.max(initial=0)) >> 16)[points], widths)
     return inside
 

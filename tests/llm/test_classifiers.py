@@ -50,7 +50,9 @@ def test_statistics_worked_by_hand():
     assert statistics["echoed_words"][2] == 0
 
 
-@pytest.mark.parametrize(("query", "label", "least_f1"), [(quality_scores, "quality", 0.98), (toxicity_scores, "toxic", 0.9)])
+@pytest.mark.parametrize(
+    ("query", "label", "least_f1"), [(quality_scores, "quality", 0.98), (toxicity_scores, "toxic", 0.9)]
+)
 def test_held_out_accuracy(spark, large_corpus, query, label, least_f1):
     scores = query(spark, large_corpus)
     labels = spark.read.parquet(f"{large_corpus}/labels.parquet")
@@ -70,7 +72,8 @@ def test_held_out_labels_do_not_move_any_score(spark, medium_shop, tmp_path, que
 
 def test_toxic_rows_go_even_if_only_the_end_of_a_long_text_is(spark):
     training = [(n, (insulting if n % 5 == 0 else prose)(40 + n, n)) for n in range(300)]
-    model = train_toxicity_model(documents(spark, training), labels_of(spark, [(n, int(n % 5 == 0)) for n in range(300)]))
+    labels = labels_of(spark, [(n, int(n % 5 == 0)) for n in range(300)])
+    model = train_toxicity_model(documents(spark, training), labels)
     toxic = [(1, insulting(80, 1001).upper()), (None, f"{prose(5000, 2)} {' '.join(INSULTS * 50)}")]
     kept = drop_toxic(documents(spark, toxic + odd_rows()), model)
     assert in_any_order(kept) == in_any_order(documents(spark, odd_rows()))

@@ -58,7 +58,8 @@ def test_with_the_full_radius_matches_are_those_of_trying_every_window():
     texts = [f"{prose(seed, seed)} {edited(ITEMS[2], seed % 5, seed)} {prose(9, -seed)}" for seed in range(40)]
     expected = []
     for words in map(str.split, texts):
-        shares = [len(shingle_set(words[at : at + 40]) & shingle_set(ITEMS[2].split())) / 36 for at in range(len(words) - 39)]
+        windows = (shingle_set(words[at : at + 40]) for at in range(len(words) - 39))
+        shares = [len(window & shingle_set(ITEMS[2].split())) / 36 for window in windows]
         expected.append([(2, shares.index(max(shares)), 40, max(shares))] * (max(shares) >= 0.7))
     assert index.matches(pa.array(texts)) == expected
     assert 10 < sum(map(len, expected)) < 35
@@ -90,7 +91,7 @@ def test_the_filter_keeps_clean_rows_whole(spark, benchmark):
 
 def test_a_benchmark_too_large_for_one_broadcast_is_taken_in_parts(spark, benchmark):
     marked = with_benchmark_matches(documents(spark, LEAKING), benchmark, part_bytes=500)
-    assert in_any_order(marked.select("row.doc_id", "matches.item_id")) == [(0, [0]), (1, [1]), (2, [2, 3]), (None, [4])]
+    assert dict(marked.select("row.doc_id", "matches.item_id").collect()) == {0: [0], 1: [1], 2: [2, 3], None: [4]}
 
 
 def test_a_generated_corpus(spark, medium_shop):

@@ -5,13 +5,12 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
 from tallygrid.llm import jaccard, token_groups
 from tallygrid.llm.jaccard import JaccardJoin, near_duplicate_components
 from tallygrid.llm.token_groups import TokenGroup, token_sets
-from tests.llm.texts import Rows, documents, edited, in_any_order, odd_rows, prose, words
+from tests.llm.texts import Rows, documents, edited, in_any_order, odd_rows, prose, stored_rows, words
 
 
 def compare_all_pairs(rows: Rows, width: int, percent: int) -> list[tuple]:
@@ -53,7 +52,7 @@ def test_components_and_link_counts(spark, many_partitions, join):
 
 
 def test_a_generated_corpus(spark, small_shop):
-    rows = list(zip(*pq.read_table(f"{small_shop}/documents.parquet", columns=["doc_id", "text"]).to_pydict().values()))
+    rows = stored_rows(small_shop)
     assert in_any_order(near_duplicate_components(spark, small_shop)) == in_any_order(compare_all_pairs(rows, 3, 90))
 
 

@@ -52,7 +52,8 @@ def test_recall_with_uneven_lengths_and_a_hot_vector(spark, many_partitions):
     matrix[::3] = matrix[0]
     vectors = dict(enumerate(matrix.tolist()))
     table = embeddings(spark, list(vectors.items()))
-    index, queries = VectorIndex.build(table, max_training_vectors=600, shard_vectors=200), table.where("vec_id % 20 = 0")
+    queries = table.where("vec_id % 20 = 0")
+    index = VectorIndex.build(table, max_training_vectors=600, shard_vectors=200)
     sizes = [len(row.ids) for row in index.shards.select("ids").collect()]
     assert sum(sizes) == 1500 and max(sizes) < 250
     found = index.search(queries, k=10).cache()
@@ -68,8 +69,9 @@ def test_generated_embeddings(spark, large_corpus):
 
 def test_odd_rows_ties_and_too_few_candidates(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
-    usable = [(0, [1.0, 2.0]), (0, [1.0, 2.0]), (3, [2.0, 0.0]), (2, [0.0, 1.0]), (1, [-3.0]), (1, [-4.0]), (-5, [2.0**100, 0.0])]
-    table = embeddings(spark, [*usable, (None, [9.0, 9.0]), *((20 * n, vector) for n, vector in enumerate(unusable, 1))])
+    repeated = [(0, [1.0, 2.0]), (0, [1.0, 2.0]), (1, [-3.0]), (1, [-4.0])]
+    others = [(3, [2.0, 0.0]), (2, [0.0, 1.0]), (-5, [2.0**100, 0.0]), (None, [9.0, 9.0])]
+    table = embeddings(spark, [*repeated, *others, *((20 * n, vector) for n, vector in enumerate(unusable, 1))])
     found = VectorIndex.build(table).search(table.where("vec_id % 20 = 0"), k=20)
     assert found.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")]
     assert in_any_order(found) == [(0, 1, -5, 2.0**100), (0, 2, 2, 2.0), (0, 3, 3, 2.0), (0, 4, 1, -3.0)]

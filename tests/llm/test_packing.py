@@ -48,9 +48,8 @@ def test_pieces_tile_the_documents_and_the_sequences(spark, word_bpe):
     pieces = packed.collect()
 
     encoded = [(doc_id, [*word_bpe.ids(text), 2]) for doc_id, text in rows]
-    assert Counter((row.doc_id, row.doc_tokens, *at) for row in pieces for at in enumerate(row.ids, row.start)) == Counter(
-        (doc_id, len(ids), *at) for doc_id, ids in encoded for at in enumerate(ids)
-    )
+    placed = Counter((row.doc_id, row.doc_tokens, *at) for row in pieces for at in enumerate(row.ids, row.start))
+    assert placed == Counter((doc_id, len(ids), *at) for doc_id, ids in encoded for at in enumerate(ids))
     sequences = defaultdict(list)
     for row in sorted(pieces, key=lambda row: row.offset):
         assert row.offset == len(sequences[row.sequence_id])

@@ -6,14 +6,13 @@ import re
 from collections import Counter
 
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallygrid.llm.fm_index import FMIndex, WaveletTree
 from tallygrid.llm.repeats import RepeatRemover, repeated_passage_removal
-from tests.llm.texts import Rows, documents, edited, in_any_order, odd_rows, prose
+from tests.llm.texts import Rows, documents, edited, in_any_order, odd_rows, prose, stored_rows
 
 
 def count_every_window(rows: Rows, width: int) -> list[tuple]:
@@ -76,12 +75,13 @@ def test_removal_equals_counting_every_window(spark, many_partitions, remover):
         *(prose(40, "border"), *re.split(r"(?<=^.{90})", prose(40, "border"))),
     ]
     rows = [*enumerate(texts), *odd_rows(5000)]
-    result = ((*row[:3], list(map(tuple, row.removed)), row[4]) for row in remover.remove(documents(spark, rows)).collect())
+    cut = remover.remove(documents(spark, rows)).collect()
+    result = [(*row[:3], list(map(tuple, row.removed)), row.kept_text) for row in cut]
     assert in_any_order(result) == in_any_order(count_every_window(rows, remover.window_words))
 
 
 def test_a_generated_corpus(spark, medium_shop):
-    rows = list(zip(*pq.read_table(f"{medium_shop}/documents.parquet", columns=["doc_id", "text"]).to_pydict().values()))
+    rows = stored_rows(medium_shop)
     expected = [(*row[:3], hashlib.sha256(row[4].encode()).hexdigest()) for row in count_every_window(rows, 35)]
     assert in_any_order(repeated_passage_removal(spark, medium_shop)) == in_any_order(expected)
 

@@ -101,5 +101,11 @@ def test_a_generated_corpus(spark, medium_shop):
         assert row.spans.startswith(listed) and bool(row.spans) == bool(listed)
 
 
+def test_bytes_that_are_not_utf8_read_as_replacement_characters(spark):
+    # Deliberately corrupted for the test.
+    docs = spark.sql("SELECT 1 AS doc_id, CAST(x'636166e920' AS STRING) || 'a@example.org' AS text")
+    assert sanitise(docs).first().text == "caf\N{REPLACEMENT CHARACTER} [EMAIL]"
+
+
 def test_empty_table(spark):
     assert sanitise(documents(spark, [])).collect() == []

@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 Rows = list[tuple[int | None, str | None]]
@@ -55,5 +56,10 @@ def documents(spark: SparkSession, rows: Rows, partitions: int = 3) -> DataFrame
     return spark.createDataFrame(wide, schema).coalesce(partitions)
 
 
+def stored_rows(data_dir: str) -> Rows:
+    table = pq.read_table(f"{data_dir}/documents.parquet")
+    return list(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
+
+
 def in_any_order(rows: object) -> list[tuple]:
     return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=repr)
