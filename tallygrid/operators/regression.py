@@ -47,7 +47,7 @@ def _with_effect(model: DataFrame, occurrences: DataFrame, key: str, penalty: fl
     """Add by how much a whole step in the current direction lowers each word's residual."""
     directed = lookup(occurrences, model.select("word", "direction"), ["word"])
     moved = directed.groupBy(key).agg(F.sum("direction").alias("change"), F.collect_list("word").alias("words"))
-    effects = moved.select(F.explode("words").alias("word"), "change").groupBy("word").agg(F.sum("change").alias("effect"))
+    effects = moved.withColumn("word", F.explode("words")).groupBy("word").agg(F.sum("change").alias("effect"))
     return model.join(effects, "word").withColumn("effect", F.col("effect") + penalty * F.col("direction"))
 
 

@@ -157,7 +157,8 @@ def read_delivery(
     A path that is missing or cannot be opened is an error that names it. With ``refuse_unreadable``
     it is one more unsound file instead.
     """
-    scanned, n_splits = _Scan(layout.fields.names, True, refuse_unreadable, is_local(spark)).over(spark, paths, split_bytes)
+    scan = _Scan(layout.fields.names, refuse_unreadable=refuse_unreadable, single_attempt=is_local(spark))
+    scanned, n_splits = scan.over(spark, paths, split_bytes)
     is_record = F.col("position").isNotNull()
     number_fault = F.when(is_record, F.coalesce(*map(complaint, filter(_is_number, layout.fields))))
     with reading(f"{layout.source} delivery"):
@@ -194,12 +195,14 @@ class _Scan:
     """Reads splits into their data records, with the required fields as text, and one summary row each."""
 
     required: list[str]
-    keep_records: bool
+    keep_records: bool = True
     refuse_unreadable: bool = False
     # Otherwise a failed read is tried once more before it is held against the file.
     single_attempt: bool = False
 
-    def over(self, spark: SparkSession, paths: str | Sequence[str], split_bytes: int | None = None) -> tuple[DataFrame, int]:
+    def over(
+        self, spark: SparkSession, paths: str | Sequence[str], split_bytes: int | None = None
+    ) -> tuple[DataFrame, int]:
         files = list_files(spark, paths)
         if not self.refuse_unreadable and (absent := [file.uri for file in files if file.size is None]):
             raise FileNotFoundError(f"Source {', '.join(absent)} was not found")

@@ -112,7 +112,8 @@ def test_every_one_of_thousands_of_brands_is_learnt(spark):
     # A made-up catalog in which only the brand decides the price.
     draw = random.Random(1)
     brands = [(f"brand{number}", draw.lognormvariate(3, 1)) for number in range(4000)]
-    listed = [(sku, f"{name} rake {sku % 7}", price, None) for sku, (name, price) in enumerate(draw.choices(brands, k=40_000))]
+    branded = enumerate(draw.choices(brands, k=40_000))
+    listed = [(sku, f"{name} rake {sku % 7}", price, None) for sku, (name, price) in branded]
     estimates = tuples(estimate_prices(frame(spark, in_arrival_order(listed), PRODUCTS)))
     mean = fmean(math.log(price) for sku, _, price, _ in listed if sku % 5)
     error = fmean(abs(math.log(price / estimate)) for _, price, estimate in estimates)

@@ -120,7 +120,8 @@ def test_compacting_drops_the_sales_that_have_been_matched(spark, tmp_path, monk
     monkeypatch.setattr("tallygrid.sinks.log_table.BUILDS_PER_COMPACTION", 2)
     job = UnknownSkuAlerts(spark, str(tmp_path))
     for batch, listed in enumerate([[], [(1, 0, "rake", 2.0, NOON)]]):
-        job.apply(job.prepare(frame(spark, listed, PRODUCTS), ingestions(spark, [(batch, "a", 1, jan(1), NOON)])), batch)
+        sold = ingestions(spark, [(batch, "a", 1, jan(1), NOON)])
+        job.apply(job.prepare(frame(spark, listed, PRODUCTS), sold), batch)
     assert tuples(job.unmatched.log.read()) == [(1, NOON)]
 
 
@@ -219,4 +220,8 @@ def test_empty_and_unreadable_files_enter_the_ledger_and_stop_nothing(spark, tmp
     (folder / "3.csv").write_text(f"{','.join(SALE_FIELDS.names)}\n1,a,2,2025-01-01,\n")
     job.start(job.watch()).awaitTermination()
     ledger = job.result().selectExpr("file_id", "header_ok", "loaded_rows", "left(file_fault, 20)")
-    assert tuples(ledger) == [(1, False, 0, "it lacks the require"), (2, False, 0, "it could not be read"), (3, True, 1, None)]
+    assert tuples(ledger) == [
+        (1, False, 0, "it lacks the require"),
+        (2, False, 0, "it could not be read"),
+        (3, True, 1, None),
+    ]

@@ -65,7 +65,11 @@ EXPECTED = {
         (63, 63, "unknown_sku"),
         (70, 70, "out_of_period"),
     ],
-    "product_abc_ranking": [(1, 13, 156.0, 1, 156 / 181, "A"), (2, 2, 20.0, 2, 176 / 181, "B"), (3, 5, 5.0, 3, 1.0, "C")],
+    "product_abc_ranking": [
+        (1, 13, 156.0, 1, 156 / 181, "A"),
+        (2, 2, 20.0, 2, 176 / 181, "B"),
+        (3, 5, 5.0, 3, 1.0, "C"),
+    ],
     "top_products_per_day": [
         (jan(3), 1, 1, "rake", 7, 84.0, 1.0),
         (jan(10), 1, 1, "rake", 3, 36.0, 1.0),
