@@ -13,7 +13,9 @@ from tallygrid.errors import BuildMismatchError, PublishError
 from tallygrid.jobs import builds
 from tallygrid.jobs.backfill import backfill, backfill_summary
 from tallygrid.jobs.export import export_report
+from tallygrid.jobs.loads import take_in
 from tallygrid.jobs.refresh import IncrementalReport
+from tallygrid.jobs.repricing import RepricedReport
 from tallygrid.period import JANUARY_2025, Period
 from tallygrid.queries import all_queries
 from tallygrid.schemas import INGESTIONS, PERIOD_REQUESTS, PRODUCTS
@@ -21,6 +23,7 @@ from tallygrid.session import create_session
 from tallygrid.sinks import Target
 from tallygrid.sinks.catalog import CatalogTable
 from tallygrid.sinks.published import PublishedTable
+from tallygrid.sources.csv_delivery import PRODUCT_FILES, SALES_FILES
 from tallygrid.sources.database import Database
 from tallygrid.sources.tables import read_table
 from tallygrid.streaming.files import SalesFileLoader
@@ -83,6 +86,23 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     print(IncrementalReport(products, _period(args), args.target).apply(ingestions, args.batch))
 
 
+def _reprice(spark: SparkSession, args: Namespace) -> None:
+    """Publish a report from --sales, or later bring it up to date with a numbered --batch of catalog rows."""
+    table, products = RepricedReport(spark, _period(args), args.target), read_table(spark, args.products, PRODUCTS)
+    if args.sales:
+        print(table.build(products, read_table(spark, args.sales, INGESTIONS)))
+    else:
+        print(table.refresh(products, args.batch))
+
+
+def _take_in(spark: SparkSession, args: Namespace) -> None:
+    """Load exactly the named CSV files into a table per source, and print a receipt for each file."""
+    for layout, manifest in ((PRODUCT_FILES, args.product_files), (SALES_FILES, args.sales_files)):
+        table = PublishedTable(spark, f"{args.target}/{layout.source}")
+        for receipt in take_in(spark, manifest, layout, table).orderBy("file").toLocalIterator():
+            print(*receipt, sep="\t")
+
+
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Write the report into a new folder, ordered for the dashboard."""
     export_report(*_sources(spark, args), _period(args), args.target)
@@ -152,6 +172,13 @@ def _parser() -> ArgumentParser:
     options = command("refresh", _refresh, tables, target, period)
     options.add_argument("--batch", type=int, required=True, help="one more than the batch before")
 
+    options = command("reprice", _reprice, target, period)
+    options.add_argument("--products", required=True, help=_TABLE)
+    step = options.add_mutually_exclusive_group(required=True)
+    step.add_argument("--sales", help=_TABLE)
+    step.add_argument("--batch", type=int, help="greater than the batch before")
+
+    command("take-in", _take_in, files, target)
     command("export", _export, tables, target, period)
     command("stream-report", _stream_report, tables, target, period, interval)
 

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallygrid.functions.numeric import zero_if_null
 from tallygrid.plans.sales import SALE_VERSION, current_sales
-from tallygrid.schemas import ARRIVAL
+from tallygrid.schemas import ARRIVAL, STAMP
 from tallygrid.scratch import scratch_path
 from tallygrid.sinks import Target
 from tallygrid.sinks.published import PublishedTable
@@ -24,6 +25,28 @@ def load_csv(spark: SparkSession, paths: str | Sequence[str], layout: CsvLayout,
     return target.replace(delivery.sound_rows())
 
 
+def take_in(spark: SparkSession, manifest: Sequence[str], layout: CsvLayout, target: Target) -> DataFrame:
+    """Publish the sound ones of exactly the listed files, and return a receipt for the sender.
+
+    The receipt has a row per ``file`` with its ``status``, which is ``loaded`` or says what is wrong, and
+    the ``refusal`` in words. A loaded file also has control totals: ``data_rows``, ``stamped_rows`` with a
+    valid timestamp, and ``text_length``, the characters in its free text. No file stops the job.
+    """
+    delivery = read_delivery(spark, manifest, layout, refuse_unreadable=True)
+    delivery.log_refusals()
+    target.replace(delivery.sound_rows())
+
+    totals = delivery.sound_rows().groupBy("file")
+    totals = totals.agg(F.count(STAMP).alias("stamped_rows"), F.sum(F.length(layout.text_field)).alias("text_length"))
+    is_loaded = F.col("sound")
+    return delivery.files.join(totals, "file", "left").select(
+        "file",
+        F.when(is_loaded, "loaded").otherwise(F.col("status")).alias("status"),
+        "refusal",
+        *(F.when(is_loaded, zero_if_null(name)).alias(name) for name in ("data_rows", "stamped_rows", "text_length")),
+    )
+
+
 def compact_sales(ingestions: DataFrame, target: Target) -> int:
     """Publish the latest ingestion of each sale, with the number of ``ingestions`` that it stands for."""
     return target.replace(current_sales(ingestions, SALE_VERSION, ingestions=F.count("*")))

@@ -2,7 +2,7 @@
 
 import shutil
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -19,8 +19,8 @@ from tallygrid.storage import FileSystem, locate
 ARCHIVE = schema_of(file_id=BIGINT, record_no=BIGINT, csv_text=STRING)
 
 
-def restore_files(archive: DataFrame, folder: str) -> None:
-    """Write each archived file whole, byte for byte as delivered, as ``<file_id>.csv`` in a new folder.
+def restore_files(archive: DataFrame, folder: str, name_of: Callable[[int], str] = "{}.csv".format) -> None:
+    """Write each archived file whole, byte for byte as delivered, into a new folder, named after its id.
 
     The records are sorted and written in ranges of equal size, whatever file they belong to. All that
     is left to do per file is to copy its ranges one after the other.
@@ -34,12 +34,14 @@ def restore_files(archive: DataFrame, folder: str) -> None:
     in_order.write.partitionBy("file_id").text(parts, compression="none", lineSep="\n")
 
     let_workers_import(spark)
-    join = partial(_join_parts, FileSystem(spark, parts).qualified(parts), files.qualified(folder))
+    join = partial(_join_parts, FileSystem(spark, parts).qualified(parts), files.qualified(folder), name_of)
     file_ids = archive.select("file_id").distinct().repartition(shuffle_partitions(spark))
     file_ids.mapInArrow(join, file_ids.schema).write.format("noop").mode("append").save()
 
 
-def _join_parts(parts_uri: str, folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _join_parts(
+    parts_uri: str, folder_uri: str, name_of: Callable[[int], str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     (source, parts), (target, folder) = locate(parts_uri), locate(folder_uri)
     for batch in batches:
         for file_id in batch["file_id"].to_pylist():
@@ -51,5 +53,5 @@ def _join_parts(parts_uri: str, folder_uri: str, batches: Iterator[pa.RecordBatc
                 for path in sorted(paths, key=natural_order):
                     with source.open_input_stream(path) as stream:
                         shutil.copyfileobj(stream, whole, 1 << 22)
-            target.move(draft, f"{folder}/{file_id}.csv")
+            target.move(draft, f"{folder}/{name_of(file_id)}")
         yield batch

@@ -34,6 +34,7 @@ from tallygrid.sources.tables import reading
 log = logging.getLogger(__name__)
 
 _RECORDS_PER_BATCH = 4096
+_NOT_FOUND = "it was not found"
 # What a task reports about a split, in one row after the split's records.
 _SUMMARY = {
     "file": pa.string(),
@@ -46,14 +47,15 @@ _SUMMARY = {
 
 @dataclass(frozen=True)
 class CsvLayout:
-    """A kind of file: the name of its source, and its required columns with their types."""
+    """A kind of file: the name of its source, its required columns with their types, and the one of free text."""
 
     source: str
     fields: StructType
+    text_field: str
 
 
-PRODUCT_FILES = CsvLayout("product", PRODUCT_FIELDS)
-SALES_FILES = CsvLayout("sales", SALE_FIELDS)
+PRODUCT_FILES = CsvLayout("product", PRODUCT_FIELDS, "sku_description")
+SALES_FILES = CsvLayout("sales", SALE_FIELDS, "order_id")
 
 
 def is_invalid(field: StructField) -> Column:
@@ -75,8 +77,9 @@ class CsvDelivery:
     """What :func:`read_delivery` found.
 
     ``files`` has one row per file: ``file``, ``file_id``, ``missing_columns``, ``extra_columns``,
-    ``header_ok``, ``data_rows``, ``sound``, ``file_fault``, which says why none of its records can be
-    trusted, and the first ``refusal`` of any kind. ``file_id`` is the number that a file is named by, if any.
+    ``header_ok``, ``data_rows``, ``sound``, ``status`` (``missing``, ``unreadable``, ``bad_header``,
+    ``bad_number`` or ``sound``), ``file_fault``, which says why none of its records can be trusted,
+    and the first ``refusal`` of any kind. ``file_id`` is the number that a file is named by, if any.
 
     ``records`` has one row per data record: its file's columns, ``row_no`` within the file,
     ``ingest_seq`` within the delivery, each required field as text, ``number_fault``, and
@@ -180,7 +183,7 @@ def read_delivery(
         "number_fault",
         "unbound_fields",
     )
-    return CsvDelivery(layout, _one_row_per_file(splits, "sound", "refusal", "split"), records)
+    return CsvDelivery(layout, _one_row_per_file(splits, "sound", "status", "refusal", "split"), records)
 
 
 def survey_files(spark: SparkSession, paths: str | Sequence[str], layout: CsvLayout) -> DataFrame:
@@ -224,9 +227,11 @@ class _Scan:
             except csv.Error as error:
                 summary = {"read_fault": f"it has a {error}"}
             except OSError as error:
-                if not (self.refuse_unreadable and (self.single_attempt or TaskContext.get().attemptNumber())):
+                is_absent = isinstance(error, FileNotFoundError)
+                is_final = is_absent or self.single_attempt or TaskContext.get().attemptNumber()
+                if not (self.refuse_unreadable and is_final):
                     raise SourceError(f"{split['file']}: {error}") from error
-                summary = {"read_fault": f"it could not be read: {error}"}
+                summary = {"read_fault": _NOT_FOUND if is_absent else f"it could not be read: {error}"}
             yield pa.RecordBatch.from_pylist([split | summary], self._schema)
 
     def _read_split(self, split: int, file: str, start: int, end: int | None) -> Iterator[pa.RecordBatch]:
@@ -281,10 +286,18 @@ def _number_rows(splits: DataFrame) -> DataFrame:
 
     row_no = F.col("rows_before_in_file") + F.col("first_fault.position")
     bad_number = F.min_by(F.format_string("row %d: %s", row_no, "first_fault.number_fault"), row_no)
+    status = (
+        F.when(F.col("read_fault") == _NOT_FOUND, "missing")
+        .when(~F.col("readable"), "unreadable")
+        .when(~F.col("header_ok"), "bad_header")
+        .when(~F.col("sound"), "bad_number")
+        .otherwise("sound")
+    )
     return (
         splits.withColumns({"rows_before": rows_before(), "rows_before_in_file": rows_before("file")})
         .withColumn("refusal", F.coalesce("file_fault", bad_number.over(Window.partitionBy("file"))))
         .withColumn("sound", F.col("refusal").isNull())
+        .withColumn("status", status)
     )
 
 

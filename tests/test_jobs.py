@@ -17,6 +17,8 @@ from tallygrid.jobs.backfill import backfill, backfill_summary
 from tallygrid.jobs.builds import build_both_ways, build_from_csv, build_from_tables
 from tallygrid.jobs.export import export_report, report_in_ranges
 from tallygrid.jobs.refresh import IncrementalReport
+from tallygrid.jobs.repair import repair_report
+from tallygrid.jobs.repricing import RepricedReport
 from tallygrid.jobs.upserts import store_sales, upsert_sales
 from tallygrid.period import JANUARY_2025
 from tallygrid.schemas import INGESTIONS, PERIOD_REQUESTS, PRODUCTS, REPORT, REVENUE_TABLE, STAMP
@@ -191,6 +193,56 @@ def test_refreshes_equal_a_rebuild_across_a_compaction(spark, awkward_shop, tmp_
     assert table.report.snapshot().last_batch == 3
 
 
+def test_repricing_needs_no_sales_spares_other_products_and_resumes(spark, tmp_path, monkeypatch):
+    table = RepricedReport(spark, Period(jan(1), jan(1)), str(tmp_path))
+    sales = ingestions(spark, [(sku, "a", 4, jan(1), None) for sku in (1, 2, 4)])
+    assert table.build(products(spark, [(1, 2.5), (2, 1.0)]), sales) == 2
+    changes = frame(spark, [(50, 1, "", 3.0, at("2025-01-09")), (51, 4, "", None, None)], PRODUCTS)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(table.report, "update", lambda *_: 1 / 0)
+        table.refresh(changes, 1)
+    with pytest.raises(ValueError, match="Batch 1 must be completed"):
+        table.refresh(changes, 2)
+    assert [table.refresh(changes, batch) for batch in (1, 1, 2)] == [2, 0, 2]
+    assert tuples(table.report.read().select("sku_id", "sales", "revenue", "price_batch")) == [
+        ("1", 4, 12.0, 1),
+        ("2", 4, 4.0, 0),
+        ("4", 4, None, 1),
+    ]
+
+
+def test_a_repair_quarantines_what_it_cannot_use(spark, table, tmp_path):
+    def report(*rows: tuple):
+        return frame(spark, [(sku, day, 99.0, sales, 99.0, None) for sku, day, sales in rows], REVENUE_TABLE)
+
+    reports = {
+        "first": report((" 01.0 ", jan(1), 4), ("1", jan(2), None), ("1", None, 1)),
+        "second": report(("1", jan(1), 3), ("1e0", jan(2), 1), ("2", jan(2), 1)),
+    }
+    quarantine = PublishedTable(spark, f"{tmp_path}/quarantine")
+    repaired = repair_report(reports, products(spark, [(1, 2.5)]), TWO_DAYS, table, quarantine)
+    assert tuples(repaired) == [(*REPORTED[0], "first", True), (*REPORTED[1], "filled", False)]
+    assert table.read().columns == REVENUE_TABLE.names and tuples(table.read().drop(STAMP)) == REPORTED
+    assert tuples(quarantine.read().select("origin", "sku_text", "reason")) == [
+        ("first", "1", "day outside the period"),
+        ("first", "1", "no quantity"),
+        ("second", "1e0", "malformed SKU"),
+        ("second", "2", "unknown SKU"),
+    ]
+
+
+def test_an_intake_gives_every_listed_file_a_receipt(spark, files, tmp_path, capsys):
+    manifests = {"product_files": files[0], "sales_files": f"{files[1]} {files[0]} {tmp_path}/absent.csv"}
+    assert run(spark, "take-in", **manifests, target=tmp_path / "loaded") == 0
+    assert [line.rpartition("/")[2].split("\t") for line in capsys.readouterr().out.splitlines()] == [
+        ["items.csv", "loaded", "None", "1", "0", "4"],
+        ["absent.csv", "missing", "it was not found", *["None"] * 3],
+        ["items.csv", "bad_header", "it lacks the required column(s) order_id, sales, orderdate_utc", *["None"] * 3],
+        ["orders.csv", "loaded", "None", "1", "0", "1"],
+    ]
+    assert PublishedTable(spark, f"{tmp_path}/loaded/sales").read().count() == 1
+
+
 def test_a_delivery_applied_twice_changes_no_figure(spark, files, tmp_path):
     records = ["1,a,5,2025-01-01,2025-01-02T00:00:00Z", "1,b,1,2025-01-01,", "1,c,1,someday,"]
     Path(files[1]).write_text(SALES_HEADER + "\n".join(records))
