@@ -2,7 +2,7 @@
 
 Every vector is listed under its nearest centroid, and the lists are stored in shards of bounded
 size; a crowded list is spread over several. Queries travel in batches to the shards of the lists
-that they probe. A first round over their nearest lists gives each a score to beat, so that the scan
+that they probe. A first pass over their nearest lists gives each a score to beat, so that the scan
 of the remaining lists abandons most candidates after a few blocks of dimensions.
 
 How many lists to probe is not guessed. It is measured against brute force on a sample of the queries.
@@ -35,7 +35,7 @@ _SHARDS = "bundle int, part int, ids array<long>, lists array<int>, vectors bina
 _REQUESTS = "bundle int, part int, query_ids array<long>, to_beat array<double>, queries binary, probed binary"
 _QUERIES_PER_BATCH = 512
 _CANDIDATES_PER_STEP = 128
-_KMEANS_ROUNDS = 10
+_KMEANS_STEPS = 10
 
 
 @dataclass(frozen=True)
@@ -91,7 +91,7 @@ class VectorIndex:
         """The ``k`` nearest found for each usable query: ``query_id``, ``rank``, ``vec_id`` and the exact ``score``.
 
         Ties go to the smaller id, and a vector with the query's own id is no candidate. A query that
-        has found fewer than ``k`` after the first round probes every list.
+        has found fewer than ``k`` after the first pass probes every list.
         """
         queries = stage(usable_vectors(queries), "queries")
         n_probes = self._probes_needed(bounded_sample(queries, max_calibration_queries, "vec_id"), k, target_recall)
@@ -161,7 +161,7 @@ def _spherical_kmeans(sample: np.ndarray, n_lists: int, random: np.random.Genera
         return np.ones((1, sample.shape[1]))
     directions = np.unique(sample / np.linalg.norm(sample, axis=1, keepdims=True), axis=0)
     centroids = random.permutation(directions)[:n_lists]
-    for _ in range(_KMEANS_ROUNDS):
+    for _ in range(_KMEANS_STEPS):
         nearest = np.concatenate([(part @ centroids.T).argmax(axis=1) for part in np.array_split(directions, 16)])
         sums = np.column_stack([np.bincount(nearest, column, len(centroids)) for column in directions.T])
         lengths = np.linalg.norm(sums, axis=1, keepdims=True)

@@ -57,8 +57,8 @@ def count_tokens(
     single_chunks = docs.where(~has_seams).select("doc_id", "n_bytes", count.alias("n_tokens"))
 
     huge = docs.where(has_seams).withColumn("key", text_key())
-    rounds = _splice_until_aligned(huge.select("key", "text"), tokenizer_path, chunk_chars, overlap_chars)
-    spliced = lookup(huge.drop("text"), reduce(DataFrame.union, rounds), ["key"])
+    settled = _splice_until_aligned(huge.select("key", "text"), tokenizer_path, chunk_chars, overlap_chars)
+    spliced = lookup(huge.drop("text"), reduce(DataFrame.union, settled), ["key"])
     return single_chunks.unionByName(spliced.drop("key"))
 
 

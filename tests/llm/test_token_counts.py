@@ -36,10 +36,10 @@ def test_counts_are_exact_wherever_the_seams_fall(spark, request, name):
 
 
 def test_only_texts_that_fail_to_align_get_a_wider_overlap(spark, word_bpe, monkeypatch):
-    rounds, stage = [], token_counts.stage
-    monkeypatch.setattr(token_counts, "stage", lambda *arguments: rounds.append(stage(*arguments)) or rounds[-1])
+    passes, stage = [], token_counts.stage
+    monkeypatch.setattr(token_counts, "stage", lambda *arguments: passes.append(stage(*arguments)) or passes[-1])
     count_tokens(documents(spark, [(1, prose(2000, 1)), (2, "a" * 1500)]), word_bpe.path, 1000, 128)
-    assert [sorted(row.aligned for row in counts.collect()) for counts in rounds] == [[False, True], [True]]
+    assert [sorted(row.aligned for row in counts.collect()) for counts in passes] == [[False, True], [True]]
 
 
 def test_empty_table(spark, word_bpe):
