@@ -1,20 +1,26 @@
 """Tell each block of documents how often its keys occur in the whole corpus.
 
 A shuffled row per shingle would be many times the corpus. Instead a block sends each bucket one row
-with its distinct keys as 32-bit codes, already counted, and gets back one byte per key in the same
-order. However hot a key is, it costs one entry per block.
+with its distinct keys, already counted, and gets back one byte per key in the same order.
 
-The answer is a *level*: 0 for a key that occurs once, otherwise about the logarithm of its count.
-Codes that collide can only raise a level, so level 0 is proof, and all blocks get the same level
-for the same key.
+With very many buckets those rows would hold a key or two, and a hot key would bring its bucket a
+row from every block. So beyond a fan-out, questions pass through relays. A relay merges those of
+one *lane* of blocks for one coarse bucket and asks the finer buckets in turn, which keeps the rows
+long and the input of every task bounded. The answers are the same either way.
+
+An answer is a *level*: 0 for a key that occurs once, otherwise about the logarithm of its count.
+The last bucket tells keys apart by 32 bits. A collision can only raise a level, so level 0 is
+proof, and all blocks get the same level for the same key.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,8 +37,11 @@ from tallygrid.llm.corpus import (
 )
 from tallygrid.llm.words import Ragged, bounds_of
 
-# A bucket gets the keys of at most this much text.
+MAX_FAN_OUT = 8192
+# A bucket or a relay gets the keys of at most about this much text.
 _BUCKET_BYTES = 16 << 20
+_QUESTIONS = "node long, asker long, keys binary, counts binary"
+_ANSWERS = "node long, asker long, levels binary"
 
 
 @dataclass(frozen=True)
@@ -65,19 +74,78 @@ def map_with_census(
 ) -> DataFrame:
     """Count the unsigned 64-bit ``keys_of`` all blocks, at most one per word, then apply ``work`` to each block."""
     n_bytes = total(blocks, "n_bytes")
-    n_tasks = task_count(blocks.sparkSession, n_bytes)
-    ask = partial(_ask, keys_of, max(4 * n_tasks, n_bytes // _BUCKET_BYTES))
-    questions = map_partitions(blocks, ask, "bucket int, block_id long, codes binary, counts binary")
-    answers = map_groups(questions, ["bucket"], _answer, "bucket int, block_id long, levels binary")
-    in_order = F.sort_array(F.collect_list(F.struct("bucket", "levels")))["levels"]
-    informed = blocks.join(answers.groupBy("block_id").agg(in_order.alias("answers")), "block_id", "left")
+    hop = _Hop.first_towards(max(4 * task_count(blocks.sparkSession, n_bytes), n_bytes // _BUCKET_BYTES))
+    laned = blocks.withColumn("lane", F.pmod(F.xxhash64("block_id"), F.lit(hop.n_lanes)))
+
+    def ask(row: dict[str, pa.Scalar]) -> Columns:
+        keys, counts = np.unique(keys_of(open_block(row["payload"])), return_counts=True)
+        return hop.ask(row["block_id"].as_py(), row["lane"].as_py(), keys, counts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for row in each_row(batches):
-            levels = np.frombuffer(b"".join(row["answers"].as_py() or ()), np.uint8)
+            levels = _joined(row["answers"].as_py() or [], np.uint8)
             yield from work(Block(row["block_id"].as_py(), open_block(row["payload"]), levels))
 
-    return map_partitions(informed, run, schema)
+    answers = hop.answers(map_partitions(laned, lambda batches: map(ask, each_row(batches)), _QUESTIONS))
+    in_order = F.sort_array(F.collect_list(F.struct("node", "levels")))["levels"]
+    per_block = answers.groupBy(F.col("asker").alias("block_id")).agg(in_order.alias("answers"))
+    return map_partitions(blocks.join(per_block, "block_id", "left"), run, schema)
+
+
+@dataclass(frozen=True)
+class _Hop:
+    """One shuffle of questions, to a node per bucket and lane. The last hop has a single lane."""
+
+    fan_out: int
+    n_buckets: int
+    n_lanes: int
+
+    @classmethod
+    def first_towards(cls, n_buckets: int) -> "_Hop":
+        n_hops = math.ceil(math.log(n_buckets, MAX_FAN_OUT))
+        fan_out = math.ceil(n_buckets ** (1 / n_hops))
+        return cls(fan_out, fan_out, fan_out ** (n_hops - 1))
+
+    def ask(self, asker: int, lane: int, keys: np.ndarray, counts: np.ndarray) -> Columns:
+        """The questions about ascending distinct keys. Buckets are ranges, so each gets one stretch of them."""
+        buckets, sizes = np.unique((keys >> 32) * np.uint64(self.n_buckets) >> 32, return_counts=True)
+        return {
+            "node": buckets.view(np.int64) * self.n_lanes + lane,
+            "asker": np.full(len(buckets), asker),
+            "keys": _cut(keys.astype(self._key_type), sizes),
+            "counts": _cut(np.minimum(counts, 1 << 31).astype(np.uint32), sizes),
+        }
+
+    def answers(self, questions: DataFrame) -> DataFrame:
+        if self.n_lanes == 1:
+            return map_groups(questions, ["node"], self._count, _ANSWERS)
+        onward = replace(self, n_buckets=self.n_buckets * self.fan_out, n_lanes=self.n_lanes // self.fan_out)
+        replies = onward.answers(map_groups(questions, ["node"], partial(self._pass_on, onward), _QUESTIONS))
+        both = questions.unionByName(replies.toDF("replier", "node", "levels"), allowMissingColumns=True)
+        return map_groups(both, ["node"], self._pass_back, _ANSWERS)
+
+    @property
+    def _key_type(self) -> type:
+        return np.uint32 if self.n_lanes == 1 else np.uint64
+
+    def _merge(self, questions: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct keys asked about, their total counts, and the place among them of each key as asked."""
+        keys, places = np.unique(_joined(questions["keys"].to_pylist(), self._key_type), return_inverse=True)
+        return keys, np.bincount(places, _joined(questions["counts"].to_pylist(), np.uint32)), places
+
+    def _count(self, questions: pa.Table) -> Columns:
+        _, counts, places = self._merge(questions)
+        return _reply(questions, np.ceil(np.log2(counts)).astype(np.uint8)[places])
+
+    def _pass_on(self, onward: "_Hop", questions: pa.Table) -> Columns:
+        node, (keys, counts, _) = questions["node"][0].as_py(), self._merge(questions)
+        return onward.ask(node, node % self.n_lanes // self.fan_out, keys, counts)
+
+    def _pass_back(self, rows: pa.Table) -> Columns:
+        is_reply = pc.field("replier").is_valid()
+        questions, replies = rows.filter(~is_reply), rows.filter(is_reply).sort_by("replier")
+        *_, places = self._merge(questions)
+        return _reply(questions, _joined(replies["levels"].to_pylist(), np.uint8)[places])
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -89,26 +157,14 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield {"block_id": [block_id], "n_bytes": [batch.nbytes], "payload": [sink.getvalue().to_pybytes()]}
 
 
-def _ask(keys_of: Callable, n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for row in each_row(batches):
-        keys, counts = np.unique(keys_of(open_block(row["payload"])), return_counts=True)
-        buckets, sizes = np.unique((keys >> 32) * np.uint64(n_buckets) >> 32, return_counts=True)
-        yield {
-            "bucket": buckets.astype(np.int32),
-            "block_id": np.full(len(buckets), row["block_id"].as_py()),
-            "codes": _cut(keys.astype(np.uint32), sizes),
-            "counts": _cut(counts.astype(np.uint32), sizes),
-        }
-
-
-def _answer(questions: pa.Table) -> Columns:
-    codes, counts = (questions[name].to_pylist() for name in ("codes", "counts"))
-    key_of = np.unique(np.frombuffer(b"".join(codes), np.uint32), return_inverse=True)[1]
-    totals = np.bincount(key_of, np.frombuffer(b"".join(counts), np.uint32))
-    levels = np.ceil(np.log2(totals)).astype(np.uint8)[key_of]
-    sizes = [len(asked) // 4 for asked in codes]
-    return {"bucket": questions["bucket"], "block_id": questions["block_id"], "levels": _cut(levels, sizes)}
+def _reply(questions: pa.Table, levels: np.ndarray) -> Columns:
+    sizes = pc.binary_length(questions["counts"]).to_numpy() // 4
+    return {"node": questions["node"], "asker": questions["asker"], "levels": _cut(levels, sizes)}
 
 
 def _cut(values: np.ndarray, sizes: np.ndarray) -> list[bytes]:
     return [part.tobytes() for part in Ragged(values, bounds_of(sizes))]
+
+
+def _joined(parts: list[bytes], dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(parts), dtype)
