@@ -212,7 +212,7 @@ def _link_groups(min_percent: int, batches: Iterator[pa.RecordBatch]) -> Iterato
             if (linked := left.links(right, min_percent)).any():
                 partners = linked @ right.copies
                 if right is left:
-                    partners -= linked.diagonal() * left.copies
+                    # A member's row and its column are the same node.
                     np.fill_diagonal(linked, True)
                 else:
                     partners = np.append(partners, left.copies @ linked)

@@ -66,14 +66,22 @@ class TokenGroup:
         return np.flatnonzero(100 * overlaps >= min_percent * self.sizes)
 
     def links(self, other: "TokenGroup", min_percent: int) -> np.ndarray:
-        """Which members link with which of the other group's. Only qualifying members are opened."""
+        """Which members link with which of the other group's. Only qualifying members are opened.
+
+        Within one group, a member is held against the union of the rest, and never links with itself.
+        """
         linked = np.zeros((len(self.sizes), len(other.sizes)), bool)
-        mine, theirs = _are_in(self.union, other.union), _are_in(other.union, self.union)
+        if other is self:
+            mine = theirs = np.bincount(self.members.values) > 1
+        else:
+            mine, theirs = _are_in(self.union, other.union), _are_in(other.union, self.union)
         rows, columns = self.qualifying(mine, min_percent), other.qualifying(theirs, min_percent)
         if len(rows) and len(columns):
             shared = _intersection_sizes(self._open(rows, mine), other._open(columns, theirs), int(mine.sum()))
             united = self.sizes[rows, None] + other.sizes[columns] - shared
             linked[np.ix_(rows, columns)] = 100 * shared >= min_percent * united
+        if other is self:
+            np.fill_diagonal(linked, False)
         return linked
 
     def _open(self, members: np.ndarray, is_common: np.ndarray) -> Ragged:
