@@ -17,13 +17,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.llm.corpus import read_corpus_table, stage, text_column, total, whole_text
 from tallygrid.llm.simhash import HammingIndex, window_fingerprints
-from tallygrid.llm.words import Ragged, Words, bounds_of, shingles
+from tallygrid.llm.words import Ragged, bounds_of, hashed_terms, shingles
 
 _MATCHES = "array<struct<item_id: long, first_word: long, n_words: int, similarity: double>>"
 _WINDOWS_AT_ONCE = 1024
@@ -104,7 +103,7 @@ class BenchmarkIndex:
         return items, HammingIndex(fingerprints, self._likeness.radius), min(weights.sum() for _, weights in weighted)
 
     def _shingles(self, texts: pa.Array) -> Ragged:
-        return shingles(Words.alphanumeric(pc.utf8_lower(texts)).hashes(), self._likeness.shingle_words)
+        return shingles(hashed_terms(texts), self._likeness.shingle_words)
 
     def _places(self, hashes: np.ndarray) -> np.ndarray:
         """Where each shingle is among the items' shingles, or -1."""

@@ -35,7 +35,7 @@ from tallygrid.llm.corpus import (
     whole_text,
 )
 from tallygrid.llm.identifiers import HINT, KINDS, Span, canonical_form, find_identifiers
-from tallygrid.llm.words import Ragged, Words
+from tallygrid.llm.words import Ragged, hashed_terms
 from tallygrid.operators.skew import broadcast_if_few, lookup
 
 _CONTEXTS = "key binary, entity long, terms array<long>"
@@ -112,7 +112,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def _terms(texts: pa.Array) -> Ragged:
-    return Words.alphanumeric(pc.utf8_lower(texts)).hashes().view(np.int64)
+    return hashed_terms(texts).view(np.int64)
 
 
 def _term_counts(batch: pa.RecordBatch) -> Columns:

@@ -17,14 +17,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.llm.corpus import read_corpus_table, text_column, whole_text
 from tallygrid.llm.training import in_fold, labelled_sample, score_report, sigmoid
-from tallygrid.llm.words import Ragged, Words, bounds_of, shingles
+from tallygrid.llm.words import Ragged, bounds_of, hashed_terms, shingles
 
 REJECT_AT = 0.7
 WINDOW_WORDS = 32
@@ -89,12 +88,7 @@ class ToxicityModel:
         return cls(Dictionaries.train(vocabularies, is_toxic), best, fits[best][1])
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        return sigmoid(_evidence(self.dictionaries.savings(word_codes(texts)), self.min_saving) @ self.weights)
-
-
-def word_codes(texts: pa.Array) -> Ragged:
-    """The eight-byte code of every word, whatever its case and the punctuation around it."""
-    return Words.alphanumeric(pc.utf8_lower(texts)).hashes()
+        return sigmoid(_evidence(self.dictionaries.savings(hashed_terms(texts)), self.min_saving) @ self.weights)
 
 
 def train_toxicity_model(
@@ -127,7 +121,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, reject_at: float = REJECT_
 
 
 def _codes_as_longs(texts: pa.Array) -> pa.Array:
-    return word_codes(texts).view(np.int64).to_arrow()
+    return hashed_terms(texts).view(np.int64).to_arrow()
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:

@@ -6,6 +6,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -168,6 +169,12 @@ class Words:
         return Ragged(hashes, self.bounds)
 
 
+def hashed_terms(texts: pa.Array) -> Ragged:
+    """A hash of every word of each text, whatever its letter case and the punctuation around it."""
+    folded = pc.replace_substring(pc.replace_substring(pc.utf8_lower(texts), "ß", "ss"), "ς", "σ")
+    return Words.alphanumeric(folded).hashes()
+
+
 def shingles(words: Ragged, width: int, keep_short: bool = False) -> Ragged:
     """The hash of every run of ``width`` hashed words in each text, in order.
 

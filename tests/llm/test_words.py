@@ -11,7 +11,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from tallygrid.llm import corpus
 from tallygrid.llm.tokenizer import Encoder
-from tallygrid.llm.words import Ragged, Words, shingles
+from tallygrid.llm.words import Ragged, Words, hashed_terms, shingles
 from tests.llm.texts import prose
 
 FRAGMENTS = [*"aB \n\t\r\x1c.,!'-_09é漢😀İΣ́  \u0085", "  ", "'s", "'re", "<|endoftext|>", "<|", "z" * 45]
@@ -48,6 +48,11 @@ def test_shingles_are_equal_exactly_when_their_words_are(texts, width):
     assert len(set(zip(runs, hashed.values))) == len(set(runs)) == len(set(hashed.values))
 
 
+def test_terms_ignore_case_and_punctuation():
+    lower, upper = hashed_terms(as_array(["große οδός été", "«GROSSE» ΟΔΌΣ—ÉTÉ!"]))
+    assert len(lower) == 3 and lower.tolist() == upper.tolist()
+
+
 @pytest.mark.parametrize("name", ["byte_bpe", "word_bpe"])
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(request, name):
     vocabulary = request.getfixturevalue(name)
