@@ -14,16 +14,22 @@ from tallygrid.sources.shop import Shop
 TRAINED_BEFORE = date(2025, 2, 1)
 # One shared basket says nothing: in a large order, everything shares a basket with everything.
 MIN_SHARED_BASKETS = 2
+# A basket with this many products besides a pair counts half for that pair.
+HALF_WEIGHT_ITEMS = 30
 
 
 def recommend_related(ingestions: DataFrame, suggestions: int = 5) -> DataFrame:
     """For every sold SKU, the other SKUs to suggest, best first.
 
-    A partner scores a point per shared basket. The overall best sellers score a fraction of a
-    point with everything, so they fill the places for which a product has too few partners.
+    A partner scores up to a point per shared basket, and less the larger the basket is. The overall
+    best sellers score a fraction of a point with everything, so they fill the places for which a
+    product has too few partners.
     """
     members = basket_members(ingestions)
-    partners = both_directions(frequent_pairs(members, MIN_SHARED_BASKETS).toDF("source", "target", "score"))
+    # Whole thousandths add up to the same score in any order.
+    weight = F.floor(1000 * HALF_WEIGHT_ITEMS / (HALF_WEIGHT_ITEMS + F.col("n_items") - 2))
+    pairs = frequent_pairs(members, MIN_SHARED_BASKETS, score=F.sum(weight) / 1000)
+    partners = both_directions(pairs.drop("baskets").toDF("source", "target", "score"))
 
     popularity = checkpoint(basket_counts(members))
     best_sellers = [

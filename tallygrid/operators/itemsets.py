@@ -13,7 +13,7 @@ that other baskets propose.
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrid.operators.skew import lookup
@@ -25,12 +25,13 @@ BLOCK_SIZE = 128
 
 
 def frequent_sets(
-    members: DataFrame, min_baskets: int, max_size: int, block_size: int = BLOCK_SIZE
+    members: DataFrame, min_baskets: int, max_size: int, block_size: int = BLOCK_SIZE, **measures: Column
 ) -> Iterator[DataFrame]:
     """Yield, for each size from 2 to ``max_size``, the sets held by at least ``min_baskets`` baskets.
 
     ``members`` holds distinct, non-null ``(basket, item)`` rows and is read several times. Each
-    result has the ascending columns ``item_1`` to ``item_<size>``, and the count ``baskets``.
+    result has the ascending columns ``item_1`` to ``item_<size>``, the count ``baskets``, and further
+    ``measures`` over those baskets, which may use ``n_items``: how many items were paired in each.
     """
     sizes = members.groupBy("basket").agg(F.count("*").alias("basket_size"))
     oversized = materialize(sizes.where(F.col("basket_size") > block_size), "oversized-baskets")
@@ -45,17 +46,18 @@ def frequent_sets(
             large = members.where(F.col("basket_size").isNotNull())
             occurrences = _add_oversized_baskets(occurrences, large, prefix, min_baskets, block_size)
         occurrences = occurrences.withColumnsRenamed({"low": items[-2], "high": items[-1]})
-        counts = occurrences.groupBy(*items).agg(F.count("*").alias("baskets"))
+        sized = occurrences.withColumn("n_items", F.coalesce("basket_size", "n_items")).groupBy(*items)
+        counts = sized.agg(F.count("*").alias("baskets"), *(value.alias(name) for name, value in measures.items()))
         frequent = materialize(counts.where(F.col("baskets") >= min_baskets), "frequent-sets")
         yield frequent
         if size < max_size:
-            surviving = lookup(occurrences, frequent.select(*items), items, "left_semi")
+            surviving = lookup(occurrences.drop("n_items"), frequent.select(*items), items, "left_semi")
             members = materialize(surviving.withColumnRenamed(items[-1], "item"), "set-members")
 
 
-def frequent_pairs(members: DataFrame, min_baskets: int, block_size: int = BLOCK_SIZE) -> DataFrame:
+def frequent_pairs(members: DataFrame, min_baskets: int, block_size: int = BLOCK_SIZE, **measures: Column) -> DataFrame:
     """The pairs ``item_1 < item_2`` that share at least ``min_baskets`` baskets, with that count."""
-    return next(frequent_sets(members, min_baskets, 2, block_size))
+    return next(frequent_sets(members, min_baskets, 2, block_size, **measures))
 
 
 def _pairs_in_small_baskets(members: DataFrame, prefix: Sequence[str]) -> DataFrame:
@@ -66,8 +68,9 @@ def _pairs_in_small_baskets(members: DataFrame, prefix: Sequence[str]) -> DataFr
 def _expand(blocks: DataFrame, prefix: Sequence[str]) -> DataFrame:
     """Combine the two bounded arrays ``lows`` and ``highs`` of each row into ascending pairs."""
     return (
-        blocks.withColumn("low", F.explode("lows"))
-        .select(*prefix, "basket", "basket_size", "low", F.explode("highs").alias("high"))
+        blocks.withColumn("n_items", F.size("lows"))
+        .withColumn("low", F.explode("lows"))
+        .select(*prefix, "basket", "basket_size", "n_items", "low", F.explode("highs").alias("high"))
         .where(F.col("low") < F.col("high"))
     )
 
@@ -94,7 +97,7 @@ def _add_oversized_baskets(
     )
     # A basket that both items deferred is found from either end.
     probed = lookup(probes, members, membership, "inner").drop("item").distinct()
-    return proposed.unionByName(probed)
+    return proposed.unionByName(probed, allowMissingColumns=True)
 
 
 def _pairs_in_tiles(members: DataFrame, prefix: Sequence[str], block_size: int) -> DataFrame:

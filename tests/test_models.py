@@ -78,6 +78,12 @@ def test_partners_come_before_best_sellers_until_products_run_out(spark):
     assert suggested == [(1, 1, 2), (1, 2, 3), (2, 1, 1), (2, 2, 3), (3, 1, 1), (3, 2, 2)]
 
 
+def test_two_small_baskets_outweigh_three_huge_ones(spark):
+    baskets = {"a": [1, 2], "b": [1, 2]} | {f"c{n}": [1, 3, *range(1000 * n, 1000 * n + 200)] for n in (1, 2, 3)}
+    rows = ingestions(spark, [(sku, order, 1, jan(1), None) for order, skus in baskets.items() for sku in skus])
+    assert [row[:3] for row in tuples(recommend_related(rows, 2).where("sku_id = 1"))] == [(1, 1, 2), (1, 2, 3)]
+
+
 def test_risk_ranks_corrections_and_is_calibrated(spark, medium_shop):
     area_under_curve, bias = score(correction_risk_model, spark, medium_shop)
     assert area_under_curve >= 0.72 and abs(bias) <= 0.03
