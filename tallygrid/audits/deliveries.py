@@ -10,7 +10,7 @@ from tallygrid.functions.parsing import parse_timestamp
 from tallygrid.operators.latest import ingestion_recency, newest
 from tallygrid.plans.sales import SALE_VERSION, current_sales
 from tallygrid.schemas import ARRIVAL, SALE_KEY, STAMP
-from tallygrid.sources.csv_delivery import PRODUCT_FILES, SALES_FILES, CsvDelivery, CsvLayout, survey_files
+from tallygrid.sources.csv_delivery import PRODUCT_FILES, SALES_FILES, CsvDelivery, CsvLayout, inspect_files
 from tallygrid.sources.shop import Shop
 
 
@@ -42,7 +42,7 @@ def _of_both_sources(check: Callable[[CsvLayout], DataFrame]) -> DataFrame:
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file delivered to the shop, with the required columns that it lacks and its number of records."""
     shop, columns = Shop(spark, data_dir), ["file_id", "missing_columns", "extra_columns", "header_ok", "data_rows"]
-    return _of_both_sources(lambda layout: survey_files(spark, shop.restored_files(layout), layout).select(*columns))
+    return _of_both_sources(lambda layout: inspect_files(spark, shop.restored_files(layout), layout).select(*columns))
 
 
 def csv_field_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -169,7 +169,7 @@ def read_delivery(
 
     noted = staged.where(~is_record | F.col("number_fault").isNotNull()).groupBy("split")
     first_fault = F.min(F.when(is_record, F.struct("position", "number_fault"))).alias("first_fault")
-    splits = _judge_files(noted.agg(*(F.max(name).alias(name) for name in _SUMMARY), first_fault))
+    splits = _with_file_findings(noted.agg(*(F.max(name).alias(name) for name in _SUMMARY), first_fault))
     splits = materialize(_number_rows(splits), f"{layout.source}-splits")
 
     about_file = ["file", "file_id", "header_ok", "sound", "file_fault"]
@@ -186,11 +186,11 @@ def read_delivery(
     return CsvDelivery(layout, _one_row_per_file(splits, "sound", "status", "refusal", "split"), records)
 
 
-def survey_files(spark: SparkSession, paths: str | Sequence[str], layout: CsvLayout) -> DataFrame:
+def inspect_files(spark: SparkSession, paths: str | Sequence[str], layout: CsvLayout) -> DataFrame:
     """The ``files`` of a delivery as far as headers and record counts tell. No field is checked or stored."""
     scanned, _ = _Scan(layout.fields.names, keep_records=False).over(spark, paths)
     with reading(f"{layout.source} delivery"):
-        return materialize(_one_row_per_file(_judge_files(scanned)), f"{layout.source}-survey")
+        return materialize(_one_row_per_file(_with_file_findings(scanned)), f"{layout.source}-headers")
 
 
 @dataclass(frozen=True)
@@ -259,7 +259,7 @@ def _fields_at(records: list[list[str]], place: int | None) -> list[str]:
     return [record[place] if place < len(record) else "" for record in records]
 
 
-def _judge_files(summaries: DataFrame) -> DataFrame:
+def _with_file_findings(summaries: DataFrame) -> DataFrame:
     """Add to each split's summary what holds for its whole file."""
     read_fault = F.min("read_fault").over(Window.partitionBy("file"))
     judged = summaries.withColumn("read_fault", read_fault).withColumn("readable", F.col("read_fault").isNull())

@@ -15,7 +15,7 @@ from tallygrid.schemas import INGESTIONS, SALE_FIELDS
 from tallygrid.sinks.exports import export_source_csv
 from tallygrid.sources import csv_delivery, csv_scan
 from tallygrid.sources.csv_archive import ARCHIVE, restore_files
-from tallygrid.sources.csv_delivery import SALES_FILES, read_delivery, survey_files
+from tallygrid.sources.csv_delivery import SALES_FILES, read_delivery, inspect_files
 from tests import awkward
 from tests.rows import archived, frame, tuples
 
@@ -103,11 +103,11 @@ def test_exactly_the_named_files_are_read_in_the_order_named(spark, tmp_path):
     assert tuples(delivery.sound_rows().select("ingest_seq", "sales")) == [(units + 1, units) for units in range(5)]
 
 
-def test_a_survey_stores_no_record(spark, tmp_path, monkeypatch):
+def test_inspecting_files_stores_no_record(spark, tmp_path, monkeypatch):
     stored, materialize = [], csv_delivery.materialize
     monkeypatch.setattr(csv_delivery, "materialize", lambda *given: stored.append(materialize(*given)) or stored[-1])
     (tmp_path / "7.csv").write_text("sku_id,note,sales\n1,a,x\n\n2,b,y\n3,c,z\n")
-    files = survey_files(spark, str(tmp_path), SALES_FILES).select("file_id", "missing_columns", "data_rows")
+    files = inspect_files(spark, str(tmp_path), SALES_FILES).select("file_id", "missing_columns", "data_rows")
     assert tuples(files) == [(7, "order_id, orderdate_utc, insert_timestamp_utc", 3)]
     assert [table.count() for table in stored] == [1]
 
