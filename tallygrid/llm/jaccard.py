@@ -89,14 +89,14 @@ class JaccardJoin:
         rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
         rows = stage(self._classify(docs).where("n_links > 0").select("component", "doc_id", "key"), "linked-rows")
         winners = rows.groupBy("component").agg(F.min(rank).alias("winner"))
-        verdicts = lookup(rows, winners, ["component"]).groupBy("doc_id", "key")
-        verdicts = verdicts.agg(F.bool_or(rank == F.col("winner")).alias("wins"), F.count("*").alias("n_rows"))
-        verdicts = stage(verdicts, "duplicate-verdicts")
+        rulings = lookup(rows, winners, ["component"]).groupBy("doc_id", "key")
+        rulings = rulings.agg(F.bool_or(rank == F.col("winner")).alias("wins"), F.count("*").alias("n_rows"))
+        rulings = stage(rulings, "duplicate-rulings")
 
         keyed = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long"), text_key().alias("key"))
-        judged = lookup(keyed, broadcast_if_few(verdicts, verdicts.count()), ["doc_id", "key"], nulls_match=True)
+        judged = lookup(keyed, broadcast_if_few(rulings, rulings.count()), ["doc_id", "key"], nulls_match=True)
         kept = judged.where("wins IS NULL OR wins AND n_rows = 1").select("row")
-        if not verdicts.where("wins AND n_rows > 1").isEmpty():
+        if not rulings.where("wins AND n_rows > 1").isEmpty():
             tied = judged.where("wins AND n_rows > 1").groupBy("key")
             kept = kept.union(tied.agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")).select("row"))
         return kept.select("row.*")

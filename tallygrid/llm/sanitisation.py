@@ -90,12 +90,12 @@ def with_sanitised_text(docs: DataFrame, policy: Policy = Policy()) -> DataFrame
     points of the original. A null text stays null, with no spans. Repeated rows count as documents
     in the probabilities, but not as different texts.
     """
-    verdict = F.struct("term", (F.col("disclosure") >= policy.remove_at).alias("remove"))
-    verdicts = disclosure_risks(docs, policy).groupBy("key").agg(F.collect_list(verdict).alias("verdicts"))
-    verdicts = stage(verdicts, "risky-terms")
+    ruling = F.struct("term", (F.col("disclosure") >= policy.remove_at).alias("remove"))
+    rulings = disclosure_risks(docs, policy).groupBy("key").agg(F.collect_list(ruling).alias("rulings"))
+    rulings = stage(rulings, "risky-terms")
     keyed = docs.select(F.struct("*").alias("row"), text_key().alias("key"))
-    judged = lookup(keyed, broadcast_if_few(verdicts, total(verdicts, F.size("verdicts"))), ["key"])
-    arguments = whole_text("row.text"), F.col("verdicts")
+    judged = lookup(keyed, broadcast_if_few(rulings, total(rulings, F.size("rulings"))), ["key"])
+    arguments = whole_text("row.text"), F.col("rulings")
     result = text_column(docs.sparkSession, partial(_sanitise, policy), _SANITISED, *arguments)
     return judged.select("row", result.alias("result")).select(
         "row", F.coalesce("result.text", "row.text").alias("text"), "result.spans"
@@ -156,11 +156,11 @@ def _contexts(policy: Policy, batch: pa.RecordBatch) -> Columns:
     return as_columns(contexts, "key", "entity", "terms")
 
 
-def _sanitise(policy: Policy, texts: pa.Array, verdicts: pa.Array) -> list[tuple[str | None, list[Span]]]:
+def _sanitise(policy: Policy, texts: pa.Array, rulings: pa.Array) -> list[tuple[str | None, list[Span]]]:
     """The new text, if it changes, and the spans of each document."""
     results = [(None, [])] * len(texts)
     for row, text, spans in _mentions(policy, texts):
-        if risky := {verdict["term"]: verdict["remove"] for verdict in verdicts[row].as_py() or ()}:
+        if risky := {ruling["term"]: ruling["remove"] for ruling in rulings[row].as_py() or ()}:
             spans += sorted(_risky_spans(text, spans, risky))
         gaps, ordered = _between(text, spans)
         results[row] = "".join(gap + _stand_in(text, span) for gap, span in zip(gaps, ordered)) + gaps[-1], spans
