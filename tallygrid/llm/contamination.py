@@ -13,6 +13,7 @@ fingerprinted. This changes no result and spares clean text nearly all the work.
 import math
 from collections import Counter
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -20,9 +21,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygrid.llm.corpus import read_corpus_table, stage, text_column, total, whole_text
+from tallygrid.llm.corpus import read_corpus_table, stage, text_column, text_key, total, whole_text
 from tallygrid.llm.simhash import HammingIndex, window_fingerprints
 from tallygrid.llm.words import Ragged, bounds_of, hashed_terms, shingles
+from tallygrid.operators.skew import broadcast_if_few, lookup
 
 _MATCHES = "array<struct<item_id: long, first_word: long, n_words: int, similarity: double>>"
 _WINDOWS_AT_ONCE = 1024
@@ -40,26 +42,34 @@ class Likeness:
     min_similarity: float = 0.8
     radius: int = 20
 
+    def shingles(self, texts: pa.Array) -> Ragged:
+        return shingles(hashed_terms(texts), self.shingle_words)
+
 
 class BenchmarkIndex:
-    """Some items, with a Hamming index for each of their lengths."""
+    """Some items, with a Hamming index for each of their lengths.
+
+    If they are part of a benchmark, ``stock`` has the ``n_holders`` in all of it of each recurring ``shingle``.
+    """
 
-    def __init__(self, items: pa.Table, likeness: Likeness) -> None:
+    def __init__(self, items: pa.Table, likeness: Likeness, stock: pa.Table | None = None) -> None:
         self._likeness = likeness
         self._item_ids = items["item_id"].to_pylist()
-        self._items = self._shingles(items["text"].combine_chunks())
+        self._items = likeness.shingles(items["text"].combine_chunks())
         distinct = self._items.distinct()
         self._known, n_holders = np.unique(distinct.values, return_counts=True)
+        self._holder_sizes = Ragged(self._items.sizes[distinct.rows[np.argsort(distinct.values)]], bounds_of(n_holders))
+        if stock is not None:
+            n_holders[np.searchsorted(self._known, stock["shingle"].to_numpy().view(np.uint64))] = stock["n_holders"]
         # The last weight is that of the shingles which no item has.
         self._weights = np.rint(64 / np.log2(1 + np.append(n_holders, 1))).astype(np.int64)
-        self._holder_sizes = Ragged(self._items.sizes[distinct.rows[np.argsort(distinct.values)]], bounds_of(n_holders))
         self._may_be_known = np.zeros(1 << _FILTER_BITS, bool)
         self._may_be_known[self._known >> 64 - _FILTER_BITS] = True
         self._by_size = {size: self._index_items_of(size) for size in set(self._items.sizes.tolist()) - {0}}
 
     def matches(self, texts: pa.Array) -> list[list[tuple]]:
         """For each text and each item in it, the most similar window; the first of equal ones."""
-        hashes = self._shingles(texts)
+        hashes = self._likeness.shingles(texts)
         places = Ragged(self._places(hashes.values), hashes.bounds)
         known = places.where(places.values >= 0)
         found = [[] for _ in range(len(texts))]
@@ -102,9 +112,6 @@ class BenchmarkIndex:
         fingerprints = np.concatenate([window_fingerprints(*pair, np.array([0]), size) for pair in weighted])
         return items, HammingIndex(fingerprints, self._likeness.radius), min(weights.sum() for _, weights in weighted)
 
-    def _shingles(self, texts: pa.Array) -> Ragged:
-        return shingles(hashed_terms(texts), self._likeness.shingle_words)
-
     def _places(self, hashes: np.ndarray) -> np.ndarray:
         """Where each shingle is among the items' shingles, or -1."""
         places = np.full(len(hashes), -1)
@@ -119,19 +126,29 @@ def with_benchmark_matches(
 ) -> DataFrame:
     """Each ``row`` of ``docs`` as a struct, with its ``matches``: item, first word, words and similarity.
 
-    Documents are never shuffled. The benchmark (``item_id``, ``text``) is broadcast in parts of about
-    ``part_bytes``, one part per pass. Items with equal texts count once, under the least id, and
-    items that are null or shorter than a shingle match nothing.
+    The benchmark (``item_id``, ``text``) is broadcast in parts of about ``part_bytes``, one per pass over
+    the documents; the result does not depend on their number. Items with equal texts count once,
+    under the least id, and items that are null or shorter than a shingle match nothing.
     """
     spark = docs.sparkSession
     items = benchmark.groupBy(whole_text().alias("text")).agg(F.min("item_id").cast("long").alias("item_id"))
-    n_parts = math.ceil(total(items, F.octet_length("text")) / part_bytes)
-    marked = docs.select(F.struct("*").alias("row"), F.array().cast(_MATCHES).alias("matches"))
-    for part in range(n_parts):
-        index = BenchmarkIndex(items.where(F.pmod(F.xxhash64("text"), F.lit(n_parts)) == part).toArrow(), likeness)
-        marked = stage(marked, "benchmark-matches") if part else marked
-        marked = marked.withColumn("matches", F.sort_array(F.concat("matches", _matches_in(spark, index))))
-    return marked
+    n_parts = total(items, F.octet_length("text")) // part_bytes + 1
+    items = items.withColumn("part", F.pmod(F.xxhash64("text"), F.lit(n_parts)))
+    stock = stage(_stock_phrases(items, likeness), "stock-phrases") if n_parts > 1 else None
+
+    def matches_in(part: int) -> Column:
+        own_items, own_stock = (rows and rows.where(F.col("part") == part).toArrow() for rows in (items, stock))
+        index = spark.sparkContext.broadcast(BenchmarkIndex(own_items, likeness, own_stock))
+        return text_column(spark, lambda texts: index.value.matches(texts), _MATCHES, whole_text("row.text"))
+
+    rows, matches = docs.select(F.struct("*").alias("row"), text_key().alias("key")), matches_in(0)
+    if n_parts > 1:
+        passes = (stage(rows.select("key", F.explode(matches_in(part))), "matches") for part in range(1, n_parts))
+        found = reduce(DataFrame.union, passes).toDF("key", "match")
+        others = stage(found.groupBy("key").agg(F.collect_set("match").alias("more")), "matches")
+        rows = lookup(rows, broadcast_if_few(others, total(others, F.size("more"))), ["key"])
+        matches = F.concat(matches, F.coalesce("more", F.array()))
+    return rows.select("row", F.sort_array(matches).alias("matches"))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -153,9 +170,16 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, likeness: Likeness
     return with_benchmark_matches(docs, benchmark, likeness).where(F.size("matches") == 0).select("row.*")
 
 
-def _matches_in(spark: SparkSession, index: BenchmarkIndex) -> Column:
-    shared = spark.sparkContext.broadcast(index)
-    return text_column(spark, lambda texts: shared.value.matches(texts), _MATCHES, whole_text("row.text"))
+def _stock_phrases(items: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each ``shingle`` that several items hold, with their number, once for each ``part`` that has it."""
+
+    def distinct_shingles(texts: pa.Array) -> pa.Array:
+        return likeness.shingles(texts).distinct().view(np.int64).to_arrow()
+
+    held = text_column(items.sparkSession, distinct_shingles, "array<long>", items.text)
+    by_shingle = items.select("part", F.explode(held).alias("shingle")).groupBy("shingle")
+    counted = by_shingle.agg(F.count("*").alias("n_holders"), F.collect_set("part").alias("parts"))
+    return counted.where("n_holders > 1").select("shingle", "n_holders", F.explode("parts").alias("part"))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

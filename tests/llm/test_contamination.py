@@ -94,6 +94,14 @@ def test_a_benchmark_too_large_for_one_broadcast_is_taken_in_parts(spark, benchm
     assert dict(marked.select("row.doc_id", "matches.item_id").collect()) == {0: [0], 1: [1], 2: [2, 3], None: [4]}
 
 
+def test_weights_do_not_depend_on_the_number_of_parts(spark):
+    texts = [f"{prose(30, 'instructions')} {prose(40, number)}" for number in range(8)]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    docs = documents(spark, [(number, edited(text, 1, number)) for number, text in enumerate(texts)])
+    whole, in_parts = (in_any_order(with_benchmark_matches(docs, items, part_bytes=size)) for size in (10**6, 2000))
+    assert whole == in_parts and any(0.8 < match.similarity < 1 for _, matches in whole for match in matches)
+
+
 def test_a_generated_corpus(spark, medium_shop):
     items = pq.read_table(f"{medium_shop}/benchmark.parquet")["text"].to_pylist()
     docs = pq.read_table(f"{medium_shop}/documents.parquet").to_pylist()
