@@ -31,7 +31,7 @@ from tallygrid.llm.dimension_scan import BestSoFar, DimensionScan, inner_product
 from tallygrid.llm.words import Ragged
 
 _HITS = "query_id long, vec_id long, score double"
-_SHARDS = "bundle int, part int, ids array<long>, lists array<int>, vectors binary, blocks binary"
+_SHARDS = "bundle int, part int, ids array<long>, lists array<int>, copy_nos array<int>, vectors binary, blocks binary"
 _REQUESTS = "bundle int, part int, query_ids array<long>, to_beat array<double>, queries binary, probed binary"
 _QUERIES_PER_BATCH = 512
 _CANDIDATES_PER_STEP = 128
@@ -178,11 +178,14 @@ def _assign_lists(centroids: np.ndarray, batches: Iterator[pa.RecordBatch]) -> I
 def _build_shard(layout: _Layout, members: pa.Table) -> Columns:
     members = members.sort_by([("list", "ascending"), ("vec_id", "ascending")])
     vectors = layout.scan.rotate(layout.matrix(members["embedding"]))
+    copies = Ragged.grouping(np.unique(vectors.originals, axis=0, return_inverse=True)[1].ravel())
+    copy_nos = (np.arange(len(members)) - copies.bounds[copies.rows])[np.argsort(copies.values)]
     return {
         "bundle": members["bundle"][:1],
         "part": members["part"][:1],
         "ids": [members["vec_id"].to_numpy()],
         "lists": [members["list"].to_numpy()],
+        "copy_nos": [copy_nos.astype(np.int32)],
         "vectors": [vectors.originals.tobytes()],
         "blocks": [vectors.blocks.tobytes()],
     }
@@ -219,7 +222,10 @@ def _scan_shard(layout: _Layout, k: int, row: dict[str, pa.Scalar]) -> Columns:
     shard = layout.scan.restore(np.frombuffer(row["vectors"].as_py()).reshape(len(ids), -1), row["blocks"].as_py())
     is_probed = np.frombuffer(row["probed"].as_py(), bool).reshape(len(query_ids), -1)
     best = BestSoFar(len(query_ids), k)
-    for members, askers in zip(Ragged.grouping(lists // len(layout.n_parts)), map(np.flatnonzero, is_probed.T)):
+    # Of equal vectors, only those with the least ids can win: k of them, and one that may be the query itself.
+    by_list = Ragged.grouping(lists // len(layout.n_parts))
+    by_list = by_list.where(row["copy_nos"].values.to_numpy()[by_list.values] <= k)
+    for members, askers in zip(by_list, map(np.flatnonzero, is_probed.T)):
         asking = queries[askers]
         for first in range(0, len(members) if len(askers) else 0, _CANDIDATES_PER_STEP):
             step = members[first : first + _CANDIDATES_PER_STEP]
