@@ -6,10 +6,11 @@ import pytest
 
 import tallygrid
 from tallygrid.definitions import definition
-from tallygrid.queries import all_queries
+from tallygrid.queries import PACKAGES, all_queries
 from tests.compare import assert_matches_sql, connect
 
-SQL_FILES = [path for path in Path(tallygrid.__file__).parent.glob("*/*.sql") if ".spark" not in path.suffixes]
+LIBRARY = Path(tallygrid.__file__).parent
+SQL_FILES = [path for package in PACKAGES for path in LIBRARY.glob(f"{package}/*.sql") if ".spark" not in path.suffixes]
 DEFINITIONS = {path.stem: f"{path.parent.name}/{path.stem}" for path in sorted(SQL_FILES)} | dict.fromkeys(
     ["sql_revenue_build", "catalog_revenue_build", "stream_daily_revenue"], "plans/daily_revenue"
 )
