@@ -96,6 +96,10 @@ def map_partitions(
     return rows.mapInArrow(run, schema)
 
 
+def map_batches(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+    return map_partitions(rows, lambda batches: map(work, batches), schema)
+
+
 def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
     """Apply ``work`` to batches whose column ``text`` is of bounded size."""
     return map_partitions(rows, lambda batches: map(work, small_batches(batches)), schema)

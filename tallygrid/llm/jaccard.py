@@ -4,55 +4,33 @@ The tokens of a document are its distinct word shingles. Similar documents are p
 bounded size, and each group stores the union of its members' tokens: its row of the matrix (Li, Yu
 and Koudas, "LES3: learning-based exact set similarity search", 2021). No member can share more with
 a query than the union does, so a group is opened only for queries whose overlap with the union
-reaches the threshold.
-
-Queries are not held against every row. With tokens ordered from rare to common, two linked
-documents have a token in common among the first few of each, so only groups that share such a
-*probe* are compared, and a document whose probes occur nowhere else needs no group. Stock passages
-come last in that order and bring no groups together.
-
-Tokens that occur nowhere else only count towards a text's size. Texts of one size that differ in
-nothing else, such as a template with a serial number, have the same links and are one member with
-one *signature*, however many they are.
-
-Links are counted and merged inside the task that finds them; pairs of documents are never emitted.
+reaches the threshold. Only groups that share a probe are held against each other at all; see
+:mod:`tallygrid.llm.token_sets`. Links are merged inside the task that finds them, and pairs of
+documents are never emitted.
+
+A huge family of near copies would still fill many groups that all qualify for each other. So each
+of its members is first tried against the least edited text that shares one of its hot probes. Those
+that link with the same such *centre* are grouped together, and since they are connected already,
+their groups are only held against the others.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.functions.numeric import zero_if_null
-from tallygrid.llm.census import Block, map_with_census, store_blocks
-from tallygrid.llm.corpus import (
-    Columns,
-    as_columns,
-    each_row,
-    id_and_text,
-    map_partitions,
-    read_corpus_table,
-    stage,
-    text_key,
-)
-from tallygrid.llm.token_groups import GROUP_FIELDS, TokenGroup, component_leaders, token_sets
-from tallygrid.llm.words import Ragged
+from tallygrid.llm.corpus import Columns, as_columns, map_batches, read_corpus_table, stage, text_key
+from tallygrid.llm.token_groups import GROUP_FIELDS, TokenGroup
+from tallygrid.llm.token_sets import Profiler, reach
 from tallygrid.operators.graph import connected_components
 from tallygrid.operators.skew import broadcast_if_few, lookup
 from tallygrid.session import shuffle_partitions
 
-# A row per block and distinct text. All rows of one ``clique`` link with each other.
-# The last four columns are null for a text that can link with no different one.
-_TEXTS = (
-    "key binary, doc_ids array<long>, n_shingles long, clique binary,"
-    " signature binary, family long, tokens binary, probes binary"
-)
-_LINKS = "signature binary, partners long, leader binary"
+_GROUPS = f"centre binary, group struct<{GROUP_FIELDS}>, probes array<long>"
+_LINKS = "signature binary, leader binary, partners long"
 
 
 @dataclass(frozen=True)
@@ -73,13 +51,17 @@ class JaccardJoin:
         if self.shingle_words < 1 or not 0 < self.min_percent <= 100:
             raise ValueError("A shingle needs a word, and the similarity must be from 1 to 100 percent")
 
-    def components(self, docs: DataFrame) -> DataFrame:
-        """Per row ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``, the other rows it links with.
+    def components(self, docs: DataFrame, count_links: bool = False) -> DataFrame:
+        """Per row ``doc_id``, ``n_shingles`` and ``component_id``, the least id reachable by links.
 
-        ``component_id`` is the least id reachable by links, and null only if all of those are null.
-        Repeated rows link with each other like any copies.
+        That id is null only if all reachable ones are. Repeated rows link like any copies. With
+        ``count_links``, ``n_links`` is the number of other rows that a row links with; counting has
+        to open all qualifying groups, also those that are known to be connected.
         """
-        return self._classify(docs).drop("key", "component")
+        rows = self._classify(docs, count_links)
+        named = rows.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+        counts = [zero_if_null("n_links").alias("n_links")] if count_links else []
+        return named.select("doc_id", "n_shingles", "component_id", *counts)
 
     def drop_near_duplicates(self, docs: DataFrame) -> DataFrame:
         """One row of each component, with all its columns: that with the least id, a null id counting last.
@@ -87,138 +69,114 @@ class JaccardJoin:
         Equal ids are decided by the text's digest and then by a hash of the row. Rows without words all stay.
         """
         rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")
-        rows = stage(self._classify(docs).where("n_links > 0").select("component", "doc_id", "key"), "linked-rows")
-        winners = rows.groupBy("component").agg(F.min(rank).alias("winner"))
-        rulings = lookup(rows, winners, ["component"]).groupBy("doc_id", "key")
+        linked = self._classify(docs, count_links=False).where("component IS NOT NULL")
+        linked = stage(linked.select("component", "doc_id", "key"), "linked-rows")
+        winners = linked.groupBy("component").agg(F.min(rank).alias("winner"))
+        rulings = lookup(linked, winners, ["component"]).groupBy("doc_id", "key")
         rulings = rulings.agg(F.bool_or(rank == F.col("winner")).alias("wins"), F.count("*").alias("n_rows"))
         rulings = stage(rulings, "duplicate-rulings")
 
         keyed = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long"), text_key().alias("key"))
-        judged = lookup(keyed, broadcast_if_few(rulings, rulings.count()), ["doc_id", "key"], nulls_match=True)
-        kept = judged.where("wins IS NULL OR wins AND n_rows = 1").select("row")
+        ruled = lookup(keyed, broadcast_if_few(rulings, rulings.count()), ["doc_id", "key"], nulls_match=True)
+        kept = ruled.where("wins IS NULL OR wins AND n_rows = 1").select("row")
         if not rulings.where("wins AND n_rows > 1").isEmpty():
-            tied = judged.where("wins AND n_rows > 1").groupBy("key")
+            tied = ruled.where("wins AND n_rows > 1").groupBy("key")
             kept = kept.union(tied.agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")).select("row"))
         return kept.select("row.*")
 
-    def _classify(self, docs: DataFrame) -> DataFrame:
-        blocks = store_blocks(id_and_text(docs).withColumn("key", text_key()))
-        texts = stage(map_with_census(blocks, self._tokens_to_count, self._describe_texts, _TEXTS), "token-sets")
-        links = stage(self._links(stage(self._groups(texts), "token-groups")), "links")
-        edges = links.where("signature != leader").select("signature", "leader").toDF("source", "target")
-        partners = links.groupBy("signature").agg(F.sum("partners").alias("partners"))
-        connected = partners.join(connected_components(edges).toDF("signature", "component"), "signature")
+    def _classify(self, docs: DataFrame, count_links: bool) -> DataFrame:
+        """Every row with its text's ``key`` and, if it has a link, its ``component`` and ``component_id``."""
+        texts = stage(Profiler(self.shingle_words, self.min_percent, self.group_members).profiles(docs), "token-sets")
+        members = texts.where(F.col("signature").isNotNull())
+        centres = stage(self._centres(members.where(F.lit(not count_links))), "centres")
+        links = stage(self._links(stage(self._groups(members, centres), "token-groups")), "links")
+        edges = links.drop("partners").union(centres).toDF("source", "target").where("source != target")
 
         cliques = texts.where("n_shingles > 0").groupBy("clique", F.coalesce("signature", "key").alias("signature"))
         cliques = cliques.agg(F.sum(F.size("doc_ids")).alias("n_rows"), F.min(F.array_min("doc_ids")).alias("first_id"))
-        linked = lookup(cliques, connected, ["signature"]).select(
-            "clique",
-            "first_id",
-            (F.col("n_rows") - 1 + zero_if_null("partners")).alias("n_links"),
-            F.coalesce("component", "clique").alias("component"),
-        )
-        linked = stage(linked.where("n_links > 0"), "components")
+        if count_links:
+            partners = links.groupBy("signature").agg(F.sum("partners").alias("partners"))
+            n_links = F.col("n_rows") - 1 + zero_if_null("partners")
+            cliques = lookup(cliques, partners, ["signature"]).withColumn("n_links", n_links)
+        linked = lookup(cliques, connected_components(edges).toDF("signature", "component"), ["signature"])
+        linked = linked.where("n_rows > 1 OR component IS NOT NULL")
+        linked = stage(linked.withColumn("component", F.coalesce("component", "clique")), "components")
         names = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
 
         rows = texts.select(F.explode("doc_ids").alias("doc_id"), "n_shingles", "key", "clique")
-        return lookup(rows, lookup(linked, names, ["component"]), ["clique"]).select(
-            "doc_id",
-            "n_shingles",
-            F.coalesce("component_id", "doc_id").alias("component_id"),
-            zero_if_null("n_links").alias("n_links"),
-            "key",
-            "component",
-        )
-
-    def _distinct_texts(self, docs: pa.RecordBatch) -> tuple[Ragged, Ragged]:
-        """For each different text of a block, its rows and its tokens."""
-        text_of = docs["key"].dictionary_encode().indices.to_numpy()
-        rows = Ragged.grouping(text_of)
-        return rows, token_sets(docs["text"].take(rows.values[rows.bounds[:-1]]), self.shingle_words)
-
-    def _tokens_to_count(self, docs: pa.RecordBatch) -> np.ndarray:
-        return self._distinct_texts(docs)[1].values
-
-    def _describe_texts(self, block: Block) -> Iterator[Columns]:
-        rows, sets = self._distinct_texts(block.docs)
-        levels = Ragged(block.levels(sets.values), sets.bounds)
-        keys = block.docs["key"].take(rows.values[rows.bounds[:-1]])
-        described = list(map(self._describe_text, keys.to_pylist(), sets, levels))
-        yield {
-            "key": keys,
-            "doc_ids": pa.LargeListArray.from_arrays(rows.bounds, block.docs["doc_id"].take(rows.values)),
-            "n_shingles": sets.sizes,
-            **as_columns(described, "clique", "signature", "family", "tokens", "probes"),
-        }
-
-    def _describe_text(self, key: bytes, tokens: np.ndarray, levels: np.ndarray) -> tuple:
-        size, n_shared = len(tokens), np.count_nonzero(levels)
-        if not size or 100 * n_shared < self.min_percent * size:
-            return key, None, None, None, None
-        shared, rare_first = tokens[levels > 0].tobytes(), np.argsort(levels, kind="stable")
-        probes = tokens[rare_first[size - n_shared : size * (100 - self.min_percent) // 100 + 1]]
-        # Edits are rarer than the bulk of a text and stock passages commoner, so near copies agree on this.
-        family = tokens[levels == max(levels[rare_first[size // 2]], levels[rare_first[-n_shared]])].view(np.int64)[0]
-        signature = xxhash.xxh3_128_digest(shared, seed=size)
-        twins_link = 100 * n_shared >= self.min_percent * (2 * size - n_shared)
-        return signature if twins_link else key, signature, family, shared, probes.tobytes()
-
-    def _groups(self, texts: DataFrame) -> DataFrame:
+        return lookup(rows, lookup(linked, names, ["component"]), ["clique"])
+
+    def _centres(self, members: DataFrame) -> DataFrame:
+        """The ``signature`` of each member that links with the ``centre`` of its hot probes, or is that centre."""
+        hot = members.where(F.size("hot_probes") > 0).dropDuplicates(["signature"])
+        bids = hot.select(F.explode("hot_probes").alias("probe"), F.struct("n_edits", "signature").alias("bid"))
+        best = bids.groupBy("probe").agg(F.min("bid").alias("best"))
+        chosen = lookup(bids, best, ["probe"]).groupBy("bid.signature").agg(F.min("best")["signature"].alias("centre"))
+        sets = hot.select("signature", F.struct("n_shingles", "tokens").alias("own"))
+        trials = lookup(chosen.join(sets, "signature"), sets.toDF("centre", "other"), ["centre"])
+        return map_batches(trials, self._try_centres, "signature binary, centre binary")
+
+    def _groups(self, members: DataFrame, centres: DataFrame) -> DataFrame:
         """Cut each family of similar texts into groups of bounded size, and build their rows of the matrix."""
-        linkable = texts.where(F.col("family").isNotNull())
+        members = lookup(members, broadcast_if_few(centres, centres.count()), ["signature"])
         load = F.greatest(F.count("*") / self.group_members, F.sum("n_shingles") / self.group_tokens)
-        families = linkable.select("family", "signature", "n_shingles").distinct().groupBy("family")
+        kin, same_in_all = ["family", "centre"], ["n_shingles", "tokens", "probes"]
+        families = members.select(*kin, "signature", "n_shingles").distinct().groupBy(*kin)
         crowded = stage(families.agg(F.ceil(load).alias("n_groups")).where("n_groups > 1"), "crowded-families")
-        same_in_all = ["n_shingles", "tokens", "probes"]
-        members = linkable.groupBy("family", "signature").agg(
+
+        members = members.groupBy(*kin, "signature").agg(
             F.sum(F.size("doc_ids")).alias("copies"), *(F.first(name).alias(name) for name in same_in_all)
         )
         part = F.pmod(F.xxhash64("signature"), F.coalesce("n_groups", F.lit(1)))
-        grouped = lookup(members, broadcast_if_few(crowded, crowded.count()), ["family"]).groupBy("family", part)
+        grouped = lookup(members, broadcast_if_few(crowded, crowded.count()), kin, nulls_match=True).groupBy(*kin, part)
         grouped = grouped.agg(F.collect_list(F.struct("signature", "copies", *same_in_all)).alias("members"))
-        built = map_partitions(grouped.select("members"), _build_groups, f"{GROUP_FIELDS}, probes array<long>")
+        built = map_batches(grouped.select("centre", "members"), _build_groups, _GROUPS)
         return built.withColumn("group_id", F.monotonically_increasing_id())
 
     def _links(self, groups: DataFrame) -> DataFrame:
-        """Per pair of groups and linked member, the rows it links with there and a ``leader`` it is connected to."""
-        probes = groups.select(F.explode("probes").alias("probe"), "group_id")
-        sharing = probes.toDF("probe", "left_id").join(probes.toDF("probe", "right_id"), "probe")
-        pairs = sharing.where("left_id < right_id").select("left_id", "right_id").distinct()
-        packed = groups.select("group_id", F.struct(*groups.drop("group_id", "probes").columns).alias("group"))
+        """Per pair of groups and linked member, a ``leader`` it is connected to and the rows it links with there."""
+        packed = groups.select("group_id", "group")
+        pairs = _pairs_sharing_a_probe(groups)
         for side in ("left", "right"):
             pairs = lookup(pairs, packed.toDF(f"{side}_id", side), [f"{side}_id"], "inner")
-        within = packed.where(F.size("group.signatures") > 1).repartition(shuffle_partitions(groups.sparkSession))
-        tasks = pairs.select("left", "right").union(within.select("group", F.lit(None)))
-        return map_partitions(tasks, partial(_link_groups, self.min_percent), _LINKS)
-
+        unsettled = groups.where("centre IS NULL AND size(group.signatures) > 1").select("group", F.lit(None))
+        tasks = pairs.select("left", "right").union(unsettled.repartition(shuffle_partitions(groups.sparkSession)))
+        return map_batches(tasks, self._link_groups, _LINKS)
 
-def _build_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for batch in batches:
-        rows = []
-        for members in batch["members"]:
-            *fields, probes = zip(*(member.values() for member in members.as_py()))
-            distinct_probes = np.unique(np.frombuffer(b"".join(probes), np.int64))
-            rows.append({**TokenGroup.of(*fields).to_row(), "probes": distinct_probes})
-        if rows:
-            yield {name: [row[name] for row in rows] for name in rows[0]}
+    def _try_centres(self, trials: pa.RecordBatch) -> Columns:
+        def link(signature: bytes, centre: bytes, own: dict, other: dict) -> bool:
+            tokens = (np.frombuffer(side["tokens"], np.uint64) for side in (own, other))
+            n_shared = len(np.intersect1d(*tokens, assume_unique=True))
+            return signature == centre or reach(self.min_percent, n_shared, own["n_shingles"], other["n_shingles"])
 
+        linked = [(trial["signature"], trial["centre"]) for trial in trials.to_pylist() if link(**trial)]
+        return as_columns(linked, "signature", "centre")
 
-def _link_groups(min_percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for batch in batches:
+    def _link_groups(self, pairs: pa.RecordBatch) -> Columns:
         found = []
-        for row in each_row([batch]):
-            left = TokenGroup.from_row(row["left"].as_py())
-            right = TokenGroup.from_row(row["right"].as_py()) if row["right"].is_valid else left
-            if (linked := left.links(right, min_percent)).any():
-                partners = linked @ right.copies
-                if right is left:
-                    # A member's row and its column are the same node.
-                    np.fill_diagonal(linked, True)
-                else:
-                    partners = np.append(partners, left.copies @ linked)
-                names, leaders = left.signatures + right.signatures, component_leaders(linked)
-                found += [(names[at], partners[at], names[leaders[at]]) for at in np.flatnonzero(partners)]
-        yield as_columns(found, "signature", "partners", "leader")
+        for first, second in zip(pairs["left"], pairs["right"]):
+            left = TokenGroup.from_row(first.as_py())
+            right = TokenGroup.from_row(second.as_py()) if second.is_valid else left
+            found += left.linked_members(right, self.min_percent)
+        return as_columns(found, "signature", "leader", "partners")
+
+
+def _build_groups(batch: pa.RecordBatch) -> Columns:
+    groups, all_probes = [], []
+    for members in batch["members"]:
+        *fields, probes = zip(*(member.values() for member in members.as_py()))
+        groups.append(TokenGroup.of(*fields).to_row())
+        all_probes.append(np.unique(np.frombuffer(b"".join(probes), np.int64)))
+    return {"centre": batch["centre"], "group": groups, "probes": all_probes}
+
+
+def _pairs_sharing_a_probe(groups: DataFrame) -> DataFrame:
+    """The groups of one centre form one camp, and every other group its own. No pair within a camp is ever formed."""
+    camp = F.coalesce("centre", F.col("group_id").cast("string").cast("binary"))
+    probes = groups.select(F.explode("probes").alias("probe"), camp.alias("camp"), F.col("group_id").alias("right_id"))
+    camps = probes.select("probe", "camp").distinct()
+    facing = probes.toDF("probe", "own_camp", "left_id").join(camps, "probe").where("own_camp < camp")
+    return facing.join(probes, ["probe", "camp"]).select("left_id", "right_id").distinct()
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

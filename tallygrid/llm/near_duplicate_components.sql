@@ -32,6 +32,5 @@ reach AS (
 )
 SELECT doc_id,
        (SELECT count(*) FROM shingle WHERE shingle.doc_id = reach.doc_id) AS n_shingles,
-       min(reached) AS component_id,
-       (SELECT count(*) FROM link WHERE link.doc_id = reach.doc_id) AS n_links
+       min(reached) AS component_id
 FROM reach GROUP BY doc_id

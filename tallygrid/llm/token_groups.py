@@ -4,10 +4,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
-from tallygrid.llm.words import Ragged, Words, bounds_of, shingles
+from tallygrid.llm.token_sets import reach
+from tallygrid.llm.words import Ragged, bounds_of
 
 GROUP_FIELDS = (
     "signatures array<binary>, copies array<long>, sizes array<long>,"
@@ -17,12 +16,6 @@ GROUP_FIELDS = (
 _CELLS = 1 << 22
 
 
-def token_sets(texts: pa.Array, shingle_words: int) -> Ragged:
-    """Each text's distinct hashed shingles in ascending order."""
-    words = Words.between_spaces(pc.ascii_lower(texts))
-    return shingles(words.hashes(), shingle_words, keep_short=True).distinct()
-
-
 @dataclass(frozen=True)
 class TokenGroup:
     """Members by their ``signatures``, with the numbers of rows that they stand for and their set ``sizes``.
@@ -78,12 +71,25 @@ class TokenGroup:
         rows, columns = self.qualifying(mine, min_percent), other.qualifying(theirs, min_percent)
         if len(rows) and len(columns):
             shared = _intersection_sizes(self._open(rows, mine), other._open(columns, theirs), int(mine.sum()))
-            united = self.sizes[rows, None] + other.sizes[columns] - shared
-            linked[np.ix_(rows, columns)] = 100 * shared >= min_percent * united
+            linked[np.ix_(rows, columns)] = reach(min_percent, shared, self.sizes[rows, None], other.sizes[columns])
         if other is self:
             np.fill_diagonal(linked, False)
         return linked
 
+    def linked_members(self, other: "TokenGroup", min_percent: int) -> list[tuple[bytes, bytes, int]]:
+        """For each member of either group with a link to the other: itself, its leader and the rows it links with."""
+        linked = self.links(other, min_percent)
+        if not linked.any():
+            return []
+        partners = linked @ other.copies
+        if other is self:
+            # A member's row and its column are the same node.
+            np.fill_diagonal(linked, True)
+        else:
+            partners = np.append(partners, self.copies @ linked)
+        names, leaders = self.signatures + other.signatures, _component_leaders(linked)
+        return [(names[member], names[leaders[member]], partners[member]) for member in np.flatnonzero(partners)]
+
     def _open(self, members: np.ndarray, is_common: np.ndarray) -> Ragged:
         """These members' tokens as places among the tokens that both unions have."""
         chosen = self.members.take(members)
@@ -91,7 +97,7 @@ class TokenGroup:
         return Ragged(np.cumsum(is_common)[common.values] - 1, common.bounds)
 
 
-def component_leaders(linked: np.ndarray) -> np.ndarray:
+def _component_leaders(linked: np.ndarray) -> np.ndarray:
     """For each row and then each column of a link matrix, the first of them all that it is connected to."""
     n_rows, n_columns = linked.shape
     leaders, none = np.arange(n_rows + n_columns, dtype=np.int32), np.int32(n_rows + n_columns)

@@ -9,7 +9,8 @@ import pytest
 
 from tallygrid.llm import jaccard, token_groups
 from tallygrid.llm.jaccard import JaccardJoin, near_duplicate_components
-from tallygrid.llm.token_groups import TokenGroup, token_sets
+from tallygrid.llm.token_groups import TokenGroup
+from tallygrid.llm.token_sets import token_sets
 from tests.llm.texts import Rows, documents, edited, in_any_order, odd_rows, prose, stored_rows, words
 
 
@@ -45,23 +46,44 @@ def corpus() -> Rows:
     return [*enumerate(texts), *odd_rows(5000), (None, original), (None, "no name"), (None, "NO NAME")]
 
 
+@pytest.fixture
+def staged(monkeypatch) -> dict:
+    """The intermediate tables of the join by their labels."""
+    tables, stage = {}, jaccard.stage
+    monkeypatch.setattr(jaccard, "stage", lambda rows, label: tables.setdefault(label, stage(rows, label)))
+    return tables
+
+
 @pytest.mark.parametrize("join", [JaccardJoin(3, 90, group_members=7), JaccardJoin(), JaccardJoin(1, 55, 64, 500)])
 def test_components_and_link_counts(spark, many_partitions, join):
     expected = compare_all_pairs(corpus(), join.shingle_words, join.min_percent)
+    assert in_any_order(join.components(documents(spark, corpus()), count_links=True)) == in_any_order(expected)
+
+
+@pytest.mark.parametrize("join", [JaccardJoin(3, 90, group_members=2), JaccardJoin(5, 80, group_members=16)])
+def test_components_are_the_same_when_connected_groups_are_skipped(spark, many_partitions, staged, join):
+    expected = [row[:3] for row in compare_all_pairs(corpus(), join.shingle_words, join.min_percent)]
     assert in_any_order(join.components(documents(spark, corpus()))) == in_any_order(expected)
+    assert not staged["centres"].isEmpty() and not staged["links"].isEmpty()
+
+
+def test_the_groups_of_a_huge_family_are_not_compared_with_each_other(spark, staged):
+    rows = [(copy, edited(prose(150, "huge"), copy % 3, copy)) for copy in range(3000)]
+    result = JaccardJoin(3, 90, group_members=128).components(documents(spark, rows))
+    assert in_any_order(result.groupBy("component_id").count()) == [(0, 3000)]
+    assert staged["token-groups"].count() > 10 and staged["links"].isEmpty()
 
 
 def test_a_generated_corpus(spark, small_shop):
     rows = stored_rows(small_shop)
-    assert in_any_order(near_duplicate_components(spark, small_shop)) == in_any_order(compare_all_pairs(rows, 3, 90))
+    expected = [row[:3] for row in compare_all_pairs(rows, 3, 90)]
+    assert in_any_order(near_duplicate_components(spark, small_shop)) == in_any_order(expected)
 
 
-def test_a_flood_of_one_template_is_a_single_member(spark, monkeypatch):
-    staged, stage = {}, jaccard.stage
-    monkeypatch.setattr(jaccard, "stage", lambda rows, label: staged.setdefault(label, stage(rows, label)))
+def test_a_flood_of_one_template_is_a_single_member(spark, staged):
     docs = spark.range(5000).selectExpr("id AS doc_id", f"'{prose(60, 1)} no.' || id AS text")
-    assert in_any_order(JaccardJoin().components(docs).drop("doc_id").distinct()) == [(57, 0, 4999)]
-    assert [row.copies for row in staged["token-groups"].collect()] == [[5000]]
+    assert in_any_order(JaccardJoin().components(docs, count_links=True).drop("doc_id").distinct()) == [(57, 0, 4999)]
+    assert [row.group.copies for row in staged["token-groups"].collect()] == [[5000]]
 
 
 def test_one_row_of_each_component_stays_with_all_its_columns(spark):
