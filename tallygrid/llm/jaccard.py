@@ -14,7 +14,7 @@ that link with the same such *centre* are grouped together, and since they are c
 their groups are only held against the others.
 """
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -86,7 +86,7 @@ class JaccardJoin:
 
     def _classify(self, docs: DataFrame, count_links: bool) -> DataFrame:
         """Every row with its text's ``key`` and, if it has a link, its ``component`` and ``component_id``."""
-        texts = stage(Profiler(self.shingle_words, self.min_percent, self.group_members).profiles(docs), "token-sets")
+        texts = stage(Profiler(**asdict(self)).profiles(docs), "token-sets")
         members = texts.where(F.col("signature").isNotNull())
         centres = stage(self._centres(members.where(F.lit(not count_links))), "centres")
         links = stage(self._links(stage(self._groups(members, centres), "token-groups")), "links")

@@ -55,11 +55,12 @@ def reach(min_percent: int, shared: np.ndarray, size: np.ndarray, other_size: np
 
 @dataclass(frozen=True)
 class Profiler:
-    """A probe is hot if it is no edit and more than ``hot_count`` texts have it."""
+    """A probe is hot if it is no edit and more texts have it than would fit into one group."""
 
     shingle_words: int
     min_percent: int
-    hot_count: int
+    group_members: int
+    group_tokens: int
 
     def profiles(self, docs: DataFrame) -> DataFrame:
         """A row per block of documents and distinct text: its ``key``, ``doc_ids``, ``n_shingles`` and profile."""
@@ -92,7 +93,7 @@ class Profiler:
         # Edits are rarer than the bulk of a text and stock passages commoner, so near copies agree on its level.
         bulk = levels[rare_first[max(size // 2, size - n_shared)]]
         is_edit = levels < bulk - 1
-        is_hot = ~is_edit & (levels > np.log2(self.hot_count))
+        is_hot = ~is_edit & (levels > np.log2(min(self.group_members, self.group_tokens / size)))
         return Profile(
             clique=signature if reach(self.min_percent, n_shared, size, size) else key,
             signature=signature,
