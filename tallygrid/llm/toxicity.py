@@ -14,6 +14,7 @@ on documents that the dictionaries in use have not seen.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygrid.llm.corpus import read_corpus_table, text_column, whole_text
+from tallygrid.llm.corpus import Columns, map_texts, read_corpus_table, stage, text_column, whole_text
 from tallygrid.llm.training import in_fold, labelled_sample, score_report, sigmoid
 from tallygrid.llm.words import Ragged, bounds_of, hashed_terms, shingles
 
@@ -45,11 +46,8 @@ class Dictionaries:
     toxic: bytes
 
     @classmethod
-    def train(cls, vocabularies: Ragged, is_toxic: np.ndarray) -> "Dictionaries":
-        """Learn from each document's distinct word codes."""
-        words, word_of = np.unique(vocabularies.values, return_inverse=True)
-        toxic = np.bincount(word_of, is_toxic[vocabularies.rows], len(words))
-        ordinary = np.bincount(word_of, minlength=len(words)) - toxic
+    def train(cls, words: np.ndarray, ordinary: np.ndarray, toxic: np.ndarray) -> "Dictionaries":
+        """Learn from word codes and the numbers of ordinary and toxic documents that have each."""
         typical = [_typical_words(ordinary, toxic), _typical_words(toxic, ordinary)]
         common = np.setdiff1d(np.argsort(-ordinary - toxic, kind="stable")[:_COMMON_WORDS], np.concatenate(typical))
         size = 8 * (1 + len(common) + max(map(len, typical)))
@@ -71,22 +69,6 @@ class ToxicityModel:
     min_saving: int
     weights: np.ndarray
 
-    @classmethod
-    def fit(cls, codes: Ragged, is_toxic: np.ndarray) -> "ToxicityModel":
-        originals = _without_near_copies(codes)
-        codes, is_toxic = codes.take(originals), is_toxic[originals]
-        vocabularies, everyone = codes.distinct(), np.arange(len(originals))
-        unseen = []
-        for fold in np.array_split(everyone, _CALIBRATION_FOLDS):
-            others = np.setdiff1d(everyone, fold)
-            unseen.append(Dictionaries.train(vocabularies.take(others), is_toxic[others]).savings(codes.take(fold)))
-        fits = {
-            saving: _logistic_regression(np.vstack([_evidence(fold, saving) for fold in unseen]), is_toxic)
-            for saving in _SAVINGS_TRIED
-        }
-        best = min(fits, key=lambda saving: fits[saving][0])
-        return cls(Dictionaries.train(vocabularies, is_toxic), best, fits[best][1])
-
     def score(self, texts: pa.Array) -> np.ndarray:
         return sigmoid(_evidence(self.dictionaries.savings(hashed_terms(texts)), self.min_saving) @ self.weights)
 
@@ -103,11 +85,17 @@ def train_toxicity_model(
     Null labels are ignored, and without any label every document scores one half.
     """
     sample = labelled_sample(docs, labels, label, max_training_docs).where(F.octet_length("text") <= max_example_bytes)
-    codes = text_column(docs.sparkSession, _codes_as_longs, "array<long>", F.col("text"))
-    turn = F.xxhash64("doc_id").alias("turn")
-    examples = sample.select(turn, "label", codes.alias("codes")).toArrow().sort_by("turn")
-    coded = Ragged.from_arrow(examples["codes"].combine_chunks())
-    return ToxicityModel.fit(coded.view(np.uint64), examples["label"].to_numpy())
+    fold = F.pmod(F.xxhash64("doc_id"), F.lit(_CALIBRATION_FOLDS))
+    examples = stage(_without_near_copies(sample).withColumn("fold", fold), "toxicity-examples")
+
+    words, counts = _document_counts(examples)
+    blind_to = [Dictionaries.train(words, *(counts.sum(axis=0) - of_fold)) for of_fold in counts]
+    trials = map_texts(examples, partial(_try_unseen, blind_to), "doc_id long, label boolean, savings array<int>")
+    trials = trials.toArrow().sort_by("doc_id")
+    savings, is_toxic = Ragged.from_arrow(trials["savings"].combine_chunks()), trials["label"].to_numpy()
+    fits = {saving: _logistic_regression(_evidence(savings, saving), is_toxic) for saving in _SAVINGS_TRIED}
+    best = min(fits, key=lambda saving: fits[saving][0])
+    return ToxicityModel(Dictionaries.train(words, *counts.sum(axis=0)), best, fits[best][1])
 
 
 def toxicity_score(spark: SparkSession, model: ToxicityModel) -> Column:
@@ -120,8 +108,41 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, reject_at: float = REJECT_
     return docs.where(toxicity_score(docs.sparkSession, model) < reject_at)
 
 
-def _codes_as_longs(texts: pa.Array) -> pa.Array:
-    return hashed_terms(texts).view(np.int64).to_arrow()
+def _without_near_copies(sample: DataFrame) -> DataFrame:
+    """One document per least shingle. Copies would make every word of a toxic document look typical."""
+
+    def least_shingles(texts: pa.Array) -> list[int]:
+        hashes = shingles(hashed_terms(texts), 5, keep_short=True).view(np.int64)
+        return [own.min() if len(own) else 0 for own in hashes]
+
+    copies = sample.withColumn("least", text_column(sample.sparkSession, least_shingles, "long", sample.text))
+    return copies.groupBy("least").agg(F.min(F.struct(*sample.columns)).alias("first")).select("first.*")
+
+
+def _document_counts(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The codes of the words in several documents, and the numbers of those documents by fold, class and word."""
+    cells = [f"cell_{number}" for number in range(2 * _CALIBRATION_FOLDS)]
+
+    def count(batch: pa.RecordBatch) -> Columns:
+        vocabularies = hashed_terms(batch["text"]).view(np.int64).distinct()
+        cell_of = 2 * batch["fold"].to_numpy() + batch["label"].to_numpy(zero_copy_only=False)
+        words, word_of = np.unique(vocabularies.values, return_inverse=True)
+        counts = np.bincount(cell_of[vocabularies.rows] * len(words) + word_of, minlength=len(cells) * len(words))
+        return {"word": words, **dict(zip(cells, counts.reshape(len(cells), len(words))))}
+
+    counted = map_texts(examples, count, ", ".join(f"{name} long" for name in ["word", *cells])).groupBy("word")
+    recurring = counted.agg(*(F.sum(cell).alias(cell) for cell in cells)).where(sum(map(F.col, cells)) > 1)
+    table = recurring.toArrow().sort_by("word")
+    counts = np.array([table[cell].to_numpy() for cell in cells])
+    return table["word"].to_numpy(), counts.reshape(_CALIBRATION_FOLDS, 2, len(table))
+
+
+def _try_unseen(blind_to: list[Dictionaries], batch: pa.RecordBatch) -> Columns:
+    """Each example's savings under the dictionaries that were trained without its fold."""
+    folds = [batch.filter(batch["fold"].to_numpy() == fold) for fold in range(len(blind_to))]
+    savings = [pair.savings(hashed_terms(fold["text"])).to_arrow() for pair, fold in zip(blind_to, folds)]
+    examples = pa.Table.from_batches(folds)
+    return {"doc_id": examples["doc_id"], "label": examples["label"], "savings": pa.concat_arrays(savings)}
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
@@ -145,12 +166,6 @@ def _typical_words(own: np.ndarray, other: np.ndarray) -> np.ndarray:
     return words[np.argsort(-evidence, kind="stable")[: min(_CLASS_WORDS, (evidence > _MIN_EVIDENCE).sum())]]
 
 
-def _without_near_copies(codes: Ragged) -> np.ndarray:
-    """One document per least shingle. Copies would make every word of a toxic document look typical."""
-    least = [values.min(initial=np.iinfo(np.uint64).max) for values in shingles(codes, 5, keep_short=True)]
-    return np.sort(np.unique(np.array(least, np.uint64), return_index=True)[1])
-
-
 def _evidence(savings: Ragged, min_saving: int) -> np.ndarray:
     """Per text a constant, and the share and number of suspect windows in its worst stretch.
 
