@@ -25,13 +25,6 @@ def utc_day(stamp: Column | str) -> Column:
     return F.date_from_unix_date(time_slot(stamp, DAY).cast("int"))
 
 
-def utc_text(stamp: Column | str) -> Column:
-    """ISO text of a fixed width, such as ``2025-01-31T08:00:00.000000Z``."""
-    time_of_day = (F.pmod(time_slot(stamp, unit), units) for unit, units in ((HOUR, 24), (MINUTE, 60), (1, 60)))
-    micros = F.pmod(F.unix_micros(stamp), MICROS_PER_SECOND)
-    return F.format_string("%sT%02d:%02d:%02d.%06dZ", utc_day(stamp).cast("string"), *time_of_day, micros)
-
-
 def seconds_since_midnight(stamp: Column | str, day: Column | str) -> Column:
     """Whole seconds from 00:00 UTC of ``day`` to ``stamp``; negative if the stamp is earlier."""
     return F.unix_seconds(stamp) - F.unix_date(day).cast("bigint") * DAY
