@@ -13,6 +13,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -28,7 +29,7 @@ from tallygrid.schemas import ARRIVAL, PRODUCT_FIELDS, SALE_FIELDS, STRING
 from tallygrid.scratch import materialize
 from tallygrid.session import is_local, let_workers_import
 from tallygrid.sources.csv_files import list_files, split_files
-from tallygrid.sources.csv_scan import read_records
+from tallygrid.sources.csv_scan import MAX_LINE_CHARS, read_records
 from tallygrid.sources.tables import reading
 
 log = logging.getLogger(__name__)
@@ -169,8 +170,9 @@ def read_delivery(
 
     noted = staged.where(~is_record | F.col("number_fault").isNotNull()).groupBy("split")
     first_fault = F.min(F.when(is_record, F.struct("position", "number_fault"))).alias("first_fault")
-    splits = _with_file_findings(noted.agg(*(F.max(name).alias(name) for name in _SUMMARY), first_fault))
-    splits = materialize(_number_rows(splits), f"{layout.source}-splits")
+    # Numbering brings the summaries together anyway, and doing so first spares the other windows a shuffle each.
+    summaries = noted.agg(*(F.max(name).alias(name) for name in _SUMMARY), first_fault).repartition(1)
+    splits = materialize(_number_rows(_with_file_findings(summaries)), f"{layout.source}-splits")
 
     about_file = ["file", "file_id", "header_ok", "sound", "file_fault"]
     readable = broadcast_if_few(splits.where("readable"), n_splits)
@@ -242,9 +244,10 @@ class _Scan:
         data_records, count = filter(None, islice(read_records(file, start, end), not start, None)), 0
         while records := list(islice(data_records, _RECORDS_PER_BATCH)):
             if self.keep_records:
-                columns = {name: _fields_at(records, places.get(name)) for name in self.required}
-                columns |= {"split": [split] * len(records), "position": range(count + 1, count + len(records) + 1)}
-                columns |= {"unbound_fields": records} if missing else {}
+                fields = pa.array(records, pa.list_(pa.string()))
+                columns = {name: _fields_at(fields, places.get(name, MAX_LINE_CHARS)) for name in self.required}
+                columns |= {"split": np.full(len(records), split), "position": count + 1 + np.arange(len(records))}
+                columns |= {"unbound_fields": fields} if missing else {}
                 nothing = dict.fromkeys(self._schema.names, pa.nulls(len(records)))
                 yield pa.RecordBatch.from_pydict(nothing | columns, self._schema)
             count += len(records)
@@ -252,11 +255,10 @@ class _Scan:
         return {"data_rows": count, "missing_columns": ", ".join(missing), "extra_columns": extra}
 
 
-def _fields_at(records: list[list[str]], place: int | None) -> list[str]:
-    """One field of each record. Absent fields are empty."""
-    if place is None:
-        return [""] * len(records)
-    return [record[place] if place < len(record) else "" for record in records]
+def _fields_at(records: pa.ListArray, place: int) -> pa.Array:
+    """One field of each record; empty where the record is too short to have it."""
+    offsets = records.offsets.to_numpy()
+    return records.values.take(pa.array(offsets[:-1] + place, mask=np.diff(offsets) <= place)).fill_null("")
 
 
 def _with_file_findings(summaries: DataFrame) -> DataFrame:

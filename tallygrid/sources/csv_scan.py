@@ -13,6 +13,7 @@ import csv
 import io
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 
@@ -24,6 +25,7 @@ MAX_LINE_CHARS = 16 * MAX_FIELD_CHARS
 COMPRESSED_SUFFIXES = (".gz", ".bz2", ".lz4", ".zst")
 
 _PROBE_BYTES = 1 << 14
+_STRETCH_CHARS = 1 << 20
 _LINE_END = re.compile(rb"[\r\n]")
 _QUOTED_TEXT = re.compile(rb'(?:[^"]++|"")*+')
 # Plain text, quotes in the middle of a field, and whole quoted fields; it stops at a field that stays open.
@@ -43,14 +45,19 @@ def read_records(uri: str, start: int = 0, end: int | None = None) -> Iterator[l
 
 
 def _parse(stream: pa.NativeFile) -> Iterator[list[str]]:
-    def lines(text: io.TextIOBase) -> Iterator[str]:
-        while line := text.readline(MAX_LINE_CHARS):
-            if len(line) == MAX_LINE_CHARS:
-                raise csv.Error(f"line longer than {MAX_LINE_CHARS} characters")
-            yield line
-
     csv.field_size_limit(MAX_FIELD_CHARS)
-    return csv.reader(lines(io.TextIOWrapper(io.BufferedReader(stream, 1 << 18), "utf-8", newline="")))
+    stretches = _whole_lines(io.TextIOWrapper(stream, "utf-8", newline=""))
+    return csv.reader(chain.from_iterable(io.StringIO(stretch, newline="") for stretch in stretches))
+
+
+def _whole_lines(text: io.TextIOBase) -> Iterator[str]:
+    """The text in stretches that end where a line does."""
+    while stretch := text.read(_STRETCH_CHARS):
+        rest = text.readline(MAX_LINE_CHARS + 1)
+        line_start = max(stretch.rfind("\n"), stretch.rfind("\r")) + 1
+        if len(stretch) - line_start + len(rest) > MAX_LINE_CHARS:
+            raise csv.Error(f"line longer than {MAX_LINE_CHARS} characters")
+        yield stretch + rest
 
 
 def _record_start(file: pa.NativeFile, offset: int) -> int:

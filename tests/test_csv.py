@@ -55,6 +55,7 @@ def test_any_text_cut_anywhere_reads_as_the_csv_module_reads_it(tmp_path_factory
     with pytest.MonkeyPatch.context() as patch:
         # So small that looking back seldom reaches the start of the file.
         patch.setattr(csv_scan, "_PROBE_BYTES", 1)
+        patch.setattr(csv_scan, "_STRETCH_CHARS", 3)
         patch.setattr(csv_scan, "MAX_FIELD_CHARS", max((len(field) for row in expected for field in row), default=1))
         splits = (csv_scan.read_records(f"file:{path}", at, at + step) for at in range(0, len(text.encode()), step))
         try:
