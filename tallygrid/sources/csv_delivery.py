@@ -237,7 +237,7 @@ class _Scan:
             yield pa.RecordBatch.from_pylist([split | summary], self._schema)
 
     def _read_split(self, split: int, file: str, start: int, end: int | None) -> Iterator[pa.RecordBatch]:
-        header = next(read_records(file), [])
+        header = next(read_records(file), None) or [""]
         # Of a repeated name the last counts.
         places = {name: place for place, name in enumerate(header) if name in self.required}
         missing = [name for name in self.required if name not in places]
