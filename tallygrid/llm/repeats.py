@@ -19,20 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.llm.census import Block, map_with_census, open_block, store_blocks
-from tallygrid.llm.corpus import (
-    Columns,
-    each_row,
-    id_and_text,
-    map_groups,
-    map_partitions,
-    read_corpus_table,
-    stage,
-    total,
-)
+from tallygrid.llm.corpus import Columns, each_row, id_and_text, map_partitions, read_corpus_table, stage
 from tallygrid.llm.fm_index import SEPARATOR, FMIndex
 from tallygrid.llm.words import Ragged, Words, bounds_of, mix, ranges, shingles
 from tallygrid.operators.skew import lookup
-from tallygrid.session import shuffle_partitions
 
 # ``places`` are the numbers of the words, within the block, at which the piece starts.
 _PIECES = "block_id long, route long, digest long, n_words int, places array<int>, text string"
@@ -66,13 +56,13 @@ class RepeatRemover:
         """
         blocks = store_blocks(id_and_text(docs))
         pieces = stage(map_with_census(blocks, self._anchors_to_count, self._cut_pieces, _PIECES), "pieces")
-        n_shards = max(shuffle_partitions(docs.sparkSession), total(pieces, "n_words") // self.shard_words)
-        distinct = pieces.groupBy("route", "digest", "text").agg((F.sum(F.size("places")) > 1).alias("has_copies"))
-        sharded = distinct.withColumn("shard", F.pmod(F.xxhash64("route"), F.lit(n_shards)))
-        intervals = stage(map_groups(sharded, ["shard"], self._search_shard, _INTERVALS), "intervals")
+        has_copies = (F.sum(F.size("places")) > 1).alias("has_copies")
+        distinct = pieces.groupBy("route", "digest", "n_words", "text").agg(has_copies)
+        routed = distinct.repartition("route").sortWithinPartitions("route")
+        intervals = map_partitions(routed, lambda batches: map(self._search_shard, self._shards(batches)), _INTERVALS)
 
-        found = lookup(pieces.drop("text"), intervals, ["route", "digest"], "inner").groupBy("block_id")
-        found = found.agg(F.collect_list(F.struct("places", "first", "end")).alias("found"))
+        found = lookup(pieces.drop("text"), stage(intervals, "intervals"), ["route", "digest"], "inner")
+        found = found.groupBy("block_id").agg(F.collect_list(F.struct("places", "first", "end")).alias("found"))
         marked = blocks.join(found, "block_id", "left")
         return map_partitions(marked, lambda batches: map(_cut_out, each_row(batches)), _RESULT)
 
@@ -137,6 +127,22 @@ class RepeatRemover:
                 "text": [words.data[first:end].tobytes() for first, end in byte_spans],
             }
 
+    def _shards(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        """Cut pieces that come sorted by route into shards of about ``shard_words``, never within a route."""
+        waiting = None
+        for batch in batches:
+            waiting = pa.Table.from_batches([*(waiting.to_batches() if waiting else ()), batch])
+            while len(waiting):
+                routes, n_words = waiting["route"].to_numpy(), np.cumsum(waiting["n_words"])
+                last_route = routes[min(np.searchsorted(n_words, self.shard_words), len(routes) - 1)]
+                if last_route == routes[-1]:
+                    break
+                end = np.searchsorted(routes, last_route, side="right")
+                yield waiting[:end]
+                waiting = waiting[end:]
+        if waiting:
+            yield waiting
+
     def _search_shard(self, pieces: pa.Table) -> Columns:
         stream = _symbols(pieces["text"].combine_chunks())
         index = FMIndex(stream.values, np.repeat(pieces["has_copies"].to_numpy(), stream.sizes))
