@@ -53,13 +53,15 @@ class Policy:
     remove_at: float = 0.95
     # A term co-occurs with an entity if it is at most this many words from a mention.
     context_words: int = 20
+    # Whether a pair must co-occur in two different texts. If not, every rare word beside an entity that is
+    # mentioned once counts too: it leads whoever can search the corpus to that entity, but often means nothing.
+    needs_recurrence: bool = True
 
 
 def disclosure_risks(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Per text ``key`` and hashed ``term``, the greatest ``disclosure`` about an entity mentioned near it.
 
-    A pair must co-occur in two different texts: a single text would make each of its rare words
-    look like a giveaway. An entity that all documents mention holds no information to disclose.
+    An entity that all documents mention holds no information to disclose.
     """
     texts = docs.select(whole_text().alias("text"))
     n_docs = texts.count()
@@ -70,7 +72,7 @@ def disclosure_risks(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     together = (
         mentions.groupBy("entity", "term")
         .agg(F.count("*").alias("with_both"), (F.min(F.xxhash64("key")) < F.max(F.xxhash64("key"))).alias("recurs"))
-        .where("recurs")
+        .where(F.col("recurs") | F.lit(not policy.needs_recurrence))
     )
     entities = contexts.groupBy("entity").agg(F.count("*").alias("with_entity"))
     terms = map_texts(texts, _term_counts, "term long, n long").groupBy("term").agg(F.sum("n").alias("with_term"))
@@ -195,12 +197,13 @@ def _listed(spans: Column) -> Column:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, its identifiers by kind and all the spans that sanitising it hides."""
+    """Each document's identifiers by kind, and every span that discloses one, even on a single text's evidence."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
-    return with_sanitised_text(read_corpus_table(spark, data_dir).select("doc_id", "text")).select(
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    return with_sanitised_text(docs, Policy(needs_recurrence=False)).select(
         "row.doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
         F.sha2(_listed(of_kinds(*KINDS)), 256).alias("base_sha256"),

@@ -76,6 +76,13 @@ def test_revealing_terms_are_generalised_or_removed(spark):
     assert results[4].text == "Loneword [IP]"
 
 
+def test_without_the_need_for_recurrence_one_text_is_evidence(spark):
+    result = sanitise(documents(spark, corpus()), Policy(needs_recurrence=False))
+    assert in_any_order(result.where("doc_id > 2").select("doc_id", "text")) == in_any_order(
+        (doc_id, " [IP]" if doc_id == 4 else text) for doc_id, text in corpus()[2:]
+    )
+
+
 def test_named_entities_overlapping_spans_and_odd_rows(spark):
     before = [(1, "Ann Example: +4111 1111 1111 116, 1.2.3.4@example.org; Ann Examples"), (None, "ann example")]
     after = [(1, "[NAME]: [PHONE][CARD], [EMAIL][IP]; Ann Examples"), (None, "[NAME]")]
@@ -92,7 +99,7 @@ def test_an_entity_in_every_document_discloses_nothing(spark):
 def test_a_generated_corpus(spark, medium_shop):
     texts = dict(spark.read.parquet(f"{medium_shop}/documents.parquet").select("doc_id", "text").collect())
     result = personal_data_spans(spark, medium_shop).collect()
-    assert len(result) == len(texts) and any(row.spans for row in result)
+    assert len(result) == len(texts) and any("removed" in row.spans for row in result)
     for row in result:
         spans = by_plain_patterns(texts[row.doc_id])
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
