@@ -1,10 +1,11 @@
 """Find benchmark items inside documents, also when they are recased, repunctuated or lightly edited.
 
-For each length that items have, a window of that length slides over the document word by word.
-Its SimHash is looked up among the items' by multi-index hashing, which returns every item within
-the Hamming radius, and each of those is verified by exact weighted-shingle similarity: twice the
-weight of the shingles that both have, over the weight of all the shingles of the two. A shingle
-weighs less the more items have it, so that a benchmark's stock phrases prove little.
+For each length that items have, a window of that length slides over the document word by word; a
+shorter document is one window. Its SimHash is looked up among the items' by multi-index hashing,
+which returns every item within the Hamming radius, and each of those is verified by exact
+weighted-shingle similarity: twice the weight of the shingles that both have, over the weight of all
+the shingles of the two. A shingle weighs less the more items have it, so that a benchmark's stock
+phrases prove little.
 
 Windows with too little benchmark wording to pass that verification against any item are not
 fingerprinted. This changes no result and spares clean text nearly all the work.
@@ -76,27 +77,27 @@ class BenchmarkIndex:
         for row in np.flatnonzero(known.sizes):
             for size in np.unique(self._holder_sizes.take(np.unique(known[row])).values).tolist():
                 for item, (similarity, earliness) in self._best_windows(hashes[row], places[row], size).items():
-                    n_words = size + self._likeness.shingle_words - 1
+                    n_words = min(size, len(hashes[row])) + self._likeness.shingle_words - 1
                     found[row].append((self._item_ids[item], -earliness, n_words, similarity))
         return found
 
     def _best_windows(self, hashes: np.ndarray, places: np.ndarray, size: int) -> dict[int, tuple[float, int]]:
         """For each item of ``size`` shingles in one text, the similarity and negated start of its best window."""
         items, index, lightest = self._by_size[size]
-        weights = self._weights[places]
-        whole, known = (sums[size:] - sums[:-size] for sums in map(bounds_of, (weights, weights * (places >= 0))))
+        weights, width = self._weights[places], min(size, len(hashes))
+        whole, known = (sums[width:] - sums[:-width] for sums in map(bounds_of, (weights, weights * (places >= 0))))
         ceilings = np.minimum(2 * known / (whole + lightest), 1)
         hopeful = np.flatnonzero(ceilings >= self._likeness.min_similarity)
         cuts = np.flatnonzero(np.diff(hopeful // _WINDOWS_AT_ONCE, prepend=-1, append=-1))
         best, floor = {}, (self._likeness.min_similarity, -math.inf)
         for starts in (hopeful[first:end] for first, end in pairwise(cuts)):
-            span = slice(starts[0], starts[-1] + size)
+            span = slice(starts[0], starts[-1] + width)
             # With the most promising windows first, few of the others are left with a chance to verify.
             starts = starts[np.argsort(-ceilings[starts], kind="stable")]
-            windows, near = index.search(window_fingerprints(hashes[span], weights[span], starts - span.start, size))
+            windows, near = index.search(window_fingerprints(hashes[span], weights[span], starts - span.start, width))
             for start, item in zip(starts[windows].tolist(), items[near].tolist()):
                 if (ceilings[start], -start) > best.get(item, floor):
-                    verified = self._similarity(item, places[start : start + size]), -start
+                    verified = self._similarity(item, places[start : start + width]), -start
                     best[item] = max(best.get(item, floor), verified)
         return {item: window for item, window in best.items() if window != floor}
 

@@ -65,6 +65,12 @@ def test_with_the_full_radius_matches_are_those_of_trying_every_window():
     assert 10 < sum(map(len, expected)) < 35
 
 
+def test_a_text_shorter_than_an_item_is_one_window():
+    index, item = BenchmarkIndex(pa.table({"item_id": [2], "text": [ITEMS[2]]}), Likeness()), ITEMS[2].split()
+    texts = pa.array([" ".join(part) for part in (item[:-1], item[3:-2], item[:20], item[:5])])
+    assert index.matches(texts) == [[(2, 0, 39, 2 * 35 / (36 + 35))], [(2, 0, 35, 2 * 31 / (36 + 31))], [], []]
+
+
 def test_stock_phrases_of_the_benchmark_prove_little():
     instructions = prose(60, "instructions")
     items = pa.table({"item_id": range(50), "text": [f"{instructions} {prose(8, number)}" for number in range(50)]})
