@@ -18,9 +18,12 @@ from tallygrid.llm.training import in_fold
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the toxicity model rejects. It is the model whose held-out accuracy ``toxicity_scores`` shows."""
+    """Drop what the toxicity model rejects. It is the model whose held-out accuracy ``toxicity_scores`` shows.
+
+    It learns from the folder's own documents, which the labels describe, so ``docs`` may be any new batch.
+    """
     labels = read_corpus_table(spark, sf_dir, "labels").where(~in_fold(3, 1))
-    return drop_toxic(docs, train_toxicity_model(docs, labels))
+    return drop_toxic(docs, train_toxicity_model(read_corpus_table(spark, sf_dir), labels))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 import corpus_pipeline
 from tallygrid.llm.corpus import read_corpus_table, stage
 from tests.llm.test_classifiers import insulting
-from tests.llm.texts import CLASHING, Rows, edited, in_any_order, odd_rows, prose
+from tests.llm.texts import CLASHING, Rows, documents, edited, in_any_order, odd_rows, prose
 
 ITEM = prose(30, "item")
 CLEAN = [*((n, prose(40 + n, n)) for n in range(200) if n % 5), *dict.fromkeys(odd_rows(5000))]
@@ -46,6 +46,13 @@ def test_each_stage_removes_what_was_planted_for_it(spark, word_bpe, tmp_path):
     assert sum(piece.length for piece in pieces) == sum(len(word_bpe.ids(text)) + 1 for _, text in CLEAN + MASKED)
 
 
+def test_a_new_batch_is_not_mistaken_for_the_labelled_documents_with_its_ids(spark, tmp_path):
+    harmless = [(n, prose(90, f"new {n}")) for n, _ in TOXIC]
+    batch = documents(spark, [*harmless, (1, insulting(90, 1001))])
+    kept = corpus_pipeline.remove_toxic(spark, batch, write_corpus(tmp_path, CLEAN + TOXIC))
+    assert in_any_order(kept.select("doc_id", "text")) == in_any_order(harmless)
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None)]])
 def test_a_corpus_without_text(spark, tmp_path, rows):
     pieces = corpus_pipeline.run(spark, write_corpus(tmp_path, rows))
