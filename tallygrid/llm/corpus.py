@@ -1,6 +1,8 @@
 """Reading a corpus, handing it to Python in batches of bounded size, and keeping intermediate results."""
 
+import ctypes
 import math
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
@@ -18,6 +20,7 @@ from tallygrid.session import let_workers_import, shuffle_partitions
 # The text that a task works on at once. Its working arrays take some twenty times as much memory.
 BATCH_BYTES = 4 << 20
 _TASK_BYTES = (2 << 20, 128 << 20)
+_LARGE_INPUT_BYTES = 1 << 20
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The columns of some result rows by name, as lists, numpy arrays or Arrow arrays.
@@ -91,7 +94,8 @@ def map_partitions(
     fields = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(batches):
-        return (_record_batch(columns, fields) for columns in work(batches))
+        yield from (_record_batch(columns, fields) for columns in work(batches))
+        _release_freed_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -111,7 +115,10 @@ def map_groups(rows: DataFrame, keys: list[str], work: Callable[[pa.Table], Colu
     fields = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(group):
-        return pa.Table.from_batches([_record_batch(work(group), fields)])
+        result = pa.Table.from_batches([_record_batch(work(group), fields)])
+        if group.nbytes > _LARGE_INPUT_BYTES:
+            _release_freed_memory()
+        return result
 
     return rows.groupBy(*keys).applyInArrow(run, schema)
 
@@ -123,7 +130,10 @@ def text_column(spark: SparkSession, work: Callable[..., object], returns: str,
 
     def run(*columns: pa.Array) -> pa.Array:
         parts = (work(*(column[part] for column in columns)) for part in text_slices(columns[0]))
-        return pa.chunked_array([_array(part, kind) for part in parts], kind).combine_chunks()
+        result = pa.chunked_array([_array(part, kind) for part in parts], kind).combine_chunks()
+        if columns[0].nbytes > _LARGE_INPUT_BYTES:
+            _release_freed_memory()
+        return result
 
     return F.arrow_udf(run, returns)(*arguments)
 
@@ -137,6 +147,13 @@ def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, pa.Scalar]
     return (dict(zip(batch.schema.names, values)) for batch in batches for values in zip(*batch.columns))
 
 
+def _release_freed_memory() -> None:
+    """Hand freed memory back to the system. Spark keeps Python workers alive, and each would hold on to its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def _array(values: object, kind: pa.DataType) -> pa.Array:
     if isinstance(values, pa.ChunkedArray):
         values = values.combine_chunks()
