@@ -45,19 +45,20 @@ class DimensionScan:
         return cls(rotation, np.array([*shares, 1], np.float32))
 
     def rotate(self, vectors: np.ndarray) -> RotatedVectors:
-        directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        directions = vectors / lengths_of(vectors)[:, None]
         by_vector = (directions @ self.rotation).reshape(len(vectors), -1, _BLOCK_DIMENSIONS)
         return self.restore(vectors, by_vector.swapaxes(0, 1).astype(np.float32).tobytes())
 
     def restore(self, vectors: np.ndarray, blocks: bytes) -> RotatedVectors:
         shaped = np.frombuffer(blocks, np.float32).reshape(-1, len(vectors), _BLOCK_DIMENSIONS)
-        return RotatedVectors(vectors, np.linalg.norm(vectors, axis=1), shaped)
+        return RotatedVectors(vectors, lengths_of(vectors), shaped)
 
     def survivors(
         self, queries: RotatedVectors, candidates: RotatedVectors, to_beat: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of a query and a candidate whose inner product may reach the query's ``to_beat``."""
-        cosines = np.outer(to_beat / queries.lengths, 1 / candidates.lengths)
+        with np.errstate(over="ignore"):
+            cosines = (to_beat / queries.lengths)[:, None] / candidates.lengths
         radii = (2 - 2 * cosines.clip(-1e3, 2)).astype(np.float32)
         first, other = queries.blocks[0], candidates.blocks[0]
         distances = np.square(first).sum(axis=1)[:, None] + np.square(other).sum(axis=1) - 2 * first @ other.T
@@ -92,6 +93,12 @@ class BestSoFar:
         return {"query_id": query_ids[rows], "vec_id": self.ids[rows, places], "score": self.scores[rows, places]}
 
 
+def lengths_of(vectors: np.ndarray) -> np.ndarray:
+    """The lengths of vectors that are not zero, also where the squares of their components overflow or vanish."""
+    scales = np.abs(vectors).max(axis=1)
+    return scales * np.linalg.norm(vectors / scales[:, None], axis=1)
+
+
 def inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Summed from left to right in double precision, so that equal vectors always tie exactly."""
     return np.cumsum(left * right, axis=-1)[..., -1]

@@ -27,7 +27,7 @@ from tallygrid.llm.corpus import (
     read_corpus_table,
     stage,
 )
-from tallygrid.llm.dimension_scan import BestSoFar, DimensionScan, inner_products
+from tallygrid.llm.dimension_scan import BestSoFar, DimensionScan, inner_products, lengths_of
 from tallygrid.llm.words import Ragged
 
 _HITS = "query_id long, vec_id long, score double"
@@ -159,7 +159,7 @@ def _in_steps(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Rec
 def _spherical_kmeans(sample: np.ndarray, n_lists: int, random: np.random.Generator) -> np.ndarray:
     if not len(sample):
         return np.ones((1, sample.shape[1]))
-    directions = np.unique(sample / np.linalg.norm(sample, axis=1, keepdims=True), axis=0)
+    directions = np.unique(sample / lengths_of(sample)[:, None], axis=0)
     centroids = random.permutation(directions)[:n_lists]
     for _ in range(_KMEANS_STEPS):
         nearest = np.concatenate([(part @ centroids.T).argmax(axis=1) for part in np.array_split(directions, 16)])

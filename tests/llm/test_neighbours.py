@@ -77,6 +77,13 @@ def test_odd_rows_ties_and_too_few_candidates(spark):
     assert in_any_order(found) == [(0, 1, -5, 2.0**100), (0, 2, 2, 2.0), (0, 3, 3, 2.0), (0, 4, 1, -3.0)]
 
 
+def test_vectors_whose_squares_overflow_or_vanish(spark):
+    vectors = {0: [1.0, 2.0], 1: [1e200, 1.0], 2: [1e-200, 3e-200], 3: [-1e200, 0.0], 4: [2.0, 1.0], 20: [1e-170, 0.0]}
+    table = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
+    found = VectorIndex.build(table).search(table.where("vec_id % 20 = 0"), k=5)
+    assert recall_of(found.collect(), vectors, 5) == 1
+
+
 def test_empty_table(spark):
     table = embeddings(spark, [])
     assert VectorIndex.build(table).search(table, k=5).collect() == []
