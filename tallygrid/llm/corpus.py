@@ -1,8 +1,6 @@
 """Reading a corpus, handing it to Python in batches of bounded size, and keeping intermediate results."""
 
-import ctypes
 import math
-import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
@@ -14,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
+from tallygrid.llm.worker import end_task, release_freed_memory
 from tallygrid.scratch import scratch_path
 from tallygrid.session import let_workers_import, shuffle_partitions
 
@@ -95,7 +94,7 @@ def map_partitions(
 
     def run(batches):
         yield from (_record_batch(columns, fields) for columns in work(batches))
-        _release_freed_memory()
+        end_task()
 
     return rows.mapInArrow(run, schema)
 
@@ -117,7 +116,7 @@ def map_groups(rows: DataFrame, keys: list[str], work: Callable[[pa.Table], Colu
     def run(group):
         result = pa.Table.from_batches([_record_batch(work(group), fields)])
         if group.nbytes > _LARGE_INPUT_BYTES:
-            _release_freed_memory()
+            release_freed_memory()
         return result
 
     return rows.groupBy(*keys).applyInArrow(run, schema)
@@ -132,7 +131,7 @@ def text_column(spark: SparkSession, work: Callable[..., object], returns: str,
         parts = (work(*(column[part] for column in columns)) for part in text_slices(columns[0]))
         result = pa.chunked_array([_array(part, kind) for part in parts], kind).combine_chunks()
         if columns[0].nbytes > _LARGE_INPUT_BYTES:
-            _release_freed_memory()
+            release_freed_memory()
         return result
 
     return F.arrow_udf(run, returns)(*arguments)
@@ -147,13 +146,6 @@ def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, pa.Scalar]
     return (dict(zip(batch.schema.names, values)) for batch in batches for values in zip(*batch.columns))
 
 
-def _release_freed_memory() -> None:
-    """Hand freed memory back to the system. Spark keeps Python workers alive, and each would hold on to its peak."""
-    pa.default_memory_pool().release_unused()
-    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
-        libc.malloc_trim(0)
-
-
 def _array(values: object, kind: pa.DataType) -> pa.Array:
     if isinstance(values, pa.ChunkedArray):
         values = values.combine_chunks()

@@ -7,7 +7,6 @@ configuration is checked first. Any other tokenizer gets its texts whole.
 import json
 import os
 import zlib
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +14,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tallygrid.llm.words import Ragged, bounds_of, utf8_bytes
+from tallygrid.llm.worker import keep_while_used
 
 _MEMORY_BYTES = 64 << 20
 _PIECES_PER_CALL = 512
@@ -46,11 +46,10 @@ def checksums(ids: Ragged) -> list[int]:
     return [zlib.crc32(array) for array in Ragged(ids.values.astype("<u4"), ids.bounds)]
 
 
-@lru_cache(maxsize=1)
 def load_encoder(path: str) -> "Encoder":
-    """The process's encoder for a file, so that what it remembers serves later tasks too."""
+    """The process's encoder for a file, so that what it remembers serves the following tasks too."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(Tokenizer.from_file(path))
+    return keep_while_used((Encoder, path), lambda: Encoder(Tokenizer.from_file(path)))
 
 
 class Encoder:
