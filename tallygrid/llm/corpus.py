@@ -74,15 +74,15 @@ def stage(rows: DataFrame, label: str, compression: str = "zstd") -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch into stretches of at most ``BATCH_BYTES`` and one more text."""
+def text_slices(texts: pa.Array, max_bytes: int = BATCH_BYTES) -> Iterator[slice]:
+    """Cut a batch into stretches of at most ``max_bytes`` and one more text."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
-    firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // BATCH_BYTES, prepend=-1))
+    firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // max_bytes, prepend=-1))
     return (slice(first, end) for first, end in pairwise([*firsts.tolist(), len(texts)]))
 
 
-def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[part] for batch in batches for part in text_slices(batch["text"]))
+def small_batches(batches: Iterable[pa.RecordBatch], max_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    return (batch[part] for batch in batches for part in text_slices(batch["text"], max_bytes))
 
 
 def map_partitions(

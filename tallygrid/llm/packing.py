@@ -26,7 +26,7 @@ from tallygrid.llm.corpus import (
     task_count,
     total,
 )
-from tallygrid.llm.tokenizer import checksums, load_encoder, tokenizer_file
+from tallygrid.llm.tokenizer import ENCODING_BYTES, checksums, load_encoder, tokenizer_file
 from tallygrid.llm.words import Ragged, bounds_of
 
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -148,7 +148,7 @@ def _pack_stream(
 ) -> Iterator[Columns]:
     packer = SumOfSquaresPacker(capacity)
     next_id, n_tokens = TaskContext.get().partitionId() << 32, 0
-    for batch in small_batches(batches):
+    for batch in small_batches(batches, ENCODING_BYTES):
         encoded = load_encoder(tokenizer_path).encode(batch["text"], end_id)
         n_tokens += len(encoded.values)
         documents = (Piece(doc_id, len(ids), 0, ids) for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded))

@@ -38,7 +38,7 @@ from tallygrid.llm.corpus import (
     read_corpus_table,
     small_batches,
 )
-from tallygrid.llm.tokenizer import checksums, load_encoder, tokenizer_file
+from tallygrid.llm.tokenizer import ENCODING_BYTES, checksums, load_encoder, tokenizer_file
 from tallygrid.llm.words import Ragged, bounds_of
 from tallygrid.operators.skew import lookup
 from tallygrid.scratch import scratch_path
@@ -156,7 +156,7 @@ def _write_shard(
     with _create(f"{folder}/shards/{shard}") as file:
         file.write(_HEADER.pack(_MAGIC, serialise.id_bytes, hashlib.sha256(dictionary).digest()))
         n_tokens = 0
-        for batch in small_batches(chain([first], batches)):
+        for batch in small_batches(chain([first], batches), ENCODING_BYTES):
             arrays = serialise(batch["text"])
             frames = [compressor.compress(ids) for ids in arrays]
             sizes = np.array([len(frame) for frame in frames])

@@ -7,17 +7,21 @@ configuration is checked first. Any other tokenizer gets its texts whole.
 import json
 import os
 import zlib
+from array import array
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tallygrid.llm.words import Ragged, bounds_of, utf8_bytes
+from tallygrid.llm.words import Ragged, Words, bounds_of, utf8_bytes
 from tallygrid.llm.worker import keep_while_used
 
+# The text to encode at once. Gathering its ids takes some thirty times as much memory.
+ENCODING_BYTES = 1 << 20
 _MEMORY_BYTES = 64 << 20
-_PIECES_PER_CALL = 512
+_PIECES_PER_CALL = 64
 
 # Normalisers that never look across the start of white space or of a punctuation mark.
 _LOCAL_NORMALISERS = [
@@ -43,7 +47,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def checksums(ids: Ragged) -> list[int]:
     """The CRC-32 of each array of ids, taken as little-endian unsigned 32-bit integers."""
-    return [zlib.crc32(array) for array in Ragged(ids.values.astype("<u4"), ids.bounds)]
+    return [zlib.crc32(own.astype("<u4")) for own in ids]
 
 
 def load_encoder(path: str) -> "Encoder":
@@ -60,14 +64,12 @@ class Encoder:
         tokenizer.no_padding()
         self.tokenizer = tokenizer
         self.cuts_words = _never_joins_words(tokenizer)
-        self._memory_bytes = memory_bytes
-        self._pieces = pa.array([], pa.large_string())
-        self._ids = Ragged(np.empty(0, np.int32), np.zeros(1, np.int64))
+        self._memory = _Memory(memory_bytes)
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> Ragged:
         """The ids of each text, followed by ``end_id`` if one is given."""
         pieces = self._look_up(texts)
-        by_piece = self._ids.take(pieces.values)
+        by_piece = self._memory.ids.take(pieces.values)
         ids, bounds = by_piece.values, by_piece.bounds[pieces.bounds]
         if end_id is None:
             return Ragged(ids, bounds)
@@ -75,7 +77,8 @@ class Encoder:
 
     def count(self, texts: pa.Array) -> np.ndarray:
         pieces = self._look_up(texts)
-        return Ragged(self._ids.sizes[pieces.values], pieces.bounds).sums()
+        bounds = self._memory.ids.bounds
+        return Ragged(bounds[pieces.values + 1] - bounds[pieces.values], pieces.bounds).sums()
 
     def _look_up(self, texts: pa.Array) -> Ragged:
         """Cut the texts into pieces, learn the new ones, and return each piece's place in the memory."""
@@ -83,36 +86,101 @@ class Encoder:
         is_cut = _word_ends(data) if self.cuts_words else np.zeros(len(data) + 1, bool)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        coded = pieces.dictionary_encode()
-
-        self._make_room()
-        asked_as = pc.index_in(self._pieces, value_set=coded.dictionary).fill_null(-1).to_numpy()
-        known = np.flatnonzero(asked_as >= 0)
-        places = np.full(len(coded.dictionary), -1)
-        places[asked_as[known]] = known
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self._pieces) + np.arange(len(new))
-        self._learn(coded.dictionary.take(new))
+        coded = _strings(Ragged(data, cuts)).dictionary_encode()
+        places = self._memory.places(coded.dictionary, self._ask_library)
         return Ragged(places[coded.indices.to_numpy()], np.searchsorted(cuts, offsets))
 
-    def _learn(self, pieces: pa.Array) -> None:
-        ids, sizes = [self._ids.values], [self._ids.sizes]
+    def _ask_library(self, pieces: pa.Array) -> Ragged:
+        ids, bounds = array("i"), array("q", [0])
         for first in range(0, len(pieces), _PIECES_PER_CALL):
             texts = pieces.slice(first, _PIECES_PER_CALL).to_pylist()
-            encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            encoded = Ragged.from_arrow(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32())))
-            ids.append(encoded.values)
-            sizes.append(encoded.sizes)
-        self._pieces = pa.concat_arrays([self._pieces, pieces])
-        self._ids = Ragged(np.concatenate(ids), bounds_of(np.concatenate(sizes)))
+            for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                bounds.append(len(ids))
+        return Ragged(np.array(ids, np.int32), np.array(bounds, np.int64))
+
+
+class _Memory:
+    """Pieces with their ids. A piece is found by its hash and then compared, so a collision only costs a call."""
+
+    def __init__(self, max_bytes: int) -> None:
+        self._max_bytes = max_bytes
+        self._spellings, self._ids = _Shelf(np.uint8), _Shelf(np.int32)
+        self._hashes, self._places = np.empty(0, np.uint32), np.empty(0, np.int32)
+
+    @property
+    def ids(self) -> Ragged:
+        return self._ids.arrays
+
+    def places(self, pieces: pa.Array, encode: Callable[[pa.Array], Ragged]) -> np.ndarray:
+        """Where each of some distinct pieces is. The new ones are encoded and added."""
+        self._make_room()
+        hashes = _short_hashes(pieces)
+        order = np.argsort(hashes)
+        ranks = np.searchsorted(self._hashes, hashes[order])
+        places = np.full(len(pieces), -1)
+        if len(self._places):
+            places[order] = self._places.take(ranks, mode="clip")
+            found = _strings(self._spellings.arrays).take(places)
+            places[pc.not_equal(found, pieces).to_numpy(zero_copy_only=False)] = -1
+
+        is_new = places[order] < 0
+        new = order[is_new]
+        new_pieces = pieces.take(new)
+        self._ids.extend(encode(new_pieces))
+        self._spellings.extend(Ragged(*utf8_bytes(new_pieces)))
+        places[new] = len(self._places) + np.arange(len(new))
+        self._hashes = np.insert(self._hashes, ranks[is_new], hashes[new])
+        self._places = np.insert(self._places, ranks[is_new], places[new])
+        return places
 
     def _make_room(self) -> None:
         """Forget the later half of a full memory; frequent words tend to be met first."""
-        while self._pieces.nbytes + self._ids.values.nbytes + self._ids.bounds.nbytes > self._memory_bytes:
-            kept = len(self._pieces) // 2
-            self._pieces = self._pieces[:kept]
-            self._ids = Ragged(self._ids.values[: self._ids.bounds[kept]], self._ids.bounds[: kept + 1])
+        while len(self._places) and self._spellings.n_bytes + self._ids.n_bytes > self._max_bytes:
+            n_kept = self._spellings.n_arrays = self._ids.n_arrays = len(self._places) // 2
+            self._hashes, self._places = (values[self._places < n_kept] for values in (self._hashes, self._places))
+
+
+class _Shelf:
+    """Arrays laid end to end with room to spare, so that adding some seldom copies the others."""
+
+    def __init__(self, dtype: type) -> None:
+        self.n_arrays = 0
+        self._values, self._bounds = np.empty(0, dtype), np.zeros(1, np.int64)
+
+    @property
+    def arrays(self) -> Ragged:
+        return Ragged(self._values[: self._bounds[self.n_arrays]], self._bounds[: self.n_arrays + 1])
+
+    @property
+    def n_bytes(self) -> int:
+        return self.arrays.values.nbytes + self.arrays.bounds.nbytes
+
+    def extend(self, more: Ragged) -> None:
+        end = self._bounds[self.n_arrays]
+        self._values = _written_at(self._values, end, more.values)
+        self._bounds = _written_at(self._bounds, self.n_arrays, end + more.bounds)
+        self.n_arrays += len(more.bounds) - 1
+
+
+def _written_at(buffer: np.ndarray, start: int, values: np.ndarray) -> np.ndarray:
+    """The buffer, or a longer copy of it, with ``values`` from ``start`` on."""
+    end = start + len(values)
+    if end > len(buffer):
+        longer = np.empty(2 * end, buffer.dtype)
+        longer[:start] = buffer[:start]
+        buffer = longer
+    buffer[start:end] = values
+    return buffer
+
+
+def _strings(utf8: Ragged) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(utf8.bounds) - 1, pa.py_buffer(utf8.bounds), pa.py_buffer(utf8.values))
+
+
+def _short_hashes(pieces: pa.Array) -> np.ndarray:
+    data, offsets = utf8_bytes(pieces)
+    return Words(data, offsets[:-1], offsets[1:], np.array([0, len(pieces)])).hashes().values.astype(np.uint32)
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:

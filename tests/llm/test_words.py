@@ -1,6 +1,7 @@
 """The vectorised text helpers agree with regular expressions and with the tokenizers library."""
 
 import re
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -78,8 +79,23 @@ def test_a_tokenizer_that_may_join_words_gets_whole_texts(byte_bpe):
     assert encoder.encode(as_array([text])).values.tolist() == byte_bpe.ids(f" {text}")
 
 
-def test_batches_are_cut_by_size_and_lose_no_text(monkeypatch):
-    monkeypatch.setattr(corpus, "BATCH_BYTES", 10)
+def test_words_with_equal_hashes_keep_their_own_ids(byte_bpe, monkeypatch):
+    monkeypatch.setattr("tallygrid.llm.tokenizer._short_hashes", lambda pieces: np.zeros(len(pieces), np.uint32))
+    encoder = Encoder(byte_bpe.tokenizer)
+    for text in (prose(50, 1), prose(50, 2), prose(50, 1)):
+        assert encoder.encode(as_array([text])).values.tolist() == byte_bpe.ids(text)
+
+
+def test_the_library_is_asked_about_each_word_once(byte_bpe):
+    encoder, texts = Encoder(byte_bpe.tokenizer), [f" {prose(300, seed)}" for seed in range(5)]
+    encoder.tokenizer = Mock(wraps=byte_bpe.tokenizer)
+    for text in texts * 2:
+        assert encoder.encode(as_array([text])).values.tolist() == byte_bpe.ids(text)
+    asked = [word for call in encoder.tokenizer.encode_batch_fast.call_args_list for word in call.args[0]]
+    assert sorted(asked) == sorted({f" {word}" for text in texts for word in text.split()})
+
+
+def test_batches_are_cut_by_size_and_lose_no_text():
     texts = as_array(["aaaa", None, "bbbbbbb", "c" * 50, "", "d"])
-    assert [np.arange(6)[part].tolist() for part in corpus.text_slices(texts)] == [[0, 1, 2], [3], [4, 5]]
+    assert [np.arange(6)[part].tolist() for part in corpus.text_slices(texts, 10)] == [[0, 1, 2], [3], [4, 5]]
     assert not list(corpus.text_slices(as_array([])))
