@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallygrid.functions.numeric import agree_within, zero_if_null
 from tallygrid.operators.running import accumulate_preceding, with_range_slices
 from tallygrid.operators.skew import HOT_KEY_ROWS, lookup
+from tallygrid.schemas import DATE
 from tallygrid.scratch import materialize
 from tallygrid.sources.shop import Shop
 
@@ -25,7 +26,7 @@ def find_disagreements(left: DataFrame, right: DataFrame, tolerance: float = 0.0
         right.select(*CELL, *FIGURES, F.lit("right").alias("side"))
     )
     # Nearly all product-days hold the very same rows on both sides and need no pairing.
-    unsettled = materialize(_runs(both).where(F.col("left") != F.col("right")).select(*CELL).distinct(), "unsettled")
+    unsettled = materialize(_unbalanced_cells(both).distinct(), "unsettled")
     pairs = _pair_runs(_runs(lookup(both, unsettled, CELL, "left_semi", nulls_match=True)))
 
     first, second = F.col("left"), F.col("right")
@@ -46,6 +47,32 @@ def find_disagreements(left: DataFrame, right: DataFrame, tolerance: float = 0.0
     return cells.select(*CELL, "left_rows", "right_rows", finding.alias("finding")).dropna(subset="finding")
 
 
+def _unbalanced_cells(rows: DataFrame) -> DataFrame:
+    """The product-day of each different row that one side has more often than the other.
+
+    A dense report repeats a product's figures on most days. The days of a month with equal figures
+    are shuffled as one row, which holds for each day how many more rows the left side has.
+    """
+    if rows.schema["date_id"].dataType != DATE:
+        return _runs(rows).where(F.col("left") != F.col("right")).select(*CELL)
+    signed = rows.withColumns(
+        {
+            "month": F.trunc("date_id", "month"),
+            # A null date is the first day of a null month.
+            "day": zero_if_null(F.dayofmonth("date_id") - 1),
+            "sign": F.when(F.col("side") == "left", 1).otherwise(-1),
+        }
+    )
+    surpluses = F.array(*(F.sum(F.when(F.col("day") == day, F.col("sign")).otherwise(0)) for day in range(31)))
+    return (
+        signed.groupBy("sku_id", "month", *FIGURES)
+        .agg(surpluses.alias("surpluses"))
+        .select("sku_id", "month", F.posexplode("surpluses").alias("day", "surplus"))
+        .where(F.col("surplus") != 0)
+        .select("sku_id", F.date_add("month", "day").alias("date_id"))
+    )
+
+
 def _runs(rows: DataFrame) -> DataFrame:
     """Each different row with how often the ``left`` and the ``right`` side have it."""
     return rows.groupBy(*CELL, *FIGURES).agg(*(F.count_if(F.col("side") == side).alias(side) for side in _SIDES))

@@ -15,6 +15,8 @@ from tallygrid.sources.csv_delivery import CsvLayout
 
 # Spark numbers its files with five digits; beyond that their names would no longer sort.
 _MAX_FILES = 100_000
+# A compressed file cannot be split, so its length is the least that one task must read.
+_RECORDS_PER_COMPRESSED_FILE = 250_000
 _CSV_DIALECT = {
     "escape": '"',
     # Left unset, this is the NUL character, which would then vanish from quoted fields.
@@ -45,12 +47,15 @@ def read_ordered(spark: SparkSession, folder: str, schema: StructType) -> DataFr
     return rows.join(materialize(offsets, "file-offsets"), "file_name").select(row_no.alias("row_no"), *schema.names)
 
 
-def export_source_csv(rows: DataFrame, layout: CsvLayout, folder: str) -> None:
+def export_source_csv(rows: DataFrame, layout: CsvLayout, folder: str, compressed: bool = False) -> None:
     """Write a source table as CSV files with headers, in arrival order and with nulls as empty fields.
 
-    Timestamps have a fixed width and zone, so their text sorts as their instants do.
+    Timestamps have a fixed width and zone, so their text sorts as their instants do. With
+    ``compressed``, the same text goes into as many short gzip files as it takes, each with its header.
     """
     writer = ordered_writer(deal_to_files(rows, [ARRIVAL]), [ARRIVAL], layout.fields.names)
+    if compressed:
+        writer = writer.options(compression="gzip", maxRecordsPerFile=_RECORDS_PER_COMPRESSED_FILE)
     writer.options(timeZone="UTC", **_CSV_DIALECT).csv(
         folder,
         header=True,

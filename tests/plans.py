@@ -1,9 +1,11 @@
 """Look at the plans that Spark makes."""
 
+import uuid
+from collections.abc import Callable
 from contextlib import redirect_stdout
 from io import StringIO
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def physical_plan(rows: DataFrame) -> str:
@@ -11,3 +13,17 @@ def physical_plan(rows: DataFrame) -> str:
     with redirect_stdout(StringIO()) as text:
         rows.explain()
     return text.getvalue().partition("== Initial Plan ==")[0]
+
+
+def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows all the jobs of ``action`` write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)

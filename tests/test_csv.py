@@ -6,12 +6,14 @@ import io
 import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallygrid.errors import SourceError
 from tallygrid.schemas import INGESTIONS, SALE_FIELDS
+from tallygrid.sinks import exports
 from tallygrid.sinks.exports import export_source_csv
 from tallygrid.sources import csv_delivery, csv_scan
 from tallygrid.sources.csv_archive import ARCHIVE, restore_files
@@ -156,3 +158,23 @@ def test_an_exported_table_loads_back_in_arrival_order(spark, tmp_path, many_par
     export_source_csv(rows, SALES_FILES, str(tmp_path / "files"))
     loaded = read_delivery(spark, str(tmp_path / "files"), SALES_FILES).sound_rows().select(*INGESTIONS.names)
     assert [row[1:] for row in tuples(loaded)] == [row[1:] for row in tuples(rows)]
+
+
+@pytest.mark.parametrize("n_rows", [0, 300])
+def test_a_compressed_export_is_whole_and_ordered_in_short_files(spark, tmp_path, many_partitions, monkeypatch, n_rows):
+    monkeypatch.setattr(exports, "_RECORDS_PER_COMPRESSED_FILE", 25)
+    rows = [(number, number % 7, f'"a,\n{number}', 1, None, None) for number in range(1, n_rows + 1)]
+    export_source_csv(frame(spark, rows[::-1], INGESTIONS), SALES_FILES, str(tmp_path / "files"), compressed=True)
+    for path in (tmp_path / "files").glob("part-*"):
+        header, *records = csv.reader(io.StringIO(gzip.decompress(path.read_bytes()).decode()))
+        assert header == SALE_FIELDS.names and len(records) <= 25
+    delivery = read_delivery(spark, str(tmp_path / "files"), SALES_FILES)
+    assert tuples(delivery.files.select("status").distinct()) == [("sound",)]
+    assert tuples(delivery.sound_rows().select(*INGESTIONS.names)) == rows
+
+
+def test_parsed_records_are_stored_compactly(spark, tmp_path):
+    (tmp_path / "1.csv").write_text(f"{HEADER}\n1,a,1,,\n")
+    records = read_delivery(spark, str(tmp_path), SALES_FILES).records
+    (stored,) = (uri for uri in records.inputFiles() if "/sales-records-" in uri)
+    assert pq.read_metadata(stored).row_group(0).column(0).compression == "ZSTD"
