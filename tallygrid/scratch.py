@@ -12,7 +12,7 @@ from tallygrid.session import is_local
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Writer options for a copy of a whole source. Spark fills a scan task by stored bytes plus a fixed cost
 # per file, so short files keep the stronger compression from crowding more rows into each task's sort.
-COMPACT_PARQUET = {"compression": "zstd", "maxRecordsPerFile": "500000"}
+COMPACT_PARQUET = {"compression": "zstd", "maxRecordsPerFile": "250000"}
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -1,5 +1,6 @@
 """Files for other systems that, read in name order, hold their rows in a set order."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -17,6 +18,8 @@ from tallygrid.sources.csv_delivery import CsvLayout
 _MAX_FILES = 100_000
 # A compressed file cannot be split, so its length is the least that one task must read.
 _RECORDS_PER_COMPRESSED_FILE = 250_000
+# One task sorts a range, and writes it to disk once more if it outgrows that task's memory.
+_RECORDS_PER_RANGE = 2_000_000
 _CSV_DIALECT = {
     "escape": '"',
     # Left unset, this is the NUL character, which would then vanish from quoted fields.
@@ -26,10 +29,15 @@ _CSV_DIALECT = {
 }
 
 
-def deal_to_files(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Cut the rows into ascending ranges, one for each file of an export."""
-    if shuffle_partitions(rows.sparkSession) > _MAX_FILES:
-        return rows.repartitionByRange(_MAX_FILES, *order)
+def deal_to_files(rows: DataFrame, order: Sequence[Column | str], needed_ranges: int = 1) -> DataFrame:
+    """Cut the rows into ascending ranges, one for each file of an export.
+
+    Spark sizes the ranges, unless the session has fewer shuffle partitions than ``needed_ranges``.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    ranges = min(max(partitions, needed_ranges), _MAX_FILES)
+    if ranges != partitions:
+        return rows.repartitionByRange(ranges, *order)
     return rows.repartitionByRange(*order)
 
 
@@ -53,7 +61,8 @@ def export_source_csv(rows: DataFrame, layout: CsvLayout, folder: str, compresse
     Timestamps have a fixed width and zone, so their text sorts as their instants do. With
     ``compressed``, the same text goes into as many short gzip files as it takes, each with its header.
     """
-    writer = ordered_writer(deal_to_files(rows, [ARRIVAL]), [ARRIVAL], layout.fields.names)
+    dealt = deal_to_files(rows, [ARRIVAL], math.ceil(rows.count() / _RECORDS_PER_RANGE))
+    writer = ordered_writer(dealt, [ARRIVAL], layout.fields.names)
     if compressed:
         writer = writer.options(compression="gzip", maxRecordsPerFile=_RECORDS_PER_COMPRESSED_FILE)
     writer.options(timeZone="UTC", **_CSV_DIALECT).csv(

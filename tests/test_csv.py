@@ -6,6 +6,8 @@ import io
 import random
 from pathlib import Path
 
+import numpy as np
+import pyarrow.csv as pa_csv
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -173,6 +175,17 @@ def test_a_compressed_export_is_whole_and_ordered_in_short_files(spark, tmp_path
     assert tuples(delivery.sound_rows().select(*INGESTIONS.names)) == rows
 
 
+def test_a_long_export_is_sorted_in_more_ranges_than_the_session_has_partitions(spark, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": 2})
+    n_rows = 6_000_000
+    fields = ["id AS sku_id", "'' AS order_id", "1L AS sales", "date(NULL) AS orderdate_utc"]
+    rows = spark.range(n_rows, 0, -1).selectExpr("id AS ingest_seq", *fields, "timestamp(NULL) AS insert_timestamp_utc")
+    export_source_csv(rows, SALES_FILES, str(tmp_path / "files"))
+    files = [pa_csv.read_csv(path)["sku_id"].to_numpy() for path in sorted((tmp_path / "files").glob("part-*"))]
+    assert np.array_equal(np.concatenate(files), np.arange(1, n_rows + 1))
+    assert max(map(len, files)) < n_rows / 2
+
+
 def test_parsed_records_are_stored_compactly(spark, tmp_path):
     (tmp_path / "1.csv").write_text(f"{HEADER}\n1,a,1,,\n")
     records = read_delivery(spark, str(tmp_path), SALES_FILES).records

@@ -5,8 +5,9 @@ from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallygrid.scratch import checkpoint, materialize, shared_folder
+from tallygrid.scratch import COMPACT_PARQUET, checkpoint, materialize, shared_folder
 from tallygrid.storage import FileSystem
 
 
@@ -26,6 +27,13 @@ def test_scratch_data_lies_in_the_shared_folder(spark):
     assert set(checkpoints.iterdir()) > before
 
 
+def test_rows_that_compress_well_do_not_crowd_a_scan_task(spark, configure):
+    configure({"spark.sql.files.minPartitionNum": 1})
+    stored = materialize(spark.range(12_000_000, numPartitions=1).select(F.lit(1)), "ones", **COMPACT_PARQUET)
+    per_task = [task["count"] for task in stored.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 12_000_000 and max(per_task) <= 8_000_000
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_the_folder(master):
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):
