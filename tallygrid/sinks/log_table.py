stream_daily_revenue: read each batch once

Symptom: Keeping the report current read every batch up to four times and deduplicated all of its rows twice.
Evidence: Stage counters showed separate scans of the batch for its days, its sale keys, its movements and the table of current sales.
Fix: Store the batch's latest ingestion per sale first, and take days, keys and movements from those rows against the table's version before the batch, also after a restart. The change feed shares this lookup.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 885 -> 782 s, shuffle 4.41 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 2.86 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 3472 -> 2518 s, shuffle 26.26 -> 22.93 GB, spill 2.95 -> 0.00 GB, read 26.39 -> 17.38 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 927 -> 666 s, shuffle 4.96 -> 4.37 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 3.03 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -1,11 +1,12 @@
 """A keyed table for streams, to which a batch writes in proportion to the batch."""
 
 from collections.abc import Callable, Iterable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygrid.operators.skew import lookup
-from tallygrid.sinks.published import PublishedTable
+from tallygrid.sinks.published import PublishedTable, Snapshot
 
 BUILDS_PER_COMPACTION = 8
 
@@ -35,10 +36,30 @@ class LogTable:
     def read(self) -> DataFrame:
         return self._resolve(self.log.read())
 
-    def read_keys(self, wanted: DataFrame, keys: Sequence[str], partitions: Iterable | None = None) -> DataFrame:
-        """The rows whose keys occur in ``wanted``. Other keys are dropped before anything is resolved."""
-        stored = self.log.read(partitions=partitions)
-        return self._resolve(lookup(stored, wanted.select(*keys).distinct(), keys, "left_semi", nulls_match=True))
+    def read_batch(self, batch: int) -> tuple[DataFrame, Snapshot]:
+        """The resolved rows that a batch has added, and the version of the log that they were added to."""
+        after = self.log.snapshot()
+        # Compactions may have followed the version that added the batch.
+        while after.version and (before := self.log.snapshot(after.version - 1)).has_batch(batch):
+            after = before
+        if after.last_batch != batch:
+            raise ValueError(f"{self.log.path} has not taken in batch {batch}")
+        added = sorted(set(after.folders) - set(before.folders))
+        return self.log.read(replace(after, folders=added)), before
+
+    def read_keys(
+        self,
+        wanted: DataFrame,
+        keys: Sequence[str],
+        partitions: Iterable | None = None,
+        snapshot: Snapshot | None = None,
+    ) -> DataFrame:
+        """The rows whose keys occur in ``wanted``, which has one row per key, by default from the newest version.
+
+        Other keys are dropped before anything is resolved.
+        """
+        stored = self.log.read(snapshot, partitions)
+        return self._resolve(lookup(stored, wanted.select(*keys), keys, "left_semi", nulls_match=True))
 
 
 def _worth_compacting(row_counts: dict[str, int]) -> list[str]:

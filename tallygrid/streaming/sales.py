@@ -34,12 +34,17 @@ class CurrentSales(StreamJob):
     def result(self) -> DataFrame:
         return self.table.read()
 
-    def beside_stored(self, rows: DataFrame) -> DataFrame:
-        """A batch's ingestions, marked as ``arriving``, and the stored version of each sale that they touch."""
-        arriving = rows.select(*SALE_KEY, *SALE_VERSION, F.lit(True).alias("arriving"))
-        if not self.table.log.exists():
+    def beside_stored(self, batch: int, rows: DataFrame | None = None) -> DataFrame:
+        """An applied batch's ``rows``, marked as ``arriving``, and the version that each of its sales had before.
+
+        Without ``rows``, the batch's latest ingestion of each sale arrives. The table has stored just
+        those, so they also tell which days and sales to look up without another pass over the batch.
+        """
+        latest, before = self.table.read_batch(batch)
+        arriving = (latest if rows is None else rows).select(*SALE_KEY, *SALE_VERSION, F.lit(True).alias("arriving"))
+        if not before.version:
             return arriving
-        stored = self.table.read_keys(rows, SALE_KEY, partition_values(rows, "orderdate_utc"))
+        stored = self.table.read_keys(latest, SALE_KEY, partition_values(latest, "orderdate_utc"), before)
         return stored.withColumn("arriving", F.lit(False)).unionByName(arriving)
 
 
@@ -64,11 +69,13 @@ class LiveReport(StreamJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         if not self.catalog.exists():
             self.publish_catalog()
-        # The cells go first, because they are derived from the sales as they were before this batch.
-        sales = current_sales(self.current.beside_stored(rows), before=newest(["sales"], among=~F.col("arriving")))
+        # The sales go first, because the cells are derived from what they have stored of this batch.
+        self.current.apply(rows, batch)
+        if self.cells.log.snapshot().has_batch(batch):
+            return
+        sales = current_sales(self.current.beside_stored(batch), before=newest(["sales"], among=~F.col("arriving")))
         moved = sales.withColumn("sales", zero_if_null("sales") - zero_if_null("before.sales")).where("sales != 0")
         self.cells.upsert(total_by_day(moved), batch)
-        self.current.apply(rows, batch)
 
     def publish_catalog(self) -> int:
         """Make this job's products those of the report. The first batch does so; later, it takes in a new catalog."""
@@ -95,11 +102,11 @@ class ChangeFeed(StreamJob):
         self.hot_key_rows = hot_key_rows
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        # The feed goes first, because it is derived from the sales as they were before this batch.
+        # The sales go first, because what they have stored of this batch names the sales to look up.
+        self.current.apply(rows, batch)
         if not self.feed.snapshot().has_batch(batch):
-            versions = self.current.beside_stored(rows)
+            versions = self.current.beside_stored(batch, rows)
             self.feed.append(over_key_sequences(versions, SALE_KEY, _FEED_ORDER, _feed_rows, self.hot_key_rows), batch)
-        self.current.apply(rows, batch)
 
     def result(self) -> DataFrame:
         return self.feed.read()

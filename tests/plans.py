@@ -17,6 +17,15 @@ def physical_plan(rows: DataFrame) -> str:
 
 def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many rows all the jobs of ``action`` write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, action))
+
+
+def scanned_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows all the jobs of ``action`` read from files."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, action))
+
+
+def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -26,5 +35,5 @@ def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    # A long session forgets skipped stages first, and those wrote nothing.
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
+    # A long session forgets skipped stages first, and those did nothing.
+    return [store.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]

@@ -1,7 +1,7 @@
 """Streams survive a stop at the worst moment, and no row is too late. The bad records are made up for the tests."""
 
 import os
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -17,6 +17,7 @@ from tallygrid.streaming.monitors import FeedMonitor, OrderBursts, UnknownSkuAle
 from tallygrid.streaming.runner import watch_folder
 from tallygrid.streaming.sales import ChangeFeed, CurrentSales, LiveReport
 from tests.compare import assert_matches_sql
+from tests.plans import scanned_rows
 from tests.rows import arrow_table, at, frame, ingestions, jan, products, tuples
 
 NOON = at("2025-01-01 12:00")
@@ -82,6 +83,11 @@ def apply_in_batches(job, shop: str, n_batches: int) -> None:
         job.apply(job.prepare(job.spark.createDataFrame(rows.slice(batch * size, size), INGESTIONS)), batch)
 
 
+def from_files(rows, folder: Path):
+    rows.write.parquet(str(folder))
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
+
+
 def test_twenty_batches_write_in_proportion_to_the_table(spark, tmp_path, small_shop, rows_written):
     job = CurrentSales(spark, str(tmp_path))
     apply_in_batches(job, small_shop, 20)
@@ -144,6 +150,47 @@ def test_the_report_is_whole_after_every_batch(spark, tmp_path, inbox, crash_and
     assert tuples(job.result()) == [("1", jan(1), 2.0, 2, 4.0), ("1", jan(2), 2.0, 0, 0.0)]
 
 
+def test_the_report_reads_a_batch_once(spark, tmp_path):
+    job = LiveReport(products(spark, [(1, 2.0)]), Period(jan(1), jan(1)), f"{tmp_path}/job")
+    job.apply(ingestions(spark, [(1, "a", 5, jan(1), NOON)]), 0)
+    resent = [(1, "a", step, jan(1), NOON + step * HOUR) for step in range(1, 101)]
+    rows = from_files(ingestions(spark, resent), tmp_path / "batch")
+    assert len(resent) <= scanned_rows(spark, lambda: job.apply(rows, 1)) < 2 * len(resent)
+    assert tuples(job.result()) == [("1", jan(1), 2.0, 100, 200.0)]
+
+
+# Null keys, quantities and timestamps, an empty order id, a row that comes twice, a tie and a batch without rows.
+ODD_BATCHES = [
+    [(1, 1, None, 5, jan(1), None), (2, 1, "", 3, jan(1), NOON), (3, None, None, 4, None, None)],
+    [],
+    [
+        (4, 1, None, 7, jan(1), NOON),
+        (4, 1, None, 7, jan(1), NOON),
+        (5, 1, "", 9, jan(1), NOON),
+        (6, None, None, None, None, NOON),
+        (7, 1, "a", None, date.max, None),
+    ],
+]
+
+
+def test_the_report_takes_in_odd_rows_and_repeated_batches(spark, tmp_path):
+    job = LiveReport(products(spark, [(1, 2.0), (None, 1.0)]), Period(jan(1), jan(1)), str(tmp_path))
+    for batch in (0, 1, 2, 2, 0):
+        job.apply(job.prepare(frame(spark, ODD_BATCHES[batch], INGESTIONS)), batch)
+    assert tuples(job.result()) == [(None, jan(1), 1.0, 0, 0.0), ("1", jan(1), 2.0, 10, 20.0)]
+
+
+def test_the_report_catches_up_with_sales_that_were_compacted_before_a_stop(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallygrid.sinks.log_table.BUILDS_PER_COMPACTION", 2)
+    job = LiveReport(products(spark, [(1, 2.0)]), Period(jan(1), jan(1)), str(tmp_path))
+    job.apply(ingestions(spark, [(1, "a", 5, jan(1), NOON)]), 0)
+    correction = ingestions(spark, [(1, "a", 2, jan(1), NOON + HOUR)])
+    job.current.apply(correction, 1)
+    assert len(job.current.table.log.snapshot().row_counts) == 1
+    job.apply(correction, 1)
+    assert tuples(job.result()) == [("1", jan(1), 2.0, 2, 4.0)]
+
+
 def test_the_feed_of_a_hot_sale_neither_loses_nor_doubles_a_change(
     spark, tmp_path, inbox, crash_and_resume, many_partitions
 ):
