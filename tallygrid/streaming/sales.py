stream_sales_change_feed: look up stored sales once per batch

Symptom: The feed scanned, shuffled and joined the stored sales twice for each batch.
Evidence: Stage counters showed the same lookup under the count of hot sales and again under the write of the feed.
Fix: Count hot sales in the arriving rows alone, since a sale has one stored version at most, and add the stored versions afterwards.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1499 -> 1185 s, shuffle 7.89 -> 5.97 GB, spill 0.00 -> 0.00 GB, read 8.06 -> 5.51 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 6348 -> 4910 s, shuffle 47.13 -> 35.60 GB, spill 0.00 -> 0.00 GB, read 48.56 -> 33.45 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1603 -> 1200 s, shuffle 8.74 -> 6.54 GB, spill 0.00 -> 0.00 GB, read 8.31 -> 5.67 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -106,7 +106,10 @@ class ChangeFeed(StreamJob):
         self.current.apply(rows, batch)
         if not self.feed.snapshot().has_batch(batch):
             versions = self.current.beside_stored(batch, rows)
-            self.feed.append(over_key_sequences(versions, SALE_KEY, _FEED_ORDER, _feed_rows, self.hot_key_rows), batch)
+            # A sale has one stored version at most, so hot sales are found without looking those up.
+            stored, arriving = versions.where("NOT arriving"), versions.where("arriving")
+            changes = over_key_sequences(arriving, SALE_KEY, [ARRIVAL], partial(_feed_rows, stored), self.hot_key_rows)
+            self.feed.append(changes, batch)
 
     def result(self) -> DataFrame:
         return self.feed.read()
@@ -115,7 +118,9 @@ class ChangeFeed(StreamJob):
 _FEED_ORDER = ("arriving", ARRIVAL)
 
 
-def _feed_rows(versions: DataFrame, slice_by: Column | None) -> DataFrame:
+def _feed_rows(stored: DataFrame, arriving: DataFrame, slice_by: Column | None) -> DataFrame:
+    # Where the arriving rows are sliced, a stored version gets a null slice, which precedes all others.
+    versions = arriving.unionByName(stored, allowMissingColumns=True)
     replaced = F.col("replaced")
     return (
         value_changes(versions, SALE_KEY, "sales", _FEED_ORDER, slice_by)

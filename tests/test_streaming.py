@@ -191,6 +191,31 @@ def test_the_report_catches_up_with_sales_that_were_compacted_before_a_stop(spar
     assert tuples(job.result()) == [("1", jan(1), 2.0, 2, 4.0)]
 
 
+@pytest.mark.parametrize("hot_key_rows", [10, 1], ids=["ordinary", "hot"])
+def test_the_feed_reads_the_stored_sales_once_per_batch(spark, tmp_path, hot_key_rows):
+    job = ChangeFeed(spark, str(tmp_path), hot_key_rows)
+    stored = [(sku, "a", 5, jan(1), NOON) for sku in range(100)]
+    job.apply(ingestions(spark, stored), 0)
+    rows = ingestions(spark, [(7, "a", 5 + step, jan(1), NOON + step * HOUR) for step in (1, 2)])
+    assert len(stored) <= scanned_rows(spark, lambda: job.apply(rows, 1)) < 2 * len(stored)
+    assert tuples(job.result().where("change_type = 'update'").select("old_sales", "new_sales")) == [(5, 6), (6, 7)]
+
+
+@pytest.mark.parametrize("hot_key_rows", [10, 1], ids=["ordinary", "hot"])
+def test_the_feed_takes_in_odd_rows_and_repeated_batches(spark, tmp_path, hot_key_rows):
+    job = ChangeFeed(spark, str(tmp_path), hot_key_rows)
+    for batch in (0, 1, 2, 2, 0):
+        job.apply(frame(spark, ODD_BATCHES[batch], INGESTIONS), batch)
+    assert tuples(job.result()) == [
+        (1, 1, None, jan(1), "insert", None, 5, 5),
+        (2, 1, "", jan(1), "insert", None, 3, 3),
+        (3, None, None, None, "insert", None, 4, 4),
+        (4, 1, None, jan(1), "update", 5, 7, 2),
+        (6, None, None, None, "update", 4, None, -4),
+        (7, 1, "a", date.max, "insert", None, None, 0),
+    ]
+
+
 def test_the_feed_of_a_hot_sale_neither_loses_nor_doubles_a_change(
     spark, tmp_path, inbox, crash_and_resume, many_partitions
 ):
